@@ -1,0 +1,88 @@
+"""File metadata on any file system that Spark can reach (HDFS, object stores, local disk)."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through Spark's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = uri
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def fingerprint(self) -> str:
+        """File count, size and modification time: text that changes when the contents are redelivered."""
+        summary = self._system.getContentSummary(self._path)
+        times = [entry.getModificationTime() for entry in self._system.listStatus(self._path)]
+        return f"{summary.getFileCount()}:{summary.getLength()}:{max(times, default=0)}"
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; an existing one is never overwritten."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is still free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"Cannot move {self.uri} to {target.uri}")
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a new folder in this one and remove it, and only it, after the `with` block."""
+        own_folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(own_folder._path)
+        try:
+            yield own_folder.uri
+        finally:
+            self._system.delete(own_folder._path, True)
+
+
+class RecordLog:
+    """Numbered JSON records in a folder. Each appears whole or not at all, and the last one counts."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._folder = Location(spark, uri)
+
+    def latest(self) -> dict | None:
+        names = self._names()
+        return json.loads((self._folder / names[-1]).read_text()) if names else None
+
+    def add(self, record: dict) -> None:
+        draft = self._folder / f"{uuid.uuid4().hex}.draft"
+        draft.write_text(json.dumps(record))
+        names = self._names()
+        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        draft.move_to(self._folder / f"{number:010d}.json")
+
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]

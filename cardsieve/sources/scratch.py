@@ -1,0 +1,55 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsieve.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    own_folder = tempfile.mkdtemp(prefix="cardsieve-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once and cut their lineage.
+
+    Unlike `checkpoint()`, a Parquet table takes one pass to make, can be pruned when it is read,
+    and tells the optimizer its true size.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose), rows.sparkSession)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Materialize `rows` for the length of a `with` block, to be read in the session `spark`."""
+    spark = spark or rows.sparkSession
+    with Location(spark, shared_folder(spark)).temporary_subfolder(purpose) as own_folder:
+        yield _write_and_read(rows, f"{own_folder}/rows", spark)
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
