@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import cents, money_as_double
 from cardsieve.functions.rates import quotient, rate_pct, rounded_quotient, unrounded_pct, wide
 from cardsieve.operators.distribution import amount_histogram
-from cardsieve.operators.labels import having, labelled, pairs
+from cardsieve.operators.labels import labelled, pairs
+from cardsieve.operators.relational import having
 from cardsieve.sources.tables import Tables
 
 _LABEL_VALUES = {"fraud": True, "legit": False, "undecided": None}

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
-from cardsieve.operators.labels import fraud_ids, having, once
+from cardsieve.operators.labels import fraud_ids
+from cardsieve.operators.relational import having, once
 from cardsieve.sources.scratch import materialize, scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables

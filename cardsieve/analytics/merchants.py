@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import cents, money_as_double
 from cardsieve.functions.rates import unrounded_pct
-from cardsieve.operators.labels import fraudulent, having, labelled, verdict_counts
+from cardsieve.operators.labels import fraudulent, labelled, verdict_counts
+from cardsieve.operators.relational import having
 from cardsieve.operators.relational import attach
 from cardsieve.operators.sequences import Sequences, sum_before
 from cardsieve.sources.scratch import materialize

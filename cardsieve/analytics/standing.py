@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import having, pairs, rate_by
+from cardsieve.operators.labels import pairs, rate_by
+from cardsieve.operators.relational import having
 from cardsieve.sources.tables import Tables
 
 # A ranking shows this many groups, and only groups with enough pairs for the rate to mean something.

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import wide
-from cardsieve.operators.labels import having, once, pairs, rate_by
+from cardsieve.operators.labels import pairs, rate_by
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.relational import attach
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.text import is_filled
-from cardsieve.operators.labels import fraud_ids, having, once
+from cardsieve.operators.labels import fraud_ids
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.sequences import Sequences, next_value, previous_value
 from cardsieve.sources.tables import Tables
 

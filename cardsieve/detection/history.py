@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import cents
 from cardsieve.functions.rates import unrounded_pct, wide
 from cardsieve.functions.times import seconds_between
-from cardsieve.operators.labels import having, once, verdict_counts, with_verdict
+from cardsieve.operators.labels import verdict_counts, with_verdict
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.relational import attach
 from cardsieve.operators.sequences import Sequences, Trailing, next_value, previous_value, sum_before, sum_within
 from cardsieve.sources.tables import Tables

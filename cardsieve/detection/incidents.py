@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.rates import unrounded_pct
 from cardsieve.operators.intervals import merge_intervals
-from cardsieve.operators.labels import fraudulent, having, once
+from cardsieve.operators.labels import fraudulent
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.relational import attach
 from cardsieve.operators.sequences import Sequences, previous_value
 from cardsieve.sources.scratch import materialize

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.graphs import bipartite_pagerank, connected_components
-from cardsieve.operators.labels import fraud_ids, having, labelled, verdict_counts
+from cardsieve.operators.labels import fraud_ids, labelled, verdict_counts
+from cardsieve.operators.relational import having
 from cardsieve.operators.relational import attach, union_all
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import wall_clock
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import trait_names, with_account_traits, with_payment_traits
-from cardsieve.operators.labels import having, labelled, once, verdict_counts, with_verdict
+from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.scratch import materialize, scratch_path, staged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.models.scorecard import by_trait, common_levels, level_value
 from cardsieve.models.traits import with_payment_traits
-from cardsieve.operators.labels import having, once
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables

@@ -1,40 +1,38 @@
 """Exact ranks of amounts without sorting the transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.operators.relational import sums
+
 
-def amount_histogram(rows: DataFrame, *weights: str) -> DataFrame:
-    """One row per distinct `amount` (null first), with three columns for each weight `w`.
+def amount_histogram(rows: DataFrame, weights: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per group of `keys` and distinct `amount` (null first), with three columns per weight `w`.
 
-    `w` is its sum at this amount, `w_below` at all smaller amounts and `w_overall` at all amounts.
+    `w` is its sum at this amount, `w_below` at the group's smaller amounts and `w_overall` at all of them.
 
     The running sums are taken inside bands of amounts and then across the bands. A band is the
     square root of the cents, so with amounts below 10^10 no window ever sees more than two million
     rows, however many transactions there are.
     """
     amount = F.col("amount").cast("double")
-    sums = [F.sum(name).alias(name) for name in weights]
-    histogram = (
-        rows.groupBy("amount")
-        .agg(*sums)
-        .withColumn("band", F.floor(F.signum(amount) * F.sqrt(100 * F.abs(amount))))
-    )
+    band = F.struct(*keys, F.floor(F.signum(amount) * F.sqrt(100 * F.abs(amount))).alias("number"))
+    histogram = rows.groupBy(*keys, "amount").agg(*sums(*weights)).withColumn("band", band)
 
-    earlier_bands = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = Window.orderBy("band").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = histogram.groupBy("band").agg(*sums)
+    group = Window.partitionBy(*[F.col("band")[name] for name in keys])
+    earlier_bands = group.orderBy("band.number").rowsBetween(Window.unboundedPreceding, -1)
+    bands = histogram.groupBy("band").agg(*sums(*weights))
     offsets = bands.select(
-        F.col("band").alias("offset_band"),
+        "band",
         *[F.zeroifnull(F.sum(name).over(earlier_bands)).alias(f"{name}_offset") for name in weights],
-        *[F.sum(name).over(all_bands).alias(f"{name}_overall") for name in weights],
+        *[F.sum(name).over(group).alias(f"{name}_overall") for name in weights],
     )
 
     in_band = Window.partitionBy("band").orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
     below = [
-        (F.col(f"{name}_offset") + F.zeroifnull(F.sum(name).over(in_band))).alias(f"{name}_below")
-        for name in weights
+        (F.col(f"{name}_offset") + F.zeroifnull(F.sum(name).over(in_band))).alias(f"{name}_below") for name in weights
     ]
-    return histogram.join(offsets, F.col("band").eqNullSafe(F.col("offset_band"))).select(
-        "amount", *weights, *below, *[f"{name}_overall" for name in weights]
-    )
+    overall = [f"{name}_overall" for name in weights]
+    return histogram.join(offsets, "band").select(*keys, "amount", *weights, *below, *overall)

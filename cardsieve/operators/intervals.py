@@ -5,24 +5,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.relational import sums
 from cardsieve.operators.sequences import Sequences, max_before
 
 
 def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
-    """Merge a key's intervals (`started_at`, `ended_at`) that overlap or lie at most `max_gap` apart.
+    """Merge a key's intervals (`id`, `started_at`, `ended_at`) that overlap or lie at most `max_gap` apart.
 
-    All other columns are summed. An event is an interval that ends when it starts, and a result can
-    be merged again with further intervals. Pass stored rows: they are read more than once.
+    A merged interval has the smallest `id` of its parts and the sums of all their other columns.
+    An event is an interval that ends when it starts, and a result can be merged again with further
+    intervals. Pass stored rows: they are read more than once.
     """
-    sums = [name for name in intervals.columns if name not in (key, "started_at", "ended_at")]
-
-    def combined(rows: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in sums]
-        return rows.groupBy(key, "started_at").agg(F.max("ended_at").alias("ended_at"), *totals)
-
-    timeline = Sequences(intervals, [key], ["started_at"])
-    reached = timeline.annotate(combined(intervals), reached=max_before(F.col("ended_at")))
+    summed = [name for name in intervals.columns if name not in (key, "id", "started_at", "ended_at")]
+    timeline = Sequences(intervals, [key], ["started_at", "id"])
+    reached = timeline.annotate(intervals, reached=max_before(F.col("ended_at")))
     opens = F.coalesce(F.col("started_at") - F.col("reached") > F.lit(max_gap), F.lit(True))
     opening = F.when(opens, F.col("started_at"))
-    assigned = timeline.annotate(reached, last_opening=max_before(opening))
-    return combined(assigned.withColumn("started_at", F.coalesce(opening, "last_opening")))
+    return (
+        timeline.annotate(reached, last_opening=max_before(opening))
+        .groupBy(key, F.coalesce(opening, "last_opening").alias("started_at"))
+        .agg(F.max("ended_at").alias("ended_at"), F.min("id").alias("id"), *sums(*summed))
+    )

@@ -1,67 +1,61 @@
-"""Joining transactions with their fraud labels, in the two ways that analyses count.
+"""Matching transactions with their fraud labels, in the two ways that analyses count.
 
 *Pairs* are the rows of a plain inner join: repeats on either side multiply. *Verdicts* count each
-transaction once and call it fraud if any of its labels does. Either way, both sides shrink to one
-row per id before they are shuffled, so a flood of copies costs no more than a single row, and the
-join reuses that shuffle.
+transaction once and call it fraud if any of its labels does.
+
+Neither is computed by a join. Both tables are stacked and grouped by id, which takes one shuffle
+and shrinks a flood of copies to a row per task before it. Pairs are then counted, never listed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total, rate_pct
-from cardsieve.operators.relational import attach
-
-
-def having(transactions: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of `columns` is null, as filters that reach the Parquet scan."""
-    for name in columns:
-        transactions = transactions.where(F.col(name).isNotNull())
-    return transactions
-
+from cardsieve.operators.relational import once
+from cardsieve.sources.scratch import materialize
 
-def once(transactions: DataFrame) -> DataFrame:
-    """One row per transaction. Rows with the same id are copies, so any of them will do."""
-    return transactions.dropDuplicates(["id"])
 
+def rows_per_id(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per id of either table, with the transaction's columns and four counts.
 
-def label_tallies(labels: DataFrame) -> DataFrame:
-    """Per transaction `id`, its `label_rows` and how many of them say fraud or legitimate."""
-    return labels.groupBy(F.col("transaction_id").alias("id")).agg(
-        F.count("*").alias("label_rows"),
-        F.count_if("is_fraud").alias("fraud_rows"),
-        F.count_if(~F.col("is_fraud")).alias("legit_rows"),
+    They are `txn_rows`, `label_rows`, and the labels that say true (`fraud_rows`) and false
+    (`legit_rows`). Columns that the caller does not use are never read.
+    """
+    verdicts = labels.select(F.col("transaction_id").alias("id"), "is_fraud", F.lit(True).alias("is_label"))
+    # Rows with the same id are copies, so a column's greatest value is its only one.
+    details = [F.max(name).alias(name) for name in transactions.columns if name != "id"]
+    return (
+        transactions.unionByName(verdicts, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            *details,
+            F.count_if(F.isnull("is_label")).alias("txn_rows"),
+            F.count("is_label").alias("label_rows"),
+            F.count_if("is_fraud").alias("fraud_rows"),
+            F.count_if(~F.col("is_fraud")).alias("legit_rows"),
+        )
     )
 
 
-def pairs(
-    transactions: DataFrame, labels: DataFrame, *columns: Column | str, keep_unlabelled: bool = False
-) -> DataFrame:
-    """One row per labelled transaction: `columns`, and the number of pairs that it stands for.
+def pairs(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
+    """One row per labelled transaction, with the number of pairs that it stands for.
 
     `total_txns` counts all its pairs, `fraud_txns` and `legit_txns` those labelled true and false.
-    With `keep_unlabelled`, the other transactions stay too, with null counts.
+    With `keep_unlabelled`, the other transactions stay too, with no pairs.
     """
-    chosen = transactions.select("id", *columns)
-    counted = chosen.groupBy("id").agg(
-        F.count("*").alias("copies"), *[F.first(name).alias(name) for name in chosen.columns[1:]]
-    )
-    return _join_tallies(counted, labels, "left" if keep_unlabelled else "inner").select(
-        *chosen.columns,
-        (F.col("copies") * F.col("label_rows")).alias("total_txns"),
-        (F.col("copies") * F.col("fraud_rows")).alias("fraud_txns"),
-        (F.col("copies") * F.col("legit_rows")).alias("legit_txns"),
+    copies = F.col("txn_rows")
+    return _transactions_in(rows_per_id(transactions, labels), keep_unlabelled).select(
+        *transactions.columns,
+        (copies * F.col("label_rows")).alias("total_txns"),
+        (copies * F.col("fraud_rows")).alias("fraud_txns"),
+        (copies * F.col("legit_rows")).alias("legit_txns"),
     )
 
 
 def pair_totals() -> list[Column]:
     """Aggregates that add up `total_txns` and `fraud_txns` and give their `fraud_rate_pct`."""
     total, fraud = count_total("total_txns"), count_total("fraud_txns")
-    return [
-        total.alias("total_txns"),
-        fraud.alias("fraud_txns"),
-        rate_pct(fraud, total).alias("fraud_rate_pct"),
-    ]
+    return [total.alias("total_txns"), fraud.alias("fraud_txns"), rate_pct(fraud, total).alias("fraud_rate_pct")]
 
 
 def rate_by(counted_pairs: DataFrame, *keys: Column | str) -> DataFrame:
@@ -69,15 +63,15 @@ def rate_by(counted_pairs: DataFrame, *keys: Column | str) -> DataFrame:
     return counted_pairs.groupBy(*keys).agg(*pair_totals())
 
 
-def with_verdict(transactions: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+def with_verdict(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = True) -> DataFrame:
     """One row per transaction with `is_fraud`: whether any label says so, null without a label."""
-    joined = _join_tallies(once(transactions), labels, how)
-    return joined.select(*transactions.columns, (F.col("fraud_rows") > 0).alias("is_fraud"))
+    verdict = F.when(F.col("label_rows") > 0, F.col("fraud_rows") > 0).alias("is_fraud")
+    return _transactions_in(rows_per_id(transactions, labels), keep_unlabelled).select(*transactions.columns, verdict)
 
 
 def labelled(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per transaction that has a label, with `is_fraud`."""
-    return with_verdict(transactions, labels, "inner")
+    return with_verdict(transactions, labels, keep_unlabelled=False)
 
 
 def verdict_counts() -> list[Column]:
@@ -86,15 +80,20 @@ def verdict_counts() -> list[Column]:
 
 
 def fraud_ids(labels: DataFrame) -> DataFrame:
-    """The distinct `id`s that any label calls fraud."""
-    return labels.where("is_fraud").select(F.col("transaction_id").alias("id")).distinct()
+    """The distinct `id`s that any label calls fraud, with `is_fraud`.
+
+    They are stored, so Spark knows how few they are. While they fit a broadcast, joining them
+    shuffles no transactions.
+    """
+    called_fraud = labels.where("is_fraud").select(F.col("transaction_id").alias("id"), "is_fraud")
+    return materialize(called_fraud.distinct(), "fraud-ids")
 
 
 def fraudulent(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per fraud transaction. Fraud is rare, so it is picked out before repeats are dropped."""
-    return once(attach(transactions, fraud_ids(labels), "id", "left_semi"))
+    return once(transactions.join(fraud_ids(labels), "id", "left_semi"))
 
 
-def _join_tallies(per_id: DataFrame, labels: DataFrame, how: str) -> DataFrame:
-    # Both sides are already partitioned by id, so a broadcast could only add work.
-    return per_id.join(label_tallies(labels).hint("merge"), "id", how)
+def _transactions_in(per_id: DataFrame, keep_unlabelled: bool) -> DataFrame:
+    known = per_id.where(F.col("txn_rows") > 0)
+    return known if keep_unlabelled else known.where(F.col("label_rows") > 0)

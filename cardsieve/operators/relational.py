@@ -1,12 +1,32 @@
-"""General joins and reductions."""
+"""General filters, joins and reductions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of `columns` is null. Unlike `dropna`, these filters reach the Parquet scan."""
+    return rows.where(reduce(lambda left, right: left & right, [F.col(name).isNotNull() for name in columns]))
+
+
+def once(transactions: DataFrame) -> DataFrame:
+    """One row per transaction. Rows with the same id are copies, so any of them will do."""
+    return transactions.dropDuplicates(["id"])
+
+
+def in_id_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` lies from the smallest to the greatest `id` of `wanted`.
+
+    Ids rise with time, so ahead of a match with one period's transactions this spares the shuffle
+    most other rows, and the scan every file whose statistics rule it out.
+    """
+    lowest, highest = wanted.agg(F.min("id"), F.max("id")).first()
+    return rows.where(F.col(column).between(lowest, highest))
+
+
 def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a summary with one row per key onto rows in which a key may be very frequent.
 
@@ -24,5 +44,10 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_winner.*").select(rows.columns)
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up each column under its own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -1,234 +1,194 @@
 """Window computations along each key's history that survive a key with most of the rows.
 
-A plain window sends all rows of a key to one task. `Sequences` cuts the history of each oversized
-key into slices, runs the window inside each slice, and adds what the key's other slices
-contribute from a table with one row per slice. The result equals the plain window's exactly. When
-no key is oversized, the plain window is all that runs.
+A plain window sends all rows of a key to one task. That is kept for ordinary keys. The history of
+a hot key is cut into slices: the window runs inside each slice, and what the key's other slices
+contribute is added from a table with one row per slice. The result is exactly the plain window's.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import epoch_micros
+from cardsieve.operators.relational import sums
+from cardsieve.operators.slicing import plan_slices
 from cardsieve.sources.scratch import materialize
 
-# Session setting: histories are never cut into slices smaller than about this many rows.
-MIN_SLICE_ROWS_SETTING = "spark.cardsieve.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-
-MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 4
-_PROBES_PER_SLICE = 20
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 @dataclass(frozen=True)
-class Running:
-    """An aggregate over the rows before (or after) a row that can be assembled from slices.
+class Measure:
+    """A window function of `value` that can be assembled from slices.
 
-    `fold` aggregates values in order; `merge` combines the part from the row's own slice with the
-    part from the slices beyond it.
+    `scan` evaluates it over an ordered window. `summarise` aggregates a slice's values, given their
+    positions, into the one value that stands for the slice. `merge` combines the result within a
+    row's slice with the result over the summaries of the other slices.
     """
 
     value: Column
-    fold: Callable[[Column], Column]
+    scan: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
-    order_matters: bool = False
+    descending: bool = False
+
+
+def previous_value(value: Column) -> Measure:
+    """The value, which must never be null, of the row before; null for a key's first row."""
+    return Measure(value, lambda values, window: F.lag(values).over(window), F.max_by, F.coalesce)
 
 
-def previous_value(value: Column) -> Running:
-    """The nearest non-null value on an earlier row."""
-    return Running(value, _last_filled, F.coalesce, order_matters=True)
+def next_value(value: Column) -> Measure:
+    """The value, which must never be null, of the row after; null for a key's last row."""
+    return Measure(value, lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
 
 
-def next_value(value: Column) -> Running:
-    """The nearest non-null value on a later row."""
-    return Running(value, _last_filled, F.coalesce, looks_ahead=True, order_matters=True)
+def max_before(value: Column) -> Measure:
+    """The greatest non-null value on earlier rows."""
+    return Measure(value, _preceding(F.max), lambda values, _: F.max(values), F.greatest)
 
 
-def max_before(value: Column) -> Running:
-    """The greatest value on earlier rows."""
-    return Running(value, F.max, F.greatest)
+def min_after(value: Column) -> Measure:
+    """The smallest non-null value on later rows. Scanning from the end keeps the cost linear."""
+    return Measure(value, _preceding(F.min), lambda values, _: F.min(values), F.least, descending=True)
 
 
-def sum_before(value: Column) -> Running:
+def sum_before(value: Column) -> Measure:
     """The sum over earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
+
+    def scan(values: Column, window: WindowSpec) -> Column:
+        return F.zeroifnull(_preceding(F.sum)(values, window))
+
+    return Measure(value, scan, lambda values, _: F.sum(values), lambda near, far: near + far)
 
 
 @dataclass(frozen=True)
 class Trailing:
     """A sum to which a row adds `enters` at its own time and from which it takes `leaves` `length` later."""
 
-    length: timedelta
+    length: int
     enters: Column
     leaves: Column
 
 
-def sum_within(length: timedelta, value: Column) -> Trailing:
-    """The sum over rows dated in (time - length, time], the row itself and its ties included."""
+def sum_within(length: int, value: Column) -> Trailing:
+    """The sum over rows with a time in (time - length, time], the row itself and its ties included."""
     return Trailing(length, value, value)
 
 
 class Sequences:
     """Rows grouped by `keys` (none: a single sequence) and ordered by `order`, ascending.
 
-    `order` must be unique within a key. `like` is probed once to place the cuts. It only has to be
-    distributed roughly like the rows that are processed later, so pass the cheapest such frame:
-    cuts affect balance, never results.
+    Rows that agree in all of these columns are copies, and only one of them is kept. They are
+    dropped in the window's own sort, which saves the shuffle of a separate deduplication.
+
+    `like` is sampled once to find the hot keys. It only has to be distributed roughly like the rows
+    that are processed later, so pass the cheapest such frame: it affects balance, never results.
+    With hot keys those rows are read twice, so costly ones should be stored first.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._key = F.struct(*self.keys) if self.keys else F.lit(0)
-        self._point = F.struct(self._key.alias("key"), F.struct(*self.order).alias("at"))
-        self._slice = self._plan_slices(like)
+        self._slicing = plan_slices(like, keys, order)
 
-    def annotate(self, rows: DataFrame, **measures: Running) -> DataFrame:
+    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if self._slice is None:
-            return self._with_measures(rows, self.keys, measures, lambda name: F.lit(None))
-        sliced = materialize(rows.withColumn("_slice", self._slice), "sliced-sequences")
-        same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in (*self.keys, "_slice")]
-        # There are at most MAX_SLICES cuts, and each accounts for at most two slices.
-        carried = sliced.join(F.broadcast(self._carries(sliced, measures)), same_slice, "left")
-        result = self._with_measures(carried, [*self.keys, "_slice"], measures, F.col("_carry").getField)
-        return result.drop("_slice", "_carry")
-
-    def trailing_sums(self, rows: DataFrame, **sums: Trailing) -> DataFrame:
-        """Add one column per sum of whole numbers. The first `order` column is the time, never null."""
-        if self._slice is None:
-            return self._trailing_by_frames(rows, sums)
-        marked = materialize(rows.withColumn("_is_cut", self._slice.isNotNull()), "marked-sequences")
-        whole = self._trailing_by_frames(marked.where(~F.col("_is_cut")), sums)
-        return whole.unionByName(self._trailing_by_changes(marked.where("_is_cut"), sums)).drop("_is_cut")
-
-    def _plan_slices(self, like: DataFrame) -> Column | None:
-        """An expression for a row's slice, null for keys left whole; None if all keys are."""
-        settings = like.sparkSession.conf
-        row_count = like.count()
-        slices = min(
-            row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-            MAX_SLICES,
-        )
-        if slices < 2:
-            return None
-        stride = min(_PROBES_PER_SLICE, row_count // slices)
-        probes = like.sample(stride * slices / row_count, seed=0)
-        points = probes.agg(F.sort_array(F.collect_list(self._point)).alias("points"))
-
-        def ends_a_slice(point: Column, index: Column) -> Column:
-            return (index % stride == 0) & (F.get("points", index - stride)["key"] == point["key"])
-
-        cuts = F.slice(F.array_distinct(F.filter("points", ends_a_slice)), 1, MAX_SLICES)
-        cut_count, cuts_json = points.select(F.size(cuts), F.to_json(cuts, _EXACT_JSON)).first()
-        if cut_count == 0:
-            return None
-        # As a literal, the cuts are the same in every task and in every retry of it.
-        literal = F.from_json(F.lit(cuts_json), points.schema["points"].dataType, _EXACT_JSON)
-        return self._search(literal, cut_count)
-
-    def _search(self, cuts: Column, cut_count: int) -> Column:
-        """Binary search for the number of cuts up to the row; null unless one beside it has its key."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= self._point, passed + step).otherwise(passed)
-
-        def if_key_is_cut(passed: Column) -> Column:
-            return F.when(self._key.isin(F.get(cuts, passed - 1)["key"], F.get(cuts, passed)["key"]), passed)
-
-        steps = [2**power for power in range(int(math.log2(cut_count)), -1, -1)]
-        return F.aggregate(F.lit(steps), F.lit(0), advance, if_key_is_cut)
-
-    def _carries(self, sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
-        """For each slice, a struct `_carry` with what its key's other slices add to each measure."""
-
-        def of_slice(measure: Running) -> Column:
-            if not measure.order_matters:
-                return measure.fold(measure.value)
-            outermost = F.min_by if measure.looks_ahead else F.max_by
-            return outermost(measure.value, F.when(measure.value.isNotNull(), F.struct(*self.order)))
-
-        summaries = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*self.keys, "_slice")
-            .agg(*[of_slice(measure).alias(name) for name, measure in measures.items()])
+
+        def whole(ordinary: DataFrame) -> DataFrame:
+            scanned = self._scan(ordinary, self.keys, measures)
+            return scanned.withColumns({name: F.col("_near")[name] for name in measures}).drop("_near")
+
+        return self._by_size(rows, whole, lambda hot: self._annotate_in_slices(hot, measures))
+
+    def trailing_sums(self, rows: DataFrame, **totals: Trailing) -> DataFrame:
+        """Add one column per sum of whole numbers to rows that have no copies.
+
+        The first `order` column is the time: a whole number, never null, in the unit of the lengths.
+        At least one more must follow it.
+        """
+        return self._by_size(
+            rows, lambda ordinary: self._sum_frames(ordinary, totals), lambda hot: self._sum_changes(hot, totals)
         )
-        beyond = [
-            measure.fold(F.col(name)).over(_frame(self.keys, ["_slice"], measure)).alias(name)
+
+    def stored_if_split(self, rows: DataFrame) -> DataFrame:
+        """Store costly rows if they are going to be read twice."""
+        return materialize(rows, "sequence-input") if self._slicing else rows
+
+    def _by_size(
+        self, rows: DataFrame, for_ordinary: Callable[[DataFrame], DataFrame], for_hot: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if self._slicing is None:
+            return for_ordinary(rows)
+        hot = rows.where(self._slicing.is_hot)
+        if self._slicing.is_flooded:
+            hot = hot.dropDuplicates([*self.keys, *self.order])
+        return for_ordinary(rows.where(~self._slicing.is_hot)).unionByName(for_hot(hot))
+
+    def _scan(self, rows: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
+        """Drop copies and add a struct `_near` of the measures within each partition."""
+        position = F.struct(*self.order)
+        shared_sort = _window(partition, self.order, next(iter(measures.values())))
+        marked = rows.withColumn("_is_copy", F.lag(position).over(shared_sort).eqNullSafe(position))
+        near = [
+            measure.scan(measure.value, _window(partition, self.order, measure)).alias(name)
             for name, measure in measures.items()
         ]
-        return summaries.select(*self.keys, "_slice", *beyond).select(F.struct("*").alias("_carry"))
-
-    def _with_measures(
-        self,
-        rows: DataFrame,
-        partition: list[str],
-        measures: dict[str, Running],
-        carry: Callable[[str], Column],
-    ) -> DataFrame:
-        def complete(name: str, measure: Running) -> Column:
-            near = measure.fold(measure.value).over(_frame(partition, self.order, measure))
-            return measure.merge(near, carry(name))
+        return marked.where(~F.col("_is_copy")).drop("_is_copy").withColumn("_near", F.struct(*near))
 
-        return rows.withColumns({name: complete(name, measure) for name, measure in measures.items()})
+    def _annotate_in_slices(self, hot: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        partition = [*self.keys, "_slice"]
+        sliced = materialize(self._scan(self._slicing.with_slice(hot), partition, measures), "sliced-sequences")
+        summaries = sliced.groupBy(*partition).agg(
+            *[measure.summarise(measure.value, F.struct(*self.order)).alias(name) for name, measure in measures.items()]
+        )
+        far = [
+            measure.scan(F.col(name), _window(self.keys, ["_slice"], measure)).alias(name)
+            for name, measure in measures.items()
+        ]
+        carries = summaries.select(F.struct(*partition).alias("_partition"), F.struct(*far).alias("_far"))
+        # There are at most MAX_SLICES cuts, and each accounts for at most two slices.
+        carried = sliced.join(F.broadcast(carries), F.struct(*partition) == F.col("_partition"))
+        merged = {name: measure.merge(F.col("_near")[name], F.col("_far")[name]) for name, measure in measures.items()}
+        return carried.withColumns(merged).drop("_slice", "_near", "_partition", "_far")
 
-    def _trailing_by_frames(self, rows: DataFrame, sums: dict[str, Trailing]) -> DataFrame:
+    def _sum_frames(self, rows: DataFrame, totals: dict[str, Trailing]) -> DataFrame:
         """All that has entered minus all that has left.
 
         Two growing frames take one pass; a sliding frame would be summed anew for every row.
         """
-        history = Window.partitionBy(*self.keys).orderBy("_micros")
+        history = Window.partitionBy(*self.keys).orderBy(self.order[0])
 
-        def until(value: Column, ago: timedelta) -> Column:
-            frame = history.rangeBetween(Window.unboundedPreceding, -(ago // timedelta(microseconds=1)))
-            return F.coalesce(F.sum(value).over(frame), F.lit(0))
+        def until(value: Column, ago: int) -> Column:
+            return F.zeroifnull(F.sum(value).over(history.rangeBetween(Window.unboundedPreceding, -ago)))
 
-        totals = {
-            name: until(trailing.enters, timedelta(0)) - until(trailing.leaves, trailing.length)
-            for name, trailing in sums.items()
-        }
-        return rows.withColumn("_micros", epoch_micros(F.col(self.order[0]))).withColumns(totals).drop("_micros")
+        return rows.withColumns(
+            {name: until(total.enters, 0) - until(total.leaves, total.length) for name, total in totals.items()}
+        )
 
-    def _trailing_by_changes(self, rows: DataFrame, sums: dict[str, Trailing]) -> DataFrame:
+    def _sum_changes(self, hot: DataFrame, totals: dict[str, Trailing]) -> DataFrame:
         """A running sum of arrivals and departures, which works however many slices a window spans.
 
         Changes are null in the other `order` columns, so they sort ahead of the rows of their time.
         """
         time = self.order[0]
 
-        def change(at: Column, amounts: dict[str, Column]) -> Column:
-            steps = [amounts.get(name, F.lit(0)).cast("long").alias(name) for name in sums]
-            return F.struct(at.alias(time), *steps)
-
-        moments = [change(F.col(time), {name: trailing.enters for name, trailing in sums.items()})]
-        for length in sorted({trailing.length for trailing in sums.values()}):
-            leaving = {name: -trailing.leaves for name, trailing in sums.items() if trailing.length == length}
-            moments.append(change(F.col(time) + F.lit(length), leaving))
-        changes = (
-            rows.select(*self.keys, F.inline(F.array(*moments)))
-            .groupBy(*self.keys, time)
-            .agg(*[F.sum(name).alias(name) for name in sums])
-        )
-        timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-        totals = self.annotate(timeline, **{name: sum_before(F.col(name)) for name in sums})
-        return totals.where("_is_row").drop("_is_row")
+        def change(delay: int, amounts: dict[str, Column]) -> Column:
+            steps = [amounts.get(name, F.lit(0)).cast("long").alias(name) for name in totals]
+            return F.struct((F.col(time) + delay).alias(time), *steps)
+
+        moments = [change(0, {name: total.enters for name, total in totals.items()})]
+        for length in sorted({total.length for total in totals.values()}):
+            leaving = {name: -total.leaves for name, total in totals.items() if total.length == length}
+            moments.append(change(length, leaving))
+        changes = hot.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time).agg(*sums(*totals))
+        timeline = hot.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+        running = self._annotate_in_slices(timeline, {name: sum_before(F.col(name)) for name in totals})
+        return running.where("_is_row").drop("_is_row")
 
 
-def _last_filled(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _preceding(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
+    return lambda values, window: aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _frame(partition: list[str], order: list[str], measure: Running) -> WindowSpec:
-    """The rows that a measure looks at. Looking ahead reverses the order, which keeps the cost linear."""
-    direction = F.desc if measure.looks_ahead else F.asc
-    ordered = Window.partitionBy(*partition).orderBy(*[direction(name) for name in order])
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+def _window(partition: list[str], order: list[str], measure: Measure) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.desc if measure.descending else F.asc, order))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import having, once
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.sequences import Sequences, max_before
 from cardsieve.sources.tables import Tables
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import having, once
+from cardsieve.operators.relational import having, once
 from cardsieve.sources.layout import Layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import start

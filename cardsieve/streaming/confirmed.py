@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import money_total
-from cardsieve.operators.labels import having, once
+from cardsieve.operators.relational import having, once
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable

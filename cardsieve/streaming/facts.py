@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.labels import once
+from cardsieve.operators.relational import once
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import start

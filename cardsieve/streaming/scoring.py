@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import with_payment_traits
-from cardsieve.operators.labels import having, label_tallies
+from cardsieve.operators.labels import label_tallies
+from cardsieve.operators.relational import having
 from cardsieve.operators.relational import attach
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.sources.scratch import staged

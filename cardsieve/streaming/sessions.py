@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.intervals import merge_intervals
-from cardsieve.operators.labels import having, once
+from cardsieve.operators.relational import having, once
 from cardsieve.sources.layout import Layout, Period, partitions_between
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import is_pending, start
