@@ -14,39 +14,45 @@ from cardsieve.operators.labels import labelled, pairs
 from cardsieve.operators.relational import having
 from cardsieve.sources.tables import Tables
 
-_LABEL_VALUES = {"fraud": True, "legit": False, "undecided": None}
 
-
-def amount_stats(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label value, the number of pairs and the mean, median and largest of their amounts."""
-    total_cents = F.sum(wide(cents(F.col("amount"))) * F.col("ranked"))
-    stats = _ranks_by_label(transactions, labels).groupBy("is_fraud").agg(
-        F.sum("txns").alias("txns"),
-        (rounded_quotient(total_cents, F.sum("ranked")) / 100).alias("avg_amount"),
-        _amount_at(1, 2).alias("median_amount"),
-        F.max("amount").alias("max_amount"),
+def amount_stats(counted: DataFrame) -> DataFrame:
+    """Per label value, the number of `counted` pairs and the mean, median and largest of their amounts."""
+    total_cents = F.sum(wide(cents(F.col("amount"))) * F.col("priced"))
+    stats = (
+        _ranks_by_label(counted)
+        .groupBy("is_fraud")
+        .agg(
+            F.sum("txns").alias("txns"),
+            (rounded_quotient(total_cents, F.sum("priced")) / 100).alias("avg_amount"),
+            _amount_at(1, 2).alias("median_amount"),
+            F.max("amount").alias("max_amount"),
+        )
     )
     return money_as_double(stats)
 
 
-def amount_quartiles(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label value, the number of pairs with an amount and their three quartiles."""
-    quartiles = having(_ranks_by_label(transactions, labels), "last_rank").groupBy("is_fraud").agg(
-        F.sum("txns").alias("txns"),
-        _amount_at(1, 4).alias("q1_amount"),
-        _amount_at(2, 4).alias("median_amount"),
-        _amount_at(3, 4).alias("q3_amount"),
+def amount_quartiles(counted: DataFrame) -> DataFrame:
+    """Per label value, the number of `counted` pairs with an amount and their three quartiles."""
+    quartiles = (
+        _ranks_by_label(having(counted, "amount"))
+        .groupBy("is_fraud")
+        .agg(
+            F.sum("priced").alias("txns"),
+            _amount_at(1, 4).alias("q1_amount"),
+            _amount_at(2, 4).alias("median_amount"),
+            _amount_at(3, 4).alias("q3_amount"),
+        )
     )
     return money_as_double(quartiles)
 
 
-def amount_percentiles(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def amount_percentiles(counted: DataFrame) -> DataFrame:
     """Per label value, the amount at each `pct` from 0 (the smallest) to 100 (the largest)."""
-    ranks_below, size = F.col("last_rank") - F.col("ranked"), F.col("group_size")
-    first = F.when(ranks_below == 0, 0).otherwise(quotient(100 * ranks_below, size) + 1)
-    last = quotient(100 * F.col("last_rank"), size)
+    below, size = F.col("priced_below"), F.col("priced_overall")
+    first = F.when(below == 0, 0).otherwise(quotient(100 * wide(below), size) + 1)
+    last = quotient(100 * wide(below + F.col("priced")), size)
     covered = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
-    percentiles = _ranks_by_label(transactions, labels).select(
+    percentiles = _ranks_by_label(having(counted, "amount")).select(
         "is_fraud", F.explode(covered).alias("pct"), size.alias("txns"), "amount"
     )
     return money_as_double(percentiles)
@@ -81,59 +87,50 @@ def backtest_thresholds(transactions: DataFrame, labels: DataFrame) -> DataFrame
     )
 
 
-def _ranks_by_label(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per label value and amount, with its `txns` pairs.
-
-    Of the label's `group_size` pairs with an amount, `ranked` are in this row, and the last of them
-    stands at `last_rank`. The row of the null amount ranks nothing.
-    """
-    counted = pairs(transactions, labels, "amount").withColumn(
-        "undecided_txns", F.col("total_txns") - F.col("fraud_txns") - F.col("legit_txns")
-    )
-    has_amount = F.col("amount").isNotNull().cast("int")
-    weighted = counted.withColumns({name: F.col(f"{name}_txns") * has_amount for name in _LABEL_VALUES})
-    histogram = amount_histogram(weighted, *_LABEL_VALUES, *[f"{name}_txns" for name in _LABEL_VALUES])
+def _ranks_by_label(counted: DataFrame) -> DataFrame:
+    """The histogram of each label value, weighted by its pairs (`txns`) and those with an amount (`priced`)."""
+    fraud, legit = F.col("fraud_txns"), F.col("legit_txns")
+    shares = {True: fraud, False: legit, None: F.col("total_txns") - fraud - legit}
     per_label = [
-        F.struct(
-            F.lit(value).cast("boolean").alias("is_fraud"),
-            F.col(f"{name}_txns").alias("txns"),
-            F.col(name).alias("ranked"),
-            F.when(F.col(name) > 0, F.col(f"{name}_below") + F.col(name)).alias("last_rank"),
-            F.col(f"{name}_overall").alias("group_size"),
-        )
-        for name, value in _LABEL_VALUES.items()
+        F.struct(F.lit(label).cast("boolean").alias("is_fraud"), share.alias("txns")) for label, share in shares.items()
     ]
-    return histogram.select("amount", F.inline(F.array(*per_label))).where(F.col("txns") > 0)
+    weighted = (
+        counted.select("amount", F.inline(F.array(*per_label)))
+        .where(F.col("txns") > 0)
+        .withColumn("priced", F.when(F.col("amount").isNotNull(), F.col("txns")))
+    )
+    return amount_histogram(weighted, ["txns", "priced"], keys=["is_fraud"])
 
 
 def _amount_at(part: int, whole: int) -> Column:
     """Aggregate: the amount at rank part/whole of the group, rounded up; nothing is interpolated."""
-    return F.min(F.when(whole * F.col("last_rank") >= part * F.col("group_size"), F.col("amount")))
+    last_rank = F.col("priced_below") + F.col("priced")
+    return F.min(F.when(whole * wide(last_rank) >= part * wide("priced_overall"), F.col("amount")))
 
 
 def _verdict_histogram(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """The histogram of labelled transactions with an amount, weighted by `txns` and `fraud`."""
-    priced = having(labelled(transactions.select("id", "amount"), labels), "amount")
+    priced = having(labelled(transactions, labels), "amount")
     weighted = priced.withColumns({"txns": F.lit(1), "fraud": F.col("is_fraud").cast("int")})
-    return amount_histogram(weighted, "txns", "fraud")
+    return amount_histogram(weighted, ["txns", "fraud"])
 
 
 def amount_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and largest amount of fraudulent and of legitimate transactions."""
     tables = Tables(spark, data_dir)
-    return amount_stats(tables.transactions, tables.labels)
+    return amount_stats(pairs(tables.transactions, tables.labels))
 
 
 def exact_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact amount quartiles for each label value."""
     tables = Tables(spark, data_dir)
-    return amount_quartiles(tables.transactions, tables.labels)
+    return amount_quartiles(pairs(tables.transactions, tables.labels))
 
 
 def amount_percentiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 101 percentile boundaries of the amount for each label value."""
     tables = Tables(spark, data_dir)
-    return amount_percentiles(tables.transactions, tables.labels)
+    return amount_percentiles(pairs(tables.transactions, tables.labels))
 
 
 def fraud_rate_by_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:

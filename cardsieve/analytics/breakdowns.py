@@ -20,7 +20,7 @@ def rate_cube(transactions: DataFrame, labels: DataFrame, codes: DataFrame) -> D
     `rollup_level` tells a subtotal from a null value: it adds 4, 2 and 1 for the dimensions left out.
     The cube expands summed cells, not transactions.
     """
-    counted = pairs(transactions, labels, F.year("date").alias("txn_year"), "mcc", "use_chip")
+    counted = pairs(transactions.withColumn("txn_year", F.year("date")), labels)
     cells = with_category(rate_by(counted, "txn_year", "mcc", "use_chip"), codes)
     dimensions = ("txn_year", "merchant_category", "use_chip")
     cube = cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rollup_level"), *pair_totals())
@@ -30,7 +30,7 @@ def rate_cube(transactions: DataFrame, labels: DataFrame, codes: DataFrame) -> D
 def rate_by_error(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """The rate per error name. A pair counts once under each of its names, or under null if it has none."""
     names = F.transform(F.split("errors", ","), lambda piece: F.trim(piece))
-    per_list = rate_by(pairs(transactions, labels, "errors"), "errors")
+    per_list = rate_by(pairs(transactions, labels), "errors")
     named = per_list.withColumn("error_name", F.explode_outer(F.array_distinct(F.array_remove(names, ""))))
     return rate_by(named, "error_name")
 
@@ -39,7 +39,7 @@ def rate_by_demographics(
     transactions: DataFrame, labels: DataFrame, users: DataFrame, age_step: int = 10, income_step: int = 25_000
 ) -> DataFrame:
     """The rate per band of the customer's age at the time and of their income; null where unknown."""
-    counted = pairs(transactions, labels, "client_id", F.year("date").alias("txn_year"))
+    counted = pairs(transactions.withColumn("txn_year", F.year("date")), labels)
     customers = users.select(F.col("id").alias("client_id"), "birth_year", "yearly_income")
     age = F.col("txn_year").cast("long") - F.col("birth_year")
     return rate_by(

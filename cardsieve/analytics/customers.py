@@ -16,10 +16,9 @@ _SKETCH_PRECISION = 14
 
 def customer_profiles(users: DataFrame, cards: DataFrame, transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per customer, also without activity: cards, spending, favourite category and fraud."""
-    fraud = fraud_ids(labels).withColumn("is_fraud", F.lit(True))
     visits = (
-        once(having(transactions, "client_id"))
-        .join(fraud, "id", "left")
+        once(having(transactions, "client_id"), "client_id", "merchant_id", "mcc", "amount", "date")
+        .join(fraud_ids(labels), "id", "left")
         .groupBy("client_id", "merchant_id", "mcc")
         .agg(
             F.count("*").alias("txns"),

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.money import cents, money_as_double
+from cardsieve.functions.money import cents
 from cardsieve.functions.rates import unrounded_pct
 from cardsieve.operators.labels import fraudulent, labelled, verdict_counts
-from cardsieve.operators.relational import having
-from cardsieve.operators.relational import attach
-from cardsieve.operators.sequences import Sequences, sum_before
+from cardsieve.operators.measures import sum_before
+from cardsieve.operators.relational import attach, having
+from cardsieve.operators.sequences import annotate
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -43,14 +43,18 @@ def riskiest_merchants(transactions: DataFrame, labels: DataFrame, top: int = 3)
 def loss_concentration(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Merchants by the money lost to fraud there, with the share of all losses up to each rank."""
     losses = (
-        fraudulent(having(transactions, "merchant_id"), labels)
+        fraudulent(having(transactions, "merchant_id"), labels, "merchant_id", "amount")
         .where(F.col("amount") > 0)
         .groupBy("merchant_id")
         .agg(F.count("*").alias("fraud_txns"), F.sum(cents(F.col("amount"))).alias("loss"))
     )
     losses = materialize(losses.withColumn("largest_first", -F.col("loss")), "merchant-losses")
-    ranked = Sequences(losses, [], ["largest_first", "merchant_id"]).annotate(
-        losses, ranks_before=sum_before(F.lit(1)), loss_before=sum_before(F.col("loss"))
+    ranked = annotate(
+        losses,
+        keys=[],
+        order=["largest_first", "merchant_id"],
+        ranks_before=sum_before(F.lit(1)),
+        loss_before=sum_before(F.col("loss")),
     )
     all_losses = losses.agg(F.sum("loss")).scalar()
     return ranked.select(

@@ -1,8 +1,10 @@
 """The standing fraud-rate reports.
 
 They count transaction-label pairs (see `operators.labels`), so unlabelled transactions are in no
-denominator. Each takes the raw or the optimized fact table. Lookup tables are joined after the
-pairs have been summed per key, when no key can be hot any more.
+denominator. Each takes `counted` pairs: those of `report_pairs`, or sums of them that keep the
+report's own columns. One matching of the raw or the optimized fact table can so serve them all.
+
+Lookup tables are joined after the pairs have been summed per key, when no key can be hot any more.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,9 +20,9 @@ TOP_GROUPS = 20
 MIN_GROUP_TXNS = 1000
 
 
-def overall_rate(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row: total_txns, fraud_txns and fraud_rate_pct, which is null if nothing is labelled."""
-    return rate_by(pairs(transactions, labels))
+def report_pairs(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counted pairs with the transaction's columns, its `hour_of_day` and its `month`."""
+    return pairs(transactions.withColumns({"hour_of_day": F.hour("date"), "month": month_of("date")}), labels)
 
 
 def with_category(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -29,84 +31,82 @@ def with_category(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.join(categories, "mcc", "left")
 
 
+def overall_rate(counted: DataFrame) -> DataFrame:
+    """One row: total_txns, fraud_txns and fraud_rate_pct, which is null if nothing is labelled."""
+    return rate_by(counted)
+
+
 def rate_by_category(
-    transactions: DataFrame,
-    labels: DataFrame,
-    codes: DataFrame,
-    min_txns: int = MIN_GROUP_TXNS,
-    top: int = TOP_GROUPS,
+    counted: DataFrame, codes: DataFrame, min_txns: int = MIN_GROUP_TXNS, top: int = TOP_GROUPS
 ) -> DataFrame:
     """The categories with the highest rate. Codes that share a description form one category."""
-    per_code = rate_by(pairs(transactions, labels, "mcc"), "mcc")
-    return _highest_rates(with_category(per_code, codes), "merchant_category", min_txns, top)
+    return _highest_rates(with_category(rate_by(counted, "mcc"), codes), "merchant_category", min_txns, top)
 
 
-def rate_by_card(transactions: DataFrame, labels: DataFrame, cards: DataFrame) -> DataFrame:
+def rate_by_card(counted: DataFrame, cards: DataFrame) -> DataFrame:
     """The rate per card brand and type, highest first. Unknown cards are left out."""
-    per_card = rate_by(pairs(having(transactions, "card_id"), labels, "card_id"), "card_id")
     kinds = cards.select(F.col("id").alias("card_id"), "card_brand", "card_type")
-    rates = rate_by(per_card.join(kinds, "card_id"), "card_brand", "card_type")
+    rates = rate_by(rate_by(counted, "card_id").join(kinds, "card_id"), "card_brand", "card_type")
     return rates.orderBy(F.desc("fraud_rate_pct"), "card_brand", "card_type")
 
 
-def rate_by_state(
-    transactions: DataFrame, labels: DataFrame, min_txns: int = MIN_GROUP_TXNS, top: int = TOP_GROUPS
-) -> DataFrame:
+def rate_by_state(counted: DataFrame, min_txns: int = MIN_GROUP_TXNS, top: int = TOP_GROUPS) -> DataFrame:
     """The merchant states with the highest rate. Transactions without a state are left out."""
-    located = pairs(having(transactions, "merchant_state"), labels, "merchant_state")
-    return _highest_rates(located, "merchant_state", min_txns, top)
+    return _highest_rates(having(counted, "merchant_state"), "merchant_state", min_txns, top)
 
 
-def rate_by_hour(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def rate_by_hour(counted: DataFrame) -> DataFrame:
     """The rate per hour of the day, undated transactions first."""
-    timed = pairs(transactions, labels, F.hour("date").alias("hour_of_day"))
-    return rate_by(timed, "hour_of_day").orderBy("hour_of_day")
+    return rate_by(counted, "hour_of_day").orderBy("hour_of_day")
 
 
-def monthly_trend(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def monthly_trend(counted: DataFrame) -> DataFrame:
     """The rate per month, undated transactions first, with the running total of fraud."""
-    months = rate_by(pairs(transactions, labels, month_of("date").alias("month")), "month")
     # One row per month is left, so this window needs no partitioning.
     cumulative = F.sum("fraud_txns").over(Window.orderBy("month"))
-    return months.withColumn("cumulative_fraud", cumulative).orderBy("month")
+    return rate_by(counted, "month").withColumn("cumulative_fraud", cumulative).orderBy("month")
 
 
-def _highest_rates(counted_pairs: DataFrame, key: str, min_txns: int, top: int) -> DataFrame:
-    rates = rate_by(counted_pairs, key).where(F.col("total_txns") >= min_txns)
+def _highest_rates(counted: DataFrame, key: str, min_txns: int, top: int) -> DataFrame:
+    rates = rate_by(counted, key).where(F.col("total_txns") >= min_txns)
     return rates.orderBy(F.desc("fraud_rate_pct"), key).limit(top)
 
 
 def overall_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline fraud rate of all labelled transactions."""
     tables = Tables(spark, data_dir)
-    return overall_rate(tables.transactions, tables.labels)
+    return overall_rate(report_pairs(tables.transactions, tables.labels))
 
 
-def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rate_by_category(
+    spark: SparkSession, data_dir: str, min_txns: int = MIN_GROUP_TXNS, top: int = TOP_GROUPS
+) -> DataFrame:
     """The twenty high-volume merchant categories with the highest fraud rate."""
     tables = Tables(spark, data_dir)
-    return rate_by_category(tables.transactions, tables.labels, tables.codes)
+    return rate_by_category(report_pairs(tables.transactions, tables.labels), tables.codes, min_txns, top)
 
 
 def fraud_rate_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate of each card brand and card type."""
     tables = Tables(spark, data_dir)
-    return rate_by_card(tables.transactions, tables.labels, tables.cards)
+    return rate_by_card(report_pairs(having(tables.transactions, "card_id"), tables.labels), tables.cards)
 
 
-def fraud_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rate_by_state(
+    spark: SparkSession, data_dir: str, min_txns: int = MIN_GROUP_TXNS, top: int = TOP_GROUPS
+) -> DataFrame:
     """The twenty high-volume merchant states with the highest fraud rate."""
     tables = Tables(spark, data_dir)
-    return rate_by_state(tables.transactions, tables.labels)
+    return rate_by_state(report_pairs(having(tables.transactions, "merchant_state"), tables.labels), min_txns, top)
 
 
 def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate at each hour of the day."""
     tables = Tables(spark, data_dir)
-    return rate_by_hour(tables.transactions, tables.labels)
+    return rate_by_hour(report_pairs(tables.transactions, tables.labels))
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud month by month, with a running total of cases."""
     tables = Tables(spark, data_dir)
-    return monthly_trend(tables.transactions, tables.labels)
+    return monthly_trend(report_pairs(tables.transactions, tables.labels))

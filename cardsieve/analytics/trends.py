@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import wide
 from cardsieve.operators.labels import pairs, rate_by
-from cardsieve.operators.relational import having, once
-from cardsieve.operators.relational import attach
+from cardsieve.operators.relational import attach, having, once
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -23,7 +22,7 @@ def fraud_spikes(
 
     A spike is a day with at least `min_fraud` cases and more than `factor` times the baseline's rate.
     """
-    dated = pairs(having(transactions, "date"), labels, F.to_date("date").alias("txn_date"))
+    dated = pairs(having(transactions, "date").withColumn("txn_date", F.to_date("date")), labels)
     # One row per day is left, so this window needs no partitioning.
     baseline = Window.orderBy(F.unix_date("txn_date")).rangeBetween(-baseline_days, -1)
     days = rate_by(dated, "txn_date").withColumns(
@@ -70,14 +69,13 @@ def mix_drift(transactions: DataFrame, attributes: tuple[str, ...] = DRIFT_ATTRI
 
 def _bucket_counts(transactions: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """Per attribute, bucket and year, the transactions `now` and in the year `before`."""
-    dated = once(having(transactions, "date").withColumn("year", F.year("date")))
-    values = dated.select("year", *[F.col(name).cast("string") for name in attributes])
-    counts = values.unpivot("year", list(attributes), "attribute_name", "bucket").groupBy(
-        "attribute_name", "bucket", "year"
-    ).count()
+    dated = once(having(transactions, "date"), F.year("date").alias("year"), *attributes)
+    cells = dated.groupBy("year", *attributes).count()
     is_own_year = (F.col("txn_year") == F.col("year")).cast("int")
     return (
-        counts.withColumn("txn_year", F.explode(F.array("year", F.col("year") + 1)))
+        cells.withColumns({name: F.col(name).cast("string") for name in attributes})
+        .unpivot(["year", "count"], list(attributes), "attribute_name", "bucket")
+        .withColumn("txn_year", F.explode(F.array("year", F.col("year") + 1)))
         .groupBy("attribute_name", "bucket", "txn_year")
         .agg(
             F.sum(F.col("count") * is_own_year).alias("now"),

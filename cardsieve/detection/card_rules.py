@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.text import is_filled
 from cardsieve.operators.labels import fraud_ids
-from cardsieve.operators.relational import having, once
-from cardsieve.operators.sequences import Sequences, next_value, previous_value
+from cardsieve.operators.measures import max_before, min_after, previous_value
+from cardsieve.operators.relational import having
+from cardsieve.operators.sequences import annotate
 from cardsieve.sources.tables import Tables
 
+_IN_TIME = ["date", "id"]
+
 
 def repeated_charges(transactions: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Successful charges that closely follow one of the same card, merchant and amount."""
     keys = ["card_id", "merchant_id", "amount"]
-    successful = having(transactions, "card_id", "merchant_id", "date").where(~is_filled(F.col("errors")))
-    charges = once(successful.select("id", "date", *keys)).where(F.col("amount") > 0)
-    linked = Sequences(transactions, keys, ["date", "id"]).annotate(
-        charges, previous=previous_value(F.struct("id", "date"))
-    )
+    is_charge = ~is_filled(F.col("errors")) & (F.col("amount") > 0)
+    charges = having(transactions, "card_id", "merchant_id", "date").where(is_charge).select(*keys, *_IN_TIME)
+    linked = annotate(charges, keys, _IN_TIME, like=transactions, previous=previous_value(F.struct(*_IN_TIME)))
     repeats = linked.where(_at_most_apart("previous.date", "date", within))
     return money_as_double(
         repeats.select("id", F.col("previous.id").alias("previous_id"), "card_id", "merchant_id", "date", "amount")
@@ -34,14 +35,10 @@ def repeated_charges(transactions: DataFrame, within: timedelta = timedelta(minu
 def match_refunds(transactions: DataFrame, within: timedelta = timedelta(days=90)) -> DataFrame:
     """Each refund with the latest purchase of the same card, merchant and size that it can reverse."""
     keys, order = ["card_id", "merchant_id", "size"], ["date", "is_refund", "id"]
-    shape = {"size": F.abs("amount"), "is_refund": F.col("amount") < 0}
-    # A refund with a null key or date stays, and finds nothing: such purchases are left out.
-    is_purchase = (F.col("amount") > 0) & ~F.greatest(*map(F.isnull, ("card_id", "merchant_id", "date")))
-    payments = once(transactions).withColumns(shape).where(F.col("is_refund") | is_purchase)
-    linked = Sequences(transactions.withColumns(shape), keys, order).annotate(
-        payments.select(*keys, *order),
-        purchase=previous_value(F.when(~F.col("is_refund"), F.struct("id", "date"))),
-    )
+    signed = transactions.withColumns({"size": F.abs("amount"), "is_refund": F.col("amount") < 0})
+    payments = signed.select(*keys, *order)
+    can_be_reversed = ~F.col("is_refund") & F.isnotnull("card_id") & F.isnotnull("merchant_id")
+    linked = annotate(payments, keys, order, purchase=max_before(F.when(can_be_reversed, F.struct(*_IN_TIME))))
     purchase = F.when(_at_most_apart("purchase.date", "date", within), F.col("purchase"))
     return linked.where("is_refund").select(
         F.col("id").alias("refund_id"),
@@ -53,13 +50,14 @@ def match_refunds(transactions: DataFrame, within: timedelta = timedelta(days=90
 
 def place_changes(transactions: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
     """Transactions made soon after the card's previous one in another state or country."""
-    located = (
-        once(having(transactions, "card_id", "date", "merchant_state"))
-        .select("id", "card_id", "date", F.upper(F.trim("merchant_state")).alias("place"))
-        .where(F.col("place") != "")
-    )
-    linked = Sequences(transactions, ["card_id"], ["date", "id"]).annotate(
-        located, previous=previous_value(F.struct("id", "date", "place"))
+    state = F.trim("merchant_state")
+    located = having(transactions, "card_id", "date").where(state != "")
+    linked = annotate(
+        located.select("card_id", *_IN_TIME, F.upper(state).alias("place")),
+        keys=["card_id"],
+        order=_IN_TIME,
+        like=transactions,
+        previous=previous_value(F.struct(*_IN_TIME, "place")),
     )
     has_moved = F.col("place") != F.col("previous.place")
     return linked.where(has_moved & _at_most_apart("previous.date", "date", within)).select(
@@ -75,10 +73,13 @@ def successes_after_failures(
     transactions: DataFrame, labels: DataFrame, within: timedelta = timedelta(minutes=30), min_attempts: int = 2
 ) -> DataFrame:
     """Successful transactions that end a run of recent failures on their card."""
-    flagged = having(transactions, "card_id", "date").withColumn("failed", is_filled(F.col("errors")))
-    linked = Sequences(transactions, ["card_id"], ["date", "id"]).annotate(
-        once(flagged.select("id", "card_id", "date", "failed")),
-        success=next_value(F.when(~F.col("failed"), F.struct("id", "date"))),
+    failed = is_filled(F.col("errors")).alias("failed")
+    linked = annotate(
+        having(transactions, "card_id", "date").select("card_id", *_IN_TIME, failed),
+        keys=["card_id"],
+        order=_IN_TIME,
+        like=transactions,
+        success=min_after(F.when(~F.col("failed"), F.struct(*_IN_TIME))),
     )
     runs = (
         linked.where(F.col("failed") & _at_most_apart("date", "success.date", within))
@@ -86,8 +87,7 @@ def successes_after_failures(
         .agg(F.count("*").alias("failed_attempts"), F.min("date").alias("first_failed_at"))
         .where(F.col("failed_attempts") >= min_attempts)
     )
-    fraud = fraud_ids(labels).withColumn("is_fraud", F.lit(True))
-    return runs.join(fraud, "id", "left").fillna({"is_fraud": False})
+    return runs.join(fraud_ids(labels), "id", "left").fillna({"is_fraud": False})
 
 
 def _at_most_apart(earlier: str, later: str, limit: timedelta) -> Column:

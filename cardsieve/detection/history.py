@@ -3,47 +3,48 @@
 None of them looks ahead in time, so they can serve as model inputs. Repeated rows count once.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import cents
-from cardsieve.functions.rates import unrounded_pct, wide
-from cardsieve.functions.times import seconds_between
-from cardsieve.operators.labels import verdict_counts, with_verdict
-from cardsieve.operators.relational import having, once
-from cardsieve.operators.relational import attach
-from cardsieve.operators.sequences import Sequences, Trailing, next_value, previous_value, sum_before, sum_within
+from cardsieve.functions.rates import quotient, unrounded_pct, wide
+from cardsieve.functions.times import epoch_micros
+from cardsieve.operators.labels import with_verdict
+from cardsieve.operators.measures import Trailing, next_value, previous_value, sum_before, sum_within
+from cardsieve.operators.relational import having
+from cardsieve.operators.sequences import Sequences, annotate, over_sequences
 from cardsieve.sources.tables import Tables
 
-_HOUR, _DAY = timedelta(hours=1), timedelta(hours=24)
+# In microseconds.
+_SECOND = 1_000_000
+_HOUR = 3600 * _SECOND
+_DAY = 24 * _HOUR
 
 
 def velocity(transactions: DataFrame) -> DataFrame:
     """Each transaction with its card's activity in the hour and the day that end with it."""
-    uses = once(having(transactions, "card_id", "date")).select(
-        "id", "card_id", "date", "merchant_id", cents(F.col("amount")).alias("cents")
-    )
-    by_card = Sequences(transactions, ["card_id"], ["date", "id"])
-    by_merchant = Sequences(transactions, ["card_id", "merchant_id"], ["date", "id"])
-    time = F.col("date")
-    uses = by_card.annotate(uses, last_use=previous_value(time))
-    uses = by_merchant.annotate(uses, last_visit=previous_value(time), next_visit=next_value(time))
+    timed = transactions.withColumns({"time": epoch_micros(F.col("date")), "cents": cents(F.col("amount"))})
+    time = F.col("time")
 
     def is_break(gap: Column) -> Column:
-        return (F.col("merchant_id").isNotNull() & F.coalesce(gap >= F.lit(_DAY), F.lit(True))).cast("int")
+        return (F.col("merchant_id").isNotNull() & F.coalesce(gap >= _DAY, F.lit(True))).cast("int")
 
     # A merchant enters the count with the first of a run of close visits, and leaves after the last.
     merchants = Trailing(_DAY, is_break(time - F.col("last_visit")), is_break(F.col("next_visit") - time))
-    windows = by_card.trailing_sums(
-        uses,
-        txns_1h=sum_within(_HOUR, F.lit(1)),
-        txns_24h=sum_within(_DAY, F.lit(1)),
-        cents_24h=sum_within(_DAY, F.col("cents")),
-        merchants_24h=merchants,
-    )
-    return windows.select(
+
+    def measure(uses: DataFrame, by_card: Sequences) -> DataFrame:
+        uses = by_card.annotate(uses, last_use=previous_value(time))
+        uses = by_card.annotate_per("merchant_id", uses, last_visit=previous_value(time), next_visit=next_value(time))
+        return by_card.trailing_sums(
+            uses,
+            txns_1h=sum_within(_HOUR, F.lit(1)),
+            txns_24h=sum_within(_DAY, F.lit(1)),
+            cents_24h=sum_within(_DAY, F.col("cents")),
+            merchants_24h=merchants,
+        )
+
+    uses = having(timed, "card_id", "date").select("id", "card_id", "date", "time", "merchant_id", "cents")
+    return over_sequences(uses, ["card_id"], ["time", "id"], measure, like=timed).select(
         "id",
         "card_id",
         "date",
@@ -51,7 +52,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
         "txns_24h",
         (F.col("cents_24h") / 100).alias("amount_24h"),
         "merchants_24h",
-        seconds_between(F.col("last_use"), time).cast("long").alias("seconds_since_previous"),
+        quotient(time - F.col("last_use"), F.lit(_SECOND)).alias("seconds_since_previous"),
     )
 
 
@@ -61,13 +62,12 @@ def amount_outliers(transactions: DataFrame, min_history: int = 20, min_z: int =
     Sums of cents are kept as whole numbers, so the variance suffers no cancellation and a history
     of equal amounts has exactly none. Doubles take over only beyond 38 digits.
     """
-    purchases = (
-        once(having(transactions, "card_id", "date"))
-        .select("id", "card_id", "date", cents(F.col("amount")).alias("cents"))
-        .where(F.col("cents") > 0)
-    )
-    histories = Sequences(transactions, ["card_id"], ["date", "id"]).annotate(
-        purchases,
+    purchases = having(transactions, "card_id", "date").where(F.col("amount") > 0)
+    histories = annotate(
+        purchases.select("id", "card_id", "date", cents(F.col("amount")).alias("cents")),
+        keys=["card_id"],
+        order=["date", "id"],
+        like=transactions,
         prior_txns=sum_before(F.lit(1)),
         total=sum_before(F.col("cents")),
         squares=sum_before(wide("cents") * F.col("cents")),
@@ -95,25 +95,18 @@ def amount_outliers(transactions: DataFrame, min_history: int = 20, min_z: int =
 
 
 def prior_merchant_rates(transactions: DataFrame, labels: DataFrame, days: int = 90) -> DataFrame:
-    """Each transaction with its merchant's fraud rate over the `days` calendar days before its own.
-
-    The window runs over daily counts, so even the largest merchant has only one row per day in it.
-    """
-    sales = having(transactions, "merchant_id", "date").select(
-        "id", "merchant_id", F.unix_date(F.to_date("date")).alias("day")
-    )
-    history = Window.partitionBy("merchant_id").orderBy("day")
-
-    def recent(count: str) -> Column:
-        until_yesterday = F.sum(count).over(history.rangeBetween(Window.unboundedPreceding, -1))
-        too_old = F.sum(count).over(history.rangeBetween(Window.unboundedPreceding, -days - 1))
-        return F.zeroifnull(until_yesterday) - F.zeroifnull(too_old)
+    """Each transaction with its merchant's fraud rate over the `days` calendar days before its own."""
+    dated = transactions.withColumn("day", F.unix_date(F.to_date("date")))
+
+    def measure(sales: DataFrame, by_merchant: Sequences) -> DataFrame:
+        return by_merchant.trailing_sums(
+            with_verdict(sales, labels),
+            prior_labelled=sum_within(days, F.isnotnull("is_fraud").cast("int"), delay=1),
+            prior_fraud=sum_within(days, F.col("is_fraud").cast("int"), delay=1),
+        )
 
-    daily = with_verdict(sales, labels).groupBy("merchant_id", "day").agg(*verdict_counts())
-    priors = daily.select(
-        "merchant_id", "day", recent("labelled_txns").alias("prior_labelled"), recent("fraud_txns").alias("prior_fraud")
-    )
-    return attach(once(sales), priors, ["merchant_id", "day"]).select(
+    sales = having(dated, "merchant_id", "date").select("id", "merchant_id", "day")
+    return over_sequences(sales, ["merchant_id"], ["day", "id"], measure, like=dated).select(
         "id",
         "merchant_id",
         "prior_labelled",

@@ -9,9 +9,9 @@ from cardsieve.functions.money import money_as_double
 from cardsieve.functions.rates import unrounded_pct
 from cardsieve.operators.intervals import merge_intervals
 from cardsieve.operators.labels import fraudulent
-from cardsieve.operators.relational import having, once
-from cardsieve.operators.relational import attach
-from cardsieve.operators.sequences import Sequences, previous_value
+from cardsieve.operators.measures import max_before
+from cardsieve.operators.relational import having
+from cardsieve.operators.sequences import annotate
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -19,30 +19,35 @@ from cardsieve.sources.tables import Tables
 def episodes(transactions: DataFrame, labels: DataFrame, max_gap: timedelta = timedelta(days=7)) -> DataFrame:
     """Each card's stretches of fraud, with their cost and the number of other transactions in them."""
     uses = having(transactions, "card_id", "date")
-    cases = fraudulent(uses, labels).select(
+    cases = fraudulent(uses, labels, "card_id", "date", "amount").select(
+        "id",
         "card_id",
         F.col("date").alias("started_at"),
         F.col("date").alias("ended_at"),
         F.lit(1).alias("fraud_txns"),
-        F.coalesce("amount", F.lit(0)).alias("fraud_amount"),
+        F.zeroifnull("amount").alias("fraud_amount"),
     )
     found = materialize(merge_intervals(materialize(cases, "fraud-cases"), "card_id", max_gap), "episodes")
 
     # An episode sorts ahead of its card's transactions of the same time, as it has no id. Each
     # transaction then finds the only episode that it can lie in, without a range join.
-    openings = found.select("card_id", F.col("started_at").alias("date"), F.struct("*").alias("episode"))
-    victims = found.select("card_id").distinct()
-    activity = attach(uses.select("id", "card_id", "date"), victims, "card_id", "left_semi")
-    timeline = Sequences(transactions, ["card_id"], ["date", "id"]).annotate(
-        once(activity).unionByName(openings, allowMissingColumns=True), during=previous_value(F.col("episode"))
+    episode = F.struct("started_at", "ended_at", "fraud_txns", "fraud_amount").alias("episode")
+    openings = found.select("card_id", F.col("started_at").alias("date"), episode)
+    activity = uses.select("id", "card_id", "date").join(found, "card_id", "left_semi")
+    timeline = annotate(
+        activity.unionByName(openings, allowMissingColumns=True),
+        keys=["card_id"],
+        order=["date", "id"],
+        like=transactions,
+        during=max_before(F.col("episode")),
     )
     counted = (
         having(timeline, "id")
         .where(F.col("date") <= F.col("during.ended_at"))
-        .groupBy("during")
+        .groupBy("card_id", "during")
         .agg((F.count("*") - F.col("during.fraud_txns")).alias("other_txns"))
     )
-    return money_as_double(counted.select("during.*", "other_txns"))
+    return money_as_double(counted.select("card_id", "during.*", "other_txns"))
 
 
 def leak_suspects(
@@ -50,7 +55,7 @@ def leak_suspects(
 ) -> DataFrame:
     """Merchants that several cards visited in the time just before their first fraud."""
     uses = having(transactions, "card_id", "date")
-    onsets = fraudulent(uses, labels).groupBy("card_id").agg(F.min("date").alias("onset"))
+    onsets = fraudulent(uses, labels, "card_id", "date").groupBy("card_id").agg(F.min("date").alias("onset"))
     precedes_fraud = (F.col("date") < F.col("onset")) & (F.col("onset") - F.col("date") <= F.lit(within))
     return (
         having(uses, "merchant_id")

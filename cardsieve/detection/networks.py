@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.graphs import bipartite_pagerank, connected_components
 from cardsieve.operators.labels import fraud_ids, labelled, verdict_counts
-from cardsieve.operators.relational import having
-from cardsieve.operators.relational import attach, union_all
+from cardsieve.operators.relational import attach, having, union_all
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -47,9 +46,9 @@ def propagate_risk(
     transactions: DataFrame, labels: DataFrame, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Personalised PageRank from the defrauded cards, over all cards and merchants."""
-    fraud = fraud_ids(labels).withColumn("is_fraud", F.lit(True))
     edges = (
-        attach(having(transactions, "card_id", "merchant_id"), fraud, "id", "left")
+        having(transactions, "card_id", "merchant_id")
+        .join(fraud_ids(labels), "id", "left")
         .groupBy(F.col("card_id").alias("left"), F.col("merchant_id").alias("right"))
         .agg((F.count("is_fraud") > 0).alias("marks_seed"))
     )

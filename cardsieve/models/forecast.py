@@ -28,7 +28,7 @@ def forecast_volumes(transactions: DataFrame, year: int) -> DataFrame:
     """Twelve months of `year` for each code seen before it: `forecast_txns` and `actual_txns`."""
     # Months are numbered from January of the forecast year, so the past is negative.
     offset = 12 * (F.year("date") - year) + F.month("date") - 1
-    dated = once(having(transactions, "mcc", "date").withColumn("offset", offset))
+    dated = once(having(transactions, "mcc", "date"), "mcc", offset.alias("offset"))
     counts = materialize(dated.groupBy("mcc", "offset").count(), "monthly-volumes")
     is_past = F.col("offset") < 0
     totals = dict(counts.where(is_past).groupBy("offset").agg(F.sum("count")).collect())

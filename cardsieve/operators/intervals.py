@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.measures import max_before
 from cardsieve.operators.relational import sums
-from cardsieve.operators.sequences import Sequences, max_before
+from cardsieve.operators.sequences import Sequences, over_sequences
 
 
 def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
@@ -17,12 +18,15 @@ def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta) -> DataF
     intervals. Pass stored rows: they are read more than once.
     """
     summed = [name for name in intervals.columns if name not in (key, "id", "started_at", "ended_at")]
-    timeline = Sequences(intervals, [key], ["started_at", "id"])
-    reached = timeline.annotate(intervals, reached=max_before(F.col("ended_at")))
     opens = F.coalesce(F.col("started_at") - F.col("reached") > F.lit(max_gap), F.lit(True))
     opening = F.when(opens, F.col("started_at"))
-    return (
-        timeline.annotate(reached, last_opening=max_before(opening))
-        .groupBy(key, F.coalesce(opening, "last_opening").alias("started_at"))
-        .agg(F.max("ended_at").alias("ended_at"), F.min("id").alias("id"), *sums(*summed))
-    )
+
+    def merge(rows: DataFrame, timeline: Sequences) -> DataFrame:
+        reached = timeline.annotate(rows, reached=max_before(F.col("ended_at")))
+        return (
+            timeline.annotate(reached, last_opening=max_before(opening))
+            .groupBy(key, F.coalesce(opening, "last_opening").alias("started_at"))
+            .agg(F.max("ended_at").alias("ended_at"), F.min("id").alias("id"), *sums(*summed))
+        )
+
+    return over_sequences(intervals, [key], ["started_at", "id"], merge)

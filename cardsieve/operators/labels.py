@@ -89,9 +89,9 @@ def fraud_ids(labels: DataFrame) -> DataFrame:
     return materialize(called_fraud.distinct(), "fraud-ids")
 
 
-def fraudulent(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per fraud transaction. Fraud is rare, so it is picked out before repeats are dropped."""
-    return once(transactions.join(fraud_ids(labels), "id", "left_semi"))
+def fraudulent(transactions: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The id and `columns` of each fraud transaction. Fraud is rare, so it is picked out before repeats go."""
+    return once(transactions.join(fraud_ids(labels), "id", "left_semi"), *columns)
 
 
 def _transactions_in(per_id: DataFrame, keep_unlabelled: bool) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.sequences import Sequences, sum_before
+from cardsieve.operators.measures import sum_before
+from cardsieve.operators.sequences import annotate
 
 _SKETCH_ACCURACY = 1000
 
@@ -22,7 +23,7 @@ def mark_top_percent(rows: DataFrame, score: str, percent: int) -> DataFrame:
 
     standing = F.struct((-F.col(score)).alias("highest_first"), "id")
     contenders = rows.where(F.col(score) >= floor).select(standing.alias("standing"))
-    ranked = Sequences(contenders, [], ["standing"]).annotate(contenders, ahead=sum_before(F.lit(1)))
+    ranked = annotate(contenders, [], ["standing"], ahead=sum_before(F.lit(1)))
     last = ranked.where(F.col("ahead") == wanted - 1).first().standing
     lowest_score = -last.highest_first
     is_top = (F.col(score) > lowest_score) | ((F.col(score) == lowest_score) & (F.col("id") <= last.id))

@@ -12,9 +12,13 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(lambda left, right: left & right, [F.col(name).isNotNull() for name in columns]))
 
 
-def once(transactions: DataFrame) -> DataFrame:
-    """One row per transaction. Rows with the same id are copies, so any of them will do."""
-    return transactions.dropDuplicates(["id"])
+def once(transactions: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per transaction, with its id and `columns`, or else with all its columns.
+
+    Rows with the same id are copies, so whole rows are compared. Picking one row per id would give
+    the same result, but with text columns Spark could then only aggregate by sorting.
+    """
+    return (transactions.select("id", *columns) if columns else transactions).distinct()
 
 
 def in_id_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -50,4 +54,5 @@ def sums(*columns: str) -> list[Column]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

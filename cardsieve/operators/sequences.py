@@ -3,126 +3,59 @@
 A plain window sends all rows of a key to one task. That is kept for ordinary keys. The history of
 a hot key is cut into slices: the window runs inside each slice, and what the key's other slices
 contribute is added from a table with one row per slice. The result is exactly the plain window's.
+
+Rows that agree in their keys and their place in the order are copies, and only one of them is kept.
+They are dropped in the window's own sort, which saves the shuffle of a separate deduplication.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.operators.measures import Measure, Trailing, sum_before
 from cardsieve.operators.relational import sums
-from cardsieve.operators.slicing import plan_slices
+from cardsieve.operators.slicing import Slicing, plan_slices
 from cardsieve.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
-class Measure:
-    """A window function of `value` that can be assembled from slices.
-
-    `scan` evaluates it over an ordered window. `summarise` aggregates a slice's values, given their
-    positions, into the one value that stands for the slice. `merge` combines the result within a
-    row's slice with the result over the summaries of the other slices.
-    """
-
-    value: Column
-    scan: Callable[[Column, WindowSpec], Column]
-    summarise: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
-    descending: bool = False
-
-
-def previous_value(value: Column) -> Measure:
-    """The value, which must never be null, of the row before; null for a key's first row."""
-    return Measure(value, lambda values, window: F.lag(values).over(window), F.max_by, F.coalesce)
-
-
-def next_value(value: Column) -> Measure:
-    """The value, which must never be null, of the row after; null for a key's last row."""
-    return Measure(value, lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
-
-
-def max_before(value: Column) -> Measure:
-    """The greatest non-null value on earlier rows."""
-    return Measure(value, _preceding(F.max), lambda values, _: F.max(values), F.greatest)
-
-
-def min_after(value: Column) -> Measure:
-    """The smallest non-null value on later rows. Scanning from the end keeps the cost linear."""
-    return Measure(value, _preceding(F.min), lambda values, _: F.min(values), F.least, descending=True)
-
-
-def sum_before(value: Column) -> Measure:
-    """The sum over earlier rows, 0 if there are none."""
-
-    def scan(values: Column, window: WindowSpec) -> Column:
-        return F.zeroifnull(_preceding(F.sum)(values, window))
-
-    return Measure(value, scan, lambda values, _: F.sum(values), lambda near, far: near + far)
-
-
-@dataclass(frozen=True)
-class Trailing:
-    """A sum to which a row adds `enters` at its own time and from which it takes `leaves` `length` later."""
-
-    length: int
-    enters: Column
-    leaves: Column
-
-
-def sum_within(length: int, value: Column) -> Trailing:
-    """The sum over rows with a time in (time - length, time], the row itself and its ties included."""
-    return Trailing(length, value, value)
-
-
 class Sequences:
-    """Rows grouped by `keys` (none: a single sequence) and ordered by `order`, ascending.
+    """Rows grouped by `keys` and sorted by `order`, ascending, where no key is too large for a task."""
 
-    Rows that agree in all of these columns are copies, and only one of them is kept. They are
-    dropped in the window's own sort, which saves the shuffle of a separate deduplication.
-
-    `like` is sampled once to find the hot keys. It only has to be distributed roughly like the rows
-    that are processed later, so pass the cheapest such frame: it affects balance, never results.
-    With hot keys those rows are read twice, so costly ones should be stored first.
-    """
-
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
-        self.order = list(order)
-        self._slicing = plan_slices(like, keys, order)
+    keys: list[str]
+    order: list[str]
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure."""
-
-        def whole(ordinary: DataFrame) -> DataFrame:
-            scanned = self._scan(ordinary, self.keys, measures)
-            return scanned.withColumns({name: F.col("_near")[name] for name in measures}).drop("_near")
+        """Drop copies and add one column per measure."""
+        scanned = self._scan(rows, self.keys, measures)
+        return scanned.withColumns({name: F.col("_near")[name] for name in measures}).drop("_near")
 
-        return self._by_size(rows, whole, lambda hot: self._annotate_in_slices(hot, measures))
+    def annotate_per(self, subkey: str, rows: DataFrame, **measures: Measure) -> DataFrame:
+        """Like `annotate`, but separately for each value of `subkey` within a key."""
+        return Sequences([*self.keys, subkey], self.order).annotate(rows, **measures)
 
     def trailing_sums(self, rows: DataFrame, **totals: Trailing) -> DataFrame:
         """Add one column per sum of whole numbers to rows that have no copies.
 
         The first `order` column is the time: a whole number, never null, in the unit of the lengths.
         At least one more must follow it.
+
+        A sum is all that has entered minus all that has left. These two growing frames take one
+        pass, whereas a sliding frame would be added up anew for every row.
         """
-        return self._by_size(
-            rows, lambda ordinary: self._sum_frames(ordinary, totals), lambda hot: self._sum_changes(hot, totals)
-        )
+        history = Window.partitionBy(*self.keys).orderBy(self.order[0])
 
-    def stored_if_split(self, rows: DataFrame) -> DataFrame:
-        """Store costly rows if they are going to be read twice."""
-        return materialize(rows, "sequence-input") if self._slicing else rows
+        def until(value: Column, ago: int) -> Column:
+            return F.zeroifnull(F.sum(value).over(history.rangeBetween(Window.unboundedPreceding, -ago)))
 
-    def _by_size(
-        self, rows: DataFrame, for_ordinary: Callable[[DataFrame], DataFrame], for_hot: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if self._slicing is None:
-            return for_ordinary(rows)
-        hot = rows.where(self._slicing.is_hot)
-        if self._slicing.is_flooded:
-            hot = hot.dropDuplicates([*self.keys, *self.order])
-        return for_ordinary(rows.where(~self._slicing.is_hot)).unionByName(for_hot(hot))
+        return rows.withColumns(
+            {
+                name: until(total.enters, total.delay) - until(total.leaves, total.delay + total.length)
+                for name, total in totals.items()
+            }
+        )
 
     def _scan(self, rows: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
         """Drop copies and add a struct `_near` of the measures within each partition."""
@@ -135,11 +68,19 @@ class Sequences:
         ]
         return marked.where(~F.col("_is_copy")).drop("_is_copy").withColumn("_near", F.struct(*near))
 
-    def _annotate_in_slices(self, hot: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+
+@dataclass(frozen=True)
+class SlicedSequences(Sequences):
+    """The same computations for hot keys, each of which is spread over the tasks of its slices."""
+
+    slicing: Slicing
+
+    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         partition = [*self.keys, "_slice"]
-        sliced = materialize(self._scan(self._slicing.with_slice(hot), partition, measures), "sliced-sequences")
+        sliced = materialize(self._scan(self.slicing.with_slice(rows), partition, measures), "sliced-sequences")
+        position = F.struct(*self.order)
         summaries = sliced.groupBy(*partition).agg(
-            *[measure.summarise(measure.value, F.struct(*self.order)).alias(name) for name, measure in measures.items()]
+            *[measure.summarise(measure.value, position).alias(name) for name, measure in measures.items()]
         )
         far = [
             measure.scan(F.col(name), _window(self.keys, ["_slice"], measure)).alias(name)
@@ -151,43 +92,61 @@ class Sequences:
         merged = {name: measure.merge(F.col("_near")[name], F.col("_far")[name]) for name, measure in measures.items()}
         return carried.withColumns(merged).drop("_slice", "_near", "_partition", "_far")
 
-    def _sum_frames(self, rows: DataFrame, totals: dict[str, Trailing]) -> DataFrame:
-        """All that has entered minus all that has left.
+    def annotate_per(self, subkey: str, rows: DataFrame, **measures: Measure) -> DataFrame:
+        return annotate(rows, [*self.keys, subkey], self.order, **measures)
 
-        Two growing frames take one pass; a sliding frame would be summed anew for every row.
-        """
-        history = Window.partitionBy(*self.keys).orderBy(self.order[0])
-
-        def until(value: Column, ago: int) -> Column:
-            return F.zeroifnull(F.sum(value).over(history.rangeBetween(Window.unboundedPreceding, -ago)))
-
-        return rows.withColumns(
-            {name: until(total.enters, 0) - until(total.leaves, total.length) for name, total in totals.items()}
-        )
-
-    def _sum_changes(self, hot: DataFrame, totals: dict[str, Trailing]) -> DataFrame:
+    def trailing_sums(self, rows: DataFrame, **totals: Trailing) -> DataFrame:
         """A running sum of arrivals and departures, which works however many slices a window spans.
 
         Changes are null in the other `order` columns, so they sort ahead of the rows of their time.
         """
         time = self.order[0]
-
-        def change(delay: int, amounts: dict[str, Column]) -> Column:
-            steps = [amounts.get(name, F.lit(0)).cast("long").alias(name) for name in totals]
-            return F.struct((F.col(time) + delay).alias(time), *steps)
-
-        moments = [change(0, {name: total.enters for name, total in totals.items()})]
-        for length in sorted({total.length for total in totals.values()}):
-            leaving = {name: -total.leaves for name, total in totals.items() if total.length == length}
-            moments.append(change(length, leaving))
-        changes = hot.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time).agg(*sums(*totals))
-        timeline = hot.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-        running = self._annotate_in_slices(timeline, {name: sum_before(F.col(name)) for name in totals})
+        steps: dict[int, dict[str, Column]] = {}
+        for name, total in totals.items():
+            steps.setdefault(total.delay, {})[name] = total.enters
+            steps.setdefault(total.delay + total.length, {})[name] = -total.leaves
+        moments = [
+            F.struct(
+                (F.col(time) + delay).alias(time),
+                *[amounts.get(name, F.lit(0)).cast("long").alias(name) for name in totals],
+            )
+            for delay, amounts in steps.items()
+        ]
+        rows = materialize(rows, "hot-sequences")
+        changes = rows.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time).agg(*sums(*totals))
+        timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+        running = self.annotate(timeline, **{name: sum_before(F.col(name)) for name in totals})
         return running.where("_is_row").drop("_is_row")
 
 
-def _preceding(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
-    return lambda values, window: aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def over_sequences(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    compute: Callable[[DataFrame, Sequences], DataFrame],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Run `compute` on the rows of ordinary keys and on those of hot keys, and unite the results.
+
+    Without `keys`, all rows form one sequence. Hot keys are found in a sample of `rows`, or of
+    `like`: any cheaper frame that is distributed roughly alike. It affects balance, never results.
+    The rows may be read more than once, so costly ones should be stored first.
+    """
+    slicing = plan_slices(rows if like is None else like, keys, order)
+    if slicing is None:
+        return compute(rows, Sequences(keys, order))
+    hot = rows.where(slicing.is_hot)
+    if slicing.is_flooded:
+        hot = hot.dropDuplicates([*keys, *order])
+    ordinary = compute(rows.where(~slicing.is_hot), Sequences(keys, order))
+    return ordinary.unionByName(compute(hot, SlicedSequences(keys, order, slicing)))
+
+
+def annotate(
+    rows: DataFrame, keys: list[str], order: list[str], like: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
+    """Drop copies and add one column per measure: `over_sequences` for a single step."""
+    return over_sequences(rows, keys, order, lambda part, sequences: sequences.annotate(part, **measures), like)
 
 
 def _window(partition: list[str], order: list[str], measure: Measure) -> WindowSpec:

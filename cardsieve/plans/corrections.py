@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
-from cardsieve.operators.relational import once
-from cardsieve.operators.relational import newest
+from cardsieve.operators.relational import newest, once
 from cardsieve.schemas import TRANSACTION_COLUMNS
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.scratch import scratch_path, staged

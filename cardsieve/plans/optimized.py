@@ -9,7 +9,7 @@ from cardsieve.functions.money import money_as_double, money_total, with_money
 from cardsieve.functions.rates import count_total
 from cardsieve.functions.times import month_of
 from cardsieve.operators.labels import pair_totals, pairs, with_verdict
-from cardsieve.operators.relational import union_all
+from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import dated_between, fact_layout, partitions_between
@@ -40,7 +40,8 @@ def optimized_transactions(tables: Tables) -> DataFrame:
 
 def period_trend(transactions: DataFrame, labels: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """Fraud rate and total amount of the pairs per month, for transactions dated in [start, end)."""
-    counted = pairs(dated_between(transactions, start, end), labels, month_of("date").alias("month"), "amount")
+    selected = dated_between(transactions, start, end).withColumn("month", month_of("date"))
+    counted = pairs(selected, in_id_range(labels, "transaction_id", selected))
     total_amount = money_total(F.col("amount") * F.col("total_txns")).alias("total_amount")
     return money_as_double(counted.groupBy("month").agg(*pair_totals(), total_amount))
 

@@ -1,5 +1,7 @@
 """Tables made for readers: the pack of standing reports, and one wide table for ad-hoc work."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from cardsieve.analytics.amounts import amount_stats
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.rates import count_total
 from cardsieve.operators.labels import with_verdict
-from cardsieve.operators.relational import union_all
+from cardsieve.operators.relational import sums, union_all
 from cardsieve.plans.optimized import optimized_transactions
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import scratch_path
+from cardsieve.sources.scratch import scratch_path, staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -33,24 +35,37 @@ MART_COLUMNS = (
 )
 
 
-def store_reports(tables: Tables, reports_dir: str) -> DataFrame:
-    """Replace the seven standing reports under `reports_dir` and return their control totals."""
-    transactions, labels = optimized_transactions(tables), tables.labels
+def store_reports(transactions: DataFrame, tables: Tables, output: Tables) -> DataFrame:
+    """Replace the seven standing reports in `output` and return their control totals.
+
+    Transactions and labels are matched once. The same pass sums the pairs by each report's column,
+    and the reports are then made from those few sums.
+    """
     reports = {
-        "overall_fraud_rate": standing.overall_rate(transactions, labels),
-        "fraud_rate_by_category": standing.rate_by_category(transactions, labels, tables.codes),
-        "fraud_rate_by_card": standing.rate_by_card(transactions, labels, tables.cards),
-        "fraud_rate_by_state": standing.rate_by_state(transactions, labels),
-        "fraud_rate_by_hour": standing.rate_by_hour(transactions, labels),
-        "amount_stats_by_label": amount_stats(transactions, labels),
-        "monthly_fraud_trend": standing.monthly_trend(transactions, labels),
+        "overall_fraud_rate": ("month", standing.overall_rate),
+        "fraud_rate_by_category": ("mcc", partial(standing.rate_by_category, codes=tables.codes)),
+        "fraud_rate_by_card": ("card_id", partial(standing.rate_by_card, cards=tables.cards)),
+        "fraud_rate_by_state": ("merchant_state", standing.rate_by_state),
+        "fraud_rate_by_hour": ("hour_of_day", standing.rate_by_hour),
+        "amount_stats_by_label": ("amount", amount_stats),
+        "monthly_fraud_trend": ("month", standing.monthly_trend),
     }
+    columns = sorted({column for column, _ in reports.values()})
+    summed_by = F.coalesce(*[F.when(F.grouping(column) == 0, column) for column in columns]).alias("summed_by")
+    subtotals = (
+        standing.report_pairs(transactions, tables.labels)
+        .groupingSets([[column] for column in columns], *columns)
+        .agg(summed_by, *sums("total_txns", "fraud_txns", "legit_txns"))
+    )
+
+    with staged(subtotals, "report-subtotals") as counted:
 
-    def store(name: str) -> DataFrame:
-        table = Tables(tables.spark, reports_dir).stored(name)
-        return _control_totals(name, table.replace(reports[name]).read())
+        def store(name: str) -> DataFrame:
+            column, make_report = reports[name]
+            report = make_report(counted.where(F.col("summed_by") == column))
+            return _control_totals(name, output.stored(name).replace(report).read())
 
-    return union_all(concurrently(tables.spark, store, reports))
+        return union_all(concurrently(tables.spark, store, reports))
 
 
 def _control_totals(name: str, report: DataFrame) -> DataFrame:
@@ -84,7 +99,8 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
 
 def fraud_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven standing reports on the optimized fact table and store each of them."""
-    return store_reports(Tables(spark, data_dir), scratch_path(spark, "reports"))
+    tables = Tables(spark, data_dir)
+    return store_reports(optimized_transactions(tables), tables, Tables(spark, scratch_path(spark, "reports")))
 
 
 def build_labelled_mart(spark: SparkSession, data_dir: str) -> DataFrame:

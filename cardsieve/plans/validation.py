@@ -50,7 +50,7 @@ class FraudRateError(ValueError):
 
 def judge_rate(transactions: DataFrame, labels: DataFrame, band: Band = EXPECTED_BAND) -> DataFrame:
     """One row: the overall counts and rounded rate, the band, and whether the rate `passed`."""
-    return overall_rate(transactions, labels).withColumns(
+    return overall_rate(pairs(transactions, labels)).withColumns(
         {
             "low_pct": F.lit(float(band.low_pct)),
             "high_pct": F.lit(float(band.high_pct)),
@@ -83,7 +83,7 @@ def publish_years(
     fails stays as it is, and a year that now passes is released from `held`.
     """
     year = F.year("date").cast("string")
-    rates = rate_by(pairs(transactions, labels, year.alias("year"), keep_unlabelled=True), "year")
+    rates = rate_by(pairs(transactions.withColumn("year", year), labels, keep_unlabelled=True), "year")
     verdicts = rates.withColumn("passed", band.holds(F.col("fraud_rate_pct"))).collect()
     passing = {row.year for row in verdicts if row.passed}
 

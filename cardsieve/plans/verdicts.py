@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.rates import count_total, rate_pct
 from cardsieve.functions.times import month_of
 from cardsieve.operators.labels import with_verdict
+from cardsieve.operators.measures import next_value, previous_value, sum_before
 from cardsieve.operators.relational import newest
-from cardsieve.operators.sequences import Sequences, next_value, previous_value, sum_before
+from cardsieve.operators.sequences import Sequences, over_sequences
 from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -47,12 +48,15 @@ def merge_verdicts(labels: StoredTable, decisions: StoredTable, updates: DataFra
 
 def verdict_periods(updates: DataFrame) -> DataFrame:
     """The periods [valid_from, valid_to) in which each verdict held; the last one has no end."""
-    timeline = Sequences(updates, ["transaction_id"], ["decided_at"])
     verdict = F.struct("is_fraud")
-    decided = newest(updates, ["transaction_id", "decided_at"], ["update_id"])
-    changes = timeline.annotate(decided, before=previous_value(verdict)).where(~verdict.eqNullSafe(F.col("before")))
-    periods = timeline.annotate(changes, earlier=sum_before(F.lit(1)), valid_to=next_value(F.col("decided_at")))
-    return periods.select(
+
+    def find_changes(rows: DataFrame, timeline: Sequences) -> DataFrame:
+        decided = newest(rows, ["transaction_id", "decided_at"], ["update_id"])
+        compared = timeline.annotate(decided, before=previous_value(verdict))
+        changes = compared.where(~verdict.eqNullSafe(F.col("before")))
+        return timeline.annotate(changes, earlier=sum_before(F.lit(1)), valid_to=next_value(F.col("decided_at")))
+
+    return over_sequences(updates, ["transaction_id"], ["decided_at", "update_id"], find_changes).select(
         "transaction_id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         "is_fraud",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total, rate_pct
 from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import label_tallies
+from cardsieve.operators.labels import rows_per_id
 from cardsieve.operators.relational import union_all
 from cardsieve.sources.tables import Tables
 
@@ -20,45 +20,49 @@ LINKS = {
 }
 
 
-def audit_link(referring: DataFrame, referred: DataFrame) -> DataFrame:
-    """One row: how many values of a one-column frame are null or missing from another such frame."""
-    used = referring.toDF("key").groupBy("key").count()
-    known = referred.toDF("key").distinct().withColumn("is_known", F.lit(True))
+def audit_link(tables: Tables, referring: str, referred: str) -> DataFrame:
+    """One row: how many values of a `table.column` are null or missing from another such column."""
+
+    def keys_of(qualified_name: str) -> DataFrame:
+        table, column = qualified_name.split(".")
+        return tables.raw(table).select(F.col(column).alias("key"), F.lit(qualified_name).alias("side"))
+
+    # With the sides in a fixed order, the audits of a link's two directions share one shuffle.
+    sides = sorted((referring, referred))
+    names = {referring: "uses", referred: "matches"}
+    counts = [F.count_if(F.col("side") == side).alias(names[side]) for side in sides]
     is_null = F.col("key").isNull()
-    is_unmatched = ~is_null & F.col("is_known").isNull()
-    return used.join(known.hint("merge"), "key", "left").agg(
-        count_total("count").alias("total_rows"),
-        count_total(F.when(is_null, F.col("count"))).alias("null_rows"),
-        count_total(F.when(is_unmatched, F.col("count"))).alias("unmatched_rows"),
+    is_unmatched = ~is_null & (F.col("matches") == 0)
+    per_key = union_all(map(keys_of, sides)).groupBy("key").agg(*counts)
+    return per_key.agg(
+        F.lit(referring).alias("link_name"),
+        count_total("uses").alias("total_rows"),
+        count_total(F.when(is_null, F.col("uses"))).alias("null_rows"),
+        count_total(F.when(is_unmatched, F.col("uses"))).alias("unmatched_rows"),
         F.count_if(is_unmatched).alias("unmatched_keys"),
     )
 
 
 def repeated_ids(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Ids that occur more than once in either table, and how many pairs too many a join makes of them."""
-    copies = transactions.groupBy("id").agg(F.count("*").alias("txn_rows"))
-    return (
-        copies.join(label_tallies(labels), "id", "full")
-        .fillna(0)
-        .where(F.greatest("txn_rows", "label_rows") > 1)
-        .select(
-            "id",
-            "txn_rows",
-            "label_rows",
-            F.greatest(F.col("txn_rows") * F.col("label_rows") - 1, F.lit(0)).alias("surplus_pairs"),
-            (F.least("fraud_rows", "legit_rows") > 0).alias("conflicting"),
-        )
+    repeated = rows_per_id(transactions, labels).where(F.greatest("txn_rows", "label_rows") > 1)
+    return repeated.select(
+        "id",
+        "txn_rows",
+        "label_rows",
+        F.greatest(F.col("txn_rows") * F.col("label_rows") - 1, F.lit(0)).alias("surplus_pairs"),
+        (F.least("fraud_rows", "legit_rows") > 0).alias("conflicting"),
     )
 
 
 def label_coverage(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Per month, the transaction rows with and without a label."""
-    copies = transactions.groupBy("id").agg(F.count("*").alias("copies"), F.first("date").alias("date"))
-    labelled_copies = F.when(F.col("label_rows").isNotNull(), F.col("copies"))
+    labelled_rows = F.when(F.col("label_rows") > 0, F.col("txn_rows"))
     return (
-        copies.join(label_tallies(labels).hint("merge"), "id", "left")
-        .groupBy(month_of("date").alias("month"))
-        .agg(F.sum("copies").alias("txns"), count_total(labelled_copies).alias("labelled_txns"))
+        rows_per_id(transactions.withColumn("month", month_of("date")), labels)
+        .where(F.col("txn_rows") > 0)
+        .groupBy("month")
+        .agg(F.sum("txn_rows").alias("txns"), count_total(labelled_rows).alias("labelled_txns"))
         .withColumn("unlabelled_txns", F.col("txns") - F.col("labelled_txns"))
         .withColumn("coverage_pct", rate_pct("labelled_txns", "txns"))
     )
@@ -66,16 +70,7 @@ def label_coverage(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each join between the tables would lose to null or unknown keys."""
-    tables = Tables(spark, data_dir)
-
-    def values(qualified_name: str) -> DataFrame:
-        table, column = qualified_name.split(".")
-        return tables.raw(table).select(column)
-
-    return union_all(
-        audit_link(values(referring), values(referred)).select(F.lit(referring).alias("link_name"), "*")
-        for referring, referred in LINKS.items()
-    )
+    return union_all(audit_link(Tables(spark, data_dir), *link) for link in LINKS.items())
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import month_of
-from cardsieve.operators.relational import having, once
-from cardsieve.operators.sequences import Sequences, max_before
+from cardsieve.operators.measures import max_before
+from cardsieve.operators.relational import having
+from cardsieve.operators.sequences import annotate
 from cardsieve.sources.tables import Tables
 
 
@@ -16,7 +17,7 @@ def arrival_lags(transactions: DataFrame, grace_days: int = 1) -> DataFrame:
     the latest date that had arrived by then.
     """
     days = having(transactions, "date").select("id", F.to_date("date").alias("day"))
-    arrivals = Sequences(transactions, [], ["id"]).annotate(once(days), latest=max_before(F.col("day")))
+    arrivals = annotate(days, keys=[], order=["id"], like=transactions, latest=max_before(F.col("day")))
     lag = F.datediff(F.greatest("latest", "day"), "day")
     return arrivals.groupBy(month_of("day").alias("month")).agg(
         F.count("*").alias("txns"),

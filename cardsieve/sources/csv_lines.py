@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double, parse_money
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.functions.times import parse_time
-from cardsieve.operators.sequences import Sequences, sum_before
+from cardsieve.operators.measures import sum_before
+from cardsieve.operators.sequences import annotate
 from cardsieve.schemas import TRANSACTION_COLUMNS
 from cardsieve.sources.scratch import scratch_path, staged
 from cardsieve.sources.stored_table import StoredTable
@@ -29,8 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place_in_block"),
         F.col("value").alias("line"),
     )
-    files = Sequences(lines, ["file_name"], ["block", "place_in_block"])
-    numbered = files.annotate(lines, lines_before=sum_before(F.lit(1)))
+    numbered = annotate(lines, ["file_name"], ["block", "place_in_block"], lines_before=sum_before(F.lit(1)))
     return numbered.select("file_name", (F.col("lines_before") + 1).alias("line_no"), "line")
 
 

@@ -7,9 +7,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import with_payment_traits
-from cardsieve.operators.labels import label_tallies
-from cardsieve.operators.relational import having
-from cardsieve.operators.relational import attach
+from cardsieve.operators.relational import attach, having
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.sources.scratch import staged
 from cardsieve.sources.tables import Tables
@@ -51,8 +49,8 @@ class AdaptiveScorer:
         self.scores.create_if_missing(StructType.fromDDL("id long, fraud_score double, model_version int"))
         self.events.create_if_missing(stream.withColumn("batch_id", F.lit(0)).schema)
         if not self.events.tag("has_labels"):
-            undated = label_tallies(labels).withColumns(
-                {"decided_at": F.lit(None), "update_id": F.lit(None), "is_fraud": F.col("fraud_rows") > 0}
+            undated = labels.groupBy(F.col("transaction_id").alias("id")).agg(
+                F.lit(None).alias("decided_at"), F.lit(None).alias("update_id"), (F.count_if("is_fraud") > 0).alias("is_fraud")
             )
             self.events.append(undated.select("id", verdict, F.lit(_BEFORE_STREAM).alias("batch_id")), has_labels=True)
         return start(stream, "append", self.scores, self.process, every)

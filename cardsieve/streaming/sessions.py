@@ -27,6 +27,7 @@ def track_sessions(
     """
     uses = once(having(transactions, "card_id", "date").select("id", "card_id", "date", "amount"))
     events = uses.select(
+        "id",
         "card_id",
         F.col("date").alias("started_at"),
         F.col("date").alias("ended_at"),
