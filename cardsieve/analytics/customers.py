@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double
 from cardsieve.operators.labels import fraud_ids
 from cardsieve.operators.relational import having, once
-from cardsieve.sources.scratch import materialize, scratch_path
-from cardsieve.sources.stored_table import StoredTable
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -76,7 +75,7 @@ def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_profiles(tables.users, tables.cards, tables.transactions, tables.labels)
 
 
-def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct active cards per category and year with totals, estimated from stored sketches."""
     sketches = card_sketches(Tables(spark, data_dir).transactions)
-    return active_cards(StoredTable(spark, scratch_path(spark, "card-sketches")).replace(sketches).read())
+    return active_cards(Tables.for_output(spark, output_dir).stored("card_sketches").replace(sketches).read())

@@ -14,7 +14,7 @@ from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.relational import having, once
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.session import concurrently, small_frame
-from cardsieve.sources.scratch import materialize, scratch_path, staged
+from cardsieve.sources.scratch import materialize, staged
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,12 @@ def score_quality(scores: DataFrame) -> DataFrame:
     return small_frame(scores.sparkSession, [(total, fraud, area)], schema)
 
 
-def train_and_score(tables: Tables, output_dir: str, cutoff: date | str = SCORING_STARTS) -> DataFrame:
+def train_and_score(tables: Tables, output: Tables, cutoff: date | str = SCORING_STARTS) -> DataFrame:
     """Learn from the time before `cutoff` and score every transaction from then on.
 
-    Stores `fraud_model`, `fraud_scores` and `fraud_model_quality` in `output_dir` and returns the
+    Stores `fraud_model`, `fraud_scores` and `fraud_model_quality` in `output` and returns the
     scores. They come from the model as read back, so it is known to reproduce them.
     """
-    output = Tables(tables.spark, output_dir)
     train(tables, cutoff).save(output.stored("fraud_model"))
     model = Scorecard.load(output.stored("fraud_model"))
     later = with_verdict(tables.transactions.where(F.col("date") >= wall_clock(cutoff)), tables.labels)
@@ -115,9 +114,11 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
     )
 
 
-def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: date | str = SCORING_STARTS) -> DataFrame:
+def fraud_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | str = SCORING_STARTS
+) -> DataFrame:
     """Learn fraud from the labels of earlier years and score all later transactions."""
-    return train_and_score(Tables(spark, data_dir), scratch_path(spark, "classifier"), cutoff)
+    return train_and_score(Tables(spark, data_dir), Tables.for_output(spark, output_dir), cutoff)
 
 
 def fraud_score_reasons(spark: SparkSession, data_dir: str, cutoff: date | str = SCORING_STARTS) -> DataFrame:

@@ -15,28 +15,34 @@ from cardsieve.operators.relational import once
 from cardsieve.sources.scratch import materialize
 
 
-def rows_per_id(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per id of either table, with the transaction's columns and four counts.
+def stack(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of both tables, or streams, under a common `id`. `is_label` is null for transactions."""
+    verdicts = labels.select(F.col("transaction_id").alias("id"), "is_fraud", F.lit(True).alias("is_label"))
+    return transactions.unionByName(verdicts, allowMissingColumns=True)
+
+
+def count_per_id(stacked: DataFrame) -> DataFrame:
+    """One row per id of a `stack`, with the transaction's columns and four counts.
 
     They are `txn_rows`, `label_rows`, and the labels that say true (`fraud_rows`) and false
     (`legit_rows`). Columns that the caller does not use are never read.
     """
-    verdicts = labels.select(F.col("transaction_id").alias("id"), "is_fraud", F.lit(True).alias("is_label"))
     # Rows with the same id are copies, so a column's greatest value is its only one.
-    details = [F.max(name).alias(name) for name in transactions.columns if name != "id"]
-    return (
-        transactions.unionByName(verdicts, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            *details,
-            F.count_if(F.isnull("is_label")).alias("txn_rows"),
-            F.count("is_label").alias("label_rows"),
-            F.count_if("is_fraud").alias("fraud_rows"),
-            F.count_if(~F.col("is_fraud")).alias("legit_rows"),
-        )
+    details = [F.max(name).alias(name) for name in stacked.columns if name not in ("id", "is_fraud", "is_label")]
+    return stacked.groupBy("id").agg(
+        *details,
+        F.count_if(F.isnull("is_label")).alias("txn_rows"),
+        F.count("is_label").alias("label_rows"),
+        F.count_if("is_fraud").alias("fraud_rows"),
+        F.count_if(~F.col("is_fraud")).alias("legit_rows"),
     )
 
 
+def rows_per_id(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per id of either table; see `count_per_id`."""
+    return count_per_id(stack(transactions, labels))
+
+
 def pairs(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     """One row per labelled transaction, with the number of pairs that it stands for.
 

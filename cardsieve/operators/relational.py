@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.sources.scratch import materialize
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, these filters reach the Parquet scan."""
@@ -31,6 +33,15 @@ def in_id_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(F.col(column).between(lowest, highest))
 
 
+def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose `keys` occur in `wanted`.
+
+    The distinct keys are stored first, so Spark plans with their true size: while they fit a
+    broadcast `rows` are not shuffled at all, and beyond that a hot key can be split.
+    """
+    return rows.join(materialize(wanted.select(*keys).distinct(), "wanted-keys"), list(keys), "left_semi")
+
+
 def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a summary with one row per key onto rows in which a key may be very frequent.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
 from cardsieve.operators.relational import newest, once
-from cardsieve.schemas import TRANSACTION_COLUMNS
+from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.sources.layout import fact_layout
-from cardsieve.sources.scratch import scratch_path, staged
+from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def reconcile(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 def prepare_for_upserts(transactions: DataFrame, target: StoredTable, grain: str = "month") -> StoredTable:
     """Replace `target` with one row per transaction, in the optimized layout and with `last_batch_no`."""
     rows = once(transactions).withColumn("last_batch_no", F.lit(None).cast("int"))
-    return target.replace(rows.select(*VERSIONED_COLUMNS), fact_layout(grain))
+    return target.replace(rows.select(*VERSIONED_COLUMNS), fact_layout(grain), applied_batches=[])
 
 
 def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:
@@ -77,9 +77,16 @@ def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(tables.transactions, tables.typed("transaction_updates"))
 
 
-def upsert_transactions(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
-    """Merge the batches of new and corrected transactions into a stored fact table."""
+def upsert_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: str = "month"
+) -> DataFrame:
+    """Merge the batches of new and corrected transactions into the stored optimized fact table.
+
+    Run again on the same `output_dir`, it applies only the batches that are still missing.
+    """
     tables = Tables(spark, data_dir)
-    table = prepare_for_upserts(tables.transactions, StoredTable(spark, scratch_path(spark, "upserts")), grain)
+    table = Tables.for_output(spark, output_dir).stored(OPTIMIZED_TRANSACTIONS)
+    if table.tag("applied_batches") is None:
+        prepare_for_upserts(tables.transactions, table, grain)
     apply_batches(table, tables.typed("transaction_updates"))
     return money_as_double(table.read().select(*VERSIONED_COLUMNS))

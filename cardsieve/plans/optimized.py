@@ -13,7 +13,6 @@ from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import dated_between, fact_layout, partitions_between
-from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -35,7 +34,10 @@ def optimize(transactions: DataFrame, target: StoredTable, grain: str = "month")
 def optimized_transactions(tables: Tables) -> DataFrame:
     """The folder's optimized fact table; if it has none, one is built in the shared scratch folder."""
     table = tables.stored(OPTIMIZED_TRANSACTIONS)
-    return (table if table.exists() else _optimize_in_scratch(tables)).read()
+    if not table.exists():
+        table = Tables.for_output(tables.spark, None).stored(OPTIMIZED_TRANSACTIONS)
+        optimize(tables.raw("card_transactions"), table)
+    return table.read()
 
 
 def period_trend(transactions: DataFrame, labels: DataFrame, start: date | str, end: date | str) -> DataFrame:
@@ -79,14 +81,12 @@ def scan_cost(table: StoredTable, start: date | str, end: date | str) -> DataFra
     return money_as_double(answer)
 
 
-def _optimize_in_scratch(tables: Tables, grain: str = "month") -> StoredTable:
-    target = StoredTable(tables.spark, scratch_path(tables.spark, "optimized-transactions"))
-    return optimize(tables.raw("card_transactions"), target, grain)
-
-
-def build_optimized_transactions(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
+def build_optimized_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Build the optimized fact table and return it as read back, with each row's calendar date."""
-    stored = _optimize_in_scratch(Tables(spark, data_dir), grain).read()
+    target = Tables.for_output(spark, output_dir).stored(OPTIMIZED_TRANSACTIONS)
+    stored = optimize(Tables(spark, data_dir).raw("card_transactions"), target, grain).read()
     return money_as_double(stored.select(*TRANSACTION_COLUMNS, F.to_date("date").alias("txn_date")))
 
 
@@ -107,15 +107,19 @@ def category_state_lookup(
 
 
 def scan_cost_comparison(
-    spark: SparkSession, data_dir: str, start: date | str = YEAR_START, end: date | str = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | str = YEAR_START,
+    end: date | str = YEAR_END,
 ) -> DataFrame:
     """How much data the same one-year query reads on the raw and on the optimized layout."""
     transactions = Tables(spark, data_dir).typed("card_transactions")
-    work = Tables(spark, scratch_path(spark, "layouts"))
+    output = Tables.for_output(spark, output_dir)
     layouts = {"raw": None, "optimized": fact_layout()}
 
     def cost(name: str) -> DataFrame:
-        table = work.stored(name).replace(transactions, layouts[name])
+        table = output.stored(f"{name}_layout").replace(transactions, layouts[name])
         return scan_cost(table, start, end).select(F.lit(name).alias("layout"), "*")
 
     return union_all(concurrently(spark, cost, layouts))

@@ -96,9 +96,9 @@ class Refresh:
         request = {"raw_dir": self.raw_dir, "grain": self.grain, "files": files}
         last = self._journal.latest()
         if last and last["request"] == request and VALIDATE_STAGE not in last["stages"]:
-            self._journal.add(last | {"run": last["run"] + 1})
+            self._journal.add(last | {"run": last["run"] + 1}, after=last)
         else:
-            self._journal.add({"request": request, "run": 1, "stages": {}})
+            self._journal.add({"request": request, "run": 1, "stages": {}}, after=last)
 
     def _finish(self, name: str, stage: Callable[[], dict]) -> dict:
         """Run a stage and record its outcome, unless an earlier run has done so."""
@@ -109,7 +109,7 @@ class Refresh:
         with self._journal_lock:
             record = self._journal.latest()
             record["stages"][name] = {"finished_in_run": record["run"], "passed": True} | result
-            self._journal.add(record)
+            self._journal.add(record, after=record)
         return record["stages"][name]
 
     def _with_retries(self, name: str, stage: Callable[[], dict]) -> dict:

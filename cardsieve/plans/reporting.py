@@ -14,7 +14,7 @@ from cardsieve.operators.relational import sums, union_all
 from cardsieve.plans.optimized import optimized_transactions
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import scratch_path, staged
+from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -97,13 +97,13 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
     return target.replace(wide.select(*MART_COLUMNS), Layout(grain, "date", ("merchant_category", "merchant_state")))
 
 
-def fraud_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_report_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the seven standing reports on the optimized fact table and store each of them."""
     tables = Tables(spark, data_dir)
-    return store_reports(optimized_transactions(tables), tables, Tables(spark, scratch_path(spark, "reports")))
+    return store_reports(optimized_transactions(tables), tables, Tables.for_output(spark, output_dir))
 
 
-def build_labelled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_labelled_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one wide table of transactions with their label, category, card and customer."""
-    mart = store_mart(Tables(spark, data_dir), StoredTable(spark, scratch_path(spark, "labelled-mart")))
+    mart = store_mart(Tables(spark, data_dir), Tables.for_output(spark, output_dir).stored("labelled_mart"))
     return money_as_double(mart.read().select(*MART_COLUMNS))

@@ -11,7 +11,6 @@ from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.schemas import TRANSACTION_COLUMNS
 from cardsieve.session import small_frame
 from cardsieve.sources.layout import fact_layout
-from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -100,13 +99,16 @@ def publish_years(
     return small_frame(transactions.sparkSession, report, _PUBLICATION_REPORT)
 
 
-def validate_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_fraud_rate(spark: SparkSession, data_dir: str, band: Band = EXPECTED_BAND) -> DataFrame:
     """The overall fraud rate and whether it lies in the expected band."""
     tables = Tables(spark, data_dir)
-    return judge_rate(tables.transactions, tables.labels)
+    return judge_rate(tables.transactions, tables.labels, band)
 
 
-def publish_validated_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_validated_years(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, band: Band = EXPECTED_BAND
+) -> DataFrame:
     """Publish the years whose fraud rate is plausible and hold back the others."""
-    tables, work = Tables(spark, data_dir), Tables(spark, scratch_path(spark, "publication"))
-    return publish_years(tables.transactions, tables.labels, work.stored("published"), work.stored("held"))
+    tables, output = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
+    published, held = output.stored("published_transactions"), output.stored("held_transactions")
+    return publish_years(tables.transactions, tables.labels, published, held, band)

@@ -10,7 +10,6 @@ from cardsieve.operators.labels import with_verdict
 from cardsieve.operators.measures import next_value, previous_value, sum_before
 from cardsieve.operators.relational import newest
 from cardsieve.operators.sequences import Sequences, over_sequences
-from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -43,7 +42,7 @@ def merge_verdicts(labels: StoredTable, decisions: StoredTable, updates: DataFra
     """
     known = decisions.create_if_missing(updates.schema).read()
     decisions.replace(latest_verdicts(known.unionByName(updates)))
-    labels.replace(overrule(labels.read(), decisions.read()))
+    labels.replace(overrule(labels.read(), decisions.read()), one_per_transaction=True)
 
 
 def verdict_periods(updates: DataFrame) -> DataFrame:
@@ -100,24 +99,28 @@ def restate_summary(summary: StoredTable, transactions: DataFrame, labels: DataF
     summary.replace(restated.withColumn("rate_after_pct", rate_pct("fraud_after", "labelled_after")))
 
 
-def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late verdicts and withdrawals into a stored table of one label per transaction."""
-    tables, work = Tables(spark, data_dir), Tables(spark, scratch_path(spark, "label-merge"))
-    labels = work.stored("fraud_labels").replace(current_labels(tables.labels))
-    merge_verdicts(labels, work.stored("label_decisions"), tables.label_updates)
+    tables, output = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
+    labels = output.stored("fraud_labels")
+    if not labels.tag("one_per_transaction"):
+        labels.replace(current_labels(tables.labels), one_per_transaction=True)
+    merge_verdicts(labels, output.stored("label_decisions"), tables.label_updates)
     return labels.read()
 
 
-def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the periods in which each late verdict held, so that past reports can be reproduced."""
     periods = verdict_periods(Tables(spark, data_dir).label_updates)
-    return StoredTable(spark, scratch_path(spark, "label-history")).replace(periods).read()
+    return Tables.for_output(spark, output_dir).stored("label_history").replace(periods).read()
 
 
-def restated_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly fraud summary, then bring it up to date with the late verdicts."""
+def restated_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored monthly fraud summary, which is made first if need be, up to date with late verdicts."""
     tables = Tables(spark, data_dir)
     transactions, labels = tables.transactions, tables.labels
-    summary = StoredTable(spark, scratch_path(spark, "monthly-summary")).replace(monthly_summary(transactions, labels))
+    summary = Tables.for_output(spark, output_dir).stored("monthly_summary")
+    if not summary.exists():
+        summary.replace(monthly_summary(transactions, labels))
     restate_summary(summary, transactions, labels, tables.label_updates)
     return summary.read()

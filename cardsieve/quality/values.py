@@ -8,7 +8,6 @@ from cardsieve.functions.rates import count_total
 from cardsieve.operators.relational import union_all
 from cardsieve.schemas import MONEY_COLUMNS
 from cardsieve.session import concurrently
-from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -69,9 +68,9 @@ def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(Tables(spark, data_dir).raw("card_transactions"))
 
 
-def clean_currency_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_currency_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all money text into numbers and account for the values that cannot be read."""
-    tables, cleaned = Tables(spark, data_dir), Tables(spark, scratch_path(spark, "clean-money"))
+    tables, cleaned = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
 
     def clean(name: str) -> DataFrame:
         return clean_money(tables.raw(name), cleaned.stored(name)).select(F.lit(name).alias("table_name"), "*")

@@ -9,7 +9,7 @@ from cardsieve.functions.times import parse_time
 from cardsieve.operators.measures import sum_before
 from cardsieve.operators.sequences import annotate
 from cardsieve.schemas import TRANSACTION_COLUMNS
-from cardsieve.sources.scratch import scratch_path, staged
+from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -83,11 +83,11 @@ def outcomes_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_transaction_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transaction_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw transaction lines into a typed table, quarantining bad records."""
-    work = Tables(spark, scratch_path(spark, "csv-load"))
-    table = work.stored("card_transactions")
-    load_lines(Tables(spark, data_dir).raw("transaction_lines"), table, work.stored("rejected_lines"))
+    output = Tables.for_output(spark, output_dir)
+    table = output.stored("delivered_transactions")
+    load_lines(Tables(spark, data_dir).raw("transaction_lines"), table, output.stored("rejected_lines"))
     return money_as_double(table.read())
 
 

@@ -56,33 +56,49 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot move {self.uri} to {target.uri}")
 
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """Make a new folder in this one, to be removed when the Spark application ends."""
+        own_folder = self._new_subfolder(prefix)
+        self._system.deleteOnExit(own_folder._path)
+        return own_folder.uri
+
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:
         """Make a new folder in this one and remove it, and only it, after the `with` block."""
-        own_folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(own_folder._path)
+        own_folder = self._new_subfolder(prefix)
         try:
             yield own_folder.uri
         finally:
             self._system.delete(own_folder._path, True)
 
+    def _new_subfolder(self, prefix: str) -> "Location":
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        return folder
+
 
 class RecordLog:
-    """Numbered JSON records in a folder. Each appears whole or not at all, and the last one counts."""
+    """JSON records in a folder, numbered from 1. Each appears whole or not at all, and the last one counts."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self._folder = Location(spark, uri)
 
     def latest(self) -> dict | None:
-        names = self._names()
-        return json.loads((self._folder / names[-1]).read_text()) if names else None
-
-    def add(self, record: dict) -> None:
+        """The last record, with its `number`. It is found by bisection, so a long log is never listed."""
+        present, absent = 0, 1
+        while self._file(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._file(middle).exists() else (present, middle)
+        return json.loads(self._file(present).read_text()) if present else None
+
+    def add(self, record: dict, after: dict | None) -> None:
+        """Add the record that follows `after`; raises `FileExistsError` if another writer was quicker."""
+        number = after["number"] + 1 if after else 1
         draft = self._folder / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(record))
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        draft.move_to(self._folder / f"{number:010d}.json")
+        draft.write_text(json.dumps(record | {"number": number}))
+        draft.move_to(self._file(number))
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"

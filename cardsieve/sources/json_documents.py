@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.operators.relational import newest
-from cardsieve.sources.scratch import scratch_path, staged
+from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -85,17 +85,16 @@ def merge_codes(codes: DataFrame, documents: DataFrame) -> DataFrame:
     return newest(versions, ["mcc_code"], ["source_doc_id", "position"]).drop("position")
 
 
-def flatten_label_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_label_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the JSON label documents into a table of transaction ids and fraud flags."""
-    work = Tables(spark, scratch_path(spark, "label-documents"))
-    labels = work.stored("fraud_labels")
-    documents = Tables(spark, data_dir).raw("label_documents")
-    load_label_documents(documents, labels, work.stored("unusable_documents"))
+    output = Tables.for_output(spark, output_dir)
+    labels = output.stored("flattened_labels")
+    load_label_documents(Tables(spark, data_dir).raw("label_documents"), labels, output.stored("unusable_documents"))
     return labels.read()
 
 
-def refresh_codes_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_codes_from_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the merchant category table with all JSON revisions merged in."""
     tables = Tables(spark, data_dir)
     merged = merge_codes(tables.codes, tables.raw("code_documents"))
-    return StoredTable(spark, scratch_path(spark, "mcc-codes")).replace(merged).read()
+    return Tables.for_output(spark, output_dir).stored("mcc_codes").replace(merged).read()

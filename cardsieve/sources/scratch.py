@@ -1,11 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +12,8 @@ from cardsieve.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -22,34 +23,53 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="cardsieve-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
+    context.setCheckpointDir(Location(spark, f"file://{tempfile.gettempdir()}").subfolder_until_exit("cardsieve"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
+    """A new, unused path in the shared folder. What is written there stays."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+    """Compute `rows` once and cut their lineage. They are kept until the application or the scope ends.
 
     Unlike `checkpoint()`, a Parquet table takes one pass to make, can be pruned when it is read,
     and tells the optimizer its true size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose), rows.sparkSession)
+    if scope := _scope.get():
+        spark, folder = scope
+        return _write_and_read(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}", spark)
+    return _write_and_read(rows, _shared(rows.sparkSession).subfolder_until_exit(purpose), rows.sparkSession)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialize `rows` for the length of a `with` block."""
+    with _shared(rows.sparkSession).temporary_subfolder(purpose) as own_folder:
+        yield _write_and_read(rows, own_folder, rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Materialize `rows` for the length of a `with` block, to be read in the session `spark`."""
-    spark = spark or rows.sparkSession
-    with Location(spark, shared_folder(spark)).temporary_subfolder(purpose) as own_folder:
-        yield _write_and_read(rows, f"{own_folder}/rows", spark)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after a `with` block, all that was materialized in it, so that a stream leaves nothing behind.
+
+    Inside, materialized rows belong to `spark`. That matters for a micro-batch, whose own session
+    may have adaptive execution switched off.
+    """
+    with _shared(spark).temporary_subfolder("scope") as own_folder:
+        token = _scope.set((spark, own_folder))
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _shared(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark))
 
 
-def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

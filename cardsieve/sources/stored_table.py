@@ -11,9 +11,10 @@ A table takes one writer at a time. Replaced folders stay in place for queries t
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,16 @@ class StoredTable:
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The rows as they are now, of the given partitions or of all; later changes do not show."""
         commit = self._current()
-        schema = StructType.fromJson(commit["schema"])
-        folders = [name for name in commit["folders"] if periods is None or _period_of(name) in periods]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._paths(folders)).drop("write")
+        return self._read(commit, [name for name in commit["folders"] if periods is None or _period(name) in periods])
+
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        commit = self._current()
+        return self._read(commit, commit["written"])
+
+    def last_written_periods(self) -> set[Period]:
+        """The partitions that the latest change wrote to."""
+        return set(map(_period, self._current()["written"]))
 
     def files(self) -> DataFrame:
         """One row per data file, with its `path`, its `length` in bytes and its partition column."""
@@ -59,22 +66,26 @@ class StoredTable:
         return reader.load(self._paths(self._current()["folders"])).drop("content", "write")
 
     def unused_folders(self) -> list[str]:
-        """Writes that were replaced in full or never committed, for a retention job to remove."""
-        in_use = {name.split("/")[0] for name in self._current()["folders"]}
-        names = Location(self.spark, self.path).names()
-        return self._paths(name for name in names if name.startswith("write=") and name not in in_use)
-
-    def create_if_missing(self, schema: StructType, layout: Layout | None = None) -> "StoredTable":
+        """Folders that were replaced or never committed, for a retention job to remove between runs."""
+        in_use = set(self._current()["folders"])
+        partly_in_use = {name.split("/")[0] for name in in_use} - in_use
+        table = Location(self.spark, self.path)
+        whole = [name for name in table.names() if name.startswith("write=") and name not in partly_in_use]
+        parts = [f"{write}/{name}" for write in partly_in_use for name in (table / write).names() if "=" in name]
+        return self._paths(sorted({*whole, *parts} - in_use))
+
+    def create_if_missing(self, schema: StructType, layout: Layout | None = None) -> Self:
         """Start as an empty table, unless there is a table already."""
         if not self.exists():
             empty = self.spark.read.schema(schema).parquet()
-            self._commit((layout.arrange(empty) if layout else empty).schema, layout, [], {})
+            self._commit(None, (layout.arrange(empty) if layout else empty).schema, layout, [], [], {})
         return self
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, **tags: Any) -> "StoredTable":
-        """Create the table or replace it in full, schema and layout included."""
+    def replace(self, rows: DataFrame, layout: Layout | None = None, **tags: Any) -> Self:
+        """Create the table or replace it in full, schema, layout and tags included."""
+        earlier = self._commits.latest()
         arranged = layout.arrange(rows) if layout else rows
-        self._commit(arranged.schema, layout, self._write(arranged, layout), tags)
+        self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout), tags)
         return self
 
     def append(self, rows: DataFrame, **tags: Any) -> None:
@@ -85,28 +96,36 @@ class StoredTable:
 
         Files of other partitions are not touched.
         """
-        commit = self._current()
-        schema, layout = StructType.fromJson(commit["schema"]), _layout_of(commit)
-        filled = rows.withColumns({name: F.lit(None) for name in schema.names if name not in rows.columns})
+        earlier = self._current()
+        schema, layout = StructType.fromJson(earlier["schema"]), _layout_of(earlier)
+        filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
         conformed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
         written = self._write(layout.arrange(conformed) if layout else conformed, layout)
-        kept = [name for name in commit["folders"] if _period_of(name) not in periods]
-        self._commit(schema, layout, kept + written, commit["tags"] | tags)
+        kept = [name for name in earlier["folders"] if _period(name) not in periods]
+        self._commit(earlier, schema, layout, kept, written, earlier["tags"] | tags)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or insert rows by key; a change that fails `keep` deletes its key instead.
 
         A key must always fall in the same partition. Only partitions with changes are rewritten.
+        Pass stored changes: they are read more than once.
         """
         layout = self.layout
-        touched = layout.periods(changes) if layout else None
+        touched = layout.periods(changes) if layout else {None}
         unchanged = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
-        incoming = changes if keep is None else changes.where(keep)
-        rows = unchanged.select(changes.columns).union(incoming)
-        if layout:
-            self.replace_periods(rows, touched)
-        else:
-            self.replace(rows.hint("rebalance"))
+        rows = unchanged.select(changes.columns).union(changes if keep is None else changes.where(keep))
+        self._rewrite(rows, touched)
+
+    def compact(self, max_writes: int = 1) -> set[Period]:
+        """Rewrite the partitions that more than `max_writes` writes have added files to, and return them."""
+        writes = Counter(map(_period, self._current()["folders"]))
+        scattered = {period for period, count in writes.items() if count > max_writes}
+        if scattered:
+            self._rewrite(self.read(scattered), scattered)
+        return scattered
+
+    def _rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
+        self.replace_periods(rows if self.layout else rows.hint("rebalance"), periods)
 
     def _current(self) -> dict:
         commit = self._commits.latest()
@@ -117,6 +136,10 @@ class StoredTable:
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in folders]
 
+    def _read(self, commit: dict, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self.path)
+        return reader.parquet(*self._paths(folders)).drop("write")
+
     def _write(self, rows: DataFrame, layout: Layout | None) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
         folder = f"write=w{uuid.uuid4().hex}"
@@ -128,21 +151,30 @@ class StoredTable:
         names = Location(self.spark, path).names()
         return [f"{folder}/{name}" for name in names if name.startswith(layout.partition_column)]
 
-    def _commit(self, schema: StructType, layout: Layout | None, folders: list[str], tags: dict) -> None:
-        self._commits.add(
-            {
-                "schema": schema.toNullable().jsonValue(),
-                "layout": asdict(layout) if layout else None,
-                "folders": folders,
-                "tags": tags,
-            }
-        )
+    def _commit(
+        self,
+        earlier: dict | None,
+        schema: StructType,
+        layout: Layout | None,
+        kept: list[str],
+        written: list[str],
+        tags: dict,
+    ) -> None:
+        record = {
+            "schema": schema.toNullable().jsonValue(),
+            "layout": asdict(layout) if layout else None,
+            "folders": kept + written,
+            "written": written,
+            "tags": tags,
+        }
+        self._commits.add(record, after=earlier)
 
 
 def _layout_of(commit: dict) -> Layout | None:
     return Layout(**commit["layout"]) if commit["layout"] else None
 
 
-def _period_of(folder: str) -> Period:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else value
+def _period(folder: str) -> Period:
+    """The partition that a folder belongs to. A table without a layout is all one partition, None."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else value

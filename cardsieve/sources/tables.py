@@ -1,9 +1,12 @@
 """The tables of a data folder, typed and ready for analysis."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, SCHEMAS
+from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 
 
@@ -14,6 +17,11 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, output_dir: str | None) -> Self:
+        """Where a job stores its tables: in `output_dir`, or else in a new part of the shared folder."""
+        return cls(spark, output_dir or scratch_path(spark, "output"))
+
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}")
 

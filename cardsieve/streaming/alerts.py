@@ -1,58 +1,97 @@
-"""Alert tables that always hold exactly the alerts in force: late rows can raise or lift one."""
+"""Alert tables that always hold exactly the alerts in force: late rows can raise or lift one.
 
-from pyspark.sql import DataFrame
+Each batch is added to a ledger. The groups that it touches are then recounted from the ledger, each
+transaction once, so neither a repeated row nor a repeated batch changes anything.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import month_of
-from cardsieve.operators.relational import having, once
+from cardsieve.operators.relational import having, matching, once, sums
 from cardsieve.sources.layout import Layout
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import start
+from cardsieve.streaming.runner import record, start
+
+# A burst window is four consecutive slots of a quarter of an hour.
+_SLOT = timedelta(minutes=15)
+_SLOTS_PER_WINDOW = 4
+_WINDOW = _SLOTS_PER_WINDOW * _SLOT
 
 
 def watch_error_bursts(
-    transactions: DataFrame,
-    alerts: StoredTable,
-    every: str | None = None,
-    window: str = "60 minutes",
-    slide: str = "15 minutes",
-    min_failures: int = 5,
+    transactions: DataFrame, alerts: StoredTable, every: str | None = None, min_failures: int = 5, grain: str = "month"
 ) -> StreamingQuery:
-    """Alert on sliding windows in which `min_failures` or more, and at least half, of a merchant's sales fail."""
+    """Alert on sliding hours in which `min_failures` or more, and at least half, of a merchant's sales fail.
+
+    Failures are rare, so they are counted first. All sales are counted only in windows that have
+    enough failures and a row of the batch.
+    """
     sales = having(transactions, "merchant_id", "date").select(
-        "id", "merchant_id", "date", is_filled(F.col("errors")).alias("failed")
+        "id", "merchant_id", _window_start("date", _SLOT).alias("slot"), is_filled(F.col("errors")).alias("failed")
     )
-    # Failures only ever grow, so a window with too few has never been an alert and need not be emitted.
-    candidates = (
-        once(sales)
-        .groupBy("merchant_id", F.window("date", window, slide)["start"].alias("window_start"))
+    layout = Layout(grain, "slot", ("failed",))
+    ledger = StoredTable(alerts.spark, f"{alerts.path}/ledger").create_if_missing(sales.schema, layout)
+    keys = ["merchant_id", "window_start"]
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        arrived = record(ledger, batch, batch_id)
+        history = ledger.read(layout.periods(arrived.select(_shifted("slot", [-_WINDOW, _WINDOW]).alias("slot"))))
+        failing = _window_counts(history.where("failed")).where(F.col("failed_txns") >= min_failures)
+        touched = arrived.select("merchant_id", _window_start("slot", _WINDOW).alias("window_start"))
+        suspects = materialize(matching(touched, failing, *keys).distinct(), "suspect-windows")
+        slots = _shifted("window_start", [place * _SLOT for place in range(_SLOTS_PER_WINDOW)])
+        counts = _window_counts(matching(history, suspects.withColumn("slot", slots), "merchant_id", "slot"))
+        changes = materialize(counts.join(suspects, keys, "left_semi"), "recounted-windows")
+        alerts.upsert(changes, keys, keep=2 * F.col("failed_txns") >= F.col("txns"))
+
+    alerts.create_if_missing(_window_counts(sales).schema, Layout("year", "window_start"))
+    return start(sales, alerts, recount, every)
+
+
+def _window_counts(sales: DataFrame) -> DataFrame:
+    """Sales are counted per slot first, so that sums rather than sales enter four windows each."""
+    return (
+        once(sales, "merchant_id", "slot", "failed")
+        .groupBy("merchant_id", "slot")
         .agg(F.count("*").alias("txns"), F.count_if("failed").alias("failed_txns"))
-        .where(F.col("failed_txns") >= min_failures)
+        .groupBy("merchant_id", _window_start("slot", _WINDOW).alias("window_start"))
+        .agg(*sums("txns", "failed_txns"))
     )
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        alerts.upsert(changed, ["merchant_id", "window_start"], keep=2 * F.col("failed_txns") >= F.col("txns"))
 
-    alerts.create_if_missing(candidates.schema, Layout("year", "window_start"))
-    return start(candidates, "update", alerts, refresh, every)
+def _window_start(time: str, length: timedelta) -> Column:
+    return F.window(time, f"{length.seconds} seconds", f"{_SLOT.seconds} seconds")["start"]
+
+
+def _shifted(time: str, shifts: list[timedelta]) -> Column:
+    return F.explode(F.array(*[F.col(time) + F.lit(shift) for shift in shifts]))
 
 
 def watch_card_limits(
-    transactions: DataFrame, cards: DataFrame, alerts: StoredTable, every: str | None = None
+    transactions: DataFrame, cards: DataFrame, alerts: StoredTable, every: str | None = None, grain: str = "month"
 ) -> StreamingQuery:
     """Alert on the months in which a card's spending, net of refunds, exceeds its credit limit."""
+    keys = ["card_id", "month"]
     limits = cards.select(F.col("id").alias("card_id"), "credit_limit").where(F.col("credit_limit") > 0)
     uses = having(transactions, "card_id", "date").select("id", "card_id", month_of("date").alias("month"), "amount")
-    spending = once(uses).groupBy("card_id", "month").agg(
-        F.count("*").alias("txns"), money_total("amount").alias("net_amount")
-    )
+    ledger = StoredTable(alerts.spark, f"{alerts.path}/ledger").create_if_missing(uses.schema, Layout(grain, "month"))
+
+    def spending(rows: DataFrame) -> DataFrame:
+        totals = [F.count("*").alias("txns"), money_total("amount").alias("net_amount")]
+        return once(rows, *keys, "amount").groupBy(*keys).agg(*totals).join(limits, "card_id")
 
-    def refresh(changed: DataFrame, _: int) -> None:
-        is_over = F.col("net_amount") > F.col("credit_limit")
-        alerts.upsert(changed.join(limits, "card_id"), ["card_id", "month"], keep=is_over)
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        arrived = record(ledger, batch, batch_id)
+        history = matching(ledger.read(ledger.last_written_periods()), arrived, *keys)
+        changes = materialize(spending(history), "recounted-months")
+        alerts.upsert(changes, keys, keep=F.col("net_amount") > F.col("credit_limit"))
 
-    alerts.create_if_missing(spending.join(limits, "card_id").schema, Layout("year", "month"))
-    return start(spending, "update", alerts, refresh, every)
+    alerts.create_if_missing(spending(uses).schema, Layout("year", "month"))
+    return start(uses, alerts, recount, every)

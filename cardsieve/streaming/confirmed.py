@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import money_total
-from cardsieve.operators.relational import having, once
+from cardsieve.operators.relational import having, in_id_range, once
 from cardsieve.plans.verdicts import VERDICT_ORDER
-from cardsieve.sources.scratch import staged
+from cardsieve.session import scoped_settings
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import start
 
+# Few transactions ever get a late verdict, so a state store can hold them; this one keeps them on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def track_confirmed_fraud(
     updates: DataFrame, transactions: DataFrame, summary: StoredTable, every: str | None = None
@@ -31,13 +39,16 @@ def track_confirmed_fraud(
     sales = having(transactions, "merchant_id").select("id", "merchant_id", "amount")
     cases = StoredTable(summary.spark, f"{summary.path}/cases").create_if_missing(sales.join(verdicts, "id").schema)
 
-    def refresh(changed_verdicts: DataFrame, _: int) -> None:
-        with staged(once(sales.join(changed_verdicts, "id")), "changed-cases") as changed:
-            cases.upsert(changed, ["id"])
-            summary.upsert(_per_merchant(cases.read().join(changed, "merchant_id", "left_semi")), ["merchant_id"])
+    def recount(batch: DataFrame, _: int) -> None:
+        decided = materialize(batch, "changed-verdicts")
+        changed = materialize(once(in_id_range(sales, "id", decided).join(decided, "id")), "changed-cases")
+        cases.upsert(changed, ["id"])
+        merchants = _per_merchant(cases.read()).join(changed.select("merchant_id").distinct(), "merchant_id")
+        summary.upsert(materialize(merchants, "changed-merchants"), ["merchant_id"])
 
     summary.create_if_missing(_per_merchant(cases.read()).schema)
-    return start(verdicts, "update", summary, refresh, every)
+    with scoped_settings(summary.spark, _STATE_SETTINGS):
+        return start(verdicts, summary, recount, every)
 
 
 def _per_merchant(cases: DataFrame) -> DataFrame:

@@ -1,29 +1,39 @@
 """Loading arriving transactions into the fact table, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.relational import once
+from cardsieve.operators.relational import in_id_range, matching, once
 from cardsieve.sources.layout import fact_layout
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import start
+from cardsieve.streaming.runner import MAX_APPENDS, start
 
 
-def append_unseen(table: StoredTable, arrivals: DataFrame) -> None:
-    """Append the transactions that the table does not hold yet.
+def unseen(arrivals: DataFrame, table: StoredTable) -> DataFrame:
+    """The transactions that a date-partitioned table does not hold yet, each once.
 
-    The table itself is the memory, so bulk-loaded rows count and no stream state grows. A copy has
-    its original's date and id; only those partitions and that range of ids are searched.
+    A copy has its original's date, so only those partitions are searched. And as ids rise, only the
+    few arrivals within the range of the stored ids have to be looked for at all.
     """
-    lowest, highest = arrivals.agg(F.min("id"), F.max("id")).first()
-    stored = table.read(table.layout.periods(arrivals)).where(F.col("id").between(lowest, highest))
-    table.append(once(arrivals).join(stored.select("id").distinct(), "id", "left_anti"))
+    stored = table.read(table.layout.periods(arrivals)).select("id")
+    if stored.isEmpty():
+        return once(arrivals)
+    known = materialize(matching(stored, in_id_range(arrivals, "id", stored), "id").distinct(), "known-ids")
+    return once(arrivals.join(known, "id", "left_anti"))
 
 
 def load_continuously(
     transactions: DataFrame, table: StoredTable, every: str | None = None, grain: str = "month"
 ) -> StreamingQuery:
-    """Keep appending a stream of transactions to a fact table in the optimized layout."""
+    """Keep appending a stream of transactions to a fact table in the optimized layout.
+
+    The table is its own ledger, so rows that were loaded in bulk are not doubled either.
+    """
+
+    def append(arrivals: DataFrame, _: int) -> None:
+        table.compact(MAX_APPENDS)
+        table.append(unseen(arrivals, table))
+
     table.create_if_missing(transactions.schema, fact_layout(grain))
-    return start(transactions, "append", table, lambda arrivals, _: append_unseen(table, arrivals), every)
+    return start(transactions, table, append, every)

@@ -1,17 +1,15 @@
 """The monthly fraud rate, kept current from separate streams of transactions and labels."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import rate_by
+from cardsieve.operators.labels import count_per_id, rate_by, stack
+from cardsieve.operators.relational import in_id_range
 from cardsieve.plans.validation import EXPECTED_BAND, Band
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import is_pending, start
+from cardsieve.streaming.runner import is_pending, record, start
 
 
 def watch_monthly_rate(
@@ -23,37 +21,41 @@ def watch_monthly_rate(
 ) -> StreamingQuery:
     """Keep each month's pairs, fraud rate and whether it is `in_band` current in `summary`.
 
-    The stream-stream join emits each pair once, when the later of its two sides arrives.
+    Whichever side of a pair comes first waits in the ledger, and the batch that brings the other
+    adds the pair to the summary. The ledger has one row of counts per id and batch, so an id that
+    floods both streams is multiplied out rather than paired copy by copy.
     """
-    months = _count_copies(transactions.select("id", month_of("date").alias("month")), "txn_rows")
-    verdicts = _count_copies(labels.select(F.col("transaction_id").alias("id"), "is_fraud"), "label_rows")
-    pair_count = F.col("txn_rows") * F.col("label_rows")
-    new_pairs = months.join(verdicts, "id").select(
-        "month", pair_count.alias("total_txns"), F.when(F.col("is_fraud"), pair_count).alias("fraud_txns")
-    )
+    arrivals = stack(transactions.select("id", month_of("date").alias("month")), labels)
+
+    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
+        return count_per_id(batch).withColumn("batch_id", F.lit(batch_id))
 
     def summarise(counts: DataFrame) -> DataFrame:
         return rate_by(counts, "month").withColumn("in_band", band.holds(F.col("fraud_rate_pct")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         if is_pending(summary, batch_id):
-            summary.replace(summarise(summary.read().select(batch.columns).union(batch)), batch_id=batch_id)
-
-    summary.create_if_missing(summarise(new_pairs).schema)
-    return start(new_pairs, "append", summary, add, every)
-
-
-def _count_copies(stream: DataFrame, count: str) -> DataFrame:
-    """Fold equal rows into one with a count, within each Arrow batch and before any shuffle.
-
-    Spark allows no aggregation ahead of a stream-stream join, and without this an id that floods
-    both streams would be paired with itself copy by copy.
-    """
-    columns = stream.columns
+            arrived = record(ledger, entries(batch, batch_id).sortWithinPartitions("id"), batch_id)
+            waiting = in_id_range(ledger.read().where(F.col("batch_id") < batch_id), "id", arrived)
+            added = _new_pairs(arrived, waiting)
+            summary.replace(summarise(summary.read().select(added.columns).union(added)), batch_id=batch_id)
+
+    ledger = StoredTable(summary.spark, f"{summary.path}/ledger").create_if_missing(entries(arrivals, 0).schema)
+    summary.create_if_missing(summarise(_new_pairs(ledger.read([]), ledger.read([]))).schema)
+    return start(arrivals, summary, add, every)
+
+
+def _new_pairs(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The counted pairs within a batch, and those between it and earlier batches."""
+    within = arrived.select(
+        "month",
+        (F.col("txn_rows") * F.col("label_rows")).alias("total_txns"),
+        (F.col("txn_rows") * F.col("fraud_rows")).alias("fraud_txns"),
+    )
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*columns, "count_all"]).to_batches()
+    def both_ways(labels: str) -> Column:
+        return F.col("new.txn_rows") * F.col(f"old.{labels}") + F.col("old.txn_rows") * F.col(f"new.{labels}")
 
-    return stream.mapInArrow(fold, stream.withColumn(count, F.lit(0).cast("long")).schema.toNullable())
+    met = arrived.alias("new").join(waiting.alias("old"), "id")
+    across = met.select(F.coalesce("new.month", "old.month"), both_ways("label_rows"), both_ways("fraud_rows"))
+    return within.union(across).where(F.col("total_txns") > 0)

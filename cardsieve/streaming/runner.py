@@ -1,7 +1,10 @@
-"""Reading deliveries as a stream and applying each micro-batch to a stored table exactly once.
+"""Reading deliveries as a stream and applying each micro-batch to stored tables exactly once.
 
-Repeats and late rows count however long they take to arrive, so the jobs set no watermark. Their
-state lives in RocksDB, on disk, and is checkpointed inside the table that it feeds.
+Repeats and late rows count however long they take to arrive, so no watermark could ever release a
+state store's memory of a transaction. Jobs that need such a memory keep it in a *ledger*: a narrow
+Parquet table of what has arrived, of which a batch reads only the partitions or ids that it touches.
+A ledger costs a few bytes per row, needs no executor to hold it, and is read by ordinary batch
+plans, in which copies are folded before the shuffle and hot keys are split.
 """
 
 from collections.abc import Callable
@@ -11,55 +14,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import SCHEMAS
-from cardsieve.session import scoped_settings
-from cardsieve.sources.scratch import staged
+from cardsieve.sources.scratch import scratch_scope
 from cardsieve.sources.stored_table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
-DEFAULT_BATCH_BYTES = 16 * 2**30
+# A partition is compacted once this many batches have appended files to it.
+MAX_APPENDS = 32
 
 
 def read_deliveries(
-    spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, inbox_dir: str, table: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that appear under `inbox`, in the declared schema of `table`."""
+    """Stream the Parquet files that appear under `<inbox_dir>/<table>`, in the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return with_money(reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox))
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return with_money(reader.parquet(f"{inbox_dir}/{table}"))
 
 
 def start(
-    changes: DataFrame,
-    output_mode: str,
-    table: StoredTable,
-    apply: Callable[[DataFrame, int], None],
-    every: str | None,
+    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Call `apply(rows, batch_id)` for each micro-batch of `changes`.
+    """Call `apply(rows, batch_id)` for each micro-batch of a stream that feeds `table`.
 
     The query looks for deliveries at the interval `every`, such as "1 minute"; without one it takes
-    in what has arrived and ends. After a stop the last batch may come again, so `apply` must be
-    idempotent, or commit `batch_id` as a tag and check it with `is_pending`.
+    in what has arrived and ends. Its checkpoint lies inside the table. After a stop the last batch
+    may come again, so `apply` must be idempotent, or commit `batch_id` as a tag and check it with
+    `is_pending`.
     """
-    spark = changes.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful operators once, however often `apply` reads the rows, and brings
-        # the rows into the main session, where adaptive execution splits hot keys.
-        with staged(batch, "micro-batch", spark) as rows:
-            apply(rows, batch_id)
+        with scratch_scope(table.spark):
+            apply(batch, batch_id)
 
-    writer = changes.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with scoped_settings(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
 
 
 def is_pending(table: StoredTable, batch_id: int) -> bool:
     """Whether the table has yet to commit this batch."""
     return batch_id > table.tag("batch_id", -1)
+
+
+def record(ledger: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a batch's rows to a ledger and return them as stored; a repeated batch gets the same rows."""
+    if is_pending(ledger, batch_id):
+        ledger.compact(MAX_APPENDS)
+        ledger.append(rows, batch_id=batch_id)
+    return ledger.last_written()

@@ -53,7 +53,7 @@ class AdaptiveScorer:
                 F.lit(None).alias("decided_at"), F.lit(None).alias("update_id"), (F.count_if("is_fraud") > 0).alias("is_fraud")
             )
             self.events.append(undated.select("id", verdict, F.lit(_BEFORE_STREAM).alias("batch_id")), has_labels=True)
-        return start(stream, "append", self.scores, self.process, every)
+        return start(stream, self.scores, self.process, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score the batch's new transactions, then learn from everything that it brought."""

@@ -1,16 +1,18 @@
 """Each card's bursts of activity, kept current as transactions arrive in any order."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.functions.times import epoch_micros
 from cardsieve.operators.intervals import merge_intervals
-from cardsieve.operators.relational import having, once
-from cardsieve.sources.layout import Layout, Period, partitions_between
+from cardsieve.operators.relational import having
+from cardsieve.sources.layout import Layout, Period
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import is_pending, start
+from cardsieve.streaming.facts import unseen
+from cardsieve.streaming.runner import is_pending, record, start
 
 
 def track_sessions(
@@ -20,53 +22,49 @@ def track_sessions(
     max_gap: timedelta = timedelta(minutes=30),
     grain: str = "month",
 ) -> StreamingQuery:
-    """Keep one row per session in `sessions`: card_id, started_at, ended_at, txns and net_amount.
+    """Keep one row per session in `sessions`: its smallest id, card_id, started_at, ended_at, txns and net_amount.
 
     Spark's session windows must either drop late rows or emit every session in every batch. Here
     each new transaction is merged into the stored sessions, where it may extend one or join two.
     """
-    uses = once(having(transactions, "card_id", "date").select("id", "card_id", "date", "amount"))
-    events = uses.select(
-        "id",
-        "card_id",
-        F.col("date").alias("started_at"),
-        F.col("date").alias("ended_at"),
-        F.lit(1).cast("long").alias("txns"),
-        F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("net_amount"),
-    )
+    uses = having(transactions, "card_id", "date").select("id", "card_id", "date", "amount")
+    ledger = StoredTable(sessions.spark, f"{sessions.path}/ledger").create_if_missing(uses.schema, Layout(grain))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if is_pending(sessions, batch_id):
-            touched = _touched_periods(sessions, batch, max_gap)
-            intervals = sessions.read(touched).select(batch.columns).union(batch)
+            events = _as_sessions(record(ledger, unseen(batch, ledger), batch_id))
+            touched = _periods_in_reach(sessions, events, max_gap)
+            intervals = sessions.read(touched).select(events.columns).union(events)
             sessions.replace_periods(merge_intervals(intervals, "card_id", max_gap), touched, batch_id=batch_id)
 
-    sessions.create_if_missing(events.schema, Layout(grain, "ended_at", ("card_id",)))
-    return start(events, "append", sessions, merge, every)
+    sessions.create_if_missing(_as_sessions(uses).schema, Layout(grain, "ended_at", ("card_id",)))
+    return start(uses, sessions, merge, every)
 
 
-def _touched_periods(sessions: StoredTable, events: DataFrame, max_gap: timedelta) -> set[Period]:
-    """The events' own partitions, and those of stored sessions that run on a day within their reach.
+def _as_sessions(uses: DataFrame) -> DataFrame:
+    return uses.select(
+        "id",
+        "card_id",
+        F.col("date").alias("started_at"),
+        F.col("date").alias("ended_at"),
+        F.lit(1).cast("long").alias("txns"),
+        F.zeroifnull("amount").cast("decimal(18,2)").alias("net_amount"),
+    )
+
 
-    A session is filed under its end, so partitions before the earliest event need no look.
-    """
+def _periods_in_reach(sessions: StoredTable, events: DataFrame, max_gap: timedelta) -> set[Period]:
+    """The events' own partitions, and those whose stored sessions come within `max_gap` of their times."""
+    layout = sessions.layout
 
-    def days(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")
+    def spans(intervals: DataFrame, margin: timedelta) -> dict[Period, tuple[int, int]]:
+        first, last = F.min("started_at") - F.lit(margin), F.max("ended_at") + F.lit(margin)
+        periods = intervals.groupBy(layout.period_of("ended_at").alias("period"))
+        found = periods.agg(F.col("period").cast("string"), epoch_micros(first), epoch_micros(last))
+        return {period: (begins, ends) for _, period, begins, ends in found.collect()}
 
-    start_day, end_day = F.col("started_at"), F.col("ended_at")
-    reach = events.select(
-        F.to_date(start_day - F.lit(max_gap)).alias("started_at"), F.to_date(end_day + F.lit(max_gap)).alias("ended_at")
-    ).distinct()
-    earliest = reach.agg(F.min("started_at").cast("string")).first()[0]
-    if earliest is None:
-        return set()
-    spans = partitions_between(sessions.read(), earliest, date.max).select(
-        F.to_date(start_day).alias("started_at"), F.to_date(end_day).alias("ended_at")
-    )
-    reached = (
-        spans.distinct()
-        .select("ended_at", days(start_day, end_day))
-        .join(reach.select(days(start_day, end_day)), "day", "left_semi")
-    )
-    return sessions.layout.periods(reached.select("ended_at").union(events.select(F.to_date(end_day))))
+    reach = spans(events, max_gap)
+    return set(reach) | {
+        period
+        for period, (begins, ends) in spans(sessions.read(), timedelta(0)).items()
+        if any(begins <= last and first <= ends for first, last in reach.values())
+    }
