@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
-from cardsieve.operators.labels import fraud_ids
-from cardsieve.operators.relational import having, once
+from cardsieve.operators.labels import flag_fraud
+from cardsieve.operators.relational import having, once, sums
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -15,13 +15,13 @@ _SKETCH_PRECISION = 14
 
 def customer_profiles(users: DataFrame, cards: DataFrame, transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per customer, also without activity: cards, spending, favourite category and fraud."""
+    payments = once(having(transactions, "client_id"), "client_id", "merchant_id", "mcc", "amount", "date")
     visits = (
-        once(having(transactions, "client_id"), "client_id", "merchant_id", "mcc", "amount", "date")
-        .join(fraud_ids(labels), "id", "left")
+        flag_fraud(payments, labels)
         .groupBy("client_id", "merchant_id", "mcc")
         .agg(
             F.count("*").alias("txns"),
-            F.count("is_fraud").alias("fraud_txns"),
+            F.count_if("is_fraud").alias("fraud_txns"),
             F.sum("amount").alias("net_amount"),
             F.min("date").alias("first_txn_at"),
             F.max("date").alias("last_txn_at"),
@@ -29,7 +29,7 @@ def customer_profiles(users: DataFrame, cards: DataFrame, transactions: DataFram
     )
     visits = materialize(visits, "customer-visits")
     activity = visits.groupBy("client_id").agg(
-        *[F.sum(name).alias(name) for name in ("txns", "fraud_txns", "net_amount")],
+        *sums("txns", "fraud_txns", "net_amount"),
         F.count_distinct("merchant_id").alias("merchant_count"),
         F.min("first_txn_at").alias("first_txn_at"),
         F.max("last_txn_at").alias("last_txn_at"),

@@ -1,9 +1,11 @@
-"""Change over time: days on which fraud jumps, and drift in what is being bought."""
+"""Change over time: days on which fraud jumps, what moves its rate, and drift in what is being bought."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.rates import wide
+from cardsieve.functions.rates import unrounded_pct, wide
 from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.operators.relational import attach, having, once
 from cardsieve.sources.scratch import materialize
@@ -46,7 +48,7 @@ def mix_drift(transactions: DataFrame, attributes: tuple[str, ...] = DRIFT_ATTRI
     sizes = buckets.select("attribute_name", "bucket").distinct().groupBy("attribute_name").count()
     years = (
         buckets.groupBy(*keys)
-        .agg(F.sum("now").alias("txns"), F.sum("before").alias("txns_before"))
+        .agg(F.sum("count").alias("txns"), F.sum("count_before").alias("txns_before"))
         .where((F.col("txns") > 0) & (F.col("txns_before") > 0))
         .join(sizes.withColumnRenamed("count", "bucket_count"), "attribute_name")
     )
@@ -57,7 +59,7 @@ def mix_drift(transactions: DataFrame, attributes: tuple[str, ...] = DRIFT_ATTRI
         share_before = (before + _SMOOTHING) / (F.col("txns_before") + padding)
         return (share - share_before) * F.log(share / share_before)
 
-    listed = F.sum(term(F.col("now"), F.col("before")))
+    listed = F.sum(term(F.col("count"), F.col("count_before")))
     missing = (F.col("bucket_count") - F.count("*")) * term(F.lit(0), F.lit(0))
     return (
         attach(buckets, years, keys)
@@ -67,19 +69,53 @@ def mix_drift(transactions: DataFrame, attributes: tuple[str, ...] = DRIFT_ATTRI
     )
 
 
+def attribute_rate_change(transactions: DataFrame, labels: DataFrame, by: str = "mcc") -> DataFrame:
+    """Split each year's change of the overall fraud rate among the values of the column `by`.
+
+    `rate_effect_pct` is the part due to a group's own rate. `mix_effect_pct` is the part due to its
+    gaining or losing share while being riskier or safer than average. Both are percentage points,
+    and a year's effects add up to its whole change. A group seen in only one year has no rate effect.
+    """
+    dated = pairs(having(transactions, "date").withColumn("txn_year", F.year("date")), labels)
+    counts = ("total_txns", "fraud_txns")
+    cells = materialize(_beside_year_before(rate_by(dated, "txn_year", by), [by], counts), "yearly-rates")
+    years = cells.groupBy("txn_year").agg(
+        F.sum("total_txns").alias("year_txns"),
+        F.sum("total_txns_before").alias("year_txns_before"),
+        unrounded_pct(F.sum("fraud_txns_before"), F.sum("total_txns_before")).alias("overall_before"),
+    )
+    rates = [unrounded_pct(F.col(f"fraud_txns{when}"), F.col(f"total_txns{when}")) for when in ("", "_before")]
+    rate, rate_before = F.coalesce(*rates), F.coalesce(*reversed(rates))
+    share, share_before = (F.col(f"total_txns{when}") / F.col(f"year_txns{when}") for when in ("", "_before"))
+    return attach(cells, years.where(F.least("year_txns", "year_txns_before") > 0), "txn_year").select(
+        "txn_year",
+        by,
+        ((share - share_before) * (rate_before - F.col("overall_before"))).alias("mix_effect_pct"),
+        (share * (rate - rate_before)).alias("rate_effect_pct"),
+    )
+
+
 def _bucket_counts(transactions: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
-    """Per attribute, bucket and year, the transactions `now` and in the year `before`."""
-    dated = once(having(transactions, "date"), F.year("date").alias("year"), *attributes)
-    cells = dated.groupBy("year", *attributes).count()
-    is_own_year = (F.col("txn_year") == F.col("year")).cast("int")
+    """Per attribute, bucket and year, the `count` of transactions and the `count_before`."""
+    dated = once(having(transactions, "date"), F.year("date").alias("txn_year"), *attributes)
+    buckets = (
+        dated.groupBy("txn_year", *attributes)
+        .count()
+        .withColumns({name: F.col(name).cast("string") for name in attributes})
+        .unpivot(["txn_year", "count"], list(attributes), "attribute_name", "bucket")
+    )
+    return _beside_year_before(buckets, ["attribute_name", "bucket"], ["count"])
+
+
+def _beside_year_before(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Per key and `txn_year`, each count's sum and, as `<count>_before`, its sum a year earlier."""
+    lag = F.col("years_later")
     return (
-        cells.withColumns({name: F.col(name).cast("string") for name in attributes})
-        .unpivot(["year", "count"], list(attributes), "attribute_name", "bucket")
-        .withColumn("txn_year", F.explode(F.array("year", F.col("year") + 1)))
-        .groupBy("attribute_name", "bucket", "txn_year")
+        rows.withColumn("years_later", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, (F.col("txn_year") + lag).alias("txn_year"))
         .agg(
-            F.sum(F.col("count") * is_own_year).alias("now"),
-            F.sum(F.col("count") * (1 - is_own_year)).alias("before"),
+            *[F.sum(F.col(name) * (1 - lag)).alias(name) for name in counts],
+            *[F.sum(F.col(name) * lag).alias(f"{name}_before") for name in counts],
         )
     )
 
@@ -93,3 +129,9 @@ def daily_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mix of categories, states and payment methods moves from year to year."""
     return mix_drift(Tables(spark, data_dir).transactions)
+
+
+def fraud_rate_change_attribution(spark: SparkSession, data_dir: str, by: str = "mcc") -> DataFrame:
+    """Which categories moved the overall fraud rate from year to year, by their rate or by their share."""
+    tables = Tables(spark, data_dir)
+    return attribute_rate_change(tables.transactions, tables.labels, by)

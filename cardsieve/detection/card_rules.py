@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.text import is_filled
-from cardsieve.operators.labels import fraud_ids
+from cardsieve.operators.labels import flag_fraud
 from cardsieve.operators.measures import max_before, min_after, previous_value
 from cardsieve.operators.relational import having
 from cardsieve.operators.sequences import annotate
@@ -87,7 +87,20 @@ def successes_after_failures(
         .agg(F.count("*").alias("failed_attempts"), F.min("date").alias("first_failed_at"))
         .where(F.col("failed_attempts") >= min_attempts)
     )
-    return runs.join(fraud_ids(labels), "id", "left").fillna({"is_fraud": False})
+    return flag_fraud(runs, labels)
+
+
+def reactivations(transactions: DataFrame, labels: DataFrame, idle: timedelta = timedelta(days=180)) -> DataFrame:
+    """Transactions that end a silence of their card of more than `idle`."""
+    linked = annotate(
+        having(transactions, "card_id", "date").select("id", "card_id", "date", "amount"),
+        keys=["card_id"],
+        order=_IN_TIME,
+        like=transactions,
+        last_used_at=previous_value(F.col("date")),
+    )
+    woken = linked.where(~_at_most_apart("last_used_at", "date", idle))
+    return money_as_double(flag_fraud(woken, labels))
 
 
 def _at_most_apart(earlier: str, later: str, limit: timedelta) -> Column:
@@ -113,3 +126,9 @@ def failed_attempt_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that went through right after several failed attempts, a sign of card testing."""
     tables = Tables(spark, data_dir)
     return successes_after_failures(tables.transactions, tables.labels)
+
+
+def dormant_card_reactivations(spark: SparkSession, data_dir: str, idle_days: int = 180) -> DataFrame:
+    """The first use of a card after half a year of silence, which its owner is unlikely to be watching."""
+    tables = Tables(spark, data_dir)
+    return reactivations(tables.transactions, tables.labels, timedelta(days=idle_days))

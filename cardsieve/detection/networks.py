@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.graphs import bipartite_pagerank, connected_components
-from cardsieve.operators.labels import fraud_ids, labelled, verdict_counts
+from cardsieve.operators.labels import flag_fraud, labelled, verdict_counts
 from cardsieve.operators.relational import attach, having, union_all
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
@@ -47,10 +47,9 @@ def propagate_risk(
 ) -> DataFrame:
     """Personalised PageRank from the defrauded cards, over all cards and merchants."""
     edges = (
-        having(transactions, "card_id", "merchant_id")
-        .join(fraud_ids(labels), "id", "left")
+        flag_fraud(having(transactions, "card_id", "merchant_id"), labels)
         .groupBy(F.col("card_id").alias("left"), F.col("merchant_id").alias("right"))
-        .agg((F.count("is_fraud") > 0).alias("marks_seed"))
+        .agg(F.bool_or("is_fraud").alias("marks_seed"))
     )
     sides = bipartite_pagerank(materialize(edges, "card-merchant-edges"), iterations, damping)
     return union_all(

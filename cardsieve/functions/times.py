@@ -11,8 +11,11 @@ from cardsieve.functions.text import matches
 DATE_FORM = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORM = DATE_FORM + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# A date, a datetime, or either of them as text.
+Moment = date | str
 
-def wall_clock(moment: date | str) -> Column:
+
+def wall_clock(moment: Moment) -> Column:
     """A literal time. `F.lit` would read a Python datetime in the local time zone."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
@@ -27,11 +30,7 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """Exact elapsed seconds. `timestamp_diff` would apply the session zone's daylight saving."""
-    return (later - earlier).cast("decimal(19,6)")
-
-
 def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970, the unit of time-based window frames."""
-    return (seconds_between(wall_clock("1970-01-01"), time) * 1_000_000).cast("long")
+    """Microseconds since 1970. `unix_micros` and `timestamp_diff` would apply the session's time zone."""
+    seconds = (time - wall_clock("1970-01-01")).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("long")

@@ -7,13 +7,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import wall_clock
+from cardsieve.functions.times import Moment
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import trait_names, with_account_traits, with_payment_traits
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
-from cardsieve.operators.relational import having, once
+from cardsieve.operators.relational import having, in_id_range, once
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.session import concurrently, small_frame
+from cardsieve.sources.layout import dated_between
 from cardsieve.sources.scratch import materialize, staged
 from cardsieve.sources.tables import Tables
 
@@ -22,14 +23,21 @@ log = logging.getLogger(__name__)
 SCORING_STARTS = date(2018, 1, 1)
 
 
-def train(tables: Tables, before: date | str) -> Scorecard:
+def train(tables: Tables, before: Moment) -> Scorecard:
     """Fit a model on the labelled transactions dated before `before`; no other label has a say."""
-    examples = labelled(tables.transactions.where(F.col("date") < wall_clock(before)), tables.labels)
+    examples = labelled(dated_between(tables.transactions, None, before), tables.labels)
     described = with_account_traits(examples, tables.cards, tables.users)
     with staged(described.groupBy("traits").agg(*verdict_counts()), "trait-tallies") as tallies:
         return Scorecard.fit(tallies)
 
 
+def score(tables: Tables, model: Scorecard, start: Moment) -> DataFrame:
+    """Each transaction from `start` on with its `fraud_score` and, to judge that by, `is_fraud`."""
+    later = dated_between(tables.transactions, start, None)
+    scored = with_account_traits(later, tables.cards, tables.users).select("id", model.probability().alias("fraud_score"))
+    return with_verdict(scored, in_id_range(tables.labels, "transaction_id", later))
+
+
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row on the labelled `fraud_score`s: counts and the area under the ROC curve, if defined."""
     judged = having(scores, "is_fraud")
@@ -43,7 +51,7 @@ def score_quality(scores: DataFrame) -> DataFrame:
     return small_frame(scores.sparkSession, [(total, fraud, area)], schema)
 
 
-def train_and_score(tables: Tables, output: Tables, cutoff: date | str = SCORING_STARTS) -> DataFrame:
+def train_and_score(tables: Tables, output: Tables, cutoff: Moment = SCORING_STARTS) -> DataFrame:
     """Learn from the time before `cutoff` and score every transaction from then on.
 
     Stores `fraud_model`, `fraud_scores` and `fraud_model_quality` in `output` and returns the
@@ -51,15 +59,18 @@ def train_and_score(tables: Tables, output: Tables, cutoff: date | str = SCORING
     """
     train(tables, cutoff).save(output.stored("fraud_model"))
     model = Scorecard.load(output.stored("fraud_model"))
-    later = with_verdict(tables.transactions.where(F.col("date") >= wall_clock(cutoff)), tables.labels)
-    scored = with_account_traits(later, tables.cards, tables.users).select(
-        "id", model.probability().alias("fraud_score"), "is_fraud"
-    )
-    scores = output.stored("fraud_scores").replace(scored).read()
+    scores = output.stored("fraud_scores").replace(score(tables, model, cutoff)).read()
     output.stored("fraud_model_quality").replace(score_quality(scores))
     return scores
 
 
+def calibration(scores: DataFrame) -> DataFrame:
+    """The fraud that labelled scores predict beside the fraud found, in bands that double from `score_from`."""
+    band = F.pow(F.lit(2), F.floor(F.log2("fraud_score")))
+    bands = having(scores, "is_fraud").groupBy(F.coalesce(band, F.lit(0.0)).alias("score_from"))
+    return bands.agg(*verdict_counts(), F.sum("fraud_score").alias("expected_fraud")).orderBy("score_from")
+
+
 def explain_top_scores(described: DataFrame, model: Scorecard, percent: int = 1, reasons: int = 3) -> DataFrame:
     """For the highest `percent` of scores, the traits that raise each of them most, one per row.
 
@@ -115,19 +126,25 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | str = SCORING_STARTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: Moment = SCORING_STARTS
 ) -> DataFrame:
     """Learn fraud from the labels of earlier years and score all later transactions."""
     return train_and_score(Tables(spark, data_dir), Tables.for_output(spark, output_dir), cutoff)
 
 
-def fraud_score_reasons(spark: SparkSession, data_dir: str, cutoff: date | str = SCORING_STARTS) -> DataFrame:
+def fraud_score_reasons(spark: SparkSession, data_dir: str, cutoff: Moment = SCORING_STARTS) -> DataFrame:
     """The three main reasons behind each of the top percent of fraud scores."""
     tables = Tables(spark, data_dir)
-    later = once(tables.transactions.where(F.col("date") >= wall_clock(cutoff)))
+    later = once(dated_between(tables.transactions, cutoff, None))
     return explain_top_scores(with_account_traits(later, tables.cards, tables.users), train(tables, cutoff))
 
 
+def fraud_score_calibration(spark: SparkSession, data_dir: str, cutoff: Moment = SCORING_STARTS) -> DataFrame:
+    """Whether fraud scores can be read as probabilities, judged on years that the model has not seen."""
+    tables = Tables(spark, data_dir)
+    return calibration(score(tables, train(tables, cutoff), cutoff))
+
+
 def estimate_unlabelled_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's fraud probability; summed over unlabelled ones, the fraud that rates miss."""
     tables = Tables(spark, data_dir)

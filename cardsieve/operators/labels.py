@@ -85,7 +85,17 @@ def verdict_counts() -> list[Column]:
     return [F.count("is_fraud").alias("labelled_txns"), F.count_if("is_fraud").alias("fraud_txns")]
 
 
-def fraud_ids(labels: DataFrame) -> DataFrame:
+def flag_fraud(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `is_fraud`, never null: whether any label says so. Rows are neither merged nor multiplied."""
+    return rows.join(_fraud_ids(labels), "id", "left").fillna({"is_fraud": False})
+
+
+def fraudulent(transactions: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The id and `columns` of each fraud transaction. Fraud is rare, so it is picked out before repeats go."""
+    return once(transactions.join(_fraud_ids(labels), "id", "left_semi"), *columns)
+
+
+def _fraud_ids(labels: DataFrame) -> DataFrame:
     """The distinct `id`s that any label calls fraud, with `is_fraud`.
 
     They are stored, so Spark knows how few they are. While they fit a broadcast, joining them
@@ -95,11 +105,6 @@ def fraud_ids(labels: DataFrame) -> DataFrame:
     return materialize(called_fraud.distinct(), "fraud-ids")
 
 
-def fraudulent(transactions: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """The id and `columns` of each fraud transaction. Fraud is rare, so it is picked out before repeats go."""
-    return once(transactions.join(fraud_ids(labels), "id", "left_semi"), *columns)
-
-
 def _transactions_in(per_id: DataFrame, keep_unlabelled: bool) -> DataFrame:
     known = per_id.where(F.col("txn_rows") > 0)
     return known if keep_unlabelled else known.where(F.col("label_rows") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double, money_total, with_money
 from cardsieve.functions.rates import count_total
-from cardsieve.functions.times import month_of
+from cardsieve.functions.times import Moment, month_of
 from cardsieve.operators.labels import pair_totals, pairs, with_verdict
 from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
@@ -40,7 +40,7 @@ def optimized_transactions(tables: Tables) -> DataFrame:
     return table.read()
 
 
-def period_trend(transactions: DataFrame, labels: DataFrame, start: date | str, end: date | str) -> DataFrame:
+def period_trend(transactions: DataFrame, labels: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """Fraud rate and total amount of the pairs per month, for transactions dated in [start, end)."""
     selected = dated_between(transactions, start, end).withColumn("month", month_of("date"))
     counted = pairs(selected, in_id_range(labels, "transaction_id", selected))
@@ -64,7 +64,7 @@ def look_up(transactions: DataFrame, labels: DataFrame, codes: DataFrame, catego
     return money_as_double(with_verdict(details, labels))
 
 
-def scan_cost(table: StoredTable, start: date | str, end: date | str) -> DataFrame:
+def scan_cost(table: StoredTable, start: Moment, end: Moment) -> DataFrame:
     """One row: the count and amount of [start, end), and the files and bytes stored and read for it."""
 
     def measure(files: DataFrame) -> tuple[int, int]:
@@ -91,7 +91,7 @@ def build_optimized_transactions(
 
 
 def one_year_fraud_trend(
-    spark: SparkSession, data_dir: str, start: date | str = YEAR_START, end: date | str = YEAR_END
+    spark: SparkSession, data_dir: str, start: Moment = YEAR_START, end: Moment = YEAR_END
 ) -> DataFrame:
     """One year's monthly fraud and amounts, read from that year's partitions alone."""
     tables = Tables(spark, data_dir)
@@ -110,8 +110,8 @@ def scan_cost_comparison(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    start: date | str = YEAR_START,
-    end: date | str = YEAR_END,
+    start: Moment = YEAR_START,
+    end: Moment = YEAR_END,
 ) -> DataFrame:
     """How much data the same one-year query reads on the raw and on the optimized layout."""
     transactions = Tables(spark, data_dir).typed("card_transactions")

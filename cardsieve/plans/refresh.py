@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 BUILD_STAGE = "build_optimized_table"
 VALIDATE_STAGE = "validate_fraud_rate"
+DEFAULT_RETRY_DELAY = timedelta(minutes=2)
 
 
 @dataclass
@@ -39,7 +40,7 @@ class Refresh:
     sources: Sequence[Source] = SOURCES
     grain: str = "month"
     retries: int = 1
-    retry_delay: timedelta = timedelta(minutes=2)
+    retry_delay: timedelta = DEFAULT_RETRY_DELAY
 
     def __post_init__(self) -> None:
         self.tables = Tables(self.spark, self.warehouse_dir)

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ class Band:
     low_pct: float
     high_pct: float
 
+    def __post_init__(self) -> None:
+        if self.low_pct > self.high_pct:
+            raise ValueError(f"The band {self} ends before it begins")
+
+    def __str__(self) -> str:
+        return f"{self.low_pct}:{self.high_pct}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read `low:high`, such as `0.1:0.2`."""
+        low, high = text.split(":")
+        return cls(float(low), float(high))
+
     def holds(self, rate: Column) -> Column:
         """Whether the rate lies in the band. A null rate, of no labelled rows, does not."""
         return F.coalesce(rate.between(self.low_pct, self.high_pct), F.lit(False))

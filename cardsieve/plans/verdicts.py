@@ -1,15 +1,19 @@
 """Verdicts that arrive after the labels were drawn up: merging them, keeping their history and
 restating the summaries that they change. A null verdict withdraws the label."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total, rate_pct
-from cardsieve.functions.times import month_of
-from cardsieve.operators.labels import with_verdict
+from cardsieve.functions.times import Moment, month_of, wall_clock
+from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.measures import next_value, previous_value, sum_before
 from cardsieve.operators.relational import newest
 from cardsieve.operators.sequences import Sequences, over_sequences
+from cardsieve.sources.layout import dated_between
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -64,15 +68,24 @@ def verdict_periods(updates: DataFrame) -> DataFrame:
     )
 
 
+def trend_as_of(transactions: DataFrame, labels: DataFrame, updates: DataFrame, moment: Moment) -> DataFrame:
+    """Each month's fraud rate from only the transactions and verdicts dated before `moment`."""
+    in_force = materialize(latest_verdicts(updates.where(F.col("decided_at") < wall_clock(moment))), "past-verdicts")
+    earlier = dated_between(transactions, None, moment).withColumn("month", month_of("date"))
+    months = labelled(earlier, overrule(labels, in_force)).groupBy("month").agg(*verdict_counts())
+    return months.withColumn("fraud_rate_pct", rate_pct("fraud_txns", "labelled_txns"))
+
+
 def monthly_summary(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled and fraud transactions per month, with nothing restated yet."""
-    labelled, fraud = F.count("is_fraud"), F.count_if("is_fraud")
-    return with_verdict(transactions, labels).groupBy(month_of("date").alias("month")).agg(
-        labelled.alias("labelled_before"),
+    judged, fraud = F.count("is_fraud"), F.count_if("is_fraud")
+    months = with_verdict(transactions.withColumn("month", month_of("date")), labels).groupBy("month")
+    return months.agg(
+        judged.alias("labelled_before"),
         fraud.alias("fraud_before"),
-        labelled.alias("labelled_after"),
+        judged.alias("labelled_after"),
         fraud.alias("fraud_after"),
-        rate_pct(fraud, labelled).alias("rate_after_pct"),
+        rate_pct(fraud, judged).alias("rate_after_pct"),
     )
 
 
@@ -124,3 +137,9 @@ def restated_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str |
         summary.replace(monthly_summary(transactions, labels))
     restate_summary(summary, transactions, labels, tables.label_updates)
     return summary.read()
+
+
+def fraud_trend_as_of(spark: SparkSession, data_dir: str, moment: Moment = date(2018, 1, 1)) -> DataFrame:
+    """The monthly fraud rates as they would have been reported at a past moment."""
+    tables = Tables(spark, data_dir)
+    return trend_as_of(tables.transactions, tables.labels, tables.label_updates, moment)

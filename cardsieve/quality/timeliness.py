@@ -1,12 +1,15 @@
 """How late data arrives, which decides how far back incremental jobs have to reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.rates import unrounded_pct
 from cardsieve.functions.times import month_of
 from cardsieve.operators.measures import max_before
-from cardsieve.operators.relational import having
+from cardsieve.operators.relational import having, once
 from cardsieve.operators.sequences import annotate
+from cardsieve.plans.verdicts import latest_verdicts
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 
@@ -26,6 +29,30 @@ def arrival_lags(transactions: DataFrame, grace_days: int = 1) -> DataFrame:
     )
 
 
+def verdict_delays(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The verdicts in force by the whole weeks from their transaction's day to their own.
+
+    Week -1 holds all that are dated before their transaction. `settled_pct` is the share of verdicts
+    that took at most that long.
+    """
+    verdicts = materialize(latest_verdicts(updates).withColumnRenamed("transaction_id", "id"), "latest-verdicts")
+    weeks = F.greatest(F.floor(F.datediff("decided_at", "date") / 7), F.lit(-1)).cast("int")
+    delays = (
+        once(having(transactions, "date").join(verdicts, "id"), weeks.alias("delay_weeks"), "is_fraud")
+        .groupBy("delay_weeks")
+        .agg(F.count("*").alias("verdicts"), F.count_if("is_fraud").alias("fraud_verdicts"))
+    )
+    # One row per week is left, so these windows need no partitioning.
+    settled, total = (F.sum("verdicts").over(rows) for rows in (Window.orderBy("delay_weeks"), Window.partitionBy()))
+    return delays.withColumn("settled_pct", unrounded_pct(settled, total))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions of each month arrived late, and by how many days at most."""
     return arrival_lags(Tables(spark, data_dir).transactions)
+
+
+def verdict_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks late verdicts take, and so how old a period must be before its rate is final."""
+    tables = Tables(spark, data_dir)
+    return verdict_delays(tables.transactions, tables.label_updates)

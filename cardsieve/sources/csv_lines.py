@@ -64,14 +64,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("outcome", outcome).drop("fields")
 
 
-def load_lines(lines: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
-    """Replace `table` with the sound records, and `quarantine` with the rejected ones and the reason."""
+def load_lines(lines: DataFrame, output: Tables) -> tuple[StoredTable, StoredTable]:
+    """Replace and return the tables `delivered_transactions` and `rejected_lines`, which gives each reason."""
+    table, quarantine = output.stored("delivered_transactions"), output.stored("rejected_lines")
     rejected = F.col("outcome").startswith("bad_")
     outcomes = parse_lines(lines).withColumn("line", F.when(rejected, F.col("line")))
     with staged(outcomes, "parsed-lines") as parsed:
         reasons = parsed.where(rejected).select("file_name", "line_no", "line", F.col("outcome").alias("reason"))
         quarantine.replace(reasons.hint("rebalance"))
         table.replace(parsed.where(F.col("outcome") == "loaded").select(*TRANSACTION_COLUMNS))
+    return table, quarantine
 
 
 def outcomes_by_file(lines: DataFrame) -> DataFrame:
@@ -85,9 +87,7 @@ def outcomes_by_file(lines: DataFrame) -> DataFrame:
 
 def load_transaction_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw transaction lines into a typed table, quarantining bad records."""
-    output = Tables.for_output(spark, output_dir)
-    table = output.stored("delivered_transactions")
-    load_lines(Tables(spark, data_dir).raw("transaction_lines"), table, output.stored("rejected_lines"))
+    table, _ = load_lines(Tables(spark, data_dir).raw("transaction_lines"), Tables.for_output(spark, output_dir))
     return money_as_double(table.read())
 
 

@@ -1,13 +1,13 @@
 """Calendar partitioning and clustering of stored tables, and filters that profit from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import month_of, wall_clock
+from cardsieve.functions.times import Moment, month_of, wall_clock
 
 # For each grain, the partition column and the function that derives it from a time.
 GRAINS = {
@@ -62,19 +62,28 @@ def fact_layout(grain: str = "month") -> Layout:
     return Layout(grain, "date", ("mcc", "merchant_state"))
 
 
-def partitions_between(rows: DataFrame, start: date | str, end: date | str) -> DataFrame:
+def partitions_between(rows: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
     """Keep the partitions that overlap [start, end); unpartitioned rows are all kept."""
-    first, last = wall_clock(start), wall_clock(end) - F.lit(timedelta(microseconds=1))
     for column, period_of in GRAINS.values():
         if column in rows.columns:
-            rows = rows.where(F.col(column).between(period_of(first), period_of(last)))
+            rows = _between(rows, column, period_of, start, end)
     return rows
 
 
-def dated_between(transactions: DataFrame, start: date | str, end: date | str) -> DataFrame:
+def dated_between(transactions: DataFrame, start: Moment | None, end: Moment | None) -> DataFrame:
     """Transactions dated in [start, end), read only from the partitions that can hold them.
 
-    Spark cannot tell that a partition column derives from `date`, so both are filtered.
+    None leaves a side open. Spark cannot tell that a partition column derives from `date`, so both
+    are filtered.
     """
-    in_range = (F.col("date") >= wall_clock(start)) & (F.col("date") < wall_clock(end))
-    return partitions_between(transactions, start, end).where(in_range)
+    return _between(partitions_between(transactions, start, end), "date", lambda time: time, start, end)
+
+
+def _between(
+    rows: DataFrame, column: str, derive: Callable[[Column], Column], start: Moment | None, end: Moment | None
+) -> DataFrame:
+    if start is not None:
+        rows = rows.where(F.col(column) >= derive(wall_clock(start)))
+    if end is not None:
+        rows = rows.where(F.col(column) <= derive(wall_clock(end) - F.lit(timedelta(microseconds=1))))
+    return rows

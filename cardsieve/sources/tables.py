@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, SCHEMAS
+from cardsieve.sources.files import Location
 from cardsieve.sources.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 
@@ -30,12 +31,20 @@ class Tables:
         table = self.stored(name)
         if table.exists():
             return table.read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._extract(name).uri)
 
     def typed(self, name: str) -> DataFrame:
         """The table with its money columns as exact decimals."""
         return with_money(self.raw(name))
 
+    def create_views(self) -> None:
+        """Make every table of the folder a temporary view under its own name, for Spark SQL."""
+        for name in {entry.removesuffix(".parquet") for entry in Location(self.spark, self.folder).names()}:
+            if self.stored(name).exists():
+                self.stored(name).read().createOrReplaceTempView(name)
+            elif name in SCHEMAS and self._extract(name).exists():
+                self.typed(name).createOrReplaceTempView(name)
+
     @property
     def transactions(self) -> DataFrame:
         """The optimized fact table where the folder has one, otherwise the raw one."""
@@ -61,3 +70,6 @@ class Tables:
     @property
     def codes(self) -> DataFrame:
         return self.raw("mcc_codes")
+
+    def _extract(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}.parquet")

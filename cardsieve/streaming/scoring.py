@@ -1,17 +1,18 @@
 """Scoring live transactions with a model that is refitted as verdicts arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import with_payment_traits
-from cardsieve.operators.relational import attach, having
+from cardsieve.operators.relational import having, in_id_range, matching, sums
 from cardsieve.plans.verdicts import VERDICT_ORDER
-from cardsieve.sources.scratch import staged
+from cardsieve.sources.scratch import materialize
+from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
-from cardsieve.streaming.runner import is_pending, start
+from cardsieve.streaming.runner import is_pending, record, start
 
 _BEFORE_STREAM = -1
 
@@ -19,10 +20,10 @@ _BEFORE_STREAM = -1
 class AdaptiveScorer:
     """Scores each transaction once, on arrival, and only afterwards learns from its verdicts.
 
-    Everything that it knows is stored under `folder`:
+    `scores` gets id, fraud_score and model_version, the number of batches that the model had learned
+    from. The fixed `labels` hold until an update overrules them. All else is stored beside the scores:
 
-    - `scores`: id, fraud_score and model_version, the number of batches the model had learned from;
-    - `events`: the traits and verdicts received, so that either can wait for the other;
+    - `ledger`: the traits and verdicts received, so that either can wait for the other;
     - `tallies`: labelled and fraud transactions per combination of traits;
     - `model`: the scorecard fitted to the tallies.
 
@@ -30,59 +31,55 @@ class AdaptiveScorer:
     A batch adds its changes to the tallies; refitting never goes back to the transactions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        tables = Tables(spark, folder)
-        self.scores = tables.stored("scores")
-        self.events = tables.stored("events")
-        self.tallies = tables.stored("tallies")
-        self.model = tables.stored("model")
-
-    def start(
-        self, transactions: DataFrame, updates: DataFrame, labels: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        """Follow the streams `transactions` and `updates`. The fixed `labels` hold until overruled."""
-        verdict = F.struct(*VERDICT_ORDER, "is_fraud").alias("verdict")
-        arrivals = with_payment_traits(transactions).select("id", "traits")
-        verdicts = updates.select(F.col("transaction_id").alias("id"), verdict)
-        stream = arrivals.unionByName(verdicts, allowMissingColumns=True)
+    def __init__(self, scores: StoredTable, labels: DataFrame):
+        self.scores = scores
+        self.labels = labels
+        beside = Tables(scores.spark, scores.path)
+        self.ledger = beside.stored("ledger")
+        self.tallies = beside.stored("tallies")
+        self.model = beside.stored("model")
 
+    def start(self, transactions: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow the streams of transactions and of label updates."""
+        arrivals = with_payment_traits(transactions).select("id", "traits")
+        stream = arrivals.unionByName(_verdicts(updates), allowMissingColumns=True)
         self.scores.create_if_missing(StructType.fromDDL("id long, fraud_score double, model_version int"))
-        self.events.create_if_missing(stream.withColumn("batch_id", F.lit(0)).schema)
-        if not self.events.tag("has_labels"):
-            undated = labels.groupBy(F.col("transaction_id").alias("id")).agg(
-                F.lit(None).alias("decided_at"), F.lit(None).alias("update_id"), (F.count_if("is_fraud") > 0).alias("is_fraud")
-            )
-            self.events.append(undated.select("id", verdict, F.lit(_BEFORE_STREAM).alias("batch_id")), has_labels=True)
+        self.ledger.create_if_missing(stream.withColumn("batch_id", F.lit(0)).schema)
         return start(stream, self.scores, self.process, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score the batch's new transactions, then learn from everything that it brought."""
-        events = batch.withColumn("batch_id", F.lit(batch_id))
-        with staged(self._standing(events, batch_id), "transaction-standing") as standing:
-            if is_pending(self.scores, batch_id):
-                model = Scorecard.load(self.model) if self.model.exists() else Scorecard()
-                scored = standing.where("is_new").select(
-                    "id", model.probability().alias("fraud_score"), F.lit(batch_id).alias("model_version")
-                )
-                self.scores.append(scored, batch_id=batch_id)
-            if is_pending(self.tallies, batch_id):
-                self.tallies.replace(self._updated_tallies(standing), batch_id=batch_id)
-        if is_pending(self.events, batch_id):
-            self.events.append(events, batch_id=batch_id)
+        arrived = record(self.ledger, batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        standing = materialize(self._standing(arrived, batch_id), "transaction-standing")
+        model = Scorecard.load(self.model) if self.model.exists() else Scorecard()
+        score, version = model.probability().alias("fraud_score"), F.lit(batch_id).alias("model_version")
+        record(self.scores, standing.where("is_new").select("id", score, version), batch_id)
+        if is_pending(self.tallies, batch_id):
+            self.tallies.replace(self._updated_tallies(standing), batch_id=batch_id)
         if is_pending(self.model, batch_id):
             Scorecard.fit(self.tallies.read()).save(self.model, batch_id=batch_id)
 
-    def _standing(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _standing(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """Each arrived transaction that the batch concerns, with its verdict as tallied and as it is now."""
+        # A fixed label has no time and number, so every update outranks it.
+        unranked = dict.fromkeys(VERDICT_ORDER, F.lit(None))
+        fixed = _verdicts(self.labels.fillna({"is_fraud": False}).withColumns(unranked))
         is_earlier = F.col("batch_id") < batch_id
-        earlier = attach(self.events.read().where(is_earlier), events.select("id").distinct(), "id", "left_semi")
+        known = self.ledger.read().where(is_earlier)
+        known = known.unionByName(fixed.withColumn("batch_id", F.lit(_BEFORE_STREAM)), allowMissingColumns=True)
+
         is_new = F.count(F.when(is_earlier, F.col("traits"))) == 0
         tallied = F.when(~is_new, F.max(F.when(is_earlier, F.col("verdict")))["is_fraud"])
-        standing = earlier.unionByName(events).groupBy("id").agg(
-            F.first("traits", ignorenulls=True).alias("traits"),
-            is_new.alias("is_new"),
-            tallied.alias("was_fraud"),
-            F.max("verdict")["is_fraud"].alias("is_fraud"),
+        standing = (
+            matching(in_id_range(known, "id", arrived), arrived, "id")
+            .unionByName(arrived)
+            .groupBy("id")
+            .agg(
+                F.first("traits", ignorenulls=True).alias("traits"),
+                is_new.alias("is_new"),
+                tallied.alias("was_fraud"),
+                F.max("verdict")["is_fraud"].alias("is_fraud"),
+            )
         )
         return having(standing, "traits")
 
@@ -92,6 +89,9 @@ class AdaptiveScorer:
             (F.count_if("is_fraud") - F.count_if("was_fraud")).alias("fraud_txns"),
         )
         if self.tallies.exists():
-            sums = [F.sum(name).alias(name) for name in ("labelled_txns", "fraud_txns")]
-            counts = counts.unionByName(self.tallies.read()).groupBy("traits").agg(*sums)
+            counts = counts.unionByName(self.tallies.read()).groupBy("traits").agg(*sums("labelled_txns", "fraud_txns"))
         return counts.where(F.col("labelled_txns") > 0)
+
+
+def _verdicts(updates: DataFrame) -> DataFrame:
+    return updates.select(F.col("transaction_id").alias("id"), F.struct(*VERDICT_ORDER, "is_fraud").alias("verdict"))

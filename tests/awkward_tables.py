@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardsieve.plans.load import SOURCES
 from cardsieve.schemas import SCHEMAS, TRANSACTION_COLUMNS
 
 # Turns of years and months, a leap day, hours that daylight saving skips or repeats, and a time before 1970.
@@ -39,11 +40,27 @@ ERRORS = [None] * 5 + ["", " ", ",", "Bad PIN", "Bad PIN", "bad pin", "Bad PIN,
 CITIES = ["WEB", " padded ", 'say "hi"', '"', "a,b", "back\\slash\\", "#hash", "two\nlines", "null", "", None]
 
 
+def write_parquet(folder: Path, name: str, rows: list[dict]) -> None:
+    """Write rows of a declared table. Columns that are not given are null."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write a data folder. Tables and columns that are not given are empty and null."""
+    """Write a data folder. Tables that are not given are empty."""
+    for name in SCHEMAS:
+        write_parquet(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def write_csv_delivery(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write a raw folder with Python's own CSV writer, which shares no habits with Spark's reader."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema)), folder / f"{name}.parquet")
+    for source in SOURCES:
+        with open(folder / source.file_name, "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, SCHEMAS[source.table].names)
+            writer.writeheader()
+            writer.writerows(tables[source.table])
     return str(folder)
 
 
@@ -155,16 +172,18 @@ def _lines(rng: random.Random) -> list[dict]:
     faults = {
         "id": ["", "-1", "1" * 19, " 1", "１"],
         "card_id": ["none", "1.2e6"],
-        "date": ["2019-02-30 10:00:00", "2019-01-01 24:00:00", "2019-01-01 23:59:60", "2019-1-1 10:00:00", "2019-01-01"],
+        "date": ["2019-02-30 10:00:00", "2019-01-01 24:00:00", "2019-01-01 23:59:60", "2019-1-1 10:00:00", "2019"],
     }
     texts = []
     for number in range(300):
-        row = _transaction(rng, number) | {"date": rng.choice([None, *ANCHORS]), "merchant_city": rng.choice(CITIES[:7])}
+        row = _transaction(rng, number)
+        row |= {"date": rng.choice([None, *ANCHORS]), "merchant_city": rng.choice(CITIES[:7])}
         if rng.random() < 0.3:
             column = rng.choice(list(faults))
             row[column] = rng.choice(faults[column])
         line = io.StringIO()
-        csv.writer(line, lineterminator="", quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row.values())
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(line, lineterminator="", quoting=quoting).writerow(row.values())
         text = line.getvalue()
         texts.append(rng.choice([text] * 12 + ["", " ", text + ",", text[:40], text + '"', ",".join(row)]))
     return [
@@ -174,4 +193,5 @@ def _lines(rng: random.Random) -> list[dict]:
 
 
 def _documents(*bodies: str) -> list[dict]:
-    return [{"doc_id": number, "body": body} for number, body in enumerate([bodies[0], *bodies, None, "", "plain text"])]
+    texts = [bodies[0], *bodies, None, "", "plain text"]
+    return [{"doc_id": number, "body": body} for number, body in enumerate(texts)]

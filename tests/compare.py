@@ -1,6 +1,8 @@
 """Comparing a Spark result with the result of a SQL statement on DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
