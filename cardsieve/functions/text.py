@@ -1,7 +1,6 @@
 """Predicates on text."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # An identifier written out: at most 18 digits, so that it always fits a bigint.
 IDENTIFIER = "[0-9]{1,18}"

@@ -5,11 +5,9 @@ iterations run on a table that stops growing with it. Scoring is a plain column
 weights double as the reasons for a score.
 """
 
-import json
 import math
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total
-from cardsieve.models.traits import trait_levels
+from cardsieve.models.traits import TRAITS, LevelValues, Trait, level_sum, level_volumes
 from cardsieve.session import small_frame
 from cardsieve.sources.stored_table import StoredTable
 
@@ -32,8 +30,6 @@ _WEIGHT_PLACES = 6
 _PRIOR_ODDS = 666
 _INTERCEPT = "intercept"
 
-LevelValues = dict[str, dict[str, float]]
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -43,47 +39,29 @@ class Scorecard:
     weights: LevelValues = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, tallies: DataFrame) -> "Scorecard":
+    def fit(cls, tallies: DataFrame) -> Self:
         """Learn from stored rows of `traits`, `labelled_txns` and `fraud_txns`.
 
         The weights of each trait are centred, so 0 stands for the average transaction.
         """
         labelled, fraud = tallies.agg(count_total("labelled_txns"), count_total("fraud_txns")).first()
-        if fraud in (0, labelled):
+        volumes = level_volumes(tallies, "labelled_txns") if 0 < fraud < labelled else {}
+        features = _telling_levels(volumes)
+        if not features:
             return cls(math.log((fraud + 1) / (labelled - fraud + _PRIOR_ODDS)))
 
-        volumes = common_levels(tallies, F.col("labelled_txns"))
-        encoder = CountVectorizerModel.from_vocabulary(list(volumes), "levels", "features")
-        cells = tallies.select(
-            trait_levels(tallies).alias("levels"),
-            (F.col("fraud_txns") / F.col("labelled_txns")).alias("label"),
-            "labelled_txns",
-        )
-        # Spark scales the penalty by the sum of the rows' variances, which is about the fraud count.
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="labelled_txns", regParam=_PRIOR_PRECISION / fraud, tol=1e-3
-        )
-        examples = encoder.transform(cells).drop("levels").persist()
-        try:
-            model = regression.fit(examples)
-        finally:
-            examples.unpersist()
-
-        weights = by_trait(zip(volumes, model.coefficients.toArray().tolist(), strict=True))
-        return cls._centred(model.intercept, weights, by_trait((name, n / labelled) for name, n in volumes.items()))
-
-    @classmethod
-    def _centred(cls, intercept: float, weights: LevelValues, shares: LevelValues) -> "Scorecard":
-        centred = {}
+        intercept, weights = _regress(tallies, features, fraud)
         for trait, levels in weights.items():
-            mean = sum(weight * shares[trait][level] for level, weight in levels.items())
-            centred[trait] = {level: round(weight - mean, _WEIGHT_PLACES) for level, weight in levels.items()}
+            mean = sum(weight * volumes[trait][level] for level, weight in levels.items()) / labelled
+            weights[trait] = {level: round(weight - mean, _WEIGHT_PLACES) for level, weight in levels.items()}
             intercept += mean
-        return cls(round(intercept, _WEIGHT_PLACES), centred)
+        return cls(round(intercept, _WEIGHT_PLACES), weights)
 
     @classmethod
-    def load(cls, table: StoredTable) -> "Scorecard":
-        weights = by_trait((f"{row.trait}={row.level}", row.weight) for row in table.read().collect())
+    def load(cls, table: StoredTable) -> Self:
+        weights: LevelValues = {}
+        for trait, level, weight in table.read().collect():
+            weights.setdefault(trait, {})[level] = weight
         return cls(weights.pop(_INTERCEPT)[""], weights)
 
     def save(self, table: StoredTable, **tags: Any) -> None:
@@ -92,32 +70,49 @@ class Scorecard:
         rows.append((_INTERCEPT, "", self.intercept))
         table.replace(small_frame(table.spark, rows, "trait string, level string, weight double").coalesce(1), **tags)
 
-    def contributions(self) -> dict[str, Column]:
-        """What each trait of a row adds to its log-odds. A level never seen adds nothing."""
-        return {trait: level_value(trait, levels, 0.0) for trait, levels in sorted(self.weights.items())}
-
     def probability(self) -> Column:
-        log_odds = sum(self.contributions().values(), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
-
-
-def common_levels(rows: DataFrame, weight: Column) -> dict[str, int]:
-    """The `MAX_LEVELS` most common `trait=level` texts and their summed weights."""
-    levels = rows.select(F.explode(trait_levels(rows)).alias("level"), weight.alias("weight"))
-    volumes = levels.groupBy("level").agg(F.sum("weight").alias("volume"))
-    return dict(volumes.orderBy(F.desc("volume"), "level").take(MAX_LEVELS))
-
-
-def by_trait(values: Iterable[tuple[str, float]]) -> LevelValues:
-    """Regroup (`trait=level`, value) pairs as {trait: {level: value}}."""
-    grouped: LevelValues = {}
-    for name, value in values:
-        trait, level = name.split("=", 1)
-        grouped.setdefault(trait, {})[level] = value
-    return grouped
-
-
-def level_value(trait: str, values: Mapping[str, float], default: float) -> Column:
-    """Look up a row's level of `trait` in a map that travels with the query as a constant."""
-    table = F.from_json(F.lit(json.dumps(values)), "map<string, double>")
-    return F.coalesce(F.try_element_at(table, F.col("traits")[trait]), F.lit(default))
+        """The probability of fraud of a row with `traits`."""
+        return 1 / (1 + F.exp(-self.intercept - level_sum(self.weights)))
+
+    def reasons(self) -> Column:
+        """A row's traits as structs of `contribution` to the log-odds, `trait` and `level`, greatest first."""
+
+        def reason(trait: Trait) -> Column:
+            weights = self.weights.get(trait.name, {})
+            level = F.coalesce(trait.look_up({level: level for level in weights}, "string"), F.lit("without a weight"))
+            contribution = F.zeroifnull(trait.look_up(weights))
+            return F.struct(contribution.alias("contribution"), F.lit(trait.name).alias("trait"), level.alias("level"))
+
+        return F.sort_array(F.array(*map(reason, TRAITS)), asc=False)
+
+
+def _telling_levels(volumes: LevelValues) -> list[tuple[Trait, str]]:
+    """The `MAX_LEVELS` most common levels of the traits that have more than one."""
+    varying = [trait for trait in TRAITS if len(volumes.get(trait.name, ())) > 1]
+    levels = [(trait, level) for trait in varying for level in volumes[trait.name]]
+    return sorted(levels, key=lambda pair: -volumes[pair[0].name][pair[1]])[:MAX_LEVELS]
+
+
+def _regress(tallies: DataFrame, features: list[tuple[Trait, str]], fraud: int) -> tuple[float, LevelValues]:
+    """The intercept and the weights of a binomial regression with one indicator per feature."""
+    vocabulary = [f"{trait.name}={trait.levels.index(level)}" for trait, level in features]
+    cells = tallies.select(
+        F.array(*[F.concat(F.lit(f"{trait.name}="), trait.unpacked()) for trait in TRAITS]).alias("levels"),
+        (F.col("fraud_txns") / F.col("labelled_txns")).alias("label"),
+        "labelled_txns",
+    )
+    # Spark scales the penalty by the sum of the rows' variances, which is about the fraud count.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="labelled_txns", regParam=_PRIOR_PRECISION / fraud, tol=1e-3
+    )
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
+    examples = encoder.transform(cells).drop("levels").persist()
+    try:
+        model = regression.fit(examples)
+    finally:
+        examples.unpersist()
+
+    weights: LevelValues = {}
+    for (trait, level), weight in zip(features, model.coefficients.toArray().tolist(), strict=True):
+        weights.setdefault(trait.name, {})[level] = weight
+    return model.intercept, weights

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import Moment
 from cardsieve.models.scorecard import Scorecard
-from cardsieve.models.traits import trait_names, with_account_traits, with_payment_traits
+from cardsieve.models.traits import account_traits, payment_traits
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
-from cardsieve.operators.relational import having, in_id_range, once
 from cardsieve.operators.ranking import mark_top_percent
+from cardsieve.operators.relational import having, in_id_range, once
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.layout import dated_between
 from cardsieve.sources.scratch import materialize, staged
@@ -25,17 +25,16 @@ SCORING_STARTS = date(2018, 1, 1)
 
 def train(tables: Tables, before: Moment) -> Scorecard:
     """Fit a model on the labelled transactions dated before `before`; no other label has a say."""
-    examples = labelled(dated_between(tables.transactions, None, before), tables.labels)
-    described = with_account_traits(examples, tables.cards, tables.users)
-    with staged(described.groupBy("traits").agg(*verdict_counts()), "trait-tallies") as tallies:
+    examples = labelled(_describe(tables, None, before), tables.labels)
+    with staged(examples.groupBy("traits").agg(*verdict_counts()), "trait-tallies") as tallies:
         return Scorecard.fit(tallies)
 
 
 def score(tables: Tables, model: Scorecard, start: Moment) -> DataFrame:
     """Each transaction from `start` on with its `fraud_score` and, to judge that by, `is_fraud`."""
-    later = dated_between(tables.transactions, start, None)
-    scored = with_account_traits(later, tables.cards, tables.users).select("id", model.probability().alias("fraud_score"))
-    return with_verdict(scored, in_id_range(tables.labels, "transaction_id", later))
+    labels = in_id_range(tables.labels, "transaction_id", dated_between(tables.transactions, start, None))
+    later = with_verdict(_describe(tables, start, None), labels)
+    return later.select("id", model.probability().alias("fraud_score"), "is_fraud")
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -77,21 +76,11 @@ def explain_top_scores(described: DataFrame, model: Scorecard, percent: int = 1,
     `contribution` is in log-odds above the average transaction, and `odds_factor` is the same as a
     multiplier. The model is additive, so these are exact rather than an approximation of it.
     """
-    scored = materialize(described.select("id", "traits", model.probability().alias("fraud_score")), "scores")
-    contributions = model.contributions()
-    candidates = [
-        F.struct(
-            contributions.get(trait, F.lit(0.0)).alias("contribution"),
-            F.lit(trait).alias("trait"),
-            F.col("traits")[trait].alias("level"),
-        )
-        for trait in trait_names(described)
-    ]
-    strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, reasons)
+    scored = materialize(once(described).withColumn("fraud_score", model.probability()), "scores")
     return (
         mark_top_percent(scored, "fraud_score", percent)
         .where("is_top")
-        .select("id", "fraud_score", F.posexplode(strongest).alias("place", "reason"))
+        .select("id", "fraud_score", F.posexplode(F.slice(model.reasons(), 1, reasons)).alias("place", "reason"))
         .select(
             "id",
             "fraud_score",
@@ -110,10 +99,8 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
     Transactions are dealt into folds by id, and each fold is scored by a model of all the others.
     Labelled and unlabelled rows are thus treated alike, and the former show how well the sums hold.
     """
-    described = with_payment_traits(with_verdict(transactions, labels)).select(
-        "id", "is_fraud", "traits", F.pmod(F.xxhash64("id"), F.lit(folds)).alias("fold")
-    )
-    described = materialize(described, "described-transactions")
+    dealt = with_verdict(payment_traits(transactions), labels).withColumn("fold", F.pmod(F.xxhash64("id"), folds))
+    described = materialize(dealt, "described-transactions")
     counted = having(described, "is_fraud").groupBy("fold", "traits").agg(*verdict_counts())
     with staged(counted, "trait-tallies") as tallies:
         models = concurrently(
@@ -125,6 +112,10 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
     )
 
 
+def _describe(tables: Tables, start: Moment | None, end: Moment | None) -> DataFrame:
+    return account_traits(dated_between(tables.transactions, start, end), tables.cards, tables.users)
+
+
 def fraud_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: Moment = SCORING_STARTS
 ) -> DataFrame:
@@ -135,8 +126,7 @@ def fraud_classifier(
 def fraud_score_reasons(spark: SparkSession, data_dir: str, cutoff: Moment = SCORING_STARTS) -> DataFrame:
     """The three main reasons behind each of the top percent of fraud scores."""
     tables = Tables(spark, data_dir)
-    later = once(dated_between(tables.transactions, cutoff, None))
-    return explain_top_scores(with_account_traits(later, tables.cards, tables.users), train(tables, cutoff))
+    return explain_top_scores(_describe(tables, cutoff, None), train(tables, cutoff))
 
 
 def fraud_score_calibration(spark: SparkSession, data_dir: str, cutoff: Moment = SCORING_STARTS) -> DataFrame:

@@ -1,84 +1,129 @@
-"""The inputs of the models: traits of a transaction, each with a small set of readable levels.
+"""The inputs of the models: traits of a transaction, each with a fixed list of readable levels.
 
-Missing or unreadable values are a level of their own, so every transaction can be scored.
+A transaction's levels are packed into one whole number, `traits`, as the digits of a mixed radix.
+So it takes eight bytes to shuffle, group or store all that a model knows about it. Level 0 stands
+for missing or unreadable values, so every transaction can be scored.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.text import is_filled
+from cardsieve.functions.constants import constant
+from cardsieve.functions.rates import quotient
 
 UNKNOWN = "unknown"
 
-# Edges between the levels of numeric traits.
-_AMOUNT_EDGES = (0, 3, 10, 30, 100, 300, 1000)
-_HOUR_EDGES = (3, 6, 9, 12, 15, 18, 21)
-_LIMIT_PCT_EDGES = (1, 10, 50)
-_AGE_EDGES = (25, 45, 65)
+# Merchant category codes have four digits.
+_LAST_CODE = 9999
 
 
-def with_payment_traits(transactions: DataFrame) -> DataFrame:
-    """Add a struct `traits` drawn from the transaction alone. This also works on a stream."""
-    return _with_traits(transactions, _payment_traits())
+@dataclass(frozen=True, eq=False)
+class Trait:
+    """`rule` is a SQL expression for a row's place in `levels`, null if it is unknown."""
 
+    name: str
+    rule: str
+    levels: Sequence[str]
 
-def with_account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
-    """Add a struct `traits` drawn from the transaction, its card and its customer."""
-    card_facts = cards.select(
-        F.col("id").alias("card_id"), F.col("client_id").alias("owner_id"), "card_type", "credit_limit"
-    )
-    user_facts = users.select(F.col("id").alias("client_id"), "home_state", "birth_year")
-    joined = transactions.join(card_facts, "card_id", "left").join(user_facts, "client_id", "left")
-    limit_pct = F.try_divide(100 * F.col("amount").cast("double"), F.col("credit_limit"))
-    account = {
-        "whereabouts": _either(_tidy("merchant_state") == _tidy("home_state"), "home state", "away from home"),
-        "payer": _either(F.col("client_id") == F.col("owner_id"), "card owner", "not the card owner"),
-        "card_type": _tidy("card_type"),
-        "percent_of_limit": _band(limit_pct, _LIMIT_PCT_EDGES),
-        "customer_age": _band(F.year("date").cast("long") - F.col("birth_year"), _AGE_EDGES),
-    }
-    return _with_traits(joined, _payment_traits() | account).select(*transactions.columns, "traits")
+    def packed(self) -> Column:
+        """The trait's part of `traits`."""
+        return F.zeroifnull(F.expr(self.rule)).cast("long") * self._step()
 
+    def unpacked(self) -> Column:
+        """The place in `levels` that a row's `traits` hold."""
+        return (quotient(F.col("traits"), F.lit(self._step())) % len(self.levels)).cast("int")
 
-def trait_names(rows: DataFrame) -> list[str]:
-    return rows.schema["traits"].dataType.names
+    def look_up(self, values: Mapping[str, object], kind: str = "double") -> Column:
+        """The value of a row's level, null if it has none. The table travels with the query as a constant."""
+        entries = [{"place": self.levels.index(level), "value": value} for level, value in values.items()]
+        table = constant(entries, f"array<struct<place: int, value: {kind}>>")
+        return F.try_element_at(F.map_from_entries(table), self.unpacked())
 
+    def _step(self) -> int:
+        return math.prod(len(trait.levels) for trait in TRAITS[: TRAITS.index(self)])
 
-def trait_levels(rows: DataFrame) -> Column:
-    """A row's traits as an array of `trait=level` texts."""
-    return F.array(*[F.concat(F.lit(f"{name}="), F.col("traits")[name]) for name in trait_names(rows)])
 
+def _cases(name: str, conditions: Mapping[str, str]) -> Trait:
+    """A trait whose level is the first one whose condition holds."""
+    branches = " ".join(f"WHEN {condition} THEN {place}" for place, condition in enumerate(conditions.values(), 1))
+    return Trait(name, f"CASE {branches} END", (UNKNOWN, *conditions))
 
-def _payment_traits() -> dict[str, Column]:
-    # A sale abroad has a country as its state and no zip; an online sale has neither.
-    place = F.when(is_filled(F.col("merchant_state")), _either(is_filled(F.col("zip")), "domestic", "abroad"))
-    return {
-        "payment_method": _tidy("use_chip"),
-        "hour": _band(F.hour("date"), _HOUR_EDGES),
-        "amount": _band(F.col("amount"), _AMOUNT_EDGES),
-        "errors": _either(is_filled(F.col("errors")), "some", "none"),
-        "place": place.otherwise("no address"),
-        "category": F.col("mcc").cast("string"),
-    }
+
+def _keywords(name: str, column: str, *words: str) -> Trait:
+    return _cases(name, {word: f"contains(lower({column}), '{word}')" for word in words})
 
 
-def _with_traits(rows: DataFrame, traits: dict[str, Column]) -> DataFrame:
-    levels = [F.coalesce(level, F.lit(UNKNOWN)).alias(name) for name, level in traits.items()]
-    return rows.withColumn("traits", F.struct(*levels))
+def _bands(name: str, value: str, *edges: int) -> Trait:
+    levels = [f"under {edges[0]}", *[f"{low} to {high}" for low, high in pairwise(edges)]]
+    below = {level: f"{value} < {edge}" for level, edge in zip(levels, edges, strict=True)}
+    return _cases(name, below | {f"{edges[-1]} and over": f"{value} IS NOT NULL"})
+
+
+PAYMENT_TRAITS = (
+    _keywords("payment_method", "use_chip", "chip", "swipe", "online"),
+    _bands("hour", "hour", 3, 6, 9, 12, 15, 18, 21),
+    _bands("amount", "amount", 0, 3, 10, 30, 100, 300, 1000),
+    _cases("errors", {"some": "errors <> ''", "none": "true"}),
+    # A sale abroad has a country as its state and no zip; an online sale has neither.
+    _cases("place", {"domestic": "zip <> ''", "abroad": "merchant_state <> ''", "no address": "true"}),
+    Trait("category", f"IF(mcc BETWEEN 1 AND {_LAST_CODE}, mcc, NULL)", (UNKNOWN, *map(str, range(1, _LAST_CODE + 1)))),
+)
+ACCOUNT_TRAITS = (
+    _cases("whereabouts", {"home state": "is_at_home", "away from home": "NOT is_at_home"}),
+    _cases("payer", {"card owner": "client_id = owner_id", "not the card owner": "client_id <> owner_id"}),
+    _keywords("card_type", "card_type", "prepaid", "debit", "credit"),
+    _bands("percent_of_limit", "percent_of_limit", 1, 10, 50),
+    _bands("customer_age", "age", 25, 45, 65),
+)
+TRAITS = PAYMENT_TRAITS + ACCOUNT_TRAITS
+
+# Numbers by the name of a trait and then of one of its levels.
+LevelValues = dict[str, dict[str, float]]
+
+
+def payment_traits(transactions: DataFrame) -> DataFrame:
+    """Each row's `id` and the `traits` that the transaction alone gives. This also works on a stream."""
+    return _with_payment_traits(transactions).select("id", "traits")
+
+
+def account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
+    """Each row's `id` and the `traits` of the transaction, its card and its customer."""
+    card_facts = cards.withColumnsRenamed({"id": "card_id", "client_id": "owner_id"})
+    facts = {
+        "is_at_home": F.upper(F.trim("merchant_state")) == F.upper(F.trim("home_state")),
+        "percent_of_limit": F.try_divide(100 * F.col("amount").cast("double"), F.col("credit_limit")),
+        "age": F.year("date").cast("long") - F.col("birth_year"),
+    }
+    return (
+        _with_payment_traits(transactions)
+        .join(card_facts, "card_id", "left")
+        .join(users.withColumnRenamed("id", "client_id"), "client_id", "left")
+        .withColumns(facts)
+        .select("id", sum([trait.packed() for trait in ACCOUNT_TRAITS], F.col("traits")).alias("traits"))
+    )
 
 
-def _band(value: Column, edges: Sequence[int]) -> Column:
-    level = F.when(value < edges[0], f"under {edges[0]}")
-    for low, high in zip(edges, edges[1:]):
-        level = level.when(value < high, f"{low} to {high}")
-    return level.when(value >= edges[-1], f"{edges[-1]} and over")
+def level_volumes(rows: DataFrame, weight: str) -> LevelValues:
+    """The summed `weight` of every level that occurs. The lists of levels bound the size of this."""
+    places = F.posexplode(F.array(*[trait.unpacked() for trait in TRAITS])).alias("trait", "place")
+    found = rows.select(weight, places).groupBy("trait", "place").agg(F.sum(weight)).collect()
+    volumes: LevelValues = {}
+    for number, place, volume in sorted(found):
+        volumes.setdefault(TRAITS[number].name, {})[TRAITS[number].levels[place]] = volume
+    return volumes
 
 
-def _either(condition: Column, if_true: str, if_false: str) -> Column:
-    return F.when(condition, if_true).when(~condition, if_false)
+def level_sum(values: LevelValues) -> Column:
+    """The sum of the values of a row's levels. A level without a value adds nothing."""
+    terms = [F.zeroifnull(trait.look_up(values[trait.name])) for trait in TRAITS if trait.name in values]
+    return sum(terms, F.lit(0.0))
 
 
-def _tidy(column: str) -> Column:
-    return F.lower(F.trim(column))
+def _with_payment_traits(transactions: DataFrame) -> DataFrame:
+    timed = transactions.withColumn("hour", F.hour("date"))
+    return timed.withColumn("traits", sum(trait.packed() for trait in PAYMENT_TRAITS))

@@ -4,13 +4,12 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.models.scorecard import by_trait, common_levels, level_value
-from cardsieve.models.traits import with_payment_traits
-from cardsieve.operators.relational import having, once
+from cardsieve.models.traits import level_sum, level_volumes, payment_traits
 from cardsieve.operators.ranking import mark_top_percent
+from cardsieve.operators.relational import having, once
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -24,30 +23,30 @@ def anomaly_scores(transactions: DataFrame, review_percent: int = 1) -> DataFram
     This is the histogram-based outlier score (Goldstein and Dengel, 2012): each trait adds the log
     of how many times rarer its level is than the trait's most common one.
     """
-    described = materialize(with_payment_traits(once(transactions)).select("id", "traits"), "described-transactions")
-    volumes = by_trait(common_levels(described.groupBy("traits").count(), F.col("count")).items())
-    score = F.lit(0.0)
-    for trait, levels in sorted(volumes.items()):
-        most = max(levels.values())
-        rarities = {level: math.log(most / volume) for level, volume in levels.items()}
-        score += level_value(trait, rarities, default=math.log(most))
-    scores = materialize(described.select("id", score.alias("anomaly_score")), "anomaly-scores")
+    described = materialize(once(payment_traits(transactions)), "described-transactions")
+    rarities = {}
+    for trait, volumes in level_volumes(described.groupBy("traits").count(), "count").items():
+        most = max(volumes.values())
+        rarities[trait] = {level: math.log(most / volume) for level, volume in volumes.items()}
+    scores = described.select("id", level_sum(rarities).alias("anomaly_score"))
     return mark_top_percent(scores, "anomaly_score", review_percent).withColumnRenamed("is_top", "for_review")
 
 
 def payment_habits(transactions: DataFrame) -> DataFrame:
     """Per customer: how often and how much they pay, and how much of it online and at night."""
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.count("*")
-
-    purchase = F.when(F.col("amount") > 0, F.col("amount"))
-    mean_purchase = F.try_divide(F.sum(purchase).cast("double"), F.count(purchase))
-    return once(having(transactions, "client_id")).groupBy("client_id").agg(
+    payments = once(
+        having(transactions, "client_id"),
+        "client_id",
+        F.when(F.col("amount") > 0, F.col("amount")).alias("purchase"),
+        (F.col("use_chip") == "online").alias("is_online"),
+        (F.hour("date") <= _LAST_NIGHT_HOUR).alias("is_at_night"),
+    )
+    mean_purchase = F.try_divide(F.sum("purchase").cast("double"), F.count("purchase"))
+    return payments.groupBy("client_id").agg(
         F.log(F.count("*")).alias("log_txns"),
-        F.coalesce(F.log1p(mean_purchase), F.lit(0.0)).alias("log_amount"),
-        share(F.col("use_chip") == "online").alias("online_share"),
-        share(F.hour("date") <= _LAST_NIGHT_HOUR).alias("night_share"),
+        F.zeroifnull(F.log1p(mean_purchase)).alias("log_amount"),
+        (F.count_if("is_online") / F.count("*")).alias("online_share"),
+        (F.count_if("is_at_night") / F.count("*")).alias("night_share"),
     )
 
 
@@ -58,7 +57,8 @@ def segment_customers(transactions: DataFrame, segments: int = 5, seed: int = 1)
         return habits.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(habits)
     scaled = StandardScaler(inputCol="habits", outputCol="features").fit(vectors).transform(vectors)
-    clusters = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2).fit(scaled)
+    # The block solver fails when there are fewer distinct customers than segments.
+    clusters = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2, solver="row").fit(scaled)
     return clusters.transform(scaled).select("client_id", *HABITS, "segment")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.relational import sums
+from cardsieve.sources.scratch import materialize
 
 
 def amount_histogram(rows: DataFrame, weights: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +20,8 @@ def amount_histogram(rows: DataFrame, weights: Sequence[str], keys: Sequence[str
     """
     amount = F.col("amount").cast("double")
     band = F.struct(*keys, F.floor(F.signum(amount) * F.sqrt(100 * F.abs(amount))).alias("number"))
-    histogram = rows.groupBy(*keys, "amount").agg(*sums(*weights)).withColumn("band", band)
+    counted = materialize(rows.groupBy(*keys, "amount").agg(*sums(*weights)), "amount-histogram")
+    histogram = counted.withColumn("band", band)
 
     group = Window.partitionBy(*[F.col("band")[name] for name in keys])
     earlier_bands = group.orderBy("band.number").rowsBetween(Window.unboundedPreceding, -1)

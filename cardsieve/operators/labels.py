@@ -16,9 +16,9 @@ from cardsieve.sources.scratch import materialize
 
 
 def stack(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of both tables, or streams, under a common `id`. `is_label` is null for transactions."""
+    """The rows of both tables, or streams, under a common `id` and told apart by `is_label`."""
     verdicts = labels.select(F.col("transaction_id").alias("id"), "is_fraud", F.lit(True).alias("is_label"))
-    return transactions.unionByName(verdicts, allowMissingColumns=True)
+    return transactions.withColumn("is_label", F.lit(False)).unionByName(verdicts, allowMissingColumns=True)
 
 
 def count_per_id(stacked: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def count_per_id(stacked: DataFrame) -> DataFrame:
     details = [F.max(name).alias(name) for name in stacked.columns if name not in ("id", "is_fraud", "is_label")]
     return stacked.groupBy("id").agg(
         *details,
-        F.count_if(F.isnull("is_label")).alias("txn_rows"),
-        F.count("is_label").alias("label_rows"),
+        F.count_if(~F.col("is_label")).alias("txn_rows"),
+        F.count_if("is_label").alias("label_rows"),
         F.count_if("is_fraud").alias("fraud_rows"),
         F.count_if(~F.col("is_fraud")).alias("legit_rows"),
     )

@@ -32,13 +32,21 @@ class Slicing:
     cut_count: int
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts up to the row, by a binary search in generated code."""
-        passed = F.col("_slice")
-        rows = rows.withColumn("_slice", F.lit(0))
-        for power in reversed(range(self.cut_count.bit_length())):
-            reaches_cut = F.get(self.cuts, passed + 2**power - 1) <= self.position
-            rows = rows.withColumn("_slice", passed + F.when(reaches_cut, 2**power).otherwise(0))
-        return rows
+        """Add `_slice`, the number of cuts up to the row."""
+        return with_steps_passed(rows, "_slice", self.position, self.cuts, self.cut_count)
+
+
+def with_steps_passed(rows: DataFrame, name: str, position: Column, steps: Column, step_count: int) -> DataFrame:
+    """Add how many values of the constant, sorted array `steps` are at most `position`.
+
+    This is a binary search in generated code. It does the work of a range join without a shuffle.
+    """
+    passed = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(step_count.bit_length())):
+        reaches_step = F.get(steps, passed + 2**power - 1) <= position
+        rows = rows.withColumn(name, passed + F.when(reaches_step, 2**power).otherwise(0))
+    return rows
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
-from cardsieve.operators.relational import newest, once
+from cardsieve.operators.relational import matching, newest, once
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.scratch import staged
@@ -18,21 +18,14 @@ log = logging.getLogger(__name__)
 VERSIONED_COLUMNS = (*TRANSACTION_COLUMNS, "last_batch_no")
 
 
-def newest_versions(updates: DataFrame) -> DataFrame:
-    """The winning version of each id: that of the greatest batch, then of the greatest update."""
-    winners = newest(updates, ["id"], ["batch_no", "update_id"])
-    return winners.withColumnRenamed("batch_no", "last_batch_no").select(*VERSIONED_COLUMNS)
-
-
 def reconcile(transactions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each delivered id as `new`, `changed` or `unchanged`, with the names of the changed columns."""
-    affected = once(transactions.join(updates.select("id"), "id", "left_semi"))
+    """Each delivered id's newest version as `new`, `changed` or `unchanged`, with the changed columns' names."""
+    affected = once(matching(transactions, updates, "id").select(*TRANSACTION_COLUMNS))
     loaded = affected.select("id", F.struct(*TRANSACTION_COLUMNS).alias("loaded"))
-    differing = [
-        F.when(~F.col(name).eqNullSafe(F.col("loaded")[name]), name) for name in sorted(TRANSACTION_COLUMNS)
-    ]
+    differing = [F.when(~F.col(name).eqNullSafe(F.col("loaded")[name]), name) for name in sorted(TRANSACTION_COLUMNS)]
     changes = F.when(F.col("loaded").isNotNull(), F.concat_ws(",", *differing))
-    compared = newest_versions(updates).join(loaded, "id", "left").select("id", changes.alias("changes"))
+    delivered = newest(updates, ["id"], ["batch_no", "update_id"])
+    compared = delivered.join(loaded, "id", "left").select("id", changes.alias("changes"))
     status = F.when(F.col("changes").isNull(), "new").when(F.col("changes") == "", "unchanged").otherwise("changed")
     return compared.select("id", status.alias("status"), F.nullif("changes", F.lit("")).alias("changed_columns"))
 
@@ -46,29 +39,40 @@ def prepare_for_upserts(transactions: DataFrame, target: StoredTable, grain: str
 def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:
     """Apply the batches that the table has not seen yet, in order, and return their numbers.
 
-    A batch is one commit that also records its number, so a stopped run goes on where it ended.
+    A batch rewrites only the partitions that its rows leave or enter. It is one commit that also
+    records its number, so a stopped run goes on where it ended. A row that a later batch has written
+    is kept, so batches may also come out of order.
     """
-    delivered = {row.batch_no for row in updates.select("batch_no").distinct().collect()}
-    pending = sorted(delivered - set(table.tag("applied_batches", [])))
-    for batch_no in pending:
-        apply_batch(table, updates, batch_no)
-    return pending
-
-
-def apply_batch(table: StoredTable, updates: DataFrame, batch_no: int) -> None:
-    """Merge one batch, rewriting only the partitions that its rows leave or enter.
-
-    A row that a later batch has written is kept, so batches may be repeated or come out of order.
+    applied, layout = table.tag("applied_batches"), table.layout
+    with staged(_moves(table, updates.where(~F.col("batch_no").isin(applied))), "update-moves") as moves:
+        period = F.explode(F.array(*[layout.period_of(time).cast("string") for time in ("date", "earlier_date")]))
+        batches = moves.withColumn("period", period).groupBy("last_batch_no").agg(F.collect_set(F.struct("period")))
+        pending = {batch_no: {row.period for row in periods} for batch_no, periods in sorted(batches.collect())}
+        for batch_no, touched in pending.items():
+            incoming = moves.where(F.col("last_batch_no") == batch_no).select(*VERSIONED_COLUMNS)
+            kept = table.read(touched).select(*VERSIONED_COLUMNS).join(incoming.select("id"), "id", "left_anti")
+            applied.append(batch_no)
+            table.replace_periods(kept.unionByName(incoming), touched, applied_batches=applied)
+            log.info("Batch %d rewrote %d partitions of %s", batch_no, len(touched), table.path)
+    return list(pending)
+
+
+def _moves(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Each batch's winning versions that outrank the stored ones, with the `earlier_date` that they replace.
+
+    An update does not say where its earlier version lies. One scan of the table finds that out for all batches.
     """
-    with staged(newest_versions(updates.where(F.col("batch_no") == batch_no)), "update-batch") as batch:
-        # An update does not say where its earlier version lies; that takes a scan of id and date.
-        earlier = table.read().join(batch, "id", "left_semi")
-        touched = table.layout.periods(earlier.select("date").union(batch.select("date")))
-        current = table.read(touched).select(*VERSIONED_COLUMNS)
-        incoming = batch.join(current.where(F.col("last_batch_no") > batch_no), "id", "left_anti")
-        rows = current.join(incoming, "id", "left_anti").unionByName(incoming)
-        table.replace_periods(rows, touched, applied_batches=sorted({*table.tag("applied_batches", []), batch_no}))
-    log.info("Batch %d rewrote %d partitions of %s", batch_no, len(touched), table.path)
+    stored = matching(table.read(), updates, "id").select("id", F.struct("date", "last_batch_no").alias("stored"))
+    versions = newest(updates, ["id", "batch_no"], ["update_id"]).withColumnRenamed("batch_no", "last_batch_no")
+    own = F.struct("date", "last_batch_no")
+    # An id has at most one row per batch here.
+    replaced = F.coalesce(F.lag(own).over(Window.partitionBy("id").orderBy("last_batch_no")), "stored", own)
+    return (
+        versions.join(stored, "id", "left")
+        .where(F.coalesce(F.col("last_batch_no") > F.col("stored.last_batch_no"), F.lit(True)))
+        .select(*VERSIONED_COLUMNS, replaced["date"].alias("earlier_date"))
+        .sortWithinPartitions("last_batch_no")
+    )
 
 
 def reconcile_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,27 @@
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.analytics.standing import overall_rate
+from cardsieve.functions.times import wall_clock
 from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.schemas import TRANSACTION_COLUMNS
-from cardsieve.session import small_frame
+from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_YEARLY = fact_layout("year")
+# A calendar year; None holds the transactions without a date.
+Year = int | None
+
 _PUBLICATION_REPORT = (
     "txn_year int, total_txns long, fraud_txns long, fraud_rate_pct double, "
     "passed boolean, published_rows long, held_rows long"
@@ -95,22 +100,30 @@ def publish_years(
     All years are judged before anything is written. What was published earlier for a year that now
     fails stays as it is, and a year that now passes is released from `held`.
     """
-    year = F.year("date").cast("string")
-    rates = rate_by(pairs(transactions.withColumn("year", year), labels, keep_unlabelled=True), "year")
-    verdicts = rates.withColumn("passed", band.holds(F.col("fraud_rate_pct"))).collect()
-    passing = {row.year for row in verdicts if row.passed}
-
-    rows = transactions.select(*TRANSACTION_COLUMNS)
-    passes = F.when(year.isNull(), None in passing).otherwise(year.isin(sorted(passing - {None})))
-    published.create_if_missing(rows.schema, _YEARLY).replace_periods(rows.where(passes), passing)
-    held.create_if_missing(rows.schema, _YEARLY).replace_periods(rows.where(~passes), {row.year for row in verdicts})
-
-    stored = [dict(table.read().groupBy("txn_year").count().collect()) for table in (published, held)]
-    report = []
-    for period, *verdict in verdicts:
-        txn_year = None if period is None else int(period)
-        report.append((txn_year, *verdict, *[counts.get(txn_year, 0) for counts in stored]))
-    return small_frame(transactions.sparkSession, report, _PUBLICATION_REPORT)
+    counted = pairs(transactions.withColumn("txn_year", F.year("date")), labels, keep_unlabelled=True)
+    verdicts = rate_by(counted, "txn_year").withColumn("passed", band.holds(F.col("fraud_rate_pct"))).collect()
+    years = {row.txn_year for row in verdicts}
+    passing = {row.txn_year for row in verdicts if row.passed}
+
+    spark, rows = transactions.sparkSession, transactions.select(*TRANSACTION_COLUMNS)
+    writes = [(published, passing, passing), (held, years - passing, years)]
+    stored = concurrently(spark, lambda write: _replace_years(rows, *write), writes)
+    report = [(*row, *[counts.get(row.txn_year, 0) for counts in stored]) for row in verdicts]
+    return small_frame(spark, report, _PUBLICATION_REPORT)
+
+
+def _replace_years(rows: DataFrame, table: StoredTable, added: set[Year], dropped: set[Year]) -> dict[Year, int]:
+    """In one commit, drop some years from `table` and add the `rows` of others. Returns its rows per year."""
+    time = F.col("date")
+    # Unlike a filter on year(date), ranges of times let the scan skip the files of other years.
+    ranges = [
+        time.between(wall_clock(f"{year:04}-01-01"), wall_clock(f"{year:04}-12-31 23:59:59.999999"))
+        for year in added - {None}
+    ]
+    is_added = reduce(or_, ranges, time.isNull() & F.lit(None in added))
+    months = {None if year is None else f"{year:04}-{month:02}-01" for year in dropped for month in range(1, 13)}
+    table.create_if_missing(rows.schema, fact_layout("month")).replace_periods(rows.where(is_added), months)
+    return dict(table.read().groupBy(F.year("txn_month")).count().collect())
 
 
 def validate_fraud_rate(spark: SparkSession, data_dir: str, band: Band = EXPECTED_BAND) -> DataFrame:

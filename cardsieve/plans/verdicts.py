@@ -95,17 +95,22 @@ def restate_summary(summary: StoredTable, transactions: DataFrame, labels: DataF
     Only updated transactions are recounted. Their change is added to the `before` columns, which
     stay fixed, so repeating this changes nothing.
     """
-    updated = updates.select("transaction_id")
+    verdicts = materialize(latest_verdicts(updates), "latest-verdicts")
+    updated = verdicts.select(F.col("transaction_id").alias("id"), F.col("is_fraud").alias("verdict"))
     affected = with_verdict(
-        transactions.join(updated.toDF("id"), "id", "left_semi"), labels.join(updated, "transaction_id", "left_semi")
+        transactions.join(updated, "id", "left_semi"), labels.join(verdicts, "transaction_id", "left_semi")
     )
-    verdicts = latest_verdicts(updates).select(F.col("transaction_id").alias("id"), F.col("is_fraud").alias("verdict"))
-    changes = affected.join(verdicts, "id").groupBy(month_of("date").alias("month")).agg(
-        (F.count("verdict") - F.count("is_fraud")).alias("labelled_change"),
-        (F.count_if("verdict") - F.count_if("is_fraud")).alias("fraud_change"),
+    changes = (
+        affected.join(updated, "id")
+        .groupBy(month_of("date").alias("month"))
+        .agg(
+            (F.count("verdict") - F.count("is_fraud")).alias("labelled_change"),
+            (F.count_if("verdict") - F.count_if("is_fraud")).alias("fraud_change"),
+        )
     )
     counts = ("labelled", "fraud")
-    restated = summary.read().unionByName(changes, allowMissingColumns=True).groupBy("month").agg(
+    months = summary.read().unionByName(changes, allowMissingColumns=True).groupBy("month")
+    restated = months.agg(
         *[count_total(f"{name}_before").alias(f"{name}_before") for name in counts],
         *[(count_total(f"{name}_before") + count_total(f"{name}_change")).alias(f"{name}_after") for name in counts],
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.constants import constant
 from cardsieve.functions.rates import unrounded_pct
 from cardsieve.functions.times import month_of
-from cardsieve.operators.measures import max_before
 from cardsieve.operators.relational import having, once
-from cardsieve.operators.sequences import annotate
+from cardsieve.operators.slicing import with_steps_passed
 from cardsieve.plans.verdicts import latest_verdicts
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
@@ -17,11 +17,17 @@ def arrival_lags(transactions: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per month, how many transactions lag by more than `grace_days`, and the longest lag.
 
     Ids rise in order of arrival, so a transaction lags by the calendar days between its own date and
-    the latest date that had arrived by then.
+    the latest date that had arrived by then. That date is a staircase over the ids with at most one
+    step per calendar day, so it is looked up rather than found by sorting the transactions.
     """
     days = having(transactions, "date").select("id", F.to_date("date").alias("day"))
-    arrivals = annotate(days, keys=[], order=["id"], like=transactions, latest=max_before(F.col("day")))
-    lag = F.datediff(F.greatest("latest", "day"), "day")
+    first_ids, latest_days = [], []
+    for first_id, day in sorted(days.groupBy("day").agg(F.min("id"), F.unix_date("day")).drop("day").collect()):
+        if not latest_days or day > latest_days[-1]:
+            first_ids.append(first_id)
+            latest_days.append(day)
+    arrivals = with_steps_passed(once(days), "steps", F.col("id"), constant(first_ids, "array<long>"), len(first_ids))
+    lag = F.element_at(constant(latest_days, "array<int>"), F.col("steps")) - F.unix_date("day")
     return arrivals.groupBy(month_of("day").alias("month")).agg(
         F.count("*").alias("txns"),
         F.count_if(lag > grace_days).alias("late_txns"),

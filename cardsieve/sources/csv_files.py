@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cardsieve.functions.rates import count_total
 from cardsieve.functions.text import matches
 from cardsieve.functions.times import DATE_FORM, TIME_FORM, parse_time
 from cardsieve.operators.relational import union_all
@@ -29,6 +30,8 @@ DETECTABLE_TYPES = {
     "timestamp": TimestampNTZType(),
 }
 _BITS = {name: 1 << place for place, name in enumerate(DETECTABLE_TYPES)}
+_ANY_TYPE = sum(_BITS.values())
+_PREVIEW_ROWS = 1000
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None, multiline: bool = False) -> DataFrame:
@@ -50,17 +53,22 @@ def detect_types(texts: DataFrame) -> DataFrame:
     Columns: column_name, ordinal, detected_type, filled_values.
     """
     # Headers may hold dots or backticks, so columns are addressed by position.
-    by_position = texts.toDF(*[f"field_{place}" for place in range(len(texts.columns))])
+    fields = [f"field_{place}" for place in range(len(texts.columns))]
+    by_position = texts.toDF(*fields)
+    # A type that the first rows rule out need not be tried on all the others.
+    preview = by_position.limit(_PREVIEW_ROWS).agg(*[F.bit_and(_fitting_types(field)).alias(field) for field in fields])
+    candidates = preview.fillna(_ANY_TYPE).first()
+    masks = by_position.groupBy(*[_fitting_types(field, candidates[field]).alias(field) for field in fields]).count()
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            _most_specific(F.bit_and(_fitting_types(F.col(field)))).alias("detected_type"),
-            F.count(field).alias("filled_values"),
+            _most_specific(F.bit_and(field)).alias("detected_type"),
+            count_total(F.when(F.isnotnull(field), F.col("count"))).alias("filled_values"),
         )
-        for ordinal, (name, field) in enumerate(zip(texts.columns, by_position.columns, strict=True), start=1)
+        for ordinal, (name, field) in enumerate(zip(texts.columns, fields, strict=True), start=1)
     ]
-    return by_position.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return masks.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def detect_csv_types(spark: SparkSession, paths: Mapping[str, str], multiline: bool = False) -> DataFrame:
@@ -81,16 +89,18 @@ def detect_schema(spark: SparkSession, path: str, multiline: bool = False) -> St
     )
 
 
-def _fitting_types(text: Column) -> Column:
-    """The mask of types that one value fits; null for an empty field, which rules out none."""
-    return (
-        F.when(matches(text, "-?[0-9]+"), _BITS["integer"] | _BITS["float"])
-        .when(matches(text, r"-?[0-9]+\.[0-9]+"), _BITS["float"])
-        .when(matches(text, "(?i:true|false)"), _BITS["boolean"])
-        .when(parse_time(text, DATE_FORM).isNotNull(), _BITS["date"])
-        .when(parse_time(text, TIME_FORM + r"(\.[0-9]+)?").isNotNull(), _BITS["timestamp"])
-        .when(text.isNotNull(), 0)
-    )
+def _fitting_types(field: str, candidates: int = _ANY_TYPE) -> Column:
+    """The mask of the `candidates` that a value fits; null for an empty field, which rules out none."""
+    text = F.col(field)
+    tests = {
+        _BITS["integer"] | _BITS["float"]: matches(text, "-?[0-9]+"),
+        _BITS["float"]: matches(text, r"-?[0-9]+\.[0-9]+"),
+        _BITS["boolean"]: matches(text, "(?i:true|false)"),
+        _BITS["date"]: parse_time(text, DATE_FORM).isNotNull(),
+        _BITS["timestamp"]: parse_time(text, TIME_FORM + r"(\.[0-9]+)?").isNotNull(),
+    }
+    fitting = [F.when(passes, mask & candidates) for mask, passes in tests.items() if mask & candidates]
+    return F.coalesce(*fitting, F.when(text.isNotNull(), 0))
 
 
 def _most_specific(mask: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsieve.models.scorecard import Scorecard
-from cardsieve.models.traits import with_payment_traits
+from cardsieve.models.traits import payment_traits
 from cardsieve.operators.relational import having, in_id_range, matching, sums
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.sources.scratch import materialize
@@ -41,8 +41,7 @@ class AdaptiveScorer:
 
     def start(self, transactions: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams of transactions and of label updates."""
-        arrivals = with_payment_traits(transactions).select("id", "traits")
-        stream = arrivals.unionByName(_verdicts(updates), allowMissingColumns=True)
+        stream = payment_traits(transactions).unionByName(_verdicts(updates), allowMissingColumns=True)
         self.scores.create_if_missing(StructType.fromDDL("id long, fraud_score double, model_version int"))
         self.ledger.create_if_missing(stream.withColumn("batch_id", F.lit(0)).schema)
         return start(stream, self.scores, self.process, every)

@@ -15,7 +15,8 @@ from cardsieve.sources.stored_table import StoredTable
 def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of a declared table, money parsed. Columns that are not given are null."""
     schema = SCHEMAS[name]
-    return with_money(small_frame(spark, [[row.get(column) for column in schema.names] for row in rows], schema.toDDL()))
+    values = [[row.get(column) for column in schema.names] for row in rows]
+    return with_money(small_frame(spark, values, schema.toDDL()))
 
 
 def transactions_of(spark: SparkSession, *rows: dict) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from cardsieve.plans.corrections import apply_batch, apply_batches, prepare_for_upserts
+from cardsieve.plans.corrections import apply_batches, prepare_for_upserts
 from cardsieve.plans.validation import Band, publish_years
 from cardsieve.plans.verdicts import current_labels, merge_label_updates, merge_verdicts, restated_monthly_trend
 from cardsieve.sources.stored_table import StoredTable
@@ -28,7 +28,8 @@ def output(spark, tmp_path) -> Tables:
 
 @pytest.fixture
 def facts(spark, output) -> StoredTable:
-    return prepare_for_upserts(transactions_of(spark, version(1, 1), version(2, 2), version(2, 2)), output.stored("facts"))
+    loaded = transactions_of(spark, version(1, 1), version(2, 2), version(2, 2))
+    return prepare_for_upserts(loaded, output.stored("facts"))
 
 
 @pytest.fixture
@@ -63,7 +64,7 @@ def test_upserts_go_on_from_the_last_finished_batch(facts, updates):
 
 def test_batches_may_come_out_of_order_or_twice(facts, updates):
     for batch_no in (2, 1, 2):
-        apply_batch(facts, updates, batch_no)
+        apply_batches(facts, updates.where(f"batch_no = {batch_no}"))
     assert versions_in(facts) == UPDATED
 
 
@@ -95,5 +96,5 @@ def test_a_failing_year_keeps_its_published_rows_and_a_passing_one_is_released(s
 
     deliver(1, False, True, False)
     deliver(11, True, False, False)
-    assert rows_of(published.read().select("id", "txn_year")) == [(1, 2018), (12, 2019), (13, None)]
-    assert rows_of(held.read().select("id", "txn_year")) == [(11, 2018)]
+    assert rows_of(published.read().selectExpr("id", "year(date)")) == [(1, 2018), (12, 2019), (13, None)]
+    assert rows_of(held.read().selectExpr("id", "year(date)")) == [(11, 2018)]

@@ -112,5 +112,6 @@ def test_pagerank_equals_the_plain_iteration(spark, iterations):
     for _ in range(iterations):
         received = {node: sum(scores[source] / degree[source] for source, to in hops if to == node) for node in degree}
         scores = {node: 0.2 * base[node] + 0.8 * received[node] for node in degree}
-    left, right = bipartite_pagerank(small_frame(spark, edges, "left long, right long, marks_seed boolean"), iterations, 0.8)
+    graph = small_frame(spark, edges, "left long, right long, marks_seed boolean")
+    left, right = bipartite_pagerank(graph, iterations, 0.8)
     assert dict(rows_of(left.union(right))) == pytest.approx(scores)

@@ -1,7 +1,5 @@
 """Reading CSV and JSON. The broken records and documents are made up for the tests."""
 
-import pytest
-
 from cardsieve.session import scoped_settings, small_frame
 from cardsieve.sources.csv_files import detect_types
 from cardsieve.sources.csv_lines import load_lines, read_lines
@@ -35,7 +33,8 @@ def test_rejected_records_are_quarantined_with_their_text_and_first_fault(spark,
     frame = small_frame(spark, lines, "file_name string, line_no long, line string")
     table, quarantine = load_lines(frame, Tables(spark, str(tmp_path)))
     assert rows_of(quarantine.read()) == [(*line, reason) for line, reason in zip(lines[3:], faulty, strict=True)]
-    assert table.read().select("merchant_city", "zip", "errors").collect() == [(' Say "hi" ', "01234", "Bad PIN,Low funds")]
+    (loaded,) = table.read().collect()
+    assert (loaded.merchant_city, loaded.zip, loaded.errors) == (' Say "hi" ', "01234", "Bad PIN,Low funds")
 
 
 def test_the_most_specific_type_that_fits_every_value_is_detected(spark):
@@ -56,6 +55,12 @@ def test_the_most_specific_type_that_fits_every_value_is_detected(spark):
     assert tuple(row.detected_type for row in detect_types(texts).orderBy("ordinal").collect()) == expected
 
 
+def test_one_value_at_the_very_end_decides_a_type(spark):
+    last_differs = ["IF(id < 4999, string(id), '0.5')", "IF(id < 4999, 'true', 'yes')", "IF(id < 4999, NULL, '1')"]
+    detected = detect_types(spark.range(5000, numPartitions=1).selectExpr(*last_differs))
+    assert rows_of(detected.select("ordinal", "detected_type")) == [(1, "float"), (2, "string"), (3, "integer")]
+
+
 def test_only_whole_and_valid_label_documents_are_usable(spark):
     usable = [' {\n"note": [1, {"target": 2}], "target": {"1": "Yes"}}\n', '{"target": {}}']
     unusable = [

@@ -18,7 +18,8 @@ from tests.frames import commit_fails
 
 def dated(spark, *rows: tuple[int, int | None]):
     """Rows of an id and the first day of a month of 2019."""
-    return small_frame(spark, [(id_, month and datetime(2019, month, 1)) for id_, month in rows], "id long, date timestamp_ntz")
+    timed = [(id_, month and datetime(2019, month, 1)) for id_, month in rows]
+    return small_frame(spark, timed, "id long, date timestamp_ntz")
 
 
 def ids(rows) -> list[int]:

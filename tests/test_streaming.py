@@ -160,7 +160,8 @@ def test_confirmed_fraud_follows_reversals_and_withdrawals(feed, awkward, tables
     summary = feed.replay(
         lambda stream, table: track_confirmed_fraud(stream, tables.transactions, table), label_updates=updates
     )
-    assert summary == in_order((key, len(upheld), total(upheld), len(other)) for key, (upheld, other) in merchants.items())
+    expected = [(key, len(upheld), total(upheld), len(overturned)) for key, (upheld, overturned) in merchants.items()]
+    assert summary == in_order(expected)
 
 
 def test_the_scorer_scores_once_and_has_learned_exactly_the_verdicts_in_force(feed, awkward, tables, payments):
