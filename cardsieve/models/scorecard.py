@@ -46,11 +46,10 @@ class Scorecard:
         """
         labelled, fraud = tallies.agg(count_total("labelled_txns"), count_total("fraud_txns")).first()
         volumes = level_volumes(tallies, "labelled_txns") if 0 < fraud < labelled else {}
-        features = _telling_levels(volumes)
-        if not features:
+        if not volumes:
             return cls(math.log((fraud + 1) / (labelled - fraud + _PRIOR_ODDS)))
 
-        intercept, weights = _regress(tallies, features, fraud)
+        intercept, weights = _regress(tallies, _commonest_levels(volumes), fraud)
         for trait, levels in weights.items():
             mean = sum(weight * volumes[trait][level] for level, weight in levels.items()) / labelled
             weights[trait] = {level: round(weight - mean, _WEIGHT_PLACES) for level, weight in levels.items()}
@@ -86,10 +85,8 @@ class Scorecard:
         return F.sort_array(F.array(*map(reason, TRAITS)), asc=False)
 
 
-def _telling_levels(volumes: LevelValues) -> list[tuple[Trait, str]]:
-    """The `MAX_LEVELS` most common levels of the traits that have more than one."""
-    varying = [trait for trait in TRAITS if len(volumes.get(trait.name, ())) > 1]
-    levels = [(trait, level) for trait in varying for level in volumes[trait.name]]
+def _commonest_levels(volumes: LevelValues) -> list[tuple[Trait, str]]:
+    levels = [(trait, level) for trait in TRAITS for level in volumes.get(trait.name, ())]
     return sorted(levels, key=lambda pair: -volumes[pair[0].name][pair[1]])[:MAX_LEVELS]
 
 

@@ -12,7 +12,7 @@ from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import account_traits, payment_traits
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.ranking import mark_top_percent
-from cardsieve.operators.relational import having, in_id_range, once
+from cardsieve.operators.relational import having, in_id_range, once, union_all
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.layout import dated_between
 from cardsieve.sources.scratch import materialize, staged
@@ -106,9 +106,10 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
         models = concurrently(
             transactions.sparkSession, lambda fold: Scorecard.fit(tallies.where(F.col("fold") != fold)), range(folds)
         )
-    by_fold = [F.when(F.col("fold") == fold, model.probability()) for fold, model in enumerate(models)]
-    return described.select(
-        "id", F.col("is_fraud").isNotNull().alias("is_labelled"), F.coalesce(*by_fold).alias("fraud_probability")
+    is_labelled = F.isnotnull("is_fraud").alias("is_labelled")
+    return union_all(
+        described.where(F.col("fold") == fold).select("id", is_labelled, model.probability().alias("fraud_probability"))
+        for fold, model in enumerate(models)
     )
 
 

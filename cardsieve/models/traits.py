@@ -109,13 +109,13 @@ def account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame)
 
 
 def level_volumes(rows: DataFrame, weight: str) -> LevelValues:
-    """The summed `weight` of every level that occurs. The lists of levels bound the size of this."""
+    """The summed `weight` of each level, for the traits that vary. The lists of levels bound its size."""
     places = F.posexplode(F.array(*[trait.unpacked() for trait in TRAITS])).alias("trait", "place")
     found = rows.select(weight, places).groupBy("trait", "place").agg(F.sum(weight)).collect()
     volumes: LevelValues = {}
     for number, place, volume in sorted(found):
         volumes.setdefault(TRAITS[number].name, {})[TRAITS[number].levels[place]] = volume
-    return volumes
+    return {trait: levels for trait, levels in volumes.items() if len(levels) > 1}
 
 
 def level_sum(values: LevelValues) -> Column:

@@ -9,47 +9,48 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function of `value` that can be assembled from slices.
+    """A window function of `value` over the rows before a row, or after it, that can be assembled from parts.
 
-    `scan` evaluates it over an ordered window. `summarise` aggregates a slice's values, given their
-    positions, into the one value that stands for the slice. `merge` combines the result within a
-    row's slice with the result over the summaries of the other slices.
+    `scan` evaluates it over an ordered window, and `merge` combines its results for nearer and for
+    farther rows.
     """
 
     value: Column
     scan: Callable[[Column, WindowSpec], Column]
-    summarise: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
+    looks_ahead: bool = False
     descending: bool = False
 
 
 def previous_value(value: Column) -> Measure:
     """The value, which must never be null, of the row before; null for a key's first row."""
-    return Measure(value, lambda values, window: F.lag(values).over(window), F.max_by, F.coalesce)
+    return Measure(value, lambda values, window: F.lag(values).over(window), F.coalesce)
 
 
 def next_value(value: Column) -> Measure:
     """The value, which must never be null, of the row after; null for a key's last row."""
-    return Measure(value, lambda values, window: F.lead(values).over(window), F.min_by, F.coalesce)
+    return Measure(value, lambda values, window: F.lead(values).over(window), F.coalesce, looks_ahead=True)
 
 
 def max_before(value: Column) -> Measure:
     """The greatest non-null value on earlier rows."""
-    return Measure(value, _preceding(F.max), lambda values, _: F.max(values), F.greatest)
+    return Measure(value, lambda values, window: F.max(values).over(_preceding(window)), F.greatest)
 
 
 def min_after(value: Column) -> Measure:
     """The smallest non-null value on later rows. Scanning from the end keeps the cost linear."""
-    return Measure(value, _preceding(F.min), lambda values, _: F.min(values), F.least, descending=True)
+    return Measure(
+        value, lambda values, window: F.min(values).over(_preceding(window)), F.least, looks_ahead=True, descending=True
+    )
 
 
 def sum_before(value: Column) -> Measure:
     """The sum over earlier rows, 0 if there are none."""
-
-    def scan(values: Column, window: WindowSpec) -> Column:
-        return F.zeroifnull(_preceding(F.sum)(values, window))
-
-    return Measure(value, scan, lambda values, _: F.sum(values), lambda near, far: near + far)
+    return Measure(
+        value,
+        lambda values, window: F.zeroifnull(F.sum(values).over(_preceding(window))),
+        lambda near, far: F.zeroifnull(near) + far,
+    )
 
 
 @dataclass(frozen=True)
@@ -67,5 +68,5 @@ def sum_within(length: int, value: Column, delay: int = 0) -> Trailing:
     return Trailing(length, value, value, delay)
 
 
-def _preceding(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
-    return lambda values, window: aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

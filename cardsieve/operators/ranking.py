@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.measures import sum_before
 from cardsieve.operators.sequences import annotate
+from cardsieve.sources.scratch import materialize
 
 _SKETCH_ACCURACY = 1000
 
@@ -22,7 +23,7 @@ def mark_top_percent(rows: DataFrame, score: str, percent: int) -> DataFrame:
         return rows.withColumn("is_top", F.lit(False))
 
     standing = F.struct((-F.col(score)).alias("highest_first"), "id")
-    contenders = rows.where(F.col(score) >= floor).select(standing.alias("standing"))
+    contenders = materialize(rows.where(F.col(score) >= floor).select(standing.alias("standing")), "contenders")
     ranked = annotate(contenders, [], ["standing"], ahead=sum_before(F.lit(1)))
     last = ranked.where(F.col("ahead") == wanted - 1).first().standing
     lowest_score = -last.highest_first

@@ -4,8 +4,8 @@ A plain window sends all rows of a key to one task. That is kept for ordinary ke
 a hot key is cut into slices: the window runs inside each slice, and what the key's other slices
 contribute is added from a table with one row per slice. The result is exactly the plain window's.
 
-Rows that agree in their keys and their place in the order are copies, and only one of them is kept.
-They are dropped in the window's own sort, which saves the shuffle of a separate deduplication.
+The last column of the order identifies a row within its key. Rows that share it, unless it is null,
+are copies. All but one are dropped in the window's own sort, which saves a separate shuffle.
 """
 
 from collections.abc import Callable
@@ -28,13 +28,12 @@ class Sequences:
     order: list[str]
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Drop copies and add one column per measure."""
-        scanned = self._scan(rows, self.keys, measures)
-        return scanned.withColumns({name: F.col("_near")[name] for name in measures}).drop("_near")
+        """Drop copies and add one column per measure, under a name that is not yet in use."""
+        return _scan(rows, self.keys, self.order, measures).drop("_is_first", "_is_last")
 
     def annotate_per(self, subkey: str, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Like `annotate`, but separately for each value of `subkey` within a key."""
-        return Sequences([*self.keys, subkey], self.order).annotate(rows, **measures)
+        """Like `annotate`, but separately for each value of `subkey`. Later steps reuse its shuffle."""
+        return Sequences([*self.keys, subkey], self.order).annotate(rows.repartition(*self.keys), **measures)
 
     def trailing_sums(self, rows: DataFrame, **totals: Trailing) -> DataFrame:
         """Add one column per sum of whole numbers to rows that have no copies.
@@ -57,17 +56,6 @@ class Sequences:
             }
         )
 
-    def _scan(self, rows: DataFrame, partition: list[str], measures: dict[str, Measure]) -> DataFrame:
-        """Drop copies and add a struct `_near` of the measures within each partition."""
-        position = F.struct(*self.order)
-        shared_sort = _window(partition, self.order, next(iter(measures.values())))
-        marked = rows.withColumn("_is_copy", F.lag(position).over(shared_sort).eqNullSafe(position))
-        near = [
-            measure.scan(measure.value, _window(partition, self.order, measure)).alias(name)
-            for name, measure in measures.items()
-        ]
-        return marked.where(~F.col("_is_copy")).drop("_is_copy").withColumn("_near", F.struct(*near))
-
 
 @dataclass(frozen=True)
 class SlicedSequences(Sequences):
@@ -76,21 +64,7 @@ class SlicedSequences(Sequences):
     slicing: Slicing
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        partition = [*self.keys, "_slice"]
-        sliced = materialize(self._scan(self.slicing.with_slice(rows), partition, measures), "sliced-sequences")
-        position = F.struct(*self.order)
-        summaries = sliced.groupBy(*partition).agg(
-            *[measure.summarise(measure.value, position).alias(name) for name, measure in measures.items()]
-        )
-        far = [
-            measure.scan(F.col(name), _window(self.keys, ["_slice"], measure)).alias(name)
-            for name, measure in measures.items()
-        ]
-        carries = summaries.select(F.struct(*partition).alias("_partition"), F.struct(*far).alias("_far"))
-        # There are at most MAX_SLICES cuts, and each accounts for at most two slices.
-        carried = sliced.join(F.broadcast(carries), F.struct(*partition) == F.col("_partition"))
-        merged = {name: measure.merge(F.col("_near")[name], F.col("_far")[name]) for name, measure in measures.items()}
-        return carried.withColumns(merged).drop("_slice", "_near", "_partition", "_far")
+        return self._annotate(rows, measures, wanted=F.lit(True))
 
     def annotate_per(self, subkey: str, rows: DataFrame, **measures: Measure) -> DataFrame:
         return annotate(rows, [*self.keys, subkey], self.order, **measures)
@@ -101,6 +75,7 @@ class SlicedSequences(Sequences):
         Changes are null in the other `order` columns, so they sort ahead of the rows of their time.
         """
         time = self.order[0]
+        change_of = {name: f"_change_of_{name}" for name in totals}
         steps: dict[int, dict[str, Column]] = {}
         for name, total in totals.items():
             steps.setdefault(total.delay, {})[name] = total.enters
@@ -108,15 +83,41 @@ class SlicedSequences(Sequences):
         moments = [
             F.struct(
                 (F.col(time) + delay).alias(time),
-                *[amounts.get(name, F.lit(0)).cast("long").alias(name) for name in totals],
+                *[amounts.get(name, F.lit(0)).cast("long").alias(change) for name, change in change_of.items()],
             )
             for delay, amounts in steps.items()
         ]
         rows = materialize(rows, "hot-sequences")
-        changes = rows.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time).agg(*sums(*totals))
-        timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-        running = self.annotate(timeline, **{name: sum_before(F.col(name)) for name in totals})
-        return running.where("_is_row").drop("_is_row")
+        changes = rows.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time)
+        timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
+            changes.agg(*sums(*change_of.values())), allowMissingColumns=True
+        )
+        running = {name: sum_before(F.col(change)) for name, change in change_of.items()}
+        return self._annotate(timeline, running, wanted=F.col("_is_row")).drop("_is_row", *change_of.values())
+
+    def _annotate(self, rows: DataFrame, measures: dict[str, Measure], wanted: Column) -> DataFrame:
+        """Scan each slice. The row at its edge then knows what the whole slice passes on to the others."""
+        partition = [*self.keys, "_slice"]
+        is_edge = F.col("_is_first") | F.col("_is_last")
+        scanned = _scan(self.slicing.spread(rows), partition, self.order, measures)
+        sliced = materialize(scanned.where(wanted | is_edge), "sliced-sequences")
+
+        def passed_on(name: str, measure: Measure) -> Column:
+            edge = F.col("_is_first" if measure.looks_ahead else "_is_last")
+            of_slice = F.max(F.when(edge, measure.merge(measure.value, F.col(name))))
+            return measure.scan(of_slice, _window(self.keys, ["_slice"], measure.descending)).alias(name)
+
+        far = F.struct(*[passed_on(name, measure) for name, measure in measures.items()]).alias("_far")
+        carries = sliced.where(is_edge).groupBy(*partition).agg(F.struct(*partition).alias("_partition"), far)
+        # There are at most MAX_SLICES cuts, and each accounts for at most two slices.
+        carries = F.broadcast(carries.drop(*partition))
+        merged = {name: measure.merge(F.col(name), F.col("_far")[name]) for name, measure in measures.items()}
+        return (
+            sliced.where(wanted)
+            .join(carries, F.struct(*partition) == F.col("_partition"))
+            .withColumns(merged)
+            .drop("_slice", "_is_first", "_is_last", "_partition", "_far")
+        )
 
 
 def over_sequences(
@@ -149,5 +150,20 @@ def annotate(
     return over_sequences(rows, keys, order, lambda part, sequences: sequences.annotate(part, **measures), like)
 
 
-def _window(partition: list[str], order: list[str], measure: Measure) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*map(F.desc if measure.descending else F.asc, order))
+def _scan(rows: DataFrame, partition: list[str], order: list[str], measures: dict[str, Measure]) -> DataFrame:
+    """Within each partition, drop copies and add the measures, `_is_first` and `_is_last`."""
+    descending = all(measure.descending for measure in measures.values())
+    shared_sort = _window(partition, order, descending)
+    before, after = (F.lead, F.lag) if descending else (F.lag, F.lead)
+    columns = {
+        name: measure.scan(measure.value, _window(partition, order, measure.descending))
+        for name, measure in measures.items()
+    }
+    columns["_is_first"] = before(F.lit(False), default=True).over(shared_sort)
+    columns["_is_last"] = after(F.lit(False), default=True).over(shared_sort)
+    is_new = F.coalesce(F.lag(order[-1]).over(shared_sort) != F.col(order[-1]), F.lit(True))
+    return rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new").withColumns(columns)
+
+
+def _window(partition: list[str], order: list[str], descending: bool) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, order))

@@ -31,9 +31,10 @@ class Slicing:
     cuts: Column
     cut_count: int
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts up to the row."""
-        return with_steps_passed(rows, "_slice", self.position, self.cuts, self.cut_count)
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of cuts up to the row, and give each slice a task of its own."""
+        sliced = with_steps_passed(rows, "_slice", self.position, self.cuts, self.cut_count)
+        return sliced.repartitionById(self.cut_count + 1, "_slice")
 
 
 def with_steps_passed(rows: DataFrame, name: str, position: Column, steps: Column, step_count: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the result of a SQL statement on DuckDB."""
+"""Inspecting Spark results, and comparing them with the result of a SQL statement on DuckDB."""
 
 import io
 import math
@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from cardsieve.schemas import SCHEMAS
@@ -61,6 +62,13 @@ def assert_equals_sql(frame: DataFrame, statement: str, folder: str | Path) -> N
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} should be {wanted}"
 
 
+def area_under_roc(scores: pd.Series, is_fraud: pd.Series) -> float:
+    """Over the rows with a verdict, the chance that fraud outscores other rows; ties count half."""
+    known = is_fraud.notna()
+    ranks, fraud = scores[known].rank(), is_fraud[known].astype(bool)
+    return (ranks[fraud].mean() - (fraud.sum() + 1) / 2) / (~fraud).sum()
+
+
 def _agree(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-15)

@@ -4,7 +4,6 @@ import math
 import random
 from datetime import datetime
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,16 +12,10 @@ from cardsieve.models.scorecard import Scorecard
 from cardsieve.operators.labels import with_verdict
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_tables
-from tests.compare import rows_of
+from tests.compare import area_under_roc, rows_of
 from tests.frames import transactions_of
 
 
-def area_under_roc(scores: pd.Series, is_fraud: pd.Series) -> float:
-    known = is_fraud.notna()
-    ranks, fraud = scores[known].rank(), is_fraud[known].astype(bool)
-    return (ranks[fraud].mean() - (fraud.sum() + 1) / 2) / (~fraud).sum()
-
-
 @pytest.fixture(scope="module")
 def planted() -> dict[str, list[dict]]:
     """Payments made up for the tests, in which fraud is mostly online and at night."""

@@ -69,7 +69,7 @@ def test_trailing_sums_include_ties_and_span_any_number_of_slices(spark, events)
 def test_only_the_hot_key_is_cut_and_its_slices_are_balanced(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
     slicing = plan_slices(rows, ["key"], ["id"])
-    slices = slicing.with_slice(rows.where(slicing.is_hot)).groupBy("key", "_slice").count().collect()
+    slices = slicing.spread(rows.where(slicing.is_hot)).groupBy("key", F.spark_partition_id()).count().collect()
     assert {row.key for row in slices} == {-1}
     assert max(row["count"] for row in slices) < 250_000
     assert plan_slices(rows.where("key >= 0"), ["key"], ["id"]) is None
