@@ -95,7 +95,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files that appends have left in a table, and list the folders no longer in use."""
     table = Tables(spark, options.warehouse_dir).stored(options.table)
-    log.info("Rewrote %d partitions", len(table.compact()))
+    log.info("Compacted %d partitions", len(table.compact()))
     for folder in table.unused_folders():
         print(folder)
 

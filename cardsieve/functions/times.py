@@ -20,6 +20,11 @@ def wall_clock(moment: Moment) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def year_start(year: int) -> Column:
+    """The first moment of a calendar year."""
+    return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")
+
+
 def parse_time(text: Column, form: str = TIME_FORM) -> Column:
     """The time that the text gives in exactly this form; null if it differs or names no real time."""
     return F.when(matches(text, form), text.try_cast("timestamp_ntz"))

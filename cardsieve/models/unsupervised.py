@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.models.traits import level_sum, level_volumes, payment_traits
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.operators.relational import having, once
+from cardsieve.session import concurrently
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
@@ -50,16 +51,23 @@ def payment_habits(transactions: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(transactions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each customer's habits and `segment`, by k-means on the habits scaled to equal variance."""
+def segment_customers(transactions: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Each customer's habits and `segment`, by k-means on the habits scaled to equal variance.
+
+    An unlucky start spends segments on a few outliers, so the best of several `starts` is kept.
+    """
     habits = materialize(payment_habits(transactions), "payment-habits")
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(habits)
     scaled = StandardScaler(inputCol="habits", outputCol="features").fit(vectors).transform(vectors)
-    # The block solver fails when there are fewer distinct customers than segments.
-    clusters = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2, solver="row").fit(scaled)
-    return clusters.transform(scaled).select("client_id", *HABITS, "segment")
+
+    def cluster(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct customers than segments.
+        return KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2, solver="row").fit(scaled)
+
+    best = min(concurrently(habits.sparkSession, cluster, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(scaled).select("client_id", *HABITS, "segment")
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def with_verdict(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bo
     return _transactions_in(rows_per_id(transactions, labels), keep_unlabelled).select(*transactions.columns, verdict)
 
 
+def selection_with_verdict(selection: DataFrame, labels: DataFrame) -> DataFrame:
+    """`with_verdict` for a small part of the transactions. While it fits a broadcast, no other label is shuffled."""
+    stored = materialize(once(selection), "selection")
+    return with_verdict(stored, labels.join(stored, labels["transaction_id"] == stored["id"], "left_semi"))
+
+
 def labelled(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per transaction that has a label, with `is_fraud`."""
     return with_verdict(transactions, labels, keep_unlabelled=False)

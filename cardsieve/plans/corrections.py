@@ -33,7 +33,8 @@ def reconcile(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 def prepare_for_upserts(transactions: DataFrame, target: StoredTable, grain: str = "month") -> StoredTable:
     """Replace `target` with one row per transaction, in the optimized layout and with `last_batch_no`."""
     rows = once(transactions).withColumn("last_batch_no", F.lit(None).cast("int"))
-    return target.replace(rows.select(*VERSIONED_COLUMNS), fact_layout(grain), applied_batches=[])
+    layout = fact_layout(grain).sized_for(transactions)
+    return target.replace(rows.select(*VERSIONED_COLUMNS), layout, applied_batches=[])
 
 
 def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:

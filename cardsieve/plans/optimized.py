@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double, money_total, with_money
 from cardsieve.functions.rates import count_total
 from cardsieve.functions.times import Moment, month_of
-from cardsieve.operators.labels import pair_totals, pairs, with_verdict
+from cardsieve.operators.labels import pair_totals, pairs, selection_with_verdict
 from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import dated_between, fact_layout, partitions_between
+from cardsieve.sources.scratch import folder_until_exit
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -28,14 +29,15 @@ def optimize(transactions: DataFrame, target: StoredTable, grain: str = "month")
     Choose the `grain` (day, month or year) that makes a partition hundreds of megabytes or more.
     """
     typed = with_money(transactions.select(*TRANSACTION_COLUMNS))
-    return target.replace(typed.withColumn("date", F.col("date").cast("timestamp_ntz")), fact_layout(grain))
+    typed = typed.withColumn("date", F.col("date").cast("timestamp_ntz"))
+    return target.replace(typed, fact_layout(grain).sized_for(typed))
 
 
 def optimized_transactions(tables: Tables) -> DataFrame:
-    """The folder's optimized fact table; if it has none, one is built in the shared scratch folder."""
+    """The folder's optimized fact table; if it has none, one is built for the length of the application."""
     table = tables.stored(OPTIMIZED_TRANSACTIONS)
     if not table.exists():
-        table = Tables.for_output(tables.spark, None).stored(OPTIMIZED_TRANSACTIONS)
+        table = StoredTable(tables.spark, folder_until_exit(tables.spark, "optimized-transactions"))
         optimize(tables.raw("card_transactions"), table)
     return table.read()
 
@@ -48,8 +50,8 @@ def period_trend(transactions: DataFrame, labels: DataFrame, start: Moment, end:
     return money_as_double(counted.groupBy("month").agg(*pair_totals(), total_amount))
 
 
-def look_up(transactions: DataFrame, labels: DataFrame, codes: DataFrame, category: str, state: str) -> DataFrame:
-    """The transactions of one category in one state, each once and with its verdict.
+def in_category_and_state(transactions: DataFrame, codes: DataFrame, category: str, state: str) -> DataFrame:
+    """The rows of one category in one state.
 
     The category is resolved to its codes first, so that both cluster columns filter the scan.
     """
@@ -57,11 +59,8 @@ def look_up(transactions: DataFrame, labels: DataFrame, codes: DataFrame, catego
     listed = [row.mcc for row in wanted.take(_MAX_PUSHED_CODES + 1)]
     in_state = transactions.where(F.col("merchant_state") == state)
     if len(listed) <= _MAX_PUSHED_CODES:
-        selected = in_state.where(F.col("mcc").isin(listed))
-    else:
-        selected = in_state.join(wanted, "mcc", "left_semi")
-    details = selected.select("id", "date", "card_id", "merchant_id", "mcc", "amount")
-    return money_as_double(with_verdict(details, labels))
+        return in_state.where(F.col("mcc").isin(listed))
+    return in_state.join(wanted, "mcc", "left_semi")
 
 
 def scan_cost(table: StoredTable, start: Moment, end: Moment) -> DataFrame:
@@ -103,7 +102,9 @@ def category_state_lookup(
 ) -> DataFrame:
     """The transactions of one merchant category in one state, found through the clustered layout."""
     tables = Tables(spark, data_dir)
-    return look_up(optimized_transactions(tables), tables.labels, tables.codes, category, state)
+    selected = in_category_and_state(optimized_transactions(tables), tables.codes, category, state)
+    details = selected.select("id", "date", "card_id", "merchant_id", "mcc", "amount")
+    return money_as_double(selection_with_verdict(details, tables.labels))
 
 
 def scan_cost_comparison(

@@ -94,7 +94,8 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
         .join(cards, "card_id", "left")
         .join(users, "client_id", "left")
     )
-    return target.replace(wide.select(*MART_COLUMNS), Layout(grain, "date", ("merchant_category", "merchant_state")))
+    layout = Layout(grain, "date", ("merchant_category", "merchant_state")).sized_for(tables.transactions)
+    return target.replace(wide.select(*MART_COLUMNS), layout)
 
 
 def fraud_report_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.analytics.standing import overall_rate
-from cardsieve.functions.times import wall_clock
+from cardsieve.functions.times import year_start
 from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.schemas import TRANSACTION_COLUMNS
 from cardsieve.session import concurrently, small_frame
@@ -106,6 +106,9 @@ def publish_years(
     passing = {row.txn_year for row in verdicts if row.passed}
 
     spark, rows = transactions.sparkSession, transactions.select(*TRANSACTION_COLUMNS)
+    layout = fact_layout("month").sized_for(rows)
+    for table in (published, held):
+        table.create_if_missing(rows.schema, layout)
     writes = [(published, passing, passing), (held, years - passing, years)]
     stored = concurrently(spark, lambda write: _replace_years(rows, *write), writes)
     report = [(*row, *[counts.get(row.txn_year, 0) for counts in stored]) for row in verdicts]
@@ -116,13 +119,10 @@ def _replace_years(rows: DataFrame, table: StoredTable, added: set[Year], droppe
     """In one commit, drop some years from `table` and add the `rows` of others. Returns its rows per year."""
     time = F.col("date")
     # Unlike a filter on year(date), ranges of times let the scan skip the files of other years.
-    ranges = [
-        time.between(wall_clock(f"{year:04}-01-01"), wall_clock(f"{year:04}-12-31 23:59:59.999999"))
-        for year in added - {None}
-    ]
+    ranges = [(time >= year_start(year)) & (time < year_start(year + 1)) for year in added - {None}]
     is_added = reduce(or_, ranges, time.isNull() & F.lit(None in added))
     months = {None if year is None else f"{year:04}-{month:02}-01" for year in dropped for month in range(1, 13)}
-    table.create_if_missing(rows.schema, fact_layout("month")).replace_periods(rows.where(is_added), months)
+    table.replace_periods(rows.where(is_added), months)
     return dict(table.read().groupBy(F.year("txn_month")).count().collect())
 
 

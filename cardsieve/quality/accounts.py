@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import rate_pct
-from cardsieve.operators.labels import verdict_counts, with_verdict
+from cardsieve.operators.labels import selection_with_verdict, verdict_counts
 from cardsieve.sources.tables import Tables
 
 
@@ -24,7 +24,7 @@ def breaches_of_terms(transactions: DataFrame, labels: DataFrame, cards: DataFra
     }
     checked = transactions.join(terms, "card_id").withColumns(checks).select("id", *checks)
     return (
-        with_verdict(checked.where(F.greatest(*checks)), labels)
+        selection_with_verdict(checked.where(F.greatest(*checks)), labels)
         .unpivot("is_fraud", list(checks), "breach", "occurs")
         .where("occurs")
         .groupBy("breach")

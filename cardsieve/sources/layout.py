@@ -1,8 +1,9 @@
 """Calendar partitioning and clustering of stored tables, and filters that profit from it."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,22 @@ GRAINS = {
 # A partition value as text, such as "2015-03-01" or "2015"; None holds the rows without a time.
 Period = str | None
 
+# A large period is written in pieces of about this share of all rows, but no smaller than this many.
+_PIECE_SHARE = 1 / 64
+_MIN_PIECE_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per calendar period of `time_column`, with each file sorted by `cluster_by`."""
+    """One folder per calendar period of `time_column`, with each file sorted by `cluster_by`.
+
+    `pieces` names the periods that are too large for one writer, and how many share each of them.
+    """
 
     grain: str = "month"
     time_column: str = "date"
     cluster_by: Sequence[str] = ()
+    pieces: Sequence[tuple[Period, int]] = ()
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
@@ -40,9 +49,18 @@ class Layout:
         return GRAINS[self.grain][1](time)
 
     def periods(self, rows: DataFrame) -> set[Period]:
-        """The partitions that `rows` belong in. The calendar bounds their number."""
-        found = rows.select(self.period_of(self.time_column).alias("period")).distinct()
-        return {row.period for row in found.select(F.col("period").cast("string")).collect()}
+        """The partitions that `rows` belong in."""
+        return set(self._sizes(rows))
+
+    def sized_for(self, rows: DataFrame) -> Self:
+        """This layout with `pieces` for the periods that hold a large share of `rows`.
+
+        Adaptive execution splits a large period too, but by its compressed size, which a flood of
+        copies hardly adds to.
+        """
+        sizes = self._sizes(rows)
+        piece = max(int(_PIECE_SHARE * sum(sizes.values())), _MIN_PIECE_ROWS)
+        return replace(self, pieces=[(period, size // piece) for period, size in sizes.items() if size >= 2 * piece])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Prepare rows for writing.
@@ -51,11 +69,23 @@ class Layout:
         Sorting makes Parquet's row-group and page statistics selective on the cluster columns.
         """
         return (
-            rows.withColumn(self.partition_column, self.period_of(self.time_column))
-            .hint("rebalance", self.partition_column)
+            rows.withColumns({self.partition_column: self.period_of(self.time_column), "_piece": self._piece()})
+            .hint("rebalance", self.partition_column, "_piece")
+            .drop("_piece")
             .sortWithinPartitions(self.partition_column, *self.cluster_by)
         )
 
+    def _sizes(self, rows: DataFrame) -> dict[Period, int]:
+        """The rows per period. The calendar bounds the number of periods."""
+        counts = rows.groupBy(self.period_of(self.time_column).alias("period")).count()
+        return dict(counts.select(F.col("period").cast("string"), "count").collect())
+
+    def _piece(self) -> Column:
+        """Copies differ only in the task that reads them. A retried task gives every row the same piece."""
+        own_period, scatter = self.period_of(self.time_column), F.xxhash64("*", F.spark_partition_id())
+        choices = [F.when(own_period.eqNullSafe(period), F.pmod(scatter, count)) for period, count in self.pieces]
+        return F.coalesce(*choices, F.lit(0))
+
 
 def fact_layout(grain: str = "month") -> Layout:
     """The layout of the fact table: partitioned by date, clustered by category and state."""

@@ -32,6 +32,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def folder_until_exit(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one that is removed when the application ends."""
+    return _shared(spark).subfolder_until_exit(purpose)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and cut their lineage. They are kept until the application or the scope ends.
 
@@ -41,7 +46,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     if scope := _scope.get():
         spark, folder = scope
         return _write_and_read(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}", spark)
-    return _write_and_read(rows, _shared(rows.sparkSession).subfolder_until_exit(purpose), rows.sparkSession)
+    return _write_and_read(rows, folder_until_exit(rows.sparkSession, purpose), rows.sparkSession)
 
 
 @contextmanager

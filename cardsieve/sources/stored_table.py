@@ -4,7 +4,7 @@ A plain overwrite deletes a table before it writes the new one, so a job that di
 leaves readers with nothing. Here Spark writes each change to a new folder, and a small record
 written last says which folders make up the table:
 
-    <table>/write=w<id>/[<partition>=<period>/]part-*.parquet
+    <table>/write=<kind>-<id>/[<partition>=<period>/]part-*.parquet
     <table>/_commits/<number>.json
 
 A table takes one writer at a time. Replaced folders stay in place for queries that still read them.
@@ -12,7 +12,7 @@ A table takes one writer at a time. Replaced folders stay in place for queries t
 
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict
 from typing import Any, Self
 
@@ -26,6 +26,9 @@ from cardsieve.sources.layout import Layout, Period
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How the folder of a write begins. Only appended ones are ever compacted.
+_APPENDED, _SETTLED = "write=appended", "write=settled"
+
 
 class StoredTable:
     """A table at `path`. Every change accepts `tags`: progress markers committed with the rows."""
@@ -85,24 +88,16 @@ class StoredTable:
         """Create the table or replace it in full, schema, layout and tags included."""
         earlier = self._commits.latest()
         arranged = layout.arrange(rows) if layout else rows
-        self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout), tags)
+        self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout, _SETTLED), tags)
         return self
 
     def append(self, rows: DataFrame, **tags: Any) -> None:
-        self.replace_periods(rows, (), **tags)
+        """Add `rows`, with null in the table's columns that they lack."""
+        self._change(rows, _APPENDED, lambda _: False, tags)
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period], **tags: Any) -> None:
-        """Drop the given partitions and add `rows`, with null in the table's columns that they lack.
-
-        Files of other partitions are not touched.
-        """
-        earlier = self._current()
-        schema, layout = StructType.fromJson(earlier["schema"]), _layout_of(earlier)
-        filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
-        conformed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
-        written = self._write(layout.arrange(conformed) if layout else conformed, layout)
-        kept = [name for name in earlier["folders"] if _period(name) not in periods]
-        self._commit(earlier, schema, layout, kept, written, earlier["tags"] | tags)
+        """Drop the given partitions and add `rows`. Files of other partitions are not touched."""
+        self._change(rows, _SETTLED, lambda folder: _period(folder) in periods, tags)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or insert rows by key; a change that fails `keep` deletes its key instead.
@@ -114,18 +109,28 @@ class StoredTable:
         touched = layout.periods(changes) if layout else {None}
         unchanged = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
         rows = unchanged.select(changes.columns).union(changes if keep is None else changes.where(keep))
-        self._rewrite(rows, touched)
-
-    def compact(self, max_writes: int = 1) -> set[Period]:
-        """Rewrite the partitions that more than `max_writes` writes have added files to, and return them."""
-        writes = Counter(map(_period, self._current()["folders"]))
-        scattered = {period for period, count in writes.items() if count > max_writes}
-        if scattered:
-            self._rewrite(self.read(scattered), scattered)
+        self.replace_periods(rows if layout else rows.hint("rebalance"), touched)
+
+    def compact(self, max_appends: int = 1) -> set[Period]:
+        """Merge the appended files of the partitions that have had more than `max_appends`, and return those.
+
+        Merged files are left alone from then on, so the cost follows what was appended, not the table.
+        """
+        commit = self._current()
+        appended = [name for name in commit["folders"] if name.startswith(_APPENDED)]
+        scattered = {period for period, count in Counter(map(_period, appended)).items() if count > max_appends}
+        if merged := {name for name in appended if _period(name) in scattered}:
+            self._change(self._read(commit, sorted(merged)), _SETTLED, lambda folder: folder in merged, {})
         return scattered
 
-    def _rewrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
-        self.replace_periods(rows if self.layout else rows.hint("rebalance"), periods)
+    def _change(self, rows: DataFrame, kind: str, is_dropped: Callable[[str], bool], tags: dict) -> None:
+        earlier = self._current()
+        schema, layout = StructType.fromJson(earlier["schema"]), _layout_of(earlier)
+        filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
+        conformed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
+        written = self._write(layout.arrange(conformed) if layout else conformed, layout, kind)
+        kept = [name for name in earlier["folders"] if not is_dropped(name)]
+        self._commit(earlier, schema, layout, kept, written, earlier["tags"] | tags)
 
     def _current(self) -> dict:
         commit = self._commits.latest()
@@ -140,9 +145,9 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self.path)
         return reader.parquet(*self._paths(folders)).drop("write")
 
-    def _write(self, rows: DataFrame, layout: Layout | None) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout | None, kind: str) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = f"{kind}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
         if layout is None:
             rows.write.parquet(path)

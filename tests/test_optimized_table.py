@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.crosscheck import crosscheck_statements
 from cardsieve.jobs import JOBS
-from cardsieve.plans.optimized import look_up, optimize, period_trend, scan_cost_comparison
+from cardsieve.plans.optimized import in_category_and_state, optimize, period_trend, scan_cost_comparison
 from cardsieve.quality.copies import compare_copy
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.sources.layout import dated_between
@@ -43,8 +43,18 @@ def test_files_are_clustered_by_category_and_state(warehouse):
         assert keys == in_order(keys)
 
 
+@pytest.mark.parametrize("flooded_time", ["NULL", "'2015-05-05'"])
+def test_a_month_flooded_with_copies_is_shared_among_writers(spark, tmp_path, flooded_time):
+    time = f"IF(id % 3 = 0, {flooded_time}::timestamp_ntz, make_timestamp_ntz(2019, id % 12 + 1, 1, 0, 0, 0))"
+    rows = spark.range(600_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS id", f"{time} AS date")
+    rows = rows.unionByName(transactions_of(spark), allowMissingColumns=True)
+    stored = optimize(rows, StoredTable(spark, str(tmp_path))).read()
+    sizes = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 200_000
+
+
 def test_a_lookup_hands_both_cluster_columns_to_the_scan(warehouse):
-    plan = plan_of(look_up(warehouse.transactions, warehouse.labels, warehouse.codes, "Fuel Counters", "ZK"))
+    plan = plan_of(in_category_and_state(warehouse.transactions, warehouse.codes, "Fuel Counters", "ZK"))
     assert "EqualTo(merchant_state,ZK)" in plan and "In(mcc, [1,2])" in plan
 
 
@@ -74,6 +84,10 @@ def test_one_of_ten_years_costs_about_a_tenth_of_the_optimized_table(spark, samp
     assert optimized.files_read == 12 and optimized.bytes_read < optimized.bytes_stored / 8
 
 
+def test_empty_tables_cost_nothing_to_read(spark, empty_dir):
+    assert rows_of(scan_cost_comparison(spark, empty_dir))[0] == ("optimized", 0, 0.0, 0, 0, 0, 0)
+
+
 def test_a_copy_check_notices_lost_doubled_and_altered_rows(spark):
     rows = [{"id": month, "date": datetime(2019, month, 1), "card_id": 5} for month in range(1, 5)]
     shifted = rows[3] | {"card_id": None, "client_id": 5}

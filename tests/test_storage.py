@@ -61,11 +61,13 @@ def test_upsert_inserts_replaces_and_deletes(spark, table, layout):
     assert (ids(table.read()), table.tag("progress")) == ([1, 2, 4], 5)
 
 
-def test_compaction_merges_only_scattered_partitions(spark, table):
-    table.append(dated(spark, (4, 2)), progress=1)
-    assert table.compact(max_writes=2) == set()
-    assert table.compact() == {"2019-02-01"}
-    assert (ids(table.read()), table.files().count(), table.tag("progress")) == ([1, 2, 3, 4], 3, 1)
+def test_compaction_merges_only_the_appended_files_of_scattered_partitions(spark, table):
+    settled = set(table.read().inputFiles())
+    table.append(dated(spark, (4, 2), (5, 1)))
+    table.append(dated(spark, (6, 2)), progress=1)
+    assert [table.compact(max_appends) for max_appends in (2, 1, 1)] == [set(), {"2019-02-01"}, set()]
+    assert (ids(table.read()), table.files().count(), table.tag("progress")) == ([1, 2, 3, 4, 5, 6], 5, 1)
+    assert settled < set(table.read().inputFiles())
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
