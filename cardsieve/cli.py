@@ -1,4 +1,4 @@
-"""The command line. A command exits with status 1 if a source is missing or a gate fails."""
+"""The command line. A command exits with status 1 if an input is missing or a gate fails."""
 
 import inspect
 import logging
@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import JOBS
-from cardsieve.plans.load import SOURCES, MissingSourceError, Source, load_sources
+from cardsieve.plans.load import SOURCES, Source, load_sources
 from cardsieve.plans.refresh import DEFAULT_RETRY_DELAY, Refresh
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, enforce_rate
 from cardsieve.session import build_session
@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.command(build_session(), options)
-    except (FraudRateError, MissingSourceError) as error:
+    except (FraudRateError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if result is not None and options.save:

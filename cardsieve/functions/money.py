@@ -25,7 +25,7 @@ def with_money(rows: DataFrame) -> DataFrame:
     """Make every money column of `rows` an exact decimal, whether it is text or already a number."""
     return rows.withColumns(
         {
-            name: parse_money(F.col(name)) if kind == "string" else F.col(name).cast(MONEY)
+            name: parse_money(F.col(name)) if kind == "string" else F.col(name).try_cast(MONEY)
             for name, kind in rows.dtypes
             if name in MONEY_COLUMNS
         }

@@ -11,6 +11,8 @@ from cardsieve.functions.text import matches
 DATE_FORM = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORM = DATE_FORM + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+EPOCH = date(1970, 1, 1)
+
 # A date, a datetime, or either of them as text.
 Moment = date | str
 
@@ -37,5 +39,5 @@ def month_of(time: Column | str) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970. `unix_micros` and `timestamp_diff` would apply the session's time zone."""
-    seconds = (time - wall_clock("1970-01-01")).cast("decimal(19,6)")
+    seconds = (time - wall_clock(EPOCH)).cast("decimal(19,6)")
     return (seconds * 1_000_000).cast("long")

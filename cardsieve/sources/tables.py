@@ -31,7 +31,10 @@ class Tables:
         table = self.stored(name)
         if table.exists():
             return table.read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._extract(name).uri)
+        extract = self._extract(name)
+        if not extract.exists():
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(extract.uri)
 
     def typed(self, name: str) -> DataFrame:
         """The table with its money columns as exact decimals."""

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import money_total
-from cardsieve.operators.relational import having, in_id_range, once
+from cardsieve.operators.relational import having, in_id_range, once, sums, union_all
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.session import scoped_settings
+from cardsieve.sources.layout import Layout
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import start
+from cardsieve.streaming.runner import is_pending, start
+
+_TOTALS = ("confirmed_txns", "confirmed_amount", "overturned_txns")
 
 # Few transactions ever get a late verdict, so a state store can hold them; this one keeps them on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -26,8 +29,8 @@ def track_confirmed_fraud(
     """Keep confirmed_txns, confirmed_amount and overturned_txns per merchant current in `summary`.
 
     A case is a transaction that some update has called fraud. Cases are stored beside the summary
-    with their present verdict, and merchants with a changed case are recounted from them. So a
-    reversal takes back exactly what was added, and a repeated batch changes nothing.
+    with their present verdict, so a reversal takes back exactly what was added. The summary commits
+    first, while the stored cases still show what it had counted.
     """
     latest = F.max(F.struct(*VERDICT_ORDER, "is_fraud"))["is_fraud"]
     verdicts = (
@@ -36,19 +39,25 @@ def track_confirmed_fraud(
         .where("is_case")
         .drop("is_case")
     )
-    sales = having(transactions, "merchant_id").select("id", "merchant_id", "amount")
-    cases = StoredTable(summary.spark, f"{summary.path}/cases").create_if_missing(sales.join(verdicts, "id").schema)
+    sales = having(transactions, "merchant_id").select("id", "date", "merchant_id", "amount")
+    cases = StoredTable(summary.spark, f"{summary.path}/cases")
 
-    def recount(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         decided = materialize(batch, "changed-verdicts")
         changed = materialize(once(in_id_range(sales, "id", decided).join(decided, "id")), "changed-cases")
-        cases.upsert(changed, ["id"])
-        merchants = _per_merchant(cases.read()).join(changed.select("merchant_id").distinct(), "merchant_id")
-        summary.upsert(materialize(merchants, "changed-merchants"), ["merchant_id"])
+        touched = cases.layout.periods(changed)
+        earlier = cases.read(touched).select(changed.columns)
+        if is_pending(summary, batch_id):
+            counted = _per_merchant(earlier.join(changed, "id", "left_semi"))
+            taken_back = counted.withColumns({name: -F.col(name) for name in _TOTALS})
+            parts = union_all([summary.read(), _per_merchant(changed), taken_back])
+            summary.replace(parts.groupBy("merchant_id").agg(*sums(*_TOTALS)), batch_id=batch_id)
+        cases.replace_periods(earlier.join(changed, "id", "left_anti").unionByName(changed), touched)
 
+    cases.create_if_missing(sales.join(verdicts, "id").schema, Layout("year"))
     summary.create_if_missing(_per_merchant(cases.read()).schema)
     with scoped_settings(summary.spark, _STATE_SETTINGS):
-        return start(verdicts, summary, recount, every)
+        return start(verdicts, summary, apply, every)
 
 
 def _per_merchant(cases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.times import epoch_micros
+from cardsieve.functions.times import EPOCH, epoch_micros, wall_clock
 from cardsieve.operators.intervals import merge_intervals
 from cardsieve.operators.relational import having
 from cardsieve.sources.layout import Layout, Period
@@ -63,8 +63,13 @@ def _periods_in_reach(sessions: StoredTable, events: DataFrame, max_gap: timedel
         return {period: (begins, ends) for _, period, begins, ends in found.collect()}
 
     reach = spans(events, max_gap)
+    if not reach:
+        return set()
+    # A session is filed under its end, so partitions before the earliest reach need no look.
+    earliest = wall_clock(EPOCH) + F.lit(timedelta(microseconds=min(first for first, _ in reach.values())))
+    recent = sessions.read().where(F.col(layout.partition_column) >= layout.period_of(earliest))
     return set(reach) | {
         period
-        for period, (begins, ends) in spans(sessions.read(), timedelta(0)).items()
+        for period, (begins, ends) in spans(recent, timedelta(0)).items()
         if any(begins <= last and first <= ends for first, last in reach.values())
     }

@@ -27,6 +27,11 @@ def test_a_missing_source_fails_a_load_unless_it_may_be_skipped(spark, tmp_path)
     assert Tables(spark, str(tmp_path)).codes.collect() == [(1, "Fuel")]
 
 
+def test_a_missing_table_is_named(spark, tmp_path, caplog):
+    assert main(["run", "overall_fraud_rate", str(tmp_path)]) == 1
+    assert "has no table card_transactions" in caplog.text
+
+
 def test_csv_files_can_be_inspected_and_salvaged(spark, tmp_path, capsys):
     (tmp_path / "short.csv").write_text("id,date\n1,2019-01-01\n")
     assert main(["detect", str(tmp_path / "short.csv")]) == 0

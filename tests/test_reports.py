@@ -13,7 +13,7 @@ from cardsieve.analytics.customers import approx_active_cards
 from cardsieve.analytics.merchants import approx_merchant_amount_limits
 from cardsieve.analytics.trends import attribute_rate_change
 from cardsieve.sources.tables import Tables
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.frames import labels_of, table_of, transactions_of
 
 
@@ -72,6 +72,13 @@ def test_amount_statistics_skip_unreadable_amounts_but_count_their_pairs(spark):
     assert rows_of(amount_stats(pairs)) == [(None, 1, None, None, None), (True, 3, -0.02, -0.02, -0.01)]
 
 
+def test_a_report_reads_only_its_columns_and_shuffles_the_large_tables_once(spark, sample_dir):
+    plan = plan_of(standing.fraud_rate_by_state(spark, sample_dir))
+    assert "ReadSchema: struct<id:bigint,merchant_state:string>" in plan
+    assert "PushedFilters: [IsNotNull(merchant_state)]" in plan
+    assert plan.count("hashpartitioning(id#") == 1 and "Broadcast" not in plan
+
+
 def test_effects_add_up_to_the_change_of_the_overall_rate(spark):
     cells = [(2018, 1, 8, 0), (2018, 2, 2, 1), (2019, 2, 4, 3), (2019, None, 1, 0)]
     rows = [(year, code, place < fraud) for year, code, size, fraud in cells for place in range(size)]
