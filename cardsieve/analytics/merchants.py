@@ -13,6 +13,9 @@ from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 _LIMIT_QUANTILES = {"p50_amount": 0.5, "p95_amount": 0.95, "p99_amount": 0.99}
+# Exact up to this many purchases; beyond, ranks are off by less than 0.07% with 99% confidence.
+_SKETCH_SIZE = 4800
+_SKETCHES_PER_MERGE = 1024
 
 
 def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:
@@ -81,19 +84,24 @@ def dominant_merchants(transactions: DataFrame, min_share: float = 0.005) -> Dat
     return attach(counts, years, "txn_year").where(F.col("est_txns") / F.col("year_txns") >= min_share)
 
 
-def amount_limits(transactions: DataFrame, min_txns: int = 20, accuracy: int = 5000) -> DataFrame:
-    """Each merchant's median, 95th and 99th percentile purchase, within 1/`accuracy` in rank.
+def amount_limits(transactions: DataFrame, min_txns: int = 20) -> DataFrame:
+    """Each merchant's median, 95th and 99th percentile purchase, estimated from KLL sketches.
 
-    Every task sketches its own rows, so only small sketches of a large merchant meet in one place.
+    Every task sketches its own rows. The sketches are merged in two steps, so that those of a
+    merchant that occurs in all tasks never meet in a single one.
     """
-    quantiles = F.percentile_approx(F.col("amount").cast("double"), list(_LIMIT_QUANTILES.values()), accuracy)
-    limits = [F.col("quantiles")[place].alias(name) for place, name in enumerate(_LIMIT_QUANTILES)]
+    purchase = F.when(F.col("amount") > 0, cents(F.col("amount"))).alias("cents")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(_LIMIT_QUANTILES.values())))
+    limits = [(F.col("quantiles")[place] / 100).alias(name) for place, name in enumerate(_LIMIT_QUANTILES)]
     return (
         having(transactions, "merchant_id")
-        .where(F.col("amount") > 0)
+        .select("merchant_id", purchase)
+        .groupBy("merchant_id", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("cents").alias("txns"), F.kll_sketch_agg_bigint("cents", _SKETCH_SIZE).alias("sketch"))
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("txns"), quantiles.alias("quantiles"))
+        .agg(F.sum("txns").alias("txns"), F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE).alias("sketch"))
         .where(F.col("txns") >= min_txns)
+        .withColumn("quantiles", quantiles)
         .select("merchant_id", "txns", *limits)
     )
 

@@ -31,6 +31,7 @@ JOBS = {
         optimized.category_state_lookup,
         optimized.scan_cost_comparison,
         reporting.build_labelled_mart,
+        reporting.build_merchant_directory,
         # Corrections and late verdicts
         corrections.reconcile_delivery,
         corrections.upsert_transactions,
@@ -47,7 +48,9 @@ JOBS = {
         keys.duplicate_key_audit,
         accounts.card_terms_audit,
         values.transaction_column_profile,
+        values.spelling_variants_audit,
         timeliness.late_arrival_report,
+        timeliness.daily_volume_gaps,
         timeliness.verdict_delay_report,
         # Further analyses
         amounts.amount_percentiles_by_label,

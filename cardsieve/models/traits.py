@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.constants import constant
-from cardsieve.functions.rates import quotient
+from cardsieve.functions.money import cents
+from cardsieve.functions.rates import quotient, unrounded_pct
 
 UNKNOWN = "unknown"
 
@@ -55,7 +56,7 @@ def _cases(name: str, conditions: Mapping[str, str]) -> Trait:
 
 
 def _keywords(name: str, column: str, *words: str) -> Trait:
-    return _cases(name, {word: f"contains(lower({column}), '{word}')" for word in words})
+    return _cases(name, {word: f"contains({column}, '{word}')" for word in words})
 
 
 def _bands(name: str, value: str, *edges: int) -> Trait:
@@ -93,16 +94,22 @@ def payment_traits(transactions: DataFrame) -> DataFrame:
 
 def account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
     """Each row's `id` and the `traits` of the transaction, its card and its customer."""
-    card_facts = cards.withColumnsRenamed({"id": "card_id", "client_id": "owner_id"})
+    card_facts = cards.select(
+        F.col("id").alias("card_id"),
+        F.col("client_id").alias("owner_id"),
+        F.lower("card_type").alias("card_type"),
+        cents(F.col("credit_limit")).alias("limit_cents"),
+    )
+    user_facts = users.select(F.col("id").alias("client_id"), F.upper(F.trim("home_state")).alias("home"), "birth_year")
     facts = {
-        "is_at_home": F.upper(F.trim("merchant_state")) == F.upper(F.trim("home_state")),
-        "percent_of_limit": F.try_divide(100 * F.col("amount").cast("double"), F.col("credit_limit")),
+        "is_at_home": F.upper(F.trim("merchant_state")) == F.col("home"),
+        "percent_of_limit": unrounded_pct(cents(F.col("amount")), F.col("limit_cents")),
         "age": F.year("date").cast("long") - F.col("birth_year"),
     }
     return (
         _with_payment_traits(transactions)
         .join(card_facts, "card_id", "left")
-        .join(users.withColumnRenamed("id", "client_id"), "client_id", "left")
+        .join(user_facts, "client_id", "left")
         .withColumns(facts)
         .select("id", sum([trait.packed() for trait in ACCOUNT_TRAITS], F.col("traits")).alias("traits"))
     )
@@ -125,5 +132,5 @@ def level_sum(values: LevelValues) -> Column:
 
 
 def _with_payment_traits(transactions: DataFrame) -> DataFrame:
-    timed = transactions.withColumn("hour", F.hour("date"))
-    return timed.withColumn("traits", sum(trait.packed() for trait in PAYMENT_TRAITS))
+    prepared = transactions.withColumns({"hour": F.hour("date"), "use_chip": F.lower("use_chip")})
+    return prepared.withColumn("traits", sum(trait.packed() for trait in PAYMENT_TRAITS))

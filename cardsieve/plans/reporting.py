@@ -1,4 +1,4 @@
-"""Tables made for readers: the pack of standing reports, and one wide table for ad-hoc work."""
+"""Tables made for readers: the pack of standing reports, one wide table for ad-hoc work, and the merchants."""
 
 from functools import partial
 
@@ -10,7 +10,7 @@ from cardsieve.analytics.amounts import amount_stats
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.rates import count_total
 from cardsieve.operators.labels import with_verdict
-from cardsieve.operators.relational import sums, union_all
+from cardsieve.operators.relational import having, once, sums, union_all
 from cardsieve.plans.optimized import optimized_transactions
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import Layout
@@ -94,8 +94,25 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
         .join(cards, "card_id", "left")
         .join(users, "client_id", "left")
     )
-    layout = Layout(grain, "date", ("merchant_category", "merchant_state")).sized_for(tables.transactions)
-    return target.replace(wide.select(*MART_COLUMNS), layout)
+    return target.replace(wide.select(*MART_COLUMNS), Layout(grain).sized_for(tables.transactions))
+
+
+def merchant_directory(transactions: DataFrame) -> DataFrame:
+    """One row per merchant with its activity and its busiest site, a site being a category in a city."""
+    site = ["mcc", "merchant_state", "merchant_city"]
+    sites = (
+        once(having(transactions, "merchant_id"), "merchant_id", *site, "date")
+        .groupBy("merchant_id", *site)
+        .agg(F.count("*").alias("txns"), F.min("date").alias("earliest"), F.max("date").alias("latest"))
+    )
+    busiest = F.min(F.struct(-F.col("txns"), *site))
+    return sites.groupBy("merchant_id").agg(
+        *[busiest[name].alias(name) for name in site],
+        F.count("*").alias("sites"),
+        F.sum("txns").alias("txns"),
+        F.min("earliest").alias("first_txn_at"),
+        F.max("latest").alias("last_txn_at"),
+    )
 
 
 def fraud_report_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,3 +125,9 @@ def build_labelled_mart(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store one wide table of transactions with their label, category, card and customer."""
     mart = store_mart(Tables(spark, data_dir), Tables.for_output(spark, output_dir).stored("labelled_mart"))
     return money_as_double(mart.read().select(*MART_COLUMNS))
+
+
+def build_merchant_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a table of merchants, which no source delivers, to look up the ids in other reports."""
+    directory = merchant_directory(Tables(spark, data_dir).transactions)
+    return Tables.for_output(spark, output_dir).stored("merchants").replace(directory).read()

@@ -1,10 +1,10 @@
-"""How late data arrives, which decides how far back incremental jobs have to reach."""
+"""How late data arrives, and which days have not arrived in full."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.constants import constant
-from cardsieve.functions.rates import unrounded_pct
+from cardsieve.functions.rates import count_total, unrounded_pct
 from cardsieve.functions.times import month_of
 from cardsieve.operators.relational import having, once
 from cardsieve.operators.slicing import with_steps_passed
@@ -53,6 +53,30 @@ def verdict_delays(transactions: DataFrame, updates: DataFrame) -> DataFrame:
     return delays.withColumn("settled_pct", unrounded_pct(settled, total))
 
 
+def volume_gaps(transactions: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each day's transactions beside the mean of the same weekday in the `weeks` before.
+
+    A gap is a day with under half of that mean and, taking counts as Poisson, more than three
+    standard deviations below it. A day with no rows at all shows as long as any are expected.
+    """
+    days = once(having(transactions, "date"), F.to_date("date").alias("day")).groupBy("day").count()
+    later, txns, expected = F.col("weeks_later"), F.col("txns"), F.col("expected_txns")
+    # One row per day is left, so this window needs no partitioning.
+    last_day = F.max(F.when(txns > 0, F.col("txn_date"))).over(Window.partitionBy())
+    return (
+        days.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
+        .groupBy(F.date_add("day", 7 * later).alias("txn_date"))
+        .agg(
+            count_total(F.when(later == 0, F.col("count"))).alias("txns"),
+            (count_total(F.when(later > 0, F.col("count"))) / weeks).alias("expected_txns"),
+        )
+        .withColumn("is_due", F.col("txn_date") <= last_day)
+        .where("is_due")
+        .drop("is_due")
+        .withColumn("is_gap", txns < F.least(expected / 2, expected - 3 * F.sqrt(expected)))
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions of each month arrived late, and by how many days at most."""
     return arrival_lags(Tables(spark, data_dir).transactions)
@@ -62,3 +86,8 @@ def verdict_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks late verdicts take, and so how old a period must be before its rate is final."""
     tables = Tables(spark, data_dir)
     return verdict_delays(tables.transactions, tables.label_updates)
+
+
+def daily_volume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volumes, flagging days that look lost or cut short, which the fraud rate would not show."""
+    return volume_gaps(Tables(spark, data_dir).transactions)

@@ -1,17 +1,21 @@
-"""What the columns hold: nulls, skew, text length and money that cannot be read."""
+"""What the columns hold: nulls, skew, spellings and money that cannot be read."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double, with_money
 from cardsieve.functions.rates import count_total
-from cardsieve.operators.relational import union_all
+from cardsieve.operators.relational import attach, having, union_all
 from cardsieve.schemas import MONEY_COLUMNS
 from cardsieve.session import concurrently
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
 TABLES_WITH_MONEY = ("card_transactions", "cards", "card_users")
+TEXT_DIMENSIONS = ("use_chip", "merchant_city", "merchant_state", "zip")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -30,7 +34,8 @@ def _profile_column(rows: DataFrame, name: str, is_text: bool) -> DataFrame:
 
     blanks = count_total(rows_where(F.trim(value) == "")) if is_text else F.lit(None)
     longest = F.max(F.length(value)) if is_text else F.lit(None)
-    return rows.groupBy(F.col(name).alias("value")).count().agg(
+    counts = rows.groupBy(F.col(name).alias("value")).count()
+    return counts.agg(
         F.lit(name).alias("column_name"),
         count_total(rows_where(value.isNull())).alias("null_values"),
         F.count(value).alias("distinct_values"),
@@ -40,6 +45,18 @@ def _profile_column(rows: DataFrame, name: str, is_text: bool) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that differ from a more common one only in case, surrounding spaces or a trailing `.0`."""
+    cells = having(rows.unpivot([], list(columns), "column_name", "spelling"), "spelling")
+    counts = cells.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    plain = F.lower(F.regexp_replace(F.trim("spelling"), r"\.0\z", ""))
+    spellings = materialize(counts.withColumn("plain", plain), "spellings")
+    commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
+    usual = spellings.groupBy("column_name", "plain").agg(commonest.alias("usual_spelling"))
+    variants = attach(spellings, usual, ["column_name", "plain"]).where(F.col("spelling") != F.col("usual_spelling"))
+    return variants.drop("plain")
+
+
 def clean_money(rows: DataFrame, target: StoredTable) -> DataFrame:
     """Store `rows` with numeric money columns, and account for each such column's values.
 
@@ -68,6 +85,11 @@ def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(Tables(spark, data_dir).raw("card_transactions"))
 
 
+def spelling_variants_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of states, cities, zips and payment methods, which split groups in the reports."""
+    return spelling_variants(Tables(spark, data_dir).transactions, TEXT_DIMENSIONS)
+
+
 def clean_currency_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all money text into numbers and account for the values that cannot be read."""
     tables, cleaned = Tables(spark, data_dir), Tables.for_output(spark, output_dir)
