@@ -61,7 +61,8 @@ def amount_percentiles(counted: DataFrame) -> DataFrame:
 def rate_by_decile(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """The fraud rate in each tenth of the labelled transactions; equal amounts share a decile."""
     decile = 1 + quotient(10 * F.col("txns_below"), F.col("txns_overall"))
-    deciles = _verdict_histogram(transactions, labels).groupBy(decile.cast("int").alias("decile")).agg(
+    histogram = _verdict_histogram(transactions, labels)
+    deciles = histogram.groupBy(decile.cast("int").alias("decile")).agg(
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.sum("txns").alias("labelled_txns"),
@@ -78,7 +79,8 @@ def backtest_thresholds(transactions: DataFrame, labels: DataFrame) -> DataFrame
     """
     flagged = F.col("txns_overall") - F.col("txns_below")
     caught = F.col("fraud_overall") - F.col("fraud_below")
-    return _verdict_histogram(transactions, labels).where(F.col("fraud") > 0).select(
+    thresholds = _verdict_histogram(transactions, labels).where(F.col("fraud") > 0)
+    return thresholds.select(
         F.col("amount").cast("double").alias("threshold"),
         flagged.alias("flagged_txns"),
         caught.alias("caught_fraud"),

@@ -47,7 +47,7 @@ def customer_profiles(users: DataFrame, cards: DataFrame, transactions: DataFram
     for part in (card_counts, activity, favourites):
         profiles = profiles.join(part, "client_id", "left")
     totals = ("card_count", "txns", "fraud_txns", "merchant_count", "net_amount")
-    filled = [F.coalesce(name, F.lit(0)).alias(name) for name in totals]
+    filled = [F.zeroifnull(name).alias(name) for name in totals]
     return money_as_double(profiles.select("client_id", *filled, "first_txn_at", "last_txn_at", "top_mcc"))
 
 

@@ -73,9 +73,7 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> tup
             # The last hop's input is also one half of the result.
             scores = behind = materialize(scores, "graph-scores")
         base = (1 - damping) * restart if target == "left" else F.lit(0.0)
-        received = [
-            (base + damping * F.sum(F.col(name) / F.col("degree"))).alias(name) for name in ("now", "next")
-        ]
+        received = [(base + damping * F.sum(F.col(name) / F.col("degree"))).alias(name) for name in ("now", "next")]
         scores = attach(edges, scores, source).groupBy(target).agg(*received, F.count("*").alias("degree"))
 
     seed_count = max(1, edges.where("marks_seed").select("left").distinct().count())

@@ -7,25 +7,29 @@ from cardsieve.operators.measures import sum_before
 from cardsieve.operators.sequences import annotate
 from cardsieve.sources.scratch import materialize
 
-_SKETCH_ACCURACY = 1000
+# Bands of scores are half a percent wide, down to this score. All doubles fill fewer than 300,000 of them.
+_FINEST_SCORE = 1e-9
+_BAND_WIDTH = 0.005
 
 
 def mark_top_percent(rows: DataFrame, score: str, percent: int) -> DataFrame:
     """Add `is_top`, true for exactly `percent` of the rows, rounded up: by score, then by smallest `id`.
 
-    A quantile sketch gives a score that is certain to lie below the cut, so only the rows above it
-    have to be ranked. Pass stored rows: they are read more than once.
+    Counting the rows in bands of scores shows the band in which the cut falls, and only the rows of
+    that band have to be ranked. Pass stored rows: they are read more than once.
     """
-    safe_quantile = max(0.0, 1 - percent / 100 - 3 / _SKETCH_ACCURACY)
-    row_count, floor = rows.agg(F.count("*"), F.percentile_approx(score, safe_quantile, _SKETCH_ACCURACY)).first()
-    wanted = -(-row_count * percent // 100)
+    band = F.floor(F.signum(score) * F.log1p(F.abs(score) / _FINEST_SCORE) / _BAND_WIDTH)
+    bands = sorted(rows.groupBy(band.alias("number")).agg(F.count("*").alias("size")).collect())
+    wanted = -(-sum(size for _, size in bands) * percent // 100)
     if wanted == 0:
         return rows.withColumn("is_top", F.lit(False))
+    while wanted > bands[-1].size:
+        wanted -= bands.pop().size
 
     standing = F.struct((-F.col(score)).alias("highest_first"), "id")
-    contenders = materialize(rows.where(F.col(score) >= floor).select(standing.alias("standing")), "contenders")
-    ranked = annotate(contenders, [], ["standing"], ahead=sum_before(F.lit(1)))
-    last = ranked.where(F.col("ahead") == wanted - 1).first().standing
+    contenders = materialize(rows.where(band == bands[-1].number).select(standing.alias("standing")), "contenders")
+    ranked = annotate(contenders, keys=[], order=["standing"], ahead=sum_before(F.lit(1)))
+    (last,) = ranked.where(F.col("ahead") == wanted - 1).select("standing.*").collect()
     lowest_score = -last.highest_first
     is_top = (F.col(score) > lowest_score) | ((F.col(score) == lowest_score) & (F.col("id") <= last.id))
     return rows.withColumn("is_top", is_top)

@@ -9,7 +9,7 @@ are copies. All but one are dropped in the window's own sort, which saves a sepa
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -74,26 +74,18 @@ class SlicedSequences(Sequences):
 
         Changes are null in the other `order` columns, so they sort ahead of the rows of their time.
         """
-        time = self.order[0]
-        change_of = {name: f"_change_of_{name}" for name in totals}
-        steps: dict[int, dict[str, Column]] = {}
-        for name, total in totals.items():
-            steps.setdefault(total.delay, {})[name] = total.enters
-            steps.setdefault(total.delay + total.length, {})[name] = -total.leaves
-        moments = [
-            F.struct(
-                (F.col(time) + delay).alias(time),
-                *[amounts.get(name, F.lit(0)).cast("long").alias(change) for name, change in change_of.items()],
-            )
-            for delay, amounts in steps.items()
-        ]
-        rows = materialize(rows, "hot-sequences")
-        changes = rows.select(*self.keys, F.inline(F.array(*moments))).groupBy(*self.keys, time)
-        timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-            changes.agg(*sums(*change_of.values())), allowMissingColumns=True
+        rows = materialize(rows.withColumn("_is_row", F.lit(True)), "hot-sequences")
+        time, change_of = self.order[0], {name: f"_change_of_{name}" for name in totals}
+        changes = rows.select(*self.keys, _changes(time, {change_of[name]: total for name, total in totals.items()}))
+        summed = changes.groupBy(*self.keys, time).agg(*sums(*change_of.values()))
+        # The departures of a burst come where there may be no rows, so the cuts are placed anew.
+        slicing = plan_slices(rows.unionByName(changes, allowMissingColumns=True), self.keys, self.order)
+        timeline = replace(self, slicing=slicing or self.slicing)._annotate(
+            rows.unionByName(summed, allowMissingColumns=True),
+            {name: sum_before(F.col(change)) for name, change in change_of.items()},
+            wanted=F.col("_is_row"),
         )
-        running = {name: sum_before(F.col(change)) for name, change in change_of.items()}
-        return self._annotate(timeline, running, wanted=F.col("_is_row")).drop("_is_row", *change_of.values())
+        return timeline.drop("_is_row", *change_of.values())
 
     def _annotate(self, rows: DataFrame, measures: dict[str, Measure], wanted: Column) -> DataFrame:
         """Scan each slice. The row at its edge then knows what the whole slice passes on to the others."""
@@ -165,5 +157,21 @@ def _scan(rows: DataFrame, partition: list[str], order: list[str], measures: dic
     return rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new").withColumns(columns)
 
 
+def _changes(time: str, totals: dict[str, Trailing]) -> Column:
+    """Generator: for each `time` at which a row enters or leaves any of the sums, what it adds to each."""
+    steps: dict[int, dict[str, Column]] = {}
+    for name, total in totals.items():
+        steps.setdefault(total.delay, {})[name] = total.enters
+        steps.setdefault(total.delay + total.length, {})[name] = -total.leaves
+    moments = [
+        F.struct(
+            (F.col(time) + delay).alias(time),
+            *[amounts.get(name, F.lit(0)).cast("long").alias(name) for name in totals],
+        )
+        for delay, amounts in steps.items()
+    ]
+    return F.inline(F.array(*moments))
+
+
 def _window(partition: list[str], order: list[str], descending: bool) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, order))

@@ -1,5 +1,7 @@
 """How late data arrives, and which days have not arrived in full."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,15 @@ def arrival_lags(transactions: DataFrame, grace_days: int = 1) -> DataFrame:
     the latest date that had arrived by then. That date is a staircase over the ids with at most one
     step per calendar day, so it is looked up rather than found by sorting the transactions.
     """
-    days = having(transactions, "date").select("id", F.to_date("date").alias("day"))
+    days = having(transactions, "date").select("id", F.unix_date(F.to_date("date")).alias("day"))
     first_ids, latest_days = [], []
-    for first_id, day in sorted(days.groupBy("day").agg(F.min("id"), F.unix_date("day")).drop("day").collect()):
+    for day, first_id in sorted(days.groupBy("day").min("id").collect(), key=itemgetter(1)):
         if not latest_days or day > latest_days[-1]:
             first_ids.append(first_id)
             latest_days.append(day)
     arrivals = with_steps_passed(once(days), "steps", F.col("id"), constant(first_ids, "array<long>"), len(first_ids))
-    lag = F.element_at(constant(latest_days, "array<int>"), F.col("steps")) - F.unix_date("day")
-    return arrivals.groupBy(month_of("day").alias("month")).agg(
+    lag = F.element_at(constant(latest_days, "array<int>"), F.col("steps")) - F.col("day")
+    return arrivals.groupBy(month_of(F.date_from_unix_date("day")).alias("month")).agg(
         F.count("*").alias("txns"),
         F.count_if(lag > grace_days).alias("late_txns"),
         F.max(lag).alias("max_lag_days"),

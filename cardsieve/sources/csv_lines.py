@@ -45,8 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     text = {name: F.col("fields")[name] for name in TRANSACTION_COLUMNS}
     keys = {
-        name: F.when(matches(text[name], IDENTIFIER), text[name].try_cast("long"))
-        for name in ("id", *_OPTIONAL_KEYS)
+        name: F.when(matches(text[name], IDENTIFIER), text[name].try_cast("long")) for name in ("id", *_OPTIONAL_KEYS)
     }
     typed = split.withColumns(text | keys | {"date": parse_time(text["date"]), "amount": parse_money(text["amount"])})
 

@@ -14,37 +14,44 @@ from cardsieve.streaming.sessions import track_sessions
 
 
 def transactions(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """The optimized fact table, with each transaction once."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     return load_continuously(arrivals, warehouse.stored(OPTIMIZED_TRANSACTIONS), every)
 
 
 def monthly_rates(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """Each month's fraud rate and whether it is in the band."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     labels = read_deliveries(warehouse.spark, inbox_dir, "fraud_labels")
     return watch_monthly_rate(arrivals, labels, warehouse.stored("monthly_rates"), every)
 
 
 def card_sessions(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """Each card's bursts of activity."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     return track_sessions(arrivals, warehouse.stored("card_sessions"), every)
 
 
 def error_bursts(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """The sliding hours in which most of a merchant's sales fail."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     return watch_error_bursts(arrivals, warehouse.stored("error_bursts"), every)
 
 
 def limit_alerts(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """The months in which a card's net spending exceeds its limit."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     return watch_card_limits(arrivals, warehouse.cards, warehouse.stored("limit_alerts"), every)
 
 
 def confirmed_fraud(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """Each merchant's confirmed and overturned fraud."""
     updates = read_deliveries(warehouse.spark, inbox_dir, "label_updates")
     return track_confirmed_fraud(updates, warehouse.transactions, warehouse.stored("confirmed_fraud"), every)
 
 
 def live_scores(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
+    """A fraud score per transaction, from a model refitted after each batch."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     updates = read_deliveries(warehouse.spark, inbox_dir, "label_updates")
     return AdaptiveScorer(warehouse.stored("live_scores"), warehouse.labels).start(arrivals, updates, every)

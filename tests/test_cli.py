@@ -1,5 +1,7 @@
 """The command line, from a CSV delivery to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from cardsieve.cli import main
@@ -59,8 +61,9 @@ def test_streamed_transactions_reach_the_fact_table(spark, tmp_path):
     assert Tables(spark, str(tmp_path / "warehouse")).transactions.count() == 1
 
 
-def test_the_help_lists_every_job(capsys):
+def test_the_help_and_the_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     listed = capsys.readouterr().out
-    assert all(name in listed for name in JOBS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if name not in listed or name not in readme] == []

@@ -86,9 +86,9 @@ def test_an_interval_inside_a_longer_one_does_not_end_the_stretch(spark):
     assert rows_of(merge_intervals(rows, "key", timedelta(minutes=5))) == expected
 
 
-@pytest.mark.parametrize("size", [1, 100, 101, 1500])
-def test_the_top_percent_is_rounded_up_and_ties_go_to_the_smallest_ids(spark, tiny_slices, size):
-    scores = [(id_, float(id_ % 3)) for id_ in range(size)]
+@pytest.mark.parametrize(("size", "distinct"), [(1, 3), (100, 3), (101, 3), (1500, 3), (1500, 400)])
+def test_the_top_percent_is_rounded_up_and_ties_go_to_the_smallest_ids(spark, tiny_slices, size, distinct):
+    scores = [(id_, 2.0 - id_ % distinct) for id_ in range(size)]
     marked = mark_top_percent(small_frame(spark, scores, "id long, score double"), "score", 1)
     best_first = sorted(scores, key=lambda row: (-row[1], row[0]))
     assert rows_of(marked.where("is_top").drop("is_top")) == sorted(best_first[: -(-size // 100)])
