@@ -29,7 +29,7 @@ def arrival_lags(transactions: DataFrame, grace_days: int = 1) -> DataFrame:
             first_ids.append(first_id)
             latest_days.append(day)
     arrivals = with_steps_passed(once(days), "steps", F.col("id"), constant(first_ids, "array<long>"), len(first_ids))
-    lag = F.element_at(constant(latest_days, "array<int>"), F.col("steps")) - F.col("day")
+    lag = F.get(constant(latest_days, "array<int>"), F.col("steps") - 1) - F.col("day")
     return arrivals.groupBy(month_of(F.date_from_unix_date("day")).alias("month")).agg(
         F.count("*").alias("txns"),
         F.count_if(lag > grace_days).alias("late_txns"),

@@ -91,13 +91,18 @@ class StoredTable:
         self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout, _SETTLED), tags)
         return self
 
-    def append(self, rows: DataFrame, **tags: Any) -> None:
-        """Add `rows`, with null in the table's columns that they lack."""
-        self._change(rows, _APPENDED, lambda _: False, tags)
+    def append(self, rows: DataFrame, like: DataFrame | None = None, **tags: Any) -> None:
+        """Add `rows`, with null in the table's columns that they lack.
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[Period], **tags: Any) -> None:
-        """Drop the given partitions and add `rows`. Files of other partitions are not touched."""
-        self._change(rows, _SETTLED, lambda folder: _period(folder) in periods, tags)
+        `like` is a cheap frame with similar times, from which to tell the periods that need several writers.
+        """
+        self._change(rows, like, _APPENDED, lambda _: False, tags)
+
+    def replace_periods(
+        self, rows: DataFrame, periods: Collection[Period], like: DataFrame | None = None, **tags: Any
+    ) -> None:
+        """Drop the given partitions and add `rows`, as `append` does. Other partitions' files are not touched."""
+        self._change(rows, like, _SETTLED, lambda folder: _period(folder) in periods, tags)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace or insert rows by key; a change that fails `keep` deletes its key instead.
@@ -120,15 +125,19 @@ class StoredTable:
         appended = [name for name in commit["folders"] if name.startswith(_APPENDED)]
         scattered = {period for period, count in Counter(map(_period, appended)).items() if count > max_appends}
         if merged := {name for name in appended if _period(name) in scattered}:
-            self._change(self._read(commit, sorted(merged)), _SETTLED, lambda folder: folder in merged, {})
+            self._change(self._read(commit, sorted(merged)), None, _SETTLED, lambda folder: folder in merged, {})
         return scattered
 
-    def _change(self, rows: DataFrame, kind: str, is_dropped: Callable[[str], bool], tags: dict) -> None:
+    def _change(
+        self, rows: DataFrame, like: DataFrame | None, kind: str, is_dropped: Callable[[str], bool], tags: dict
+    ) -> None:
         earlier = self._current()
         schema, layout = StructType.fromJson(earlier["schema"]), _layout_of(earlier)
         filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
         conformed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
-        written = self._write(layout.arrange(conformed) if layout else conformed, layout, kind)
+        if layout:
+            conformed = (layout if like is None else layout.sized_for(like)).arrange(conformed)
+        written = self._write(conformed, layout, kind)
         kept = [name for name in earlier["folders"] if not is_dropped(name)]
         self._commit(earlier, schema, layout, kept, written, earlier["tags"] | tags)
 

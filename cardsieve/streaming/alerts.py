@@ -41,7 +41,7 @@ def watch_error_bursts(
     keys = ["merchant_id", "window_start"]
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        arrived = record(ledger, once(batch), batch_id)
+        arrived = record(ledger, batch, batch_id, like=batch)
         history = ledger.read(layout.periods(arrived.select(_shifted("slot", [-_WINDOW, _WINDOW]).alias("slot"))))
         failing = _window_counts(history.where("failed")).where(F.col("failed_txns") >= min_failures)
         touched = arrived.select("merchant_id", _window_start("slot", _WINDOW).alias("window_start"))
@@ -88,7 +88,7 @@ def watch_card_limits(
         return once(rows, *keys, "amount").groupBy(*keys).agg(*totals).join(limits, "card_id")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        arrived = record(ledger, once(batch), batch_id)
+        arrived = record(ledger, batch, batch_id, like=batch)
         history = matching(ledger.read(ledger.last_written_periods()), arrived, *keys)
         changes = materialize(spending(history), "recounted-months")
         alerts.upsert(changes, keys, keep=F.col("net_amount") > F.col("credit_limit"))

@@ -1,5 +1,7 @@
 """Loading arriving transactions into the fact table, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,20 +9,21 @@ from cardsieve.operators.relational import in_id_range, matching, once
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import MAX_APPENDS, start
+from cardsieve.streaming.runner import record, start
 
 
-def unseen(arrivals: DataFrame, table: StoredTable) -> DataFrame:
-    """The transactions that a date-partitioned table does not hold yet, each once.
+def record_unseen(ledger: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """`record` the transactions that a date-partitioned ledger does not hold yet, each once.
 
     A copy has its original's date, so only those partitions are searched. And as ids rise, only the
     few arrivals within the range of the stored ids have to be looked for at all.
     """
-    stored = table.read(table.layout.periods(arrivals)).select("id")
-    if stored.isEmpty():
-        return once(arrivals)
-    known = materialize(matching(stored, in_id_range(arrivals, "id", stored), "id").distinct(), "known-ids")
-    return once(arrivals.join(known, "id", "left_anti"))
+    arrivals = materialize(batch.select("id", "date"), "arrivals")
+    stored = ledger.read(ledger.layout.periods(arrivals)).select("id")
+    if not stored.isEmpty():
+        known = matching(stored, in_id_range(arrivals, "id", stored), "id")
+        batch = batch.join(materialize(known.distinct(), "known-ids"), "id", "left_anti")
+    return record(ledger, once(batch), batch_id, like=arrivals)
 
 
 def load_continuously(
@@ -30,10 +33,5 @@ def load_continuously(
 
     The table is its own ledger, so rows that were loaded in bulk are not doubled either.
     """
-
-    def append(arrivals: DataFrame, _: int) -> None:
-        table.compact(MAX_APPENDS)
-        table.append(unseen(arrivals, table))
-
     table.create_if_missing(transactions.schema, fact_layout(grain))
-    return start(transactions, table, append, every)
+    return start(transactions, table, partial(record_unseen, table), every)

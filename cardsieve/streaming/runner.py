@@ -57,9 +57,9 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
     return batch_id > table.tag("batch_id", -1)
 
 
-def record(ledger: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
+def record(ledger: StoredTable, rows: DataFrame, batch_id: int, like: DataFrame | None = None) -> DataFrame:
     """Append a batch's rows to a ledger and return them as stored; a repeated batch gets the same rows."""
     if is_pending(ledger, batch_id):
         ledger.compact(MAX_APPENDS)
-        ledger.append(rows, batch_id=batch_id)
+        ledger.append(rows, like, batch_id=batch_id)
     return ledger.last_written()

@@ -11,8 +11,8 @@ from cardsieve.operators.intervals import merge_intervals
 from cardsieve.operators.relational import having
 from cardsieve.sources.layout import Layout, Period
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.facts import unseen
-from cardsieve.streaming.runner import is_pending, record, start
+from cardsieve.streaming.facts import record_unseen
+from cardsieve.streaming.runner import is_pending, start
 
 
 def track_sessions(
@@ -32,10 +32,11 @@ def track_sessions(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if is_pending(sessions, batch_id):
-            events = _as_sessions(record(ledger, unseen(batch, ledger), batch_id))
+            events = _as_sessions(record_unseen(ledger, batch, batch_id))
             touched = _periods_in_reach(sessions, events, max_gap)
             intervals = sessions.read(touched).select(events.columns).union(events)
-            sessions.replace_periods(merge_intervals(intervals, "card_id", max_gap), touched, batch_id=batch_id)
+            merged = merge_intervals(intervals, "card_id", max_gap)
+            sessions.replace_periods(merged, touched, like=intervals, batch_id=batch_id)
 
     sessions.create_if_missing(_as_sessions(uses).schema, Layout(grain, "ended_at", ("card_id",)))
     return start(uses, sessions, merge, every)

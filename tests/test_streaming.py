@@ -83,7 +83,7 @@ def test_every_transaction_is_loaded_exactly_once(feed, awkward, payments):
 
 
 def test_rows_loaded_in_bulk_are_not_doubled_and_small_files_are_merged(spark, feed, monkeypatch):
-    monkeypatch.setattr("cardsieve.streaming.facts.MAX_APPENDS", 1)
+    monkeypatch.setattr("cardsieve.streaming.runner.MAX_APPENDS", 1)
     optimize(transactions_of(spark, {"id": 1}), feed.result)
     for ids in ([1, 2], [], [3], [4]):
         loaded = feed.deliver(load_continuously, card_transactions=[{"id": id_} for id_ in ids])
