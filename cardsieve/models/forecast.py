@@ -6,7 +6,7 @@ then shared out; a category's own season counts only as far as its volume suppor
 
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total
@@ -22,6 +22,9 @@ _YEARLY_DECAY = 0.6
 _GROWTH_DAMPING = 0.5
 # With this many transactions in a calendar month, a category's own season gets half the say.
 _SEASON_CREDIBILITY = 400
+# A spike is this many times the next highest count, after allowing a few transactions for chance.
+_SPIKE_FACTOR = 3
+_CHANCE_TXNS = 3
 
 
 def forecast_volumes(transactions: DataFrame, year: int) -> DataFrame:
@@ -29,7 +32,7 @@ def forecast_volumes(transactions: DataFrame, year: int) -> DataFrame:
     # Months are numbered from January of the forecast year, so the past is negative.
     offset = 12 * (F.year("date") - year) + F.month("date") - 1
     dated = once(having(transactions, "mcc", "date"), "mcc", offset.alias("offset"))
-    counts = materialize(dated.groupBy("mcc", "offset").count(), "monthly-volumes")
+    counts = materialize(_without_spikes(dated.groupBy("mcc", "offset").count()), "monthly-volumes")
     is_past = F.col("offset") < 0
     totals = dict(counts.where(is_past).groupBy("offset").agg(F.sum("count")).collect())
 
@@ -81,6 +84,16 @@ def forecast_total(totals: dict[int, int]) -> list[float]:
     return [level * growth**_GROWTH_DAMPING * usual for usual in season]
 
 
+def _without_spikes(counts: DataFrame) -> DataFrame:
+    """Level past months that tower over the same month of every other past year: they will not recur."""
+    is_past, count = F.col("offset") < 0, F.col("count")
+    # A category has one row per year in this window.
+    same_month = Window.partitionBy("mcc", F.pmod("offset", 12), is_past).orderBy(F.desc("count"))
+    runner_up = F.lead(count).over(same_month)
+    is_spike = is_past & (F.row_number().over(same_month) == 1) & (count > _SPIKE_FACTOR * (runner_up + _CHANCE_TXNS))
+    return counts.withColumn("count", F.when(is_spike, runner_up).otherwise(count))
+
+
 def _weight(month: int, latest: int) -> float:
     return _YEARLY_DECAY ** ((latest - month) // 12)
 

@@ -132,3 +132,11 @@ def test_the_forecast_beats_repeating_last_year_and_never_sees_its_own(spark, sa
     assert error < sum(abs(last_year.get((code, month.month), 0) - actual) for code, month, _, actual in months)
     blind = rows_of(forecast.forecast_volumes(transactions.where(F.year("date") < 2019), 2019))
     assert [row[:3] for row in blind] == [row[:3] for row in months]
+
+
+def test_the_forecast_repeats_a_yearly_peak_but_not_a_single_spike(spark):
+    usual = [10] * 11 + [50]
+    sizes = {(year, month): usual[month - 1] for year in range(2015, 2019) for month in range(1, 13)} | {(2017, 6): 900}
+    times = [datetime(*month, 1) for month, size in sizes.items() for _ in range(size)] + [None]
+    transactions = transactions_of(spark, *[{"id": id_, "mcc": 1, "date": time} for id_, time in enumerate(times)])
+    assert [row[2] for row in rows_of(forecast.forecast_volumes(transactions, 2019))] == pytest.approx(usual)
