@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import JOBS
-from cardsieve.plans.load import SOURCES, Source, load_sources
+from cardsieve.plans.load import SOURCES, Source, load_sources, table_census
 from cardsieve.plans.refresh import DEFAULT_RETRY_DELAY, Refresh
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, enforce_rate
 from cardsieve.session import build_session
@@ -60,10 +60,15 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replace the raw tables with a CSV delivery."""
+    """Replace the raw tables with a CSV delivery, and report the rows loaded."""
     return load_sources(spark, options.raw_dir, options.warehouse_dir, _sources(options), options.skip_missing)
 
 
+def census(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the rows and the null cells of each loaded table."""
+    return table_census(spark, options.warehouse_dir)
+
+
 def salvage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load transaction CSV files that hold broken records, and count the quarantined ones by reason."""
     _, quarantine = load_lines(read_lines(spark, options.path), Tables(spark, options.warehouse_dir))
@@ -121,6 +126,7 @@ def _parser() -> ArgumentParser:
 
     refreshing, loading = add(refresh, "raw_dir", "warehouse_dir"), add(load, "raw_dir", "warehouse_dir")
     detecting, validating, streaming = add(detect, "path"), add(validate, "data_dir"), add(stream)
+    add(census, "warehouse_dir")
     add(salvage, "path", "warehouse_dir")
     add(sql, "data_dir", "statement")
     add(compact, "warehouse_dir", "table")

@@ -1,5 +1,6 @@
 """Finding the keys that have too many rows for one task, and cutting them into ordered slices."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.cardsieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
+# Slicing costs a few more jobs. That pays for a key with this many of the smallest slices, or this share of the rows.
+_WORTHWHILE_SLICES = 20
+_WORTHWHILE_SHARE = 1 / 7
+
 # This bounds the sample, the cuts and every per-slice table, whatever the size of the data.
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
@@ -57,8 +62,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     """
     settings = rows.sparkSession.conf
     row_count = rows.count()
+    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = min(
-        row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
+        row_count // min_slice_rows,
         _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
         MAX_SLICES,
     )
@@ -79,7 +85,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     cut_keys, cuts_json, is_flooded = probes.select(
         cuts["_key"], F.to_json(cuts, _EXACT_JSON), F.size(floods) > 0
     ).first()
-    if not cut_keys:
+    worthwhile = min(_WORTHWHILE_SLICES * min_slice_rows, _WORTHWHILE_SHARE * row_count)
+    hot_keys = [hashed for hashed, count in Counter(cut_keys).items() if count * row_count / slices >= worthwhile]
+    if not hot_keys:
         return None
     constant_cuts = F.from_json(F.lit(cuts_json), probes.schema["probes"].dataType, _EXACT_JSON)
-    return Slicing(key.isin(sorted(set(cut_keys))), is_flooded, position, constant_cuts, len(cut_keys))
+    return Slicing(key.isin(hot_keys), is_flooded, position, constant_cuts, len(cut_keys))

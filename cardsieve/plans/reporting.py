@@ -87,14 +87,15 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
     Cards and customers grow with the data, so no broadcast is forced: Spark broadcasts them while
     they are small, and beyond that shuffles and splits hot keys.
     """
+    transactions = tables.transactions
     cards = tables.cards.select(F.col("id").alias("card_id"), "card_brand", "card_type")
     users = tables.users.select(F.col("id").alias("client_id"), "birth_year", "yearly_income")
     wide = (
-        standing.with_category(with_verdict(tables.transactions, tables.labels), tables.codes)
+        standing.with_category(with_verdict(transactions, tables.labels), tables.codes)
         .join(cards, "card_id", "left")
         .join(users, "client_id", "left")
     )
-    return target.replace(wide.select(*MART_COLUMNS), Layout(grain).sized_for(tables.transactions))
+    return target.replace(wide.select(*MART_COLUMNS), Layout(grain).sized_for(transactions))
 
 
 def merchant_directory(transactions: DataFrame) -> DataFrame:

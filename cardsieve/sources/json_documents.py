@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import IDENTIFIER, matches
-from cardsieve.operators.relational import newest
+from cardsieve.operators.relational import having, newest
 from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -33,28 +33,29 @@ def _parse_whole(documents: DataFrame, body: Column, kind: str) -> tuple[DataFra
 def label_members(documents: DataFrame) -> DataFrame:
     """One row per member of each document's `target` object, and at least one row per document.
 
-    Columns: doc_id; is_usable; transaction_id, null if the name is no id; is_fraud, null unless the
-    value is "Yes" or "No". Repeated names each give their row.
+    Columns: doc_id; is_usable; body, null unless the document is unusable; transaction_id, null if
+    the name is no id; is_fraud, null unless the value is "Yes" or "No". Repeated names each give a row.
     """
     parsed, document = _parse_whole(documents, F.col("body"), "struct<target: map<string, string>>")
-    members = parsed.select("doc_id", document["target"].alias("target")).select(
-        "doc_id", "target", F.col("target").isNotNull().alias("is_usable")
+    is_usable = F.col("target").isNotNull()
+    targets = parsed.withColumn("target", document["target"]).withColumns(
+        {"is_usable": is_usable, "body": F.when(~is_usable, F.col("body"))}
     )
     name, verdict = F.col("key"), F.trim("value")
-    return members.select("doc_id", "is_usable", F.explode_outer("target")).select(
+    return targets.select("doc_id", "is_usable", "body", F.explode_outer("target")).select(
         "doc_id",
         "is_usable",
+        "body",
         F.when(matches(name, IDENTIFIER), name.try_cast("long")).alias("transaction_id"),
         F.when(matches(verdict, "(?i:no)"), False).when(matches(verdict, "(?i:yes)"), True).alias("is_fraud"),
     )
 
 
 def load_label_documents(documents: DataFrame, labels: StoredTable, unusable: StoredTable) -> None:
-    """Replace `labels` with the flattened verdicts, and `unusable` with the documents that gave none."""
+    """Replace `labels` with the flattened verdicts, and `unusable` with the documents that cannot be read."""
     with staged(label_members(documents), "label-members") as members:
-        rejected = documents.join(members.where(~F.col("is_usable")), "doc_id", "left_semi")
-        unusable.replace(rejected.hint("rebalance"))
-        labels.replace(members.where(F.col("transaction_id").isNotNull()).drop("is_usable"))
+        unusable.replace(members.where(~F.col("is_usable")).select("doc_id", "body").hint("rebalance"))
+        labels.replace(having(members, "transaction_id").select("doc_id", "transaction_id", "is_fraud"))
 
 
 def code_members(documents: DataFrame) -> DataFrame:

@@ -48,5 +48,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat keys with a few dozen rows as hot, so that small tables take the paths built for huge ones."""
-    with scoped_settings(spark, {MIN_SLICE_ROWS_SETTING: "20"}):
+    with scoped_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield

@@ -76,13 +76,13 @@ def test_only_whole_and_valid_label_documents_are_usable(spark):
         None,
     ]
     members = label_members(small_frame(spark, enumerate(usable + unusable), "doc_id long, body string"))
-    assert rows_of(members.where("is_usable")) == [(0, True, 1, True), (1, True, None, None)]
+    assert rows_of(members.where("is_usable")) == [(0, True, None, 1, True), (1, True, None, None, None)]
 
 
-def test_unusable_label_documents_are_reported(spark, awkward_dir, tmp_path):
+def test_unusable_label_documents_are_reported(spark, awkward, awkward_dir, tmp_path):
     flatten_label_json(spark, awkward_dir, str(tmp_path))
     reported = Tables(spark, str(tmp_path)).raw("unusable_documents")
-    assert sorted(row.doc_id for row in reported.collect()) == [3, 4, 6, 7, 8, 9]
+    assert rows_of(reported) == [tuple(awkward["label_documents"][doc_id].values()) for doc_id in (3, 4, 6, 7, 8, 9)]
 
 
 def test_merging_category_documents_again_changes_nothing(spark, awkward_dir):

@@ -90,6 +90,21 @@ def test_rows_loaded_in_bulk_are_not_doubled_and_small_files_are_merged(spark, f
     assert ([row[0] for row in loaded], feed.result.files().count()) == ([1, 2, 3, 4], 3)
 
 
+def test_a_running_job_takes_in_deliveries_as_they_appear(spark, feed):
+    (feed.inbox / "card_transactions").mkdir(parents=True)
+    query = load_continuously(read_deliveries(spark, str(feed.inbox), "card_transactions"), feed.result, "1 second")
+    try:
+        for id_ in (1, 2):
+            write_parquet(feed.inbox / "draft", "card_transactions", [{"id": id_}])
+            (feed.inbox / "draft").rename(feed.inbox / "card_transactions" / str(id_))
+            # The first wait may end with a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(feed.result.read().select("id")) == [(1,), (2,)]
+
+
 def test_monthly_rates_equal_the_batch_report(spark, feed, awkward, awkward_dir):
     months = feed.replay(watch_monthly_rate, **{name: awkward[name] for name in ("card_transactions", "fraud_labels")})
     expected = rows_of(monthly_fraud_trend(spark, awkward_dir).drop("cumulative_fraud"))
