@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.analytics.standing import with_category
 from cardsieve.functions.rates import count_total, wide
 from cardsieve.operators.labels import labelled, pair_totals, pairs, rate_by, verdict_counts
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 RISK_ATTRIBUTES = ("mcc", "use_chip", "merchant_state", "hour_of_day", "card_type")

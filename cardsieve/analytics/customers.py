@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double
 from cardsieve.operators.labels import flag_fraud
 from cardsieve.operators.relational import having, once, sums
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.

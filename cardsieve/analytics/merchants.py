@@ -9,7 +9,7 @@ from cardsieve.operators.labels import fraudulent, labelled, verdict_counts
 from cardsieve.operators.measures import sum_before
 from cardsieve.operators.relational import attach, having
 from cardsieve.operators.sequences import annotate
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 _LIMIT_QUANTILES = {"p50_amount": 0.5, "p95_amount": 0.95, "p99_amount": 0.99}

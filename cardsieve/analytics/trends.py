@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.rates import unrounded_pct, wide
 from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.operators.relational import attach, having, once
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 DRIFT_ATTRIBUTES = ("mcc", "merchant_state", "use_chip")

@@ -12,7 +12,7 @@ from cardsieve.operators.labels import fraudulent
 from cardsieve.operators.measures import max_before
 from cardsieve.operators.relational import having
 from cardsieve.operators.sequences import annotate
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 

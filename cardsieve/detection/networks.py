@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.graphs import bipartite_pagerank, connected_components
 from cardsieve.operators.labels import flag_fraud, labelled, verdict_counts
 from cardsieve.operators.relational import attach, having, union_all
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 

@@ -38,7 +38,7 @@ class Location:
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self.spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total
 from cardsieve.operators.relational import having, once
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 MONTHS = range(12)

@@ -13,9 +13,9 @@ from cardsieve.models.traits import account_traits, payment_traits
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.operators.relational import having, in_id_range, once, union_all
+from cardsieve.scratch import materialize, staged
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.layout import dated_between
-from cardsieve.sources.scratch import materialize, staged
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)

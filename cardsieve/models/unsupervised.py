@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cardsieve.models.traits import level_sum, level_volumes, payment_traits
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.operators.relational import having, once
+from cardsieve.scratch import materialize
 from cardsieve.session import concurrently
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 HABITS = ("log_txns", "log_amount", "online_share", "night_share")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.operators.relational import sums
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def amount_histogram(rows: DataFrame, weights: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

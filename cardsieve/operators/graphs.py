@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.relational import attach
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total, rate_pct
 from cardsieve.operators.relational import once
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def stack(transactions: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.measures import sum_before
 from cardsieve.operators.sequences import annotate
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 # Bands of scores are half a percent wide, down to this score. All doubles fill fewer than 300,000 of them.
 _FINEST_SCORE = 1e-9

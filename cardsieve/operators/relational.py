@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:

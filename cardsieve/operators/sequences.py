@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.measures import Measure, Trailing, sum_before
 from cardsieve.operators.relational import sums
 from cardsieve.operators.slicing import Slicing, plan_slices
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import money_as_double
 from cardsieve.operators.relational import matching, newest, once
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
+from cardsieve.scratch import staged
 from cardsieve.sources.layout import fact_layout
-from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.files import Location
 from cardsieve.functions.money import with_money
 from cardsieve.operators.relational import union_all
 from cardsieve.schemas import SCHEMAS
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.csv_files import detect_schema, read_csv
-from cardsieve.sources.files import Location
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)

@@ -11,9 +11,9 @@ from cardsieve.functions.times import Moment, month_of
 from cardsieve.operators.labels import pair_totals, pairs, selection_with_verdict
 from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
+from cardsieve.scratch import folder_until_exit
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import dated_between, fact_layout, partitions_between
-from cardsieve.sources.scratch import folder_until_exit
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

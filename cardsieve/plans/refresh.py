@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.files import RecordLog
 from cardsieve.plans.load import SOURCES, Source, load_source, require_sources
 from cardsieve.plans.optimized import optimize
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, report_rate
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.session import concurrently, small_frame
-from cardsieve.sources.files import RecordLog
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)

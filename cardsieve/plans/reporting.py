@@ -12,9 +12,9 @@ from cardsieve.functions.rates import count_total
 from cardsieve.operators.labels import with_verdict
 from cardsieve.operators.relational import having, once, sums, union_all
 from cardsieve.plans.optimized import optimized_transactions
+from cardsieve.scratch import staged
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

@@ -12,8 +12,8 @@ from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.measures import next_value, previous_value, sum_before
 from cardsieve.operators.relational import newest
 from cardsieve.operators.sequences import Sequences, over_sequences
+from cardsieve.scratch import materialize
 from cardsieve.sources.layout import dated_between
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -92,8 +92,8 @@ def monthly_summary(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 def restate_summary(summary: StoredTable, transactions: DataFrame, labels: DataFrame, updates: DataFrame) -> None:
     """Set the `after` columns of a stored `monthly_summary`, given all updates since it was made.
 
-    Only updated transactions are recounted. Their change is added to the `before` columns, which
-    stay fixed, so repeating this changes nothing.
+    `labels` must still be those that it was made from. Only updated transactions are recounted. Their
+    change is added to the `before` columns, which stay fixed, so repeating this changes nothing.
     """
     verdicts = materialize(latest_verdicts(updates), "latest-verdicts")
     updated = verdicts.select(F.col("transaction_id").alias("id"), F.col("is_fraud").alias("verdict"))

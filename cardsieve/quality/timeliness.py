@@ -11,7 +11,7 @@ from cardsieve.functions.times import month_of
 from cardsieve.operators.relational import having, once
 from cardsieve.operators.slicing import with_steps_passed
 from cardsieve.plans.verdicts import latest_verdicts
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
 

@@ -9,8 +9,8 @@ from cardsieve.functions.money import money_as_double, with_money
 from cardsieve.functions.rates import count_total
 from cardsieve.operators.relational import attach, having, union_all
 from cardsieve.schemas import MONEY_COLUMNS
+from cardsieve.scratch import materialize
 from cardsieve.session import concurrently
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

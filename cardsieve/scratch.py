@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.sources.files import Location
+from cardsieve.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -9,7 +9,7 @@ from cardsieve.functions.times import parse_time
 from cardsieve.operators.measures import sum_before
 from cardsieve.operators.sequences import annotate
 from cardsieve.schemas import TRANSACTION_COLUMNS
-from cardsieve.sources.scratch import staged
+from cardsieve.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.operators.relational import having, newest
-from cardsieve.sources.scratch import staged
+from cardsieve.scratch import staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.sources.files import Location, RecordLog
+from cardsieve.files import Location, RecordLog
 from cardsieve.sources.layout import Layout, Period
 
 # The folder name that Spark gives to a null partition value.
@@ -157,11 +157,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, layout: Layout | None, kind: str) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
         folder = f"{kind}-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
+        path, writer = f"{self.path}/{folder}", rows.write.option("compression", "zstd")
         if layout is None:
-            rows.write.parquet(path)
+            writer.parquet(path)
             return [folder]
-        rows.write.partitionBy(layout.partition_column).parquet(path)
+        writer.partitionBy(layout.partition_column).parquet(path)
         names = Location(self.spark, path).names()
         return [f"{folder}/{name}" for name in names if name.startswith(layout.partition_column)]
 

@@ -4,10 +4,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.files import Location
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, SCHEMAS
-from cardsieve.sources.files import Location
-from cardsieve.sources.scratch import scratch_path
+from cardsieve.scratch import scratch_path
 from cardsieve.sources.stored_table import StoredTable
 
 

@@ -14,8 +14,8 @@ from cardsieve.functions.money import money_total
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import month_of
 from cardsieve.operators.relational import having, matching, once, sums
+from cardsieve.scratch import materialize
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import record, start
 

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.money import money_total
 from cardsieve.operators.relational import having, in_id_range, once, sums, union_all
 from cardsieve.plans.verdicts import VERDICT_ORDER
+from cardsieve.scratch import materialize
 from cardsieve.session import scoped_settings
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import is_pending, start
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.relational import in_id_range, matching, once
+from cardsieve.scratch import materialize
 from cardsieve.sources.layout import fact_layout
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import record, start
 

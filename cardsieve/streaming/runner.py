@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import SCHEMAS
-from cardsieve.sources.scratch import scratch_scope
+from cardsieve.scratch import scratch_scope
 from cardsieve.sources.stored_table import StoredTable
 
 DEFAULT_BATCH_BYTES = 64 * 2**30

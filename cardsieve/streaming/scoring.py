@@ -9,7 +9,7 @@ from cardsieve.models.scorecard import Scorecard
 from cardsieve.models.traits import payment_traits
 from cardsieve.operators.relational import having, in_id_range, matching, sums
 from cardsieve.plans.verdicts import VERDICT_ORDER
-from cardsieve.sources.scratch import materialize
+from cardsieve.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.runner import is_pending, record, start

@@ -1,11 +1,13 @@
 """Every job with an exact result agrees with an independent SQL statement run on DuckDB."""
 
+import re
+
 import pytest
 
 from cardsieve.crosscheck import crosscheck_statements
 from cardsieve.jobs import JOBS
 from cardsieve.session import scoped_settings
-from tests.compare import assert_equals_sql
+from tests.compare import assert_equals_sql, plan_of
 
 STATEMENTS = crosscheck_statements()
 
@@ -27,9 +29,11 @@ JOBS_ON_SEQUENCES = [
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
+def test_job_matches_its_sql_without_cross_joins_or_python(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
-    assert_equals_sql(JOBS[name](spark, folder), STATEMENTS[name], folder)
+    result = JOBS[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_equals_sql(result, STATEMENTS[name], folder)
 
 
 @pytest.mark.parametrize("name", JOBS_ON_SEQUENCES)

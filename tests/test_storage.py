@@ -7,10 +7,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.files import Location, RecordLog
+from cardsieve.scratch import materialize, scratch_scope, shared_folder, staged
 from cardsieve.session import small_frame
-from cardsieve.sources.files import Location, RecordLog
 from cardsieve.sources.layout import Layout
-from cardsieve.sources.scratch import materialize, scratch_scope, shared_folder, staged
 from cardsieve.sources.stored_table import StoredTable
 from tests.compare import rows_of
 from tests.frames import commit_fails
