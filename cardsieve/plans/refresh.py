@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 BUILD_STAGE = "build_optimized_table"
 VALIDATE_STAGE = "validate_fraud_rate"
+
+# The wait before a failed stage is tried again.
 DEFAULT_RETRY_DELAY = timedelta(minutes=2)
 
 

@@ -1,15 +1,13 @@
 """Loading transaction CSV files that may hold broken records, accounting for every line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double, parse_money
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.functions.times import parse_time
-from cardsieve.operators.measures import sum_before
-from cardsieve.operators.sequences import annotate
 from cardsieve.schemas import TRANSACTION_COLUMNS
-from cardsieve.scratch import staged
+from cardsieve.scratch import materialize, staged
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -23,15 +21,22 @@ _OPTIONAL_KEYS = ("client_id", "card_id", "merchant_id", "mcc")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path` as (file_name, line_no, line). Large files are split."""
+    """The lines of the text files at `path` as (file_name, line_no, line).
+
+    A large file is read in blocks by many tasks, each of which numbers its lines consecutively. Only
+    the blocks' line counts are shuffled, to learn how far to shift each block's numbers.
+    """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place_in_block"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    numbered = annotate(lines, ["file_name"], ["block", "place_in_block"], lines_before=sum_before(F.lit(1)))
-    return numbered.select("file_name", (F.col("lines_before") + 1).alias("line_no"), "line")
+    lines = materialize(lines, "text-lines")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = lines.groupBy("file_name", "block").agg((last_line_no - F.max("serial")).alias("shift"))
+    numbered = lines.join(materialize(shifts, "line-shifts"), ["file_name", "block"])
+    return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def test_trailing_sums_include_ties_and_span_any_number_of_slices(spark, events)
 
 
 def test_only_the_hot_key_is_cut_and_its_slices_are_balanced(spark):
-    rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
+    rows = spark.range(3_000_000, numPartitions=8).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
     slicing = plan_slices(rows, ["key"], ["id"])
     slices = slicing.spread(rows.where(slicing.is_hot)).groupBy("key", F.spark_partition_id()).count().collect()
     assert {row.key for row in slices} == {-1}

@@ -10,7 +10,7 @@ from tests.compare import rows_of
 RECORD = '7,2019-03-01 10:00:00,1,2,"$1,014.57",chip,3," Say ""hi"" ",ZK,01234,5411,"Bad PIN,Low funds"'
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, tiny_slices):
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     files = {"long.csv": [f"line {number}" * (number % 3) for number in range(900)], "short.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
