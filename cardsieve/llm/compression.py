@@ -33,7 +33,7 @@ class DictionaryPair:
     def of_fragments(cls, sought: Iterable[str], other: Iterable[str]) -> "DictionaryPair":
         """Dictionaries that hold the given fragments of `plain` text."""
         contents = code_points(pa.array(["\0\0".join(["", *fragments, "\0"]) for fragments in (sought, other)]))
-        return cls(_widen(contents[0]), _widen(contents[1]))
+        return cls(_widen(contents[0]).tobytes(), _widen(contents[1]).tobytes())
 
     def gains(self, texts: pa.Array, window_words: int) -> Ragged:
         """For each window of each text, how many bytes shorter it is with the first dictionary; at least 0."""
@@ -42,12 +42,15 @@ class DictionaryPair:
         last = spaces.spread(spaces.offsets[1:] - 1)
         number = np.arange(len(spaces.values))
         opens = (spaces.places() % window_words == 0) & (number < last)
-        windows = spaces.where(opens)
-        starts = (windows.values + 2) * BYTES_PER_CHARACTER
-        stops = (spaces.values[np.minimum(number + window_words, last)[opens]] + 1) * BYTES_PER_CHARACTER
+        starts, stops = spaces.values[opens] + 2, spaces.values[np.minimum(number + window_words, last)[opens]] + 1
         wide = _widen(characters.values)
-        framed = [_LEAD + wide[start:stop] + _TAIL for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
-        return windows.holding(np.maximum(_lengths(framed, self.other) - _lengths(framed, self.sought), 0))
+        # A window without any match in the first dictionary cannot gain from it, and is not compressed.
+        matches = np.flatnonzero(np.isin(_match_keys(wide), _match_keys(np.frombuffer(self.sought, wide.dtype))))
+        hopeful = np.searchsorted(matches, starts) < np.searchsorted(matches, stops - 1)
+        framed = [_LEAD + wide[start:stop].tobytes() + _TAIL for start, stop in zip(starts[hopeful], stops[hopeful])]
+        gains = np.zeros(len(starts), np.int64)
+        gains[hopeful] = np.maximum(_lengths(framed, self.other) - _lengths(framed, self.sought), 0)
+        return spaces.where(opens).holding(gains)
 
 
 def plain(texts: pa.Array) -> Ragged:
@@ -57,20 +60,24 @@ def plain(texts: pa.Array) -> Ragged:
     return spaced.where((spaced.values != _SPACE) | (spaced.previous() != _SPACE))
 
 
-def _widen(characters: np.ndarray) -> bytes:
+def _widen(characters: np.ndarray) -> np.ndarray:
     """Four bytes per character, which also depend on the two characters before it.
 
     A match costs about as many bytes as a short word has, so plain text would hide it in rounding.
     Widened, each further matching character saves four bytes, and chance matches of a letter or two vanish.
     """
     shifted = [np.roll(characters, back) * multiplier for back, multiplier in enumerate(_TRIGRAM_MULTIPLIERS)]
-    return np.bitwise_xor.reduce(shifted).astype("<u4").tobytes()
+    return np.bitwise_xor.reduce(shifted).astype("<u4")
+
+
+def _match_keys(wide: np.ndarray) -> np.ndarray:
+    """A short hash of each two widened characters in a row, the least that the compressor matches."""
+    return (wide[:-1] + 3 * wide[1:]) >> 12
 
 
 def _lengths(windows: list[bytes], content: bytes) -> np.ndarray:
-    # A target length turns off the entropy coding of literals, which is slow and gains nothing on hashes.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=17, window_log=17
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=14, chain_log=14, search_log=6, window_log=17
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
