@@ -110,15 +110,13 @@ def keep_languages(
     """The rows of `docs`, unchanged, whose `text` is in one of `languages`, by default any learned one.
 
     Texts without letters go, and so do those that score below `min_score`, as an unknown script does.
+    A model that has learned no language cannot judge, and rejects only the former.
     """
-    wanted = pa.array(sorted(set(model.languages if languages is None else languages) - {UNDETERMINED}), pa.string())
-    identify = partial(model._identify, model.false_positive_rates())
-
-    def accepts(texts: pa.Array) -> pa.Array:
-        lang, score = identify(texts).flatten()
-        return pc.and_(pc.is_in(lang, wanted), pc.greater_equal(score, min_score))
-
-    return docs.where(map_texts(accepts, "text", "boolean"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = model.identify("text")
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    return docs.where(guess["lang"].isin(wanted) & (guess["score"] >= min_score))
 
 
 def _ngrams(vocabulary: pa.Array, settings: LanguageSettings) -> Ragged:
