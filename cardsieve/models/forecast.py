@@ -1,101 +1,99 @@
 """Monthly transaction counts per category for the coming year.
 
-Most categories are too small to show their own season or trend. So the total is forecast first and
-then shared out; a category's own season counts only as far as its volume supports it.
+A category's level is always its own total of the year before. By default that year's months are
+repeated. Most categories are too small to show their own season or trend, though, so the total can
+instead follow the season of all categories, with or without their growth. A category is forecast that
+way only if doing so would have clearly beaten repeating in its earlier years.
 """
 
-from statistics import fmean
+from collections import defaultdict
+from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.rates import count_total
 from cardsieve.operators.relational import having, once
 from cardsieve.scratch import materialize
+from cardsieve.session import small_frame
 from cardsieve.sources.tables import Tables
 
 MONTHS = range(12)
 
-# A year counts this much as evidence, relative to the year after it.
+# A year's error counts this much, relative to that of the year after it.
 _YEARLY_DECAY = 0.6
-# The power to which last year's growth is expected to carry on.
-_GROWTH_DAMPING = 0.5
-# With this many transactions in a calendar month, a category's own season gets half the say.
-_SEASON_CREDIBILITY = 400
-# A spike is this many times the next highest count, after allowing a few transactions for chance.
-_SPIKE_FACTOR = 3
-_CHANCE_TXNS = 3
+# The common season and growth are medians over so many years, which a single odd year cannot move.
+_COMMON_YEARS = 3
+# Repeating stays unless another way's past error is below this share of its own.
+_CLEAR_GAIN = 0.95
+_WAYS = ("repeated", "seasonal", "growing")
 
 
 def forecast_volumes(transactions: DataFrame, year: int) -> DataFrame:
     """Twelve months of `year` for each code seen before it: `forecast_txns` and `actual_txns`."""
-    # Months are numbered from January of the forecast year, so the past is negative.
-    offset = 12 * (F.year("date") - year) + F.month("date") - 1
-    dated = once(having(transactions, "mcc", "date"), "mcc", offset.alias("offset"))
-    counts = materialize(_without_spikes(dated.groupBy("mcc", "offset").count()), "monthly-volumes")
-    is_past = F.col("offset") < 0
-    totals = dict(counts.where(is_past).groupBy("offset").agg(F.sum("count")).collect())
-
-    latest = max(totals, default=-1)
-    weight = F.pow(F.lit(_YEARLY_DECAY), F.floor((latest - F.col("offset")) / 12))
-    # Summed as decimals, so the forecast does not depend on the order of the rows.
-    evidence = F.when(is_past, (weight * F.col("count")).cast("decimal(24,6)"))
+    dated = once(having(transactions, "mcc", "date").where(F.year("date") <= year), "mcc", "date")
+    months = F.array(*[F.count_if(F.month("date") == month + 1) for month in MONTHS]).alias("months")
+    counts = materialize(dated.groupBy("mcc", F.year("date").alias("year")).agg(months), "monthly-volumes")
+
+    age, nothing = year - F.col("year"), F.array_repeat(F.lit(0), len(MONTHS))
+    # A category has one row per year in this window.
+    following = F.lead(F.struct("year", "months")).over(Window.partitionBy("mcc").orderBy("year"))
+    outcome = F.when(following["year"] == F.col("year") + 1, following["months"]).otherwise(nothing)
+
+    def option(rank: int, way: str) -> Column:
+        error = _total(F.zip_with(way, "outcome", lambda forecast, actual: F.abs(forecast - actual)))
+        # Summed as decimals, so the choice does not depend on the order of the rows.
+        past_error = F.sum(F.when(age > 1, F.pow(_YEARLY_DECAY, age) * error).otherwise(0).cast("decimal(24,6)"))
+        forecast = F.coalesce(F.max(F.when(age == 1, F.col(way))), nothing)
+        handicapped = past_error * (1.0 if rank else _CLEAR_GAIN)
+        return F.struct(handicapped.alias("error"), F.lit(rank).alias("rank"), forecast.alias("months"))
+
     categories = (
-        counts.groupBy("mcc")
+        _with_forecasts(counts, year)
+        .withColumn("outcome", outcome)
+        .groupBy("mcc")
         .agg(
-            F.sum(evidence).alias("own_total"),
-            F.array(*[count_total(F.when(F.pmod("offset", F.lit(12)) == m, evidence)) for m in MONTHS]).alias("own"),
-            F.array(*[count_total(F.when(F.col("offset") == m, F.col("count"))) for m in MONTHS]).alias("actual"),
+            F.least(*[option(rank, way) for rank, way in enumerate(_WAYS)])["months"].alias("forecast"),
+            F.coalesce(F.max(F.when(age == 0, F.col("months"))), nothing).alias("actual"),
+            F.min("year").alias("first_year"),
         )
-        .where(F.col("own_total").isNotNull())
+        .where(F.col("first_year") < year)
     )
-
-    pooled = [sum(_weight(at, latest) * totals[at] for at in sorted(totals) if at % 12 == m) for m in MONTHS]
-    month = F.col("month_index")
-    share = F.try_divide(F.col("own_total").cast("double"), F.lit(sum(pooled)))
-    usual = share * F.lit([float(volume) for volume in pooled])[month]
-    own_season = (F.col("own")[month] + _SEASON_CREDIBILITY) / (usual + _SEASON_CREDIBILITY)
     return categories.select("*", F.posexplode("actual").alias("month_index", "actual_txns")).select(
         "mcc",
-        F.make_date(F.lit(year), month + 1, F.lit(1)).alias("month"),
-        (F.lit(forecast_total(totals))[month] * share * own_season).alias("forecast_txns"),
+        F.make_date(F.lit(year), F.col("month_index") + 1, F.lit(1)).alias("month"),
+        F.get("forecast", "month_index").alias("forecast_txns"),
         "actual_txns",
     )
 
 
-def forecast_total(totals: dict[int, int]) -> list[float]:
-    """Months 0 to 11 from the counts of earlier months: recent level, times season, times growth."""
-    if not totals:
-        return [0.0 for _ in MONTHS]
-    latest = max(totals)
-    span = range(min(totals), latest + 1)
-
-    def weighted_mean(months: list[int] | range) -> float:
-        return fmean([totals.get(at, 0) for at in months], [_weight(at, latest) for at in months])
-
-    def volume(months: range) -> int:
-        return sum(totals.get(at, 0) for at in months)
-
-    season = [weighted_mean([at for at in span if at % 12 == month] or span) for month in MONTHS]
-    last_year, year_before = span[-12:], span[-24:-12]
-    level = volume(last_year) / sum(season[at % 12] for at in last_year)
-    has_two_years = len(year_before) == 12 and volume(year_before) > 0
-    growth = min(volume(last_year) / volume(year_before), 2.0) if has_two_years else 1.0
-    return [level * growth**_GROWTH_DAMPING * usual for usual in season]
+def _with_forecasts(counts: DataFrame, year: int) -> DataFrame:
+    """Add, to each category's years before `year`, what each of the ways would forecast for the year after."""
+    past = counts.where(F.col("year") < year).groupBy("year")
+    totals = dict(past.agg(F.array(*[F.sum(F.get("months", month)) for month in MONTHS])).collect())
+    common = [(known, *_common_pattern(totals, known)) for known in totals]
+    # The calendar bounds this table.
+    patterns = F.broadcast(small_frame(counts.sparkSession, common, "year int, season array<double>, growth double"))
+    levelled = counts.join(patterns, "year", "left").withColumn("level", _total(F.col("months")))
+    return levelled.withColumns(
+        {
+            "repeated": F.col("months").cast("array<double>"),
+            "seasonal": F.transform("season", lambda share: share * F.col("level")),
+            "growing": F.transform("season", lambda share: share * F.col("level") * F.col("growth")),
+        }
+    )
 
 
-def _without_spikes(counts: DataFrame) -> DataFrame:
-    """Level past months that tower over the same month of every other past year: they will not recur."""
-    is_past, count = F.col("offset") < 0, F.col("count")
-    # A category has one row per year in this window.
-    same_month = Window.partitionBy("mcc", F.pmod("offset", 12), is_past).orderBy(F.desc("count"))
-    runner_up = F.lead(count).over(same_month)
-    is_spike = is_past & (F.row_number().over(same_month) == 1) & (count > _SPIKE_FACTOR * (runner_up + _CHANCE_TXNS))
-    return counts.withColumn("count", F.when(is_spike, runner_up).otherwise(count))
+def _common_pattern(totals: dict[int, list[int]], year: int) -> tuple[list[float], float]:
+    """Each month's share of a year, and the yearly growth, of all categories as known at the end of `year`."""
+    volumes = defaultdict(int, {known: sum(months) for known, months in totals.items()})
+    recent = range(year - _COMMON_YEARS + 1, year + 1)
+    shares = [median(totals[at][month] / volumes[at] for at in recent if volumes[at]) for month in MONTHS]
+    growth = median(volumes[at] / volumes[at - 1] if volumes[at - 1] else 1.0 for at in recent)
+    return [share / (sum(shares) or 1) for share in shares], growth
 
 
-def _weight(month: int, latest: int) -> float:
-    return _YEARLY_DECAY ** ((latest - month) // 12)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def category_volume_forecast(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:

@@ -1,12 +1,13 @@
 """A fraud model that adds up one weight per trait: logistic regression on trait levels.
 
 Transactions with equal traits are tallied before fitting, so the data is read once and the
-iterations run on a table that stops growing with it. Scoring is a plain column expression, and the
-weights double as the reasons for a score.
+iterations run on a table that stops growing with it. Merchant categories, of which there may be any
+number, then get a credibility weight for the fraud that the other traits leave unexplained. Scoring is
+a join with those weights and a column expression, and the weights double as the reasons for a score.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -15,85 +16,119 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total
-from cardsieve.models.traits import TRAITS, LevelValues, Trait, level_sum, level_volumes
+from cardsieve.models.traits import TRAITS, UNKNOWN, LevelValues, Trait, level_sum, level_volumes, with_category_value
+from cardsieve.operators.relational import sums
+from cardsieve.scratch import materialize
 from cardsieve.session import small_frame
 from cardsieve.sources.stored_table import StoredTable
 
-# The size of a model. Levels rarer than this many others get no weight of their own.
-MAX_LEVELS = 2048
-
 # Strength of the pull of every weight towards 0; worth about this many cases of fraud.
 _PRIOR_PRECISION = 2.0
 # Sums across tasks differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_PLACES = 6
 # A model that has seen nothing assumes one fraud in this many transactions.
 _PRIOR_ODDS = 666
-_INTERCEPT = "intercept"
+_INTERCEPT, _CATEGORY = "intercept", "category"
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds of fraud: `intercept` plus `weights[trait][level]` for each trait."""
+    """Log-odds of fraud: `intercept`, plus `weights[trait][level]` for each trait, plus the category's weight.
+
+    `categories` holds that as `category_value` by `mcc`. It is None for a model that has learned nothing.
+    """
 
     intercept: float = -math.log(_PRIOR_ODDS)
     weights: LevelValues = field(default_factory=dict)
+    categories: DataFrame | None = None
 
     @classmethod
     def fit(cls, tallies: DataFrame) -> Self:
-        """Learn from stored rows of `traits`, `labelled_txns` and `fraud_txns`.
+        """Learn from stored rows of `traits`, `mcc`, `labelled_txns` and `fraud_txns`.
 
         The weights of each trait are centred, so 0 stands for the average transaction.
         """
         labelled, fraud = tallies.agg(count_total("labelled_txns"), count_total("fraud_txns")).first()
-        volumes = level_volumes(tallies, "labelled_txns") if 0 < fraud < labelled else {}
-        if not volumes:
+        if not 0 < fraud < labelled:
             return cls(math.log((fraud + 1) / (labelled - fraud + _PRIOR_ODDS)))
 
-        intercept, weights = _regress(tallies, _commonest_levels(volumes), fraud)
+        volumes = level_volumes(tallies, "labelled_txns")
+        features = [(trait, level) for trait in TRAITS for level in volumes.get(trait.name, ())]
+        base_log_odds = math.log(fraud / (labelled - fraud))
+        intercept, weights = _regress(tallies, features, fraud) if features else (base_log_odds, {})
         for trait, levels in weights.items():
             mean = sum(weight * volumes[trait][level] for level, weight in levels.items()) / labelled
             weights[trait] = {level: round(weight - mean, _WEIGHT_PLACES) for level, weight in levels.items()}
             intercept += mean
-        return cls(round(intercept, _WEIGHT_PLACES), weights)
+        model = cls(round(intercept, _WEIGHT_PLACES), weights)
+        return replace(model, categories=materialize(_category_weights(model.score(tallies)), "category-weights"))
 
     @classmethod
     def load(cls, table: StoredTable) -> Self:
+        rows, is_category = table.read(), F.col("trait") == _CATEGORY
         weights: LevelValues = {}
-        for trait, level, weight in table.read().collect():
+        for trait, level, weight in rows.where(~is_category).collect():
             weights.setdefault(trait, {})[level] = weight
-        return cls(weights.pop(_INTERCEPT)[""], weights)
+        categories = rows.where(is_category).selectExpr("try_cast(level AS long) AS mcc", "weight AS category_value")
+        return cls(weights.pop(_INTERCEPT)[""], weights, categories if table.tag("is_trained", True) else None)
+
+    @property
+    def is_trained(self) -> bool:
+        return self.categories is not None
 
     def save(self, table: StoredTable, **tags: Any) -> None:
         """Store the model as rows of trait, level and weight."""
-        rows = [(trait, *entry) for trait, levels in self.weights.items() for entry in levels.items()]
-        rows.append((_INTERCEPT, "", self.intercept))
-        table.replace(small_frame(table.spark, rows, "trait string, level string, weight double").coalesce(1), **tags)
-
-    def probability(self) -> Column:
-        """The probability of fraud of a row with `traits`."""
-        return 1 / (1 + F.exp(-self.intercept - level_sum(self.weights)))
+        entries = [(trait, *entry) for trait, levels in self.weights.items() for entry in levels.items()]
+        entries.append((_INTERCEPT, "", self.intercept))
+        rows = small_frame(table.spark, entries, "trait string, level string, weight double").coalesce(1)
+        if self.is_trained:
+            rows = rows.union(self.categories.select(F.lit(_CATEGORY), _category_level(), "category_value"))
+        table.replace(rows, is_trained=self.is_trained, **tags)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `fraud_score`, the probability of fraud, and `category_value` to rows with `traits` and `mcc`."""
+        if self.is_trained:
+            weighed = with_category_value(rows, self.categories)
+        else:
+            weighed = rows.withColumn("category_value", F.lit(0.0))
+        log_odds = self.intercept + level_sum(self.weights) + F.col("category_value")
+        return weighed.withColumn("fraud_score", 1 / (1 + F.exp(-log_odds)))
 
     def reasons(self) -> Column:
-        """A row's traits as structs of `contribution` to the log-odds, `trait` and `level`, greatest first."""
+        """A scored row's traits as structs of `contribution` to the log-odds, `trait` and `level`, greatest first."""
+
+        def reason(contribution: Column, trait: str, level: Column) -> Column:
+            return F.struct(contribution.alias("contribution"), F.lit(trait).alias("trait"), level.alias("level"))
 
-        def reason(trait: Trait) -> Column:
+        def of_trait(trait: Trait) -> Column:
             weights = self.weights.get(trait.name, {})
             level = F.coalesce(trait.look_up({level: level for level in weights}, "string"), F.lit("without a weight"))
-            contribution = F.zeroifnull(trait.look_up(weights))
-            return F.struct(contribution.alias("contribution"), F.lit(trait.name).alias("trait"), level.alias("level"))
+            return reason(F.zeroifnull(trait.look_up(weights)), trait.name, level)
+
+        of_category = reason(F.col("category_value"), _CATEGORY, _category_level())
+        return F.sort_array(F.array(*map(of_trait, TRAITS), of_category), asc=False)
+
+
+def _category_level() -> Column:
+    return F.coalesce(F.col("mcc").cast("string"), F.lit(UNKNOWN))
+
 
-        return F.sort_array(F.array(*map(reason, TRAITS)), asc=False)
+def _category_weights(scored_tallies: DataFrame) -> DataFrame:
+    """Each category's log odds ratio of observed to predicted fraud, pulled towards 0 where it has few cases."""
+    labelled = F.sum("labelled_txns")
 
+    def log_odds(fraud: Column) -> Column:
+        return F.log((fraud + _PRIOR_PRECISION) / (labelled - fraud + _PRIOR_PRECISION))
 
-def _commonest_levels(volumes: LevelValues) -> list[tuple[Trait, str]]:
-    levels = [(trait, level) for trait in TRAITS for level in volumes.get(trait.name, ())]
-    return sorted(levels, key=lambda pair: -volumes[pair[0].name][pair[1]])[:MAX_LEVELS]
+    weight = log_odds(F.sum("fraud_txns")) - log_odds(F.sum(F.col("labelled_txns") * F.col("fraud_score")))
+    return scored_tallies.groupBy("mcc").agg(F.round(weight, _WEIGHT_PLACES).alias("category_value"))
 
 
 def _regress(tallies: DataFrame, features: list[tuple[Trait, str]], fraud: int) -> tuple[float, LevelValues]:
     """The intercept and the weights of a binomial regression with one indicator per feature."""
     vocabulary = [f"{trait.name}={trait.levels.index(level)}" for trait, level in features]
-    cells = tallies.select(
+    summed = tallies.groupBy("traits").agg(*sums("labelled_txns", "fraud_txns"))
+    cells = summed.select(
         F.array(*[F.concat(F.lit(f"{trait.name}="), trait.unpacked()) for trait in TRAITS]).alias("levels"),
         (F.col("fraud_txns") / F.col("labelled_txns")).alias("label"),
         "labelled_txns",

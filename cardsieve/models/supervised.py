@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import Moment
 from cardsieve.models.scorecard import Scorecard
-from cardsieve.models.traits import account_traits, payment_traits
+from cardsieve.models.traits import DESCRIPTION, account_traits, payment_traits
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.operators.relational import having, in_id_range, once, union_all
@@ -26,7 +26,7 @@ SCORING_STARTS = date(2018, 1, 1)
 def train(tables: Tables, before: Moment) -> Scorecard:
     """Fit a model on the labelled transactions dated before `before`; no other label has a say."""
     examples = labelled(_describe(tables, None, before), tables.labels)
-    with staged(examples.groupBy("traits").agg(*verdict_counts()), "trait-tallies") as tallies:
+    with staged(examples.groupBy(*DESCRIPTION).agg(*verdict_counts()), "trait-tallies") as tallies:
         return Scorecard.fit(tallies)
 
 
@@ -34,7 +34,7 @@ def score(tables: Tables, model: Scorecard, start: Moment) -> DataFrame:
     """Each transaction from `start` on with its `fraud_score` and, to judge that by, `is_fraud`."""
     labels = in_id_range(tables.labels, "transaction_id", dated_between(tables.transactions, start, None))
     later = with_verdict(_describe(tables, start, None), labels)
-    return later.select("id", model.probability().alias("fraud_score"), "is_fraud")
+    return model.score(later).select("id", "fraud_score", "is_fraud")
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def explain_top_scores(described: DataFrame, model: Scorecard, percent: int = 1,
     `contribution` is in log-odds above the average transaction, and `odds_factor` is the same as a
     multiplier. The model is additive, so these are exact rather than an approximation of it.
     """
-    scored = materialize(once(described).withColumn("fraud_score", model.probability()), "scores")
+    scored = materialize(model.score(once(described)), "scores")
     return (
         mark_top_percent(scored, "fraud_score", percent)
         .where("is_top")
@@ -101,16 +101,13 @@ def cross_fitted_probabilities(transactions: DataFrame, labels: DataFrame, folds
     """
     dealt = with_verdict(payment_traits(transactions), labels).withColumn("fold", F.pmod(F.xxhash64("id"), folds))
     described = materialize(dealt, "described-transactions")
-    counted = having(described, "is_fraud").groupBy("fold", "traits").agg(*verdict_counts())
+    counted = having(described, "is_fraud").groupBy("fold", *DESCRIPTION).agg(*verdict_counts())
     with staged(counted, "trait-tallies") as tallies:
         models = concurrently(
             transactions.sparkSession, lambda fold: Scorecard.fit(tallies.where(F.col("fold") != fold)), range(folds)
         )
-    is_labelled = F.isnotnull("is_fraud").alias("is_labelled")
-    return union_all(
-        described.where(F.col("fold") == fold).select("id", is_labelled, model.probability().alias("fraud_probability"))
-        for fold, model in enumerate(models)
-    )
+    scored = union_all(model.score(described.where(F.col("fold") == fold)) for fold, model in enumerate(models))
+    return scored.selectExpr("id", "is_fraud IS NOT NULL AS is_labelled", "fraud_score AS fraud_probability")
 
 
 def _describe(tables: Tables, start: Moment | None, end: Moment | None) -> DataFrame:

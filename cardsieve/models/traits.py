@@ -1,8 +1,8 @@
 """The inputs of the models: traits of a transaction, each with a fixed list of readable levels.
 
 A transaction's levels are packed into one whole number, `traits`, as the digits of a mixed radix.
-So it takes eight bytes to shuffle, group or store all that a model knows about it. Level 0 stands
-for missing or unreadable values, so every transaction can be scored.
+Level 0 stands for missing or unreadable values, so every transaction can be scored. The merchant
+category has no fixed list, so `mcc` stays a column of its own, and what is learned about it is a table.
 """
 
 import math
@@ -19,8 +19,8 @@ from cardsieve.functions.rates import quotient, unrounded_pct
 
 UNKNOWN = "unknown"
 
-# Merchant category codes have four digits.
-_LAST_CODE = 9999
+# All that a model knows about a transaction.
+DESCRIPTION = ("traits", "mcc")
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +72,6 @@ PAYMENT_TRAITS = (
     _cases("errors", {"some": "errors <> ''", "none": "true"}),
     # A sale abroad has a country as its state and no zip; an online sale has neither.
     _cases("place", {"domestic": "zip <> ''", "abroad": "merchant_state <> ''", "no address": "true"}),
-    Trait("category", f"IF(mcc BETWEEN 1 AND {_LAST_CODE}, mcc, NULL)", (UNKNOWN, *map(str, range(1, _LAST_CODE + 1)))),
 )
 ACCOUNT_TRAITS = (
     _cases("whereabouts", {"home state": "is_at_home", "away from home": "NOT is_at_home"}),
@@ -88,12 +87,12 @@ LevelValues = dict[str, dict[str, float]]
 
 
 def payment_traits(transactions: DataFrame) -> DataFrame:
-    """Each row's `id` and the `traits` that the transaction alone gives. This also works on a stream."""
-    return _with_payment_traits(transactions).select("id", "traits")
+    """Each row's `id`, `mcc` and the `traits` that the transaction alone gives. This also works on a stream."""
+    return _with_payment_traits(transactions).select("id", *DESCRIPTION)
 
 
 def account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame) -> DataFrame:
-    """Each row's `id` and the `traits` of the transaction, its card and its customer."""
+    """Each row's `id`, `mcc` and the `traits` of the transaction, its card and its customer."""
     card_facts = cards.select(
         F.col("id").alias("card_id"),
         F.col("client_id").alias("owner_id"),
@@ -111,7 +110,7 @@ def account_traits(transactions: DataFrame, cards: DataFrame, users: DataFrame)
         .join(card_facts, "card_id", "left")
         .join(user_facts, "client_id", "left")
         .withColumns(facts)
-        .select("id", sum([trait.packed() for trait in ACCOUNT_TRAITS], F.col("traits")).alias("traits"))
+        .select("id", sum([trait.packed() for trait in ACCOUNT_TRAITS], F.col("traits")).alias("traits"), "mcc")
     )
 
 
@@ -131,6 +130,13 @@ def level_sum(values: LevelValues) -> Column:
     return sum(terms, F.lit(0.0))
 
 
+def with_category_value(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the `category_value` that `values` has for each row's `mcc`, or else 0. Null is a category too."""
+    by_code = values.select(F.col("mcc").alias("_code"), "category_value")
+    joined = rows.join(by_code, F.col("mcc").eqNullSafe(F.col("_code")), "left").drop("_code")
+    return joined.fillna({"category_value": 0.0})
+
+
 def _with_payment_traits(transactions: DataFrame) -> DataFrame:
     prepared = transactions.withColumns({"hour": F.hour("date"), "use_chip": F.lower("use_chip")})
     return prepared.withColumn("traits", sum(trait.packed() for trait in PAYMENT_TRAITS))

@@ -7,7 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.models.traits import level_sum, level_volumes, payment_traits
+from cardsieve.models.traits import DESCRIPTION, level_sum, level_volumes, payment_traits, with_category_value
 from cardsieve.operators.ranking import mark_top_percent
 from cardsieve.operators.relational import having, once
 from cardsieve.scratch import materialize
@@ -25,11 +25,15 @@ def anomaly_scores(transactions: DataFrame, review_percent: int = 1) -> DataFram
     of how many times rarer its level is than the trait's most common one.
     """
     described = materialize(once(payment_traits(transactions)), "described-transactions")
+    counts = materialize(described.groupBy(*DESCRIPTION).count(), "trait-counts")
     rarities = {}
-    for trait, volumes in level_volumes(described.groupBy("traits").count(), "count").items():
+    for trait, volumes in level_volumes(counts, "count").items():
         most = max(volumes.values())
         rarities[trait] = {level: math.log(most / volume) for level, volume in volumes.items()}
-    scores = described.select("id", level_sum(rarities).alias("anomaly_score"))
+    categories = counts.groupBy("mcc").agg(F.sum("count").alias("volume"))
+    rarity = F.log(categories.agg(F.max("volume")).scalar() / F.col("volume"))
+    rated = with_category_value(described, materialize(categories.withColumn("category_value", rarity), "rarities"))
+    scores = rated.select("id", (level_sum(rarities) + F.col("category_value")).alias("anomaly_score"))
     return mark_top_percent(scores, "anomaly_score", review_percent).withColumnRenamed("is_top", "for_review")
 
 

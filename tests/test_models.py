@@ -140,3 +140,27 @@ def test_the_forecast_repeats_a_yearly_peak_but_not_a_single_spike(spark):
     times = [datetime(*month, 1) for month, size in sizes.items() for _ in range(size)] + [None]
     transactions = transactions_of(spark, *[{"id": id_, "mcc": 1, "date": time} for id_, time in enumerate(times)])
     assert [row[2] for row in rows_of(forecast.forecast_volumes(transactions, 2019))] == pytest.approx(usual)
+
+
+def test_the_forecast_follows_a_lasting_rise_and_a_new_category(spark):
+    sizes = {(1, year): 10 for year in range(2014, 2018)} | {(1, 2018): 40, (2, 2018): 20}
+    sales = [(code, datetime(year, month, 1)) for (code, year), n in sizes.items() for month in [*range(1, 13)] * n]
+    transactions = transactions_of(spark, *[{"id": n, "mcc": code, "date": at} for n, (code, at) in enumerate(sales)])
+    assert [row[2] for row in rows_of(forecast.forecast_volumes(transactions, 2019))] == [40] * 12 + [20] * 12
+
+
+@pytest.mark.parametrize(("risky", "usual"), [(15_001, 15_000), (0, -7)])
+def test_a_risky_category_is_found_whatever_its_code(spark, tmp_path, risky, usual):
+    sales = [{"id": n, "mcc": usual if n % 11 else risky, "date": datetime(2016 + n % 4, 1, 1)} for n in range(2000)]
+    labels = [{"transaction_id": n, "is_fraud": n % 33 == 0} for n in range(2000)]
+    folder = write_tables(tmp_path, {"card_transactions": sales, "fraud_labels": labels})
+    anomalies = unsupervised.transaction_anomaly_scores(spark, folder)
+    rows = supervised.fraud_classifier(spark, folder).join(anomalies, "id").toPandas()
+    assert min(area_under_roc(rows[score], rows.is_fraud) for score in ("fraud_score", "anomaly_score")) > 0.9
+
+
+def test_a_rare_risky_category_among_thousands_gets_its_weight(spark):
+    common = spark.range(3000).selectExpr("0L AS traits", "id AS mcc", "200L AS labelled_txns", "id % 2 AS fraud_txns")
+    tallies = common.union(spark.sql("SELECT 0L, 123456L, 12L, 8L"))
+    scores = dict(rows_of(Scorecard.fit(tallies).score(tallies).select("mcc", "fraud_score")))
+    assert scores.pop(123456) > 5 * max(scores.values())
