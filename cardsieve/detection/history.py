@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import cents
 from cardsieve.functions.rates import quotient, unrounded_pct, wide
 from cardsieve.functions.times import epoch_micros
-from cardsieve.operators.labels import with_verdict
+from cardsieve.operators.labels import verdict_counts, with_verdict
 from cardsieve.operators.measures import Trailing, next_value, previous_value, sum_before, sum_within
-from cardsieve.operators.relational import having
+from cardsieve.operators.relational import attach, having, once
 from cardsieve.operators.sequences import Sequences, annotate, over_sequences
 from cardsieve.sources.tables import Tables
 
@@ -95,18 +95,18 @@ def amount_outliers(transactions: DataFrame, min_history: int = 20, min_z: int =
 
 
 def prior_merchant_rates(transactions: DataFrame, labels: DataFrame, days: int = 90) -> DataFrame:
-    """Each transaction with its merchant's fraud rate over the `days` calendar days before its own."""
-    dated = transactions.withColumn("day", F.unix_date(F.to_date("date")))
-
-    def measure(sales: DataFrame, by_merchant: Sequences) -> DataFrame:
-        return by_merchant.trailing_sums(
-            with_verdict(sales, labels),
-            prior_labelled=sum_within(days, F.isnotnull("is_fraud").cast("int"), delay=1),
-            prior_fraud=sum_within(days, F.col("is_fraud").cast("int"), delay=1),
-        )
+    """Each transaction with its merchant's fraud rate over the `days` calendar days before its own.
 
-    sales = having(dated, "merchant_id", "date").select("id", "merchant_id", "day")
-    return over_sequences(sales, ["merchant_id"], ["day", "id"], measure, like=dated).select(
+    The window runs over daily totals, so the calendar bounds it however busy a merchant is.
+    """
+    day = F.unix_date(F.to_date("date")).alias("day")
+    sales = having(transactions, "merchant_id", "date").select("id", "merchant_id", day)
+    priors = Sequences(["merchant_id"], ["day"]).trailing_sums(
+        with_verdict(sales, labels).groupBy("merchant_id", "day").agg(*verdict_counts()),
+        prior_labelled=sum_within(days, F.col("labelled_txns"), delay=1),
+        prior_fraud=sum_within(days, F.col("fraud_txns"), delay=1),
+    )
+    return attach(once(sales), priors, ["merchant_id", "day"]).select(
         "id",
         "merchant_id",
         "prior_labelled",

@@ -39,7 +39,7 @@ class Sequences:
         """Add one column per sum of whole numbers to rows that have no copies.
 
         The first `order` column is the time: a whole number, never null, in the unit of the lengths.
-        At least one more must follow it.
+        Where keys may be sliced, at least one more must follow it.
 
         A sum is all that has entered minus all that has left. These two growing frames take one
         pass, whereas a sliding frame would be added up anew for every row.

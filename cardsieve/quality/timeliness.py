@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.constants import constant
-from cardsieve.functions.rates import count_total, unrounded_pct
+from cardsieve.functions.rates import unrounded_pct
 from cardsieve.functions.times import month_of
 from cardsieve.operators.relational import having, once
 from cardsieve.operators.slicing import with_steps_passed
@@ -56,27 +56,26 @@ def verdict_delays(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def volume_gaps(transactions: DataFrame, weeks: int = 4) -> DataFrame:
-    """Each day's transactions beside the mean of the same weekday in the `weeks` before.
+    """Every day from the first to the last, beside the mean of the last `weeks` same weekdays that had rows.
 
     A gap is a day with under half of that mean and, taking counts as Poisson, more than three
-    standard deviations below it. A day with no rows at all shows as long as any are expected.
+    standard deviations below it. So an outage is flagged for as long as it lasts. A weekday that has
+    had no rows yet has no `expected_txns`.
     """
     days = once(having(transactions, "date"), F.to_date("date").alias("day")).groupBy("day").count()
-    later, txns, expected = F.col("weeks_later"), F.col("txns"), F.col("expected_txns")
-    # One row per day is left, so this window needs no partitioning.
-    last_day = F.max(F.when(txns > 0, F.col("txn_date"))).over(Window.partitionBy())
-    return (
-        days.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
-        .groupBy(F.date_add("day", 7 * later).alias("txn_date"))
-        .agg(
-            count_total(F.when(later == 0, F.col("count"))).alias("txns"),
-            (count_total(F.when(later > 0, F.col("count"))) / weeks).alias("expected_txns"),
-        )
-        .withColumn("is_due", F.col("txn_date") <= last_day)
-        .where("is_due")
-        .drop("is_due")
-        .withColumn("is_gap", txns < F.least(expected / 2, expected - 3 * F.sqrt(expected)))
-    )
+    # One row per day is left, so the calendar bounds these windows.
+    day_before_next = F.coalesce(F.lead("day").over(Window.orderBy("day")) - 1, "day")
+    recent_mean = F.avg("count").over(Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(1 - weeks, 0))
+    stretches = days.withColumns({"until": day_before_next, "recent_mean": recent_mean})
+    calendar = stretches.withColumn("txn_date", F.explode(F.sequence("day", "until")))
+    has_rows = F.col("txn_date") == F.col("day")
+    earlier = Window.partitionBy(F.weekday("txn_date")).orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
+    expected = F.col("expected_txns")
+    return calendar.select(
+        "txn_date",
+        F.when(has_rows, F.col("count")).otherwise(0).alias("txns"),
+        F.last(F.when(has_rows, F.col("recent_mean")), ignorenulls=True).over(earlier).alias("expected_txns"),
+    ).withColumn("is_gap", (F.col("txns") < F.least(expected / 2, expected - 3 * F.sqrt(expected))).eqNullSafe(True))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
