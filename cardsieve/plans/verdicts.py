@@ -10,10 +10,10 @@ from cardsieve.functions.rates import count_total, rate_pct
 from cardsieve.functions.times import Moment, month_of, wall_clock
 from cardsieve.operators.labels import labelled, verdict_counts, with_verdict
 from cardsieve.operators.measures import next_value, previous_value, sum_before
-from cardsieve.operators.relational import newest
+from cardsieve.operators.relational import having, newest
 from cardsieve.operators.sequences import Sequences, over_sequences
 from cardsieve.scratch import materialize
-from cardsieve.sources.layout import dated_between
+from cardsieve.sources.layout import clustered, dated_between
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -34,8 +34,8 @@ def current_labels(labels: DataFrame) -> DataFrame:
 
 def overrule(labels: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The labels after one verdict per transaction has inserted, replaced or deleted them."""
-    standing = verdicts.where(F.col("is_fraud").isNotNull()).select(labels.columns)
-    return labels.join(verdicts, "transaction_id", "left_anti").unionByName(standing)
+    untouched = labels.join(verdicts, "transaction_id", "left_anti")
+    return untouched.unionByName(having(verdicts, "is_fraud"), allowMissingColumns=True).select(labels.columns)
 
 
 def merge_verdicts(labels: StoredTable, decisions: StoredTable, updates: DataFrame) -> None:
@@ -46,7 +46,7 @@ def merge_verdicts(labels: StoredTable, decisions: StoredTable, updates: DataFra
     """
     known = decisions.create_if_missing(updates.schema).read()
     decisions.replace(latest_verdicts(known.unionByName(updates)))
-    labels.replace(overrule(labels.read(), decisions.read()), one_per_transaction=True)
+    labels.replace(clustered(overrule(labels.read(), decisions.read()), "transaction_id"), one_per_transaction=True)
 
 
 def verdict_periods(updates: DataFrame) -> DataFrame:
@@ -92,27 +92,22 @@ def monthly_summary(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 def restate_summary(summary: StoredTable, transactions: DataFrame, labels: DataFrame, updates: DataFrame) -> None:
     """Set the `after` columns of a stored `monthly_summary`, given all updates since it was made.
 
-    `labels` must still be those that it was made from. Only updated transactions are recounted. Their
-    change is added to the `before` columns, which stay fixed, so repeating this changes nothing.
+    The months that the updates touch are recounted from the verdicts in force. So it does not matter
+    whether `labels` already hold the updates, and repeating this changes nothing.
     """
     verdicts = materialize(latest_verdicts(updates), "latest-verdicts")
-    updated = verdicts.select(F.col("transaction_id").alias("id"), F.col("is_fraud").alias("verdict"))
-    affected = with_verdict(
-        transactions.join(updated, "id", "left_semi"), labels.join(verdicts, "transaction_id", "left_semi")
-    )
-    changes = (
-        affected.join(updated, "id")
-        .groupBy(month_of("date").alias("month"))
-        .agg(
-            (F.count("verdict") - F.count("is_fraud")).alias("labelled_change"),
-            (F.count_if("verdict") - F.count_if("is_fraud")).alias("fraud_change"),
-        )
-    )
+    month = F.col("month")
+    monthly = transactions.select("id", month_of("date").alias("month"))
+    updated = monthly.join(verdicts, F.col("id") == F.col("transaction_id"), "left_semi")
+    # The calendar bounds the number of months.
+    touched = {row.month for row in updated.select("month").distinct().select(month.cast("string")).collect()}
+    affected = monthly.where(month.isNull() | month.cast("string").isin(touched - {None}))
+    recounted = with_verdict(affected, overrule(labels, verdicts)).groupBy("month").agg(*verdict_counts())
     counts = ("labelled", "fraud")
-    months = summary.read().unionByName(changes, allowMissingColumns=True).groupBy("month")
+    months = summary.read().unionByName(recounted, allowMissingColumns=True).groupBy("month")
     restated = months.agg(
         *[count_total(f"{name}_before").alias(f"{name}_before") for name in counts],
-        *[(count_total(f"{name}_before") + count_total(f"{name}_change")).alias(f"{name}_after") for name in counts],
+        *[F.coalesce(F.max(f"{name}_txns"), F.max(f"{name}_after")).alias(f"{name}_after") for name in counts],
     )
     summary.replace(restated.withColumn("rate_after_pct", rate_pct("fraud_after", "labelled_after")))
 

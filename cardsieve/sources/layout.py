@@ -27,9 +27,9 @@ _MIN_PIECE_ROWS = 50_000
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per calendar period of `time_column`, with each file sorted by `cluster_by`.
+    """One folder per calendar period of `time_column`, whose files hold disjoint, sorted ranges of `cluster_by`.
 
-    `pieces` names the periods that are too large for one writer, and how many share each of them.
+    `pieces` names the periods that are too large for one writer, and how many should share each of them.
     """
 
     grain: str = "month"
@@ -63,17 +63,12 @@ class Layout:
         return replace(self, pieces=[(period, size // piece) for period, size in sizes.items() if size >= 2 * piece])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for writing.
-
-        Rebalancing gives a quiet period a single file and spreads a busy one over many tasks.
-        Sorting makes Parquet's row-group and page statistics selective on the cluster columns.
-        """
-        return (
-            rows.withColumns({self.partition_column: self.period_of(self.time_column), "_piece": self._piece()})
-            .hint("rebalance", self.partition_column, "_piece")
-            .drop("_piece")
-            .sortWithinPartitions(self.partition_column, *self.cluster_by)
-        )
+        """Prepare rows for writing, so that a quiet period gets few files and a busy one many writers."""
+        dated = rows.withColumn(self.partition_column, self.period_of(self.time_column))
+        if self.cluster_by:
+            return clustered(dated, self.partition_column, *self.cluster_by, self.time_column, may_merge=not self.pieces)
+        spread = dated.withColumn("_piece", self._piece()).hint("rebalance", self.partition_column, "_piece")
+        return spread.drop("_piece").sortWithinPartitions(self.partition_column)
 
     def _sizes(self, rows: DataFrame) -> dict[Period, int]:
         """The rows per period. The calendar bounds the number of periods."""
@@ -81,12 +76,27 @@ class Layout:
         return dict(counts.select(F.col("period").cast("string"), "count").collect())
 
     def _piece(self) -> Column:
-        """Copies differ only in the task that reads them. A retried task gives every row the same piece."""
-        own_period, scatter = self.period_of(self.time_column), F.xxhash64("*", F.spark_partition_id())
-        choices = [F.when(own_period.eqNullSafe(period), F.pmod(scatter, count)) for period, count in self.pieces]
+        own_period = self.period_of(self.time_column)
+        choices = [F.when(own_period.eqNullSafe(period), F.pmod(_scatter(), count)) for period, count in self.pieces]
         return F.coalesce(*choices, F.lit(0))
 
 
+def clustered(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFrame:
+    """Give each writer its own sorted range of `columns`, so that Parquet's statistics rule out whole files.
+
+    A value that is too frequent for one writer is shared among several. There is a range per shuffle
+    partition, and with `may_merge` adaptive execution joins those that compress to little.
+    """
+    fixed_count = [] if may_merge else [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
+    ranges = rows.withColumn("_scatter", _scatter()).repartitionByRange(*fixed_count, *columns, "_scatter")
+    return ranges.drop("_scatter").sortWithinPartitions(*columns)
+
+
+def _scatter() -> Column:
+    """Copies differ only in the task that reads them. A retried task gives every row the same number."""
+    return F.xxhash64("*", F.spark_partition_id())
+
+
 def fact_layout(grain: str = "month") -> Layout:
     """The layout of the fact table: partitioned by date, clustered by category and state."""
     return Layout(grain, "date", ("mcc", "merchant_state"))
