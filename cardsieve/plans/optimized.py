@@ -19,9 +19,6 @@ from cardsieve.sources.tables import Tables
 
 YEAR_START, YEAR_END = date(2015, 1, 1), date(2016, 1, 1)
 
-# Up to this many codes are handed to the scan as a filter; more are matched by a join.
-_MAX_PUSHED_CODES = 1000
-
 
 def optimize(transactions: DataFrame, target: StoredTable, grain: str = "month") -> StoredTable:
     """Replace `target` with every row, partitioned by date and clustered by category and state.
@@ -53,14 +50,10 @@ def period_trend(transactions: DataFrame, labels: DataFrame, start: Moment, end:
 def in_category_and_state(transactions: DataFrame, codes: DataFrame, category: str, state: str) -> DataFrame:
     """The rows of one category in one state.
 
-    The category is resolved to its codes first, so that both cluster columns filter the scan.
+    The category is first looked up in the short, fixed list of codes, so that both cluster columns filter the scan.
     """
-    wanted = codes.where(F.col("description") == category).select(F.col("mcc_code").alias("mcc"))
-    listed = [row.mcc for row in wanted.take(_MAX_PUSHED_CODES + 1)]
-    in_state = transactions.where(F.col("merchant_state") == state)
-    if len(listed) <= _MAX_PUSHED_CODES:
-        return in_state.where(F.col("mcc").isin(listed))
-    return in_state.join(wanted, "mcc", "left_semi")
+    wanted = [row.mcc_code for row in codes.where(F.col("description") == category).select("mcc_code").collect()]
+    return transactions.where((F.col("merchant_state") == state) & F.col("mcc").isin(wanted))
 
 
 def scan_cost(table: StoredTable, start: Moment, end: Moment) -> DataFrame:

@@ -35,13 +35,19 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in frame.toArrow().columns], strict=True))
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def file_ranges(folder: Path, column: str) -> list[tuple]:
+    """The least and the greatest value of `column` in each Parquet file under `folder`, in order."""
+    columns = [pd.read_parquet(file)[column] for file in folder.rglob("*.parquet")]
+    return sorted((values.min(), values.max()) for values in columns)
+
+
 def in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]

@@ -12,11 +12,12 @@ from cardsieve.jobs import JOBS
 from cardsieve.plans.optimized import in_category_and_state, optimize, period_trend, scan_cost_comparison
 from cardsieve.quality.copies import compare_copy
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
+from cardsieve.session import scoped_settings
 from cardsieve.sources.layout import dated_between
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_tables
-from tests.compare import assert_equals_sql, in_order, plan_of, rows_of
+from tests.compare import assert_equals_sql, file_ranges, in_order, plan_of, rows_of
 from tests.frames import transactions_of
 
 
@@ -53,6 +54,14 @@ def test_a_month_flooded_with_copies_is_shared_among_writers(spark, tmp_path, fl
     assert sum(sizes) == 600_000 and max(sizes) < 200_000
 
 
+def test_statistics_rule_out_most_files_of_a_large_month(spark, tmp_path):
+    rows = spark.range(80_000).selectExpr("id", "id % 100 AS mcc", "make_timestamp_ntz(2019, 1, 1, 0, 0, 0) AS date")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        optimize(rows.unionByName(transactions_of(spark), allowMissingColumns=True), StoredTable(spark, str(tmp_path)))
+    ranges = file_ranges(tmp_path, "mcc")
+    assert len(ranges) == 8 and sum(low <= 40 <= high for low, high in ranges) <= 2
+
+
 def test_a_lookup_hands_both_cluster_columns_to_the_scan(warehouse):
     plan = plan_of(in_category_and_state(warehouse.transactions, warehouse.codes, "Fuel Counters", "ZK"))
     assert "EqualTo(merchant_state,ZK)" in plan and "In(mcc, [1,2])" in plan
