@@ -65,8 +65,8 @@ def load(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def census(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Count the rows and the null cells of each loaded table."""
-    return table_census(spark, options.warehouse_dir)
+    """Count the rows and the null cells of each loaded table, or of each column."""
+    return (column_census if options.columns else table_census)(spark, options.warehouse_dir)
 
 
 def salvage(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -126,7 +126,7 @@ def _parser() -> ArgumentParser:
 
     refreshing, loading = add(refresh, "raw_dir", "warehouse_dir"), add(load, "raw_dir", "warehouse_dir")
     detecting, validating, streaming = add(detect, "path"), add(validate, "data_dir"), add(stream)
-    add(census, "warehouse_dir")
+    add(census, "warehouse_dir").add_argument("--columns", action="store_true", help="list each column with its type")
     add(salvage, "path", "warehouse_dir")
     add(sql, "data_dir", "statement")
     add(compact, "warehouse_dir", "table")

@@ -1,4 +1,4 @@
-"""Loading the registered CSV sources of a raw folder into the warehouse."""
+"""Loading the registered CSV and JSON sources of a raw folder into the warehouse."""
 
 import logging
 from collections.abc import Sequence
@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.files import Location
 from cardsieve.functions.money import with_money
-from cardsieve.operators.relational import union_all
+from cardsieve.operators.relational import sums, union_all
 from cardsieve.schemas import SCHEMAS
 from cardsieve.session import concurrently, small_frame
-from cardsieve.sources.csv_files import detect_schema, read_csv
+from cardsieve.sources.csv_files import read_by_header
+from cardsieve.sources.json_documents import JSON_READERS
+from cardsieve.sources.layout import clustered
 from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -20,11 +23,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Source:
-    """A CSV file, or a folder of parts, in the raw folder and the table that it replaces.
+    """A file, or a folder of parts, in the raw folder and the table that it replaces.
 
-    `name` and `stage` stand for it in the reports of a refresh. With `detect`, or for a table that
-    has no declared schema, the types are detected from the text. `multiline` allows line breaks
-    inside quoted fields.
+    It is CSV, with columns matched by name, unless it holds labels or codes and its name ends in `.json`.
+    `name` and `stage` stand for it in the reports of a refresh. Columns that are not declared, or with
+    `detect` all, get their types from the text. `multiline` allows line breaks inside quoted fields.
+    The table's files hold disjoint ranges of `cluster_by`.
     """
 
     file_name: str
@@ -33,17 +37,29 @@ class Source:
     stage: str
     detect: bool = False
     multiline: bool = False
+    cluster_by: tuple[str, ...] = ()
 
     def location(self, spark: SparkSession, raw_dir: str) -> Location:
         return Location(spark, f"{raw_dir}/{self.file_name}")
 
+    def read(self, spark: SparkSession, raw_dir: str) -> DataFrame:
+        """All rows of the source, with money as numbers."""
+        path = self.location(spark, raw_dir).uri
+        if self.file_name.endswith(".json") and self.table in JSON_READERS:
+            return JSON_READERS[self.table](spark, path)
+        declared = StructType() if self.detect else SCHEMAS.get(self.table, StructType())
+        return with_money(read_by_header(spark, path, declared, self.multiline))
+
+
+# Ids rise with time, so in this order one period's labels lie in few files.
+_LABEL_KEY = ("transaction_id",)
 
 SOURCES = (
     Source("card_transactions.csv", "card_transactions", name="transactions", stage="load_transactions"),
     Source("cards.csv", "cards", name="cards", stage="load_cards"),
     Source("card_users.csv", "card_users", name="users", stage="load_users"),
     Source("mcc_codes.csv", "mcc_codes", name="mcc_codes", stage="load_mcc_codes"),
-    Source("fraud_labels.csv", "fraud_labels", name="labels", stage="load_fraud_labels"),
+    Source("fraud_labels.csv", "fraud_labels", name="labels", stage="load_fraud_labels", cluster_by=_LABEL_KEY),
 )
 
 
@@ -59,12 +75,10 @@ def require_sources(spark: SparkSession, raw_dir: str, sources: Sequence[Source]
 
 
 def load_source(spark: SparkSession, raw_dir: str, warehouse_dir: str, source: Source) -> int:
-    """Replace a table with all rows of its source, money as numbers, and return the rows stored."""
-    path = source.location(spark, raw_dir).uri
-    is_declared = source.table in SCHEMAS and not source.detect
-    schema = SCHEMAS[source.table] if is_declared else detect_schema(spark, path, source.multiline)
-    rows = with_money(read_csv(spark, path, schema, source.multiline))
-    row_count = Tables(spark, warehouse_dir).stored(source.table).replace(rows).read().count()
+    """Replace a table with all rows of its source, and return the rows stored."""
+    rows = source.read(spark, raw_dir)
+    arranged = clustered(rows, *source.cluster_by) if source.cluster_by else rows
+    row_count = Tables(spark, warehouse_dir).stored(source.table).replace(arranged).read().count()
     log.info("%s now holds %d rows", source.table, row_count)
     return row_count
 
@@ -95,14 +109,27 @@ def load_sources(
     return small_frame(spark, outcomes, "table_name string, status string, rows_loaded long, rows_stored long")
 
 
-def table_census(spark: SparkSession, warehouse_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """The rows and the null cells of each loaded table. A jump in nulls betrays a changed format."""
+def column_census(spark: SparkSession, warehouse_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """Each column of the loaded tables with its `stored_type`, its table's `rows_loaded` and its `null_values`."""
 
     def census(table: str) -> DataFrame:
         rows = Tables(spark, warehouse_dir).stored(table).read()
-        null_cells = sum(F.count("*") - F.count(name) for name in rows.columns)
-        return rows.agg(
-            F.lit(table).alias("table_name"), F.count("*").alias("rows_loaded"), null_cells.alias("null_values")
-        )
+        by_position = rows.toDF(*map(str, range(len(rows.columns))))
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(kind).alias("stored_type"),
+                F.count("*").alias("rows_loaded"),
+                F.count_if(F.isnull(str(place))).alias("null_values"),
+            )
+            for place, (name, kind) in enumerate(rows.dtypes)
+        ]
+        return by_position.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     return union_all(census(source.table) for source in sources)
+
+
+def table_census(spark: SparkSession, warehouse_dir: str, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """The rows and the null cells of each loaded table. A jump in nulls betrays a changed format."""
+    return column_census(spark, warehouse_dir, sources).groupBy("table_name", "rows_loaded").agg(*sums("null_values"))

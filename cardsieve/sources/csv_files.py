@@ -1,6 +1,7 @@
 """Reading CSV sources whose every record is expected to be sound, with or without a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,19 +47,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None, multilin
     )
 
 
-def detect_types(texts: DataFrame) -> DataFrame:
+def detect_types(texts: DataFrame, lossless: bool = False) -> DataFrame:
     """For each text column, the most specific type that fits all its values, found in one pass.
 
     Spark's own inference would take `1e3` or `NaN` for a number and times for the session zone's.
+    With `lossless`, a type must also hold the values unharmed: `03655` or a number of 20 digits is text.
     Columns: column_name, ordinal, detected_type, filled_values.
     """
     # Headers may hold dots or backticks, so columns are addressed by position.
     fields = [f"field_{place}" for place in range(len(texts.columns))]
     by_position = texts.toDF(*fields)
+    fitting = partial(_fitting_types, _lossless_tests if lossless else _form_tests)
     # A type that the first rows rule out need not be tried on all the others.
-    preview = by_position.limit(_PREVIEW_ROWS).agg(*[F.bit_and(_fitting_types(field)).alias(field) for field in fields])
+    preview = by_position.limit(_PREVIEW_ROWS).agg(*[F.bit_and(fitting(field)).alias(field) for field in fields])
     candidates = preview.fillna(_ANY_TYPE).first()
-    masks = by_position.groupBy(*[_fitting_types(field, candidates[field]).alias(field) for field in fields]).count()
+    masks = by_position.groupBy(*[fitting(field, candidates[field]).alias(field) for field in fields]).count()
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -71,36 +74,63 @@ def detect_types(texts: DataFrame) -> DataFrame:
     return masks.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def detect_csv_types(spark: SparkSession, paths: Mapping[str, str], multiline: bool = False) -> DataFrame:
-    """`detect_types` for several CSV sources, given as {table_name: path}."""
+def detect_csv_types(spark: SparkSession, paths: Mapping[str, str], multiline: Collection[str] = ()) -> DataFrame:
+    """`detect_types` for several CSV sources, given as {table_name: path}. `multiline` names tables."""
 
     def detect(table: str) -> DataFrame:
-        types = detect_types(read_csv(spark, paths[table], None, multiline))
+        types = detect_types(read_csv(spark, paths[table], None, table in multiline))
         return types.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(concurrently(spark, detect, paths))
 
 
-def detect_schema(spark: SparkSession, path: str, multiline: bool = False) -> StructType:
-    """The schema with which to load a CSV source that comes without one."""
-    columns = detect_types(read_csv(spark, path, None, multiline)).orderBy("ordinal").collect()
-    return StructType(
-        [StructField(row.column_name, DETECTABLE_TYPES.get(row.detected_type, StringType())) for row in columns]
-    )
+def read_by_header(spark: SparkSession, path: str, declared: StructType, multiline: bool = False) -> DataFrame:
+    """Read the `declared` columns, wherever the header has them, followed by all others.
+
+    The others get the most specific type that loses nothing, which takes one more pass over the source.
+    """
+    texts = read_csv(spark, path, None, multiline)
+    header = texts.columns or declared.names
+    fields = {field.name.lower(): field for field in declared}
+    if missing := fields.keys() - {name.lower() for name in header}:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    if others := [name for name in header if name.lower() not in fields]:
+        for name, _, kind, _ in detect_types(texts.select(*map(_quoted, others)), lossless=True).collect():
+            fields[name.lower()] = StructField(name, DETECTABLE_TYPES.get(kind, StringType()))
+    rows = read_csv(spark, path, StructType([fields[name.lower()] for name in header]), multiline)
+    return rows.select(*map(_quoted, declared.names + others))
 
 
-def _fitting_types(field: str, candidates: int = _ANY_TYPE) -> Column:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _fitting_types(tests: Callable[[Column], dict[int, Column]], field: str, candidates: int = _ANY_TYPE) -> Column:
     """The mask of the `candidates` that a value fits; null for an empty field, which rules out none."""
     text = F.col(field)
-    tests = {
+    fitting = [F.when(passes, mask & candidates) for mask, passes in tests(text).items() if mask & candidates]
+    return F.coalesce(*fitting, F.when(text.isNotNull(), 0))
+
+
+def _form_tests(text: Column) -> dict[int, Column]:
+    """Masks of types, each with the test that a value looks like them. The first that passes counts."""
+    return {
         _BITS["integer"] | _BITS["float"]: matches(text, "-?[0-9]+"),
         _BITS["float"]: matches(text, r"-?[0-9]+\.[0-9]+"),
         _BITS["boolean"]: matches(text, "(?i:true|false)"),
         _BITS["date"]: parse_time(text, DATE_FORM).isNotNull(),
         _BITS["timestamp"]: parse_time(text, TIME_FORM + r"(\.[0-9]+)?").isNotNull(),
     }
-    fitting = [F.when(passes, mask & candidates) for mask, passes in tests.items() if mask & candidates]
-    return F.coalesce(*fitting, F.when(text.isNotNull(), 0))
+
+
+def _lossless_tests(text: Column) -> dict[int, Column]:
+    """A number keeps no leading zero, a double 15 digits, and a time 6 decimal places."""
+    return _form_tests(text) | {
+        _BITS["integer"] | _BITS["float"]: matches(text, "(?:0|-?[1-9][0-9]{0,14})"),
+        _BITS["float"]: matches(text, r"-?(?!.{17})(?:0|[1-9][0-9]*)\.[0-9]+"),
+        _BITS["timestamp"]: parse_time(text, TIME_FORM + r"(\.[0-9]{1,6})?").isNotNull(),
+        _BITS["integer"]: matches(text, "-?[1-9][0-9]{15,18}") & text.try_cast("long").isNotNull(),
+    }
 
 
 def _most_specific(mask: Column) -> Column:

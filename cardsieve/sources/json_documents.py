@@ -16,18 +16,22 @@ _STRICT_JSON = {
 }
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "@"
+_LABEL_GUARD, _CODE_GUARD = '{"target":{"%s":""}}', '{"%s":""}'
 
 
-def _parse_whole(documents: DataFrame, body: Column, kind: str) -> tuple[DataFrame, Column]:
+def _parse_whole(documents: DataFrame, body: Column, kind: str, guard_form: str) -> tuple[DataFrame, Column]:
     """Parse bodies as `kind`. The returned column is null unless the whole body is valid and fits.
 
-    `from_json` stops reading after the first value and would accept anything behind it. Inside an
-    array, the body has to end exactly where the next element begins.
+    `from_json` stops reading after the first value and would accept anything behind it. So the body is
+    put into an array between two guards, values of `kind` that hold its hash, which it cannot forge.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{kind}>, corrupt string", _STRICT_JSON)
-    is_whole = F.col("parsed.corrupt").isNull() & (F.size("parsed.items") == 2)
-    return documents.withColumn("parsed", parsed), F.when(is_whole, F.get("parsed.items", 0))
+    guard = F.col("guard")
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), body, F.lit(","), guard, F.lit("]}"))
+    guarded = documents.withColumn("guard", F.format_string(guard_form, F.md5("body")))
+    parsed = guarded.withColumn("parsed", F.from_json(wrapped, f"items array<{kind}>, corrupt string", _STRICT_JSON))
+    first, document, last = (F.get("parsed.items", place) for place in range(3))
+    is_whole = F.col("parsed.corrupt").isNull() & (F.to_json(first) == guard) & (F.to_json(last) == guard)
+    return parsed, F.when(is_whole, document)
 
 
 def label_members(documents: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def label_members(documents: DataFrame) -> DataFrame:
     Columns: doc_id; is_usable; body, null unless the document is unusable; transaction_id, null if
     the name is no id; is_fraud, null unless the value is "Yes" or "No". Repeated names each give a row.
     """
-    parsed, document = _parse_whole(documents, F.col("body"), "struct<target: map<string, string>>")
+    parsed, document = _parse_whole(documents, F.col("body"), "struct<target: map<string, string>>", _LABEL_GUARD)
     is_usable = F.col("target").isNotNull()
     targets = parsed.withColumn("target", document["target"]).withColumns(
         {"is_usable": is_usable, "body": F.when(~is_usable, F.col("body"))}
@@ -58,15 +62,16 @@ def load_label_documents(documents: DataFrame, labels: StoredTable, unusable: St
         labels.replace(having(members, "transaction_id").select("doc_id", "transaction_id", "is_fraud"))
 
 
-def code_members(documents: DataFrame) -> DataFrame:
+def code_members(documents: DataFrame, strict: bool = False) -> DataFrame:
     """The members that give a code a text: mcc_code, description, source_doc_id and position.
 
-    Spark reads the number 5 and the string "5" alike, so strings are marked before parsing.
+    Spark reads the number 5 and the string "5" alike, so strings are marked before parsing. An invalid
+    document is ignored, or with `strict` fails the read.
     """
     marked = F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    parsed, document = _parse_whole(documents, marked, "map<string, string>")
+    parsed, document = _parse_whole(documents, marked, "map<string, string>", _CODE_GUARD)
     return (
-        parsed.select("doc_id", F.posexplode(document))
+        parsed.select("doc_id", F.posexplode(F.coalesce(document, _refusal()) if strict else document))
         .where(matches(F.col("key"), _STRING_MARK + IDENTIFIER) & F.col("value").startswith(_STRING_MARK))
         .select(
             F.substr("key", F.lit(2)).try_cast("long").alias("mcc_code"),
@@ -86,6 +91,30 @@ def merge_codes(codes: DataFrame, documents: DataFrame) -> DataFrame:
     return newest(versions, ["mcc_code"], ["source_doc_id", "position"]).drop("position")
 
 
+def read_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """The label table from a JSON document, or a folder of them. An unusable one fails the read."""
+    members = label_members(_read_documents(spark, path))
+    transaction_id = F.when(F.col("is_usable"), F.col("transaction_id")).otherwise(_refusal())
+    return having(members.select(transaction_id.alias("transaction_id"), "is_fraud"), "transaction_id")
+
+
+def read_code_files(spark: SparkSession, path: str) -> DataFrame:
+    """The category table from a JSON document, or a folder of them in which later names win."""
+    members = code_members(_read_documents(spark, path), strict=True)
+    return newest(members, ["mcc_code"], ["source_doc_id", "position"]).select("mcc_code", "description")
+
+
+JSON_READERS = {"fraud_labels": read_label_files, "mcc_codes": read_code_files}
+
+
+def _read_documents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS doc_id", "value AS body")
+
+
+def _refusal() -> Column:
+    return F.raise_error(F.format_string("%s is no usable JSON document", "doc_id"))
+
+
 def flatten_label_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the JSON label documents into a table of transaction ids and fraud flags."""
     output = Tables.for_output(spark, output_dir)

@@ -1,5 +1,6 @@
 """From a CSV delivery to a validated warehouse: loads, the gate, retries and restarts."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -12,9 +13,10 @@ from cardsieve.plans.load import SOURCES, MissingSourceError, Source, load_sourc
 from cardsieve.plans.refresh import Refresh
 from cardsieve.plans.validation import Band, FraudRateError, enforce_rate, judge_rate
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
+from cardsieve.session import scoped_settings
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_csv_delivery
-from tests.compare import rows_of
+from tests.compare import file_ranges, rows_of
 from tests.frames import commit_fails, labels_of
 
 # The awkward text has line breaks inside fields.
@@ -110,6 +112,57 @@ def test_a_source_without_a_declared_schema_gets_a_detected_one(spark, tmp_path)
     assert stored.dtypes == [("code", "bigint"), ("opened", "date"), ("amount", "decimal(12,2)")]
 
 
+def test_detected_types_lose_nothing(spark, tmp_path):
+    row = ("03655", "1" * 20, 2**63 - 1, "0.12345678901234567", -1.5, "2019-01-01 00:00:00.123456789")
+    (tmp_path / "odd.csv").write_text("zip,huge,large,precise,a.b,time\n" + ",".join(map(str, row)))
+    load_sources(spark, str(tmp_path), str(tmp_path), [Source("odd.csv", "odd", "odd", "load_odd")])
+    assert rows_of(Tables(spark, str(tmp_path)).raw("odd")) == [row]
+
+
+def test_columns_are_matched_by_name_and_extra_ones_detected(spark, tmp_path):
+    (tmp_path / "mcc_codes.csv").write_text("Description,risk,mcc_code\n007,0.5,0742\n")
+    load_sources(spark, str(tmp_path), str(tmp_path), [SOURCES[3]])
+    codes = Tables(spark, str(tmp_path)).codes
+    assert (codes.columns, rows_of(codes)) == (["mcc_code", "description", "risk"], [(742, "007", 0.5)])
+    with pytest.raises(ValueError, match="lacks the columns is_fraud, transaction_id"):
+        load_sources(spark, str(tmp_path), str(tmp_path), [replace(SOURCES[4], file_name="mcc_codes.csv")])
+
+
+def test_a_refresh_from_json_equals_the_one_from_csv(spark, refresh, awkward, tmp_path):
+    raw, words = Path(refresh.raw_dir), {True: '"Yes"', False: '"No"', None: "null"}
+    # In a document, an id has at most 18 digits and no sign.
+    labels = [row for row in awkward["fraud_labels"] if 0 <= row["transaction_id"] < 10**18]
+    write_csv_delivery(raw, awkward | {"fraud_labels": labels})
+    (raw / "labels.json").mkdir()
+    for part in range(3):
+        members = [f'"{row["transaction_id"]}": {words[row["is_fraud"]]}' for row in labels[part::3]]
+        (raw / "labels.json" / f"{part}.json").write_text('{"target": {' + ",\n".join(members) + "}}")
+    (raw / "codes.json").write_text(json.dumps({row["mcc_code"]: row["description"] for row in awkward["mcc_codes"]}))
+    documents = [replace(MULTILINE[3], file_name="codes.json"), replace(MULTILINE[4], file_name="labels.json")]
+    from_json = replace(refresh, warehouse_dir=str(tmp_path / "other"), sources=[*MULTILINE[:3], *documents])
+    refresh.run()
+    from_json.run()
+    assert rows_of(from_json.tables.labels) == rows_of(refresh.tables.labels)
+    assert rows_of(from_json.tables.codes.replace("", None).dropna()) == rows_of(refresh.tables.codes.dropna())
+    assert from_json.summary().drop("mcc_codes_rows").first() == refresh.summary().drop("mcc_codes_rows").first()
+
+
+@pytest.mark.parametrize("source", SOURCES[3:])
+def test_a_broken_json_file_fails_the_load(spark, tmp_path, source):
+    (tmp_path / "cut.json").write_text('{"target": {"1": "deliberately cut off for the test')
+    with pytest.raises(Exception, match="cut.json is no usable JSON document"):
+        load_sources(spark, str(tmp_path), str(tmp_path), [replace(source, file_name="cut.json")])
+
+
+def test_label_files_hold_disjoint_ranges_of_ids(spark, tmp_path):
+    lines = [f"{number * 7919 % 10_000},false" for number in range(10_000)]
+    (tmp_path / "fraud_labels.csv").write_text("\n".join(["transaction_id,is_fraud", *lines]))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_sources(spark, str(tmp_path), str(tmp_path), SOURCES[4:])
+    ends = [end for ends in file_ranges(tmp_path, "transaction_id") for end in ends]
+    assert len(ends) == 16 and ends == sorted(ends)
+
+
 @pytest.mark.parametrize(("fraud", "passed"), [(999, False), (1000, True), (2000, True), (2001, False)])
 def test_both_ends_of_the_band_pass(spark, fraud, passed):
     labels = spark.range(10**6).select(F.lit(0).alias("transaction_id"), (F.col("id") < fraud).alias("is_fraud"))

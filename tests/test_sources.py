@@ -68,6 +68,9 @@ def test_only_whole_and_valid_label_documents_are_usable(spark):
         '{"target": {"1": "Yes"}}}',
         '{"target": {"1": "Yes"}}, {"target": {}}',
         '{"target": {"1": "Yes",}}',
+        '{"target":{"1":"Yes"}},null]}',
+        '{"target":{"1":"Yes"}},null],"x":[1',
+        'null],"items":[null,{"target":{"1":"Yes"}}',
         "{'target': {'1': 'Yes'}}",
         '[{"target": {"1": "Yes"}}]',
         '{"Target": {"1": "Yes"}}',
