@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.scratch import materialize
 
+# The most id ranges that a scan is handed, and the least gap worth skipping: about a Parquet page of rows.
+_MAX_ID_RANGES = 64
+_MIN_ID_GAP = 20_000
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, these filters reach the Parquet scan."""
@@ -33,6 +37,24 @@ def in_id_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     return rows.where(F.col(column).between(lowest, highest))
 
 
+def near_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `id` lies in one of a few ranges that cover all ids of the stored rows `wanted`.
+
+    Unlike with `in_id_range`, one old id among many recent ones does not bring in all the years between.
+    """
+    lowest, highest = wanted.agg(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return rows.limit(0)
+    block = F.shiftright("id", ((highest - lowest) // (_MAX_ID_RANGES - 1)).bit_length()).alias("block")
+    ranges: list[list[int]] = []
+    for _, first, last in sorted(wanted.groupBy(block).agg(F.min("id"), F.max("id")).collect()):
+        if ranges and first - ranges[-1][1] < _MIN_ID_GAP:
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    return rows.where(reduce(lambda left, right: left | right, [F.col("id").between(*ends) for ends in ranges]))
+
+
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose `keys` occur in `wanted`.
 
@@ -47,9 +69,9 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
 
     Adaptive execution splits a hot key over many tasks only when both sides come straight from a
     shuffle. A summary that was just grouped by the join key would skip its shuffle and so forbid
-    the split; rebalancing it first gives that up. A small summary is still broadcast.
+    the split. A `coalesce` that merges nothing hides its partitioning. A small summary is still broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.coalesce(2**31 - 1), on, how)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -91,6 +91,11 @@ class StoredTable:
         self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout, _SETTLED), tags)
         return self
 
+    def set_tags(self, **tags: Any) -> None:
+        """Commit tags without changing any row."""
+        earlier = self._current()
+        self._commits.add(earlier | {"written": [], "tags": earlier["tags"] | tags}, after=earlier)
+
     def append(self, rows: DataFrame, like: DataFrame | None = None, **tags: Any) -> None:
         """Add `rows`, with null in the table's columns that they lack.
 

@@ -5,23 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.money import money_total
-from cardsieve.operators.relational import having, in_id_range, once, sums, union_all
+from cardsieve.operators.relational import having, near_ids, once, sums, union_all
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.scratch import materialize
-from cardsieve.session import scoped_settings
 from cardsieve.sources.layout import Layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.runner import is_pending, start
 
 _TOTALS = ("confirmed_txns", "confirmed_amount", "overturned_txns")
 
-# Few transactions ever get a late verdict, so a state store can hold them; this one keeps them on disk.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def track_confirmed_fraud(
     updates: DataFrame, transactions: DataFrame, summary: StoredTable, every: str | None = None
@@ -44,7 +36,7 @@ def track_confirmed_fraud(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         decided = materialize(batch, "changed-verdicts")
-        changed = materialize(once(in_id_range(sales, "id", decided).join(decided, "id")), "changed-cases")
+        changed = materialize(once(near_ids(sales, decided).join(decided, "id")), "changed-cases")
         touched = cases.layout.periods(changed)
         earlier = cases.read(touched).select(changed.columns)
         if is_pending(summary, batch_id):
@@ -56,8 +48,7 @@ def track_confirmed_fraud(
 
     cases.create_if_missing(sales.join(verdicts, "id").schema, Layout("year"))
     summary.create_if_missing(_per_merchant(cases.read()).schema)
-    with scoped_settings(summary.spark, _STATE_SETTINGS):
-        return start(verdicts, summary, apply, every)
+    return start(verdicts, summary, apply, every)
 
 
 def _per_merchant(cases: DataFrame) -> DataFrame:

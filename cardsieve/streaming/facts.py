@@ -1,11 +1,12 @@
 """Loading arriving transactions into the fact table, each exactly once."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.operators.relational import in_id_range, matching, once
+from cardsieve.operators.relational import near_ids, once
 from cardsieve.scratch import materialize
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
@@ -13,17 +14,15 @@ from cardsieve.streaming.runner import record, start
 
 
 def record_unseen(ledger: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """`record` the transactions that a date-partitioned ledger does not hold yet, each once.
+    """`record` the transactions that a ledger does not hold yet, each once.
 
-    A copy has its original's date, so only those partitions are searched. And as ids rise, only the
-    few arrivals within the range of the stored ids have to be looked for at all.
+    Ids are looked up whatever their date, which a correction may have moved. As they rise with time,
+    the files' statistics rule out all but those around the arrivals.
     """
     arrivals = materialize(batch.select("id", "date"), "arrivals")
-    stored = ledger.read(ledger.layout.periods(arrivals)).select("id")
-    if not stored.isEmpty():
-        known = matching(stored, in_id_range(arrivals, "id", stored), "id")
-        batch = batch.join(materialize(known.distinct(), "known-ids"), "id", "left_anti")
-    return record(ledger, once(batch), batch_id, like=arrivals)
+    stored = near_ids(ledger.read().select("id"), arrivals)
+    known = materialize(stored.join(arrivals, "id", "left_semi").distinct(), "known-ids")
+    return record(ledger, once(batch.join(known, "id", "left_anti")), batch_id, like=arrivals)
 
 
 def load_continuously(
@@ -31,7 +30,10 @@ def load_continuously(
 ) -> StreamingQuery:
     """Keep appending a stream of transactions to a fact table in the optimized layout.
 
-    The table is its own ledger, so rows that were loaded in bulk are not doubled either.
+    The table is its own ledger, so rows that were loaded in bulk are not doubled either. A rebuild of the
+    table drops the tag that names the stream's checkpoint, so the next start takes in the whole inbox anew.
     """
     table.create_if_missing(transactions.schema, fact_layout(grain))
-    return start(transactions, table, partial(record_unseen, table), every)
+    if table.tag("checkpoint") is None:
+        table.set_tags(checkpoint=f"_checkpoint-{uuid.uuid4().hex}", batch_id=-1)
+    return start(transactions, table, partial(record_unseen, table), every, table.tag("checkpoint"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.models.scorecard import Scorecard
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.alerts import watch_card_limits, watch_error_bursts
@@ -51,10 +52,12 @@ def confirmed_fraud(inbox_dir: str, warehouse: Tables, every: str | None = None)
 
 
 def live_scores(inbox_dir: str, warehouse: Tables, every: str | None = None) -> StreamingQuery:
-    """A fraud score per transaction, from a model refitted after each batch."""
+    """A fraud score per transaction, from the stored `fraud_model` at first and one refitted after each batch."""
     arrivals = read_deliveries(warehouse.spark, inbox_dir, "card_transactions")
     updates = read_deliveries(warehouse.spark, inbox_dir, "label_updates")
-    return AdaptiveScorer(warehouse.stored("live_scores"), warehouse.labels).start(arrivals, updates, every)
+    stored = warehouse.stored("fraud_model")
+    initial = Scorecard.load(stored) if stored.exists() else Scorecard()
+    return AdaptiveScorer(warehouse.stored("live_scores"), warehouse.labels, initial).start(arrivals, updates, every)
 
 
 STREAMS = {

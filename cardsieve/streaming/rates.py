@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.times import month_of
 from cardsieve.operators.labels import count_per_id, rate_by, stack
-from cardsieve.operators.relational import in_id_range
 from cardsieve.plans.validation import EXPECTED_BAND, Band
+from cardsieve.scratch import materialize
 from cardsieve.sources.stored_table import StoredTable
-from cardsieve.streaming.runner import is_pending, record, start
+from cardsieve.streaming.runner import is_pending, start
 
 
 def watch_monthly_rate(
@@ -21,41 +21,37 @@ def watch_monthly_rate(
 ) -> StreamingQuery:
     """Keep each month's pairs, fraud rate and whether it is `in_band` current in `summary`.
 
-    Whichever side of a pair comes first waits in the ledger, and the batch that brings the other
-    adds the pair to the summary. The ledger has one row of counts per id and batch, so an id that
-    floods both streams is multiplied out rather than paired copy by copy.
+    Keyed state counts each id's transaction and label rows, so either side can wait for the other, and a
+    batch looks up only its own ids. The pairs that it adds are those of the new totals less those of the
+    totals without its rows, so an id that floods both streams is multiplied out rather than paired.
     """
     arrivals = stack(transactions.select("id", month_of("date").alias("month")), labels)
-
-    def entries(batch: DataFrame, batch_id: int) -> DataFrame:
-        return count_per_id(batch).withColumn("batch_id", F.lit(batch_id))
+    totals_and_arrivals = count_per_id(arrivals).unionByName(arrivals, allowMissingColumns=True)
 
     def summarise(counts: DataFrame) -> DataFrame:
         return rate_by(counts, "month").withColumn("in_band", band.holds(F.col("fraud_rate_pct")))
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        # The state advances only when the batch is read, so that happens for a repeated batch too.
+        added = materialize(summarise(_new_pairs(batch)), "new-pairs")
         if is_pending(summary, batch_id):
-            arrived = record(ledger, entries(batch, batch_id).sortWithinPartitions("id"), batch_id)
-            waiting = in_id_range(ledger.read().where(F.col("batch_id") < batch_id), "id", arrived)
-            added = _new_pairs(arrived, waiting)
-            summary.replace(summarise(summary.read().select(added.columns).union(added)), batch_id=batch_id)
-
-    ledger = StoredTable(summary.spark, f"{summary.path}/ledger").create_if_missing(entries(arrivals, 0).schema)
-    summary.create_if_missing(summarise(_new_pairs(ledger.read([]), ledger.read([]))).schema)
-    return start(arrivals, summary, add, every)
-
-
-def _new_pairs(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The counted pairs within a batch, and those between it and earlier batches."""
-    within = arrived.select(
-        "month",
-        (F.col("txn_rows") * F.col("label_rows")).alias("total_txns"),
-        (F.col("txn_rows") * F.col("fraud_rows")).alias("fraud_txns"),
-    )
+            summary.replace(summarise(summary.read().unionByName(added)), batch_id=batch_id)
+
+    summary.create_if_missing(summarise(_new_pairs(totals_and_arrivals)).schema)
+    return start(totals_and_arrivals, summary, add, every)
 
-    def both_ways(labels: str) -> Column:
-        return F.col("new.txn_rows") * F.col(f"old.{labels}") + F.col("old.txn_rows") * F.col(f"new.{labels}")
 
-    met = arrived.alias("new").join(waiting.alias("old"), "id")
-    across = met.select(F.coalesce("new.month", "old.month"), both_ways("label_rows"), both_ways("fraud_rows"))
-    return within.union(across).where(F.col("total_txns") > 0)
+def _new_pairs(batch: DataFrame) -> DataFrame:
+    """The pairs that each id gains, from its row of totals and the rows that have just arrived for it."""
+    transactions = F.sum("txn_rows")
+    earlier_transactions = transactions - F.count_if(~F.col("is_label"))
+
+    def gained(total: str, arrival: str) -> Column:
+        return transactions * F.sum(total) - earlier_transactions * (F.sum(total) - F.count_if(arrival))
+
+    per_id = batch.groupBy("id").agg(
+        F.max("month").alias("month"),
+        gained("label_rows", "is_label").alias("total_txns"),
+        gained("fraud_rows", "is_fraud").alias("fraud_txns"),
+    )
+    return per_id.where(F.col("total_txns") > 0)

@@ -4,7 +4,8 @@ Repeats and late rows count however long they take to arrive, so no watermark co
 state store's memory of a transaction. Jobs that need such a memory keep it in a *ledger*: a narrow
 Parquet table of what has arrived, of which a batch reads only the partitions or ids that it touches.
 A ledger costs a few bytes per row, needs no executor to hold it, and is read by ordinary batch
-plans, in which copies are folded before the shuffle and hot keys are split.
+plans, in which copies are folded before the shuffle and hot keys are split. Where a batch touches
+ids from all over the history, no part of a ledger could be skipped; those jobs keep keyed state on disk.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.money import with_money
 from cardsieve.schemas import SCHEMAS
 from cardsieve.scratch import scratch_scope
+from cardsieve.session import scoped_settings
 from cardsieve.sources.stored_table import StoredTable
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -22,6 +24,13 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 # A partition is compacted once this many batches have appended files to it.
 MAX_APPENDS = 32
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_deliveries(
     spark: SparkSession, inbox_dir: str, table: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES
@@ -33,12 +42,16 @@ def read_deliveries(
 
 
 def start(
-    stream: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    table: StoredTable,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+    checkpoint: str = "_checkpoint",
 ) -> StreamingQuery:
     """Call `apply(rows, batch_id)` for each micro-batch of a stream that feeds `table`.
 
     The query looks for deliveries at the interval `every`, such as "1 minute"; without one it takes
-    in what has arrived and ends. Its checkpoint lies inside the table. After a stop the last batch
+    in what has arrived and ends. Its `checkpoint` lies inside the table. After a stop the last batch
     may come again, so `apply` must be idempotent, or commit `batch_id` as a tag and check it with
     `is_pending`.
     """
@@ -49,7 +62,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+    with scoped_settings(table.spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{table.path}/{checkpoint}").start()
 
 
 def is_pending(table: StoredTable, batch_id: int) -> bool:

@@ -1,29 +1,36 @@
 """Scoring live transactions with a model that is refitted as verdicts arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsieve.models.scorecard import Scorecard
-from cardsieve.models.traits import payment_traits
-from cardsieve.operators.relational import having, in_id_range, matching, sums
+from cardsieve.models.traits import DESCRIPTION, PAYMENT_TRAITS, payment_traits
+from cardsieve.operators.relational import having, matching, near_ids, sums
 from cardsieve.plans.verdicts import VERDICT_ORDER
 from cardsieve.scratch import materialize
+from cardsieve.session import small_frame
+from cardsieve.sources.layout import clustered
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.runner import is_pending, record, start
 
 _BEFORE_STREAM = -1
+_SCORES = "id long, fraud_score double, model_version int, has_model boolean"
 
 
 class AdaptiveScorer:
     """Scores each transaction once, on arrival, and only afterwards learns from its verdicts.
 
-    `scores` gets id, fraud_score and model_version, the number of batches that the model had learned
-    from. The fixed `labels` hold until an update overrules them. All else is stored beside the scores:
+    `scores` gets id, fraud_score, model_version, the number of batches that the model had learned from,
+    and has_model, false where the score is only the base rate. Until the stream has taught it anything,
+    the `initial` model scores. The fixed `labels` hold until an update overrules them. All else is
+    stored beside the scores:
 
-    - `ledger`: the traits and verdicts received, so that either can wait for the other;
+    - `ledger`: the fixed labels, and the traits and verdicts received, sorted by id;
     - `tallies`: labelled and fraud transactions per combination of traits;
     - `model`: the scorecard fitted to the tallies.
 
@@ -31,9 +38,12 @@ class AdaptiveScorer:
     A batch adds its changes to the tallies; refitting never goes back to the transactions.
     """
 
-    def __init__(self, scores: StoredTable, labels: DataFrame):
+    def __init__(self, scores: StoredTable, labels: DataFrame, initial: Scorecard = Scorecard()):
         self.scores = scores
         self.labels = labels
+        # The stream knows no cards and customers. Weights are centred, so leaving theirs out assumes the average.
+        known = {trait.name for trait in PAYMENT_TRAITS} & initial.weights.keys()
+        self.initial = replace(initial, weights={name: initial.weights[name] for name in known})
         beside = Tables(scores.spark, scores.path)
         self.ledger = beside.stored("ledger")
         self.tallies = beside.stored("tallies")
@@ -42,39 +52,44 @@ class AdaptiveScorer:
     def start(self, transactions: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the streams of transactions and of label updates."""
         stream = payment_traits(transactions).unionByName(_verdicts(updates), allowMissingColumns=True)
-        self.scores.create_if_missing(StructType.fromDDL("id long, fraud_score double, model_version int"))
-        self.ledger.create_if_missing(stream.withColumn("batch_id", F.lit(0)).schema)
+        self.scores.create_if_missing(StructType.fromDDL(_SCORES))
+        if not self.ledger.exists():
+            self.ledger.replace(self._fixed_entries(stream.schema))
         return start(stream, self.scores, self.process, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score the batch's new transactions, then learn from everything that it brought."""
-        arrived = record(self.ledger, batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        entries = batch.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("id")
+        arrived = record(self.ledger, entries, batch_id)
         standing = materialize(self._standing(arrived, batch_id), "transaction-standing")
-        model = Scorecard.load(self.model) if self.model.exists() else Scorecard()
-        score, version = model.probability().alias("fraud_score"), F.lit(batch_id).alias("model_version")
-        record(self.scores, standing.where("is_new").select("id", score, version), batch_id)
+        learned = Scorecard.load(self.model) if self.model.exists() else self.initial
+        model = self.initial if self.initial.is_trained and not learned.is_trained else learned
+        origin = F.lit(batch_id).alias("model_version"), F.lit(model.is_trained).alias("has_model")
+        record(self.scores, model.score(standing.where("is_new")).select("id", "fraud_score", *origin), batch_id)
         if is_pending(self.tallies, batch_id):
             self.tallies.replace(self._updated_tallies(standing), batch_id=batch_id)
         if is_pending(self.model, batch_id):
             Scorecard.fit(self.tallies.read()).save(self.model, batch_id=batch_id)
 
-    def _standing(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Each arrived transaction that the batch concerns, with its verdict as tallied and as it is now."""
-        # A fixed label has no time and number, so every update outranks it.
+    def _fixed_entries(self, schema: StructType) -> DataFrame:
+        """The fixed labels as entries of the ledger. They have no time and number, so every update outranks them."""
         unranked = dict.fromkeys(VERDICT_ORDER, F.lit(None))
         fixed = _verdicts(self.labels.fillna({"is_fraud": False}).withColumns(unranked))
-        is_earlier = F.col("batch_id") < batch_id
-        known = self.ledger.read().where(is_earlier)
-        known = known.unionByName(fixed.withColumn("batch_id", F.lit(_BEFORE_STREAM)), allowMissingColumns=True)
+        entries = small_frame(self.scores.spark, [], schema.toDDL()).unionByName(fixed, allowMissingColumns=True)
+        return clustered(entries.withColumn("batch_id", F.lit(_BEFORE_STREAM)), "id")
 
+    def _standing(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Each arrived transaction that the batch concerns, with its verdict as tallied and as it is now."""
+        is_earlier = F.col("batch_id") < batch_id
+        known = near_ids(self.ledger.read().where(is_earlier), arrived)
         is_new = F.count(F.when(is_earlier, F.col("traits"))) == 0
         tallied = F.when(~is_new, F.max(F.when(is_earlier, F.col("verdict")))["is_fraud"])
         standing = (
-            matching(in_id_range(known, "id", arrived), arrived, "id")
+            matching(known, arrived, "id")
             .unionByName(arrived)
             .groupBy("id")
             .agg(
-                F.first("traits", ignorenulls=True).alias("traits"),
+                *[F.max(name).alias(name) for name in DESCRIPTION],
                 is_new.alias("is_new"),
                 tallied.alias("was_fraud"),
                 F.max("verdict")["is_fraud"].alias("is_fraud"),
@@ -83,12 +98,13 @@ class AdaptiveScorer:
         return having(standing, "traits")
 
     def _updated_tallies(self, standing: DataFrame) -> DataFrame:
-        counts = standing.groupBy("traits").agg(
+        counts = standing.groupBy(*DESCRIPTION).agg(
             (F.count("is_fraud") - F.count("was_fraud")).alias("labelled_txns"),
             (F.count_if("is_fraud") - F.count_if("was_fraud")).alias("fraud_txns"),
         )
         if self.tallies.exists():
-            counts = counts.unionByName(self.tallies.read()).groupBy("traits").agg(*sums("labelled_txns", "fraud_txns"))
+            together = counts.unionByName(self.tallies.read())
+            counts = together.groupBy(*DESCRIPTION).agg(*sums("labelled_txns", "fraud_txns"))
         return counts.where(F.col("labelled_txns") > 0)
 
 

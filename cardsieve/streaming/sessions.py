@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.times import EPOCH, epoch_micros, wall_clock
 from cardsieve.operators.intervals import merge_intervals
 from cardsieve.operators.relational import having
+from cardsieve.scratch import materialize
 from cardsieve.sources.layout import Layout, Period
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.streaming.facts import record_unseen
@@ -26,6 +27,7 @@ def track_sessions(
 
     Spark's session windows must either drop late rows or emit every session in every batch. Here
     each new transaction is merged into the stored sessions, where it may extend one or join two.
+    Only the sessions of the cards in a batch are merged anew.
     """
     uses = having(transactions, "card_id", "date").select("id", "card_id", "date", "amount")
     ledger = StoredTable(sessions.spark, f"{sessions.path}/ledger").create_if_missing(uses.schema, Layout(grain))
@@ -34,9 +36,11 @@ def track_sessions(
         if is_pending(sessions, batch_id):
             events = _as_sessions(record_unseen(ledger, batch, batch_id))
             touched = _periods_in_reach(sessions, events, max_gap)
-            intervals = sessions.read(touched).select(events.columns).union(events)
-            merged = merge_intervals(intervals, "card_id", max_gap)
-            sessions.replace_periods(merged, touched, like=intervals, batch_id=batch_id)
+            stored = sessions.read(touched).select(events.columns)
+            cards = materialize(events.select("card_id").distinct(), "active-cards")
+            active, idle = (stored.join(cards, "card_id", how) for how in ("left_semi", "left_anti"))
+            merged = merge_intervals(materialize(active.unionByName(events), "open-sessions"), "card_id", max_gap)
+            sessions.replace_periods(idle.unionByName(merged), touched, batch_id=batch_id)
 
     sessions.create_if_missing(_as_sessions(uses).schema, Layout(grain, "ended_at", ("card_id",)))
     return start(uses, sessions, merge, every)

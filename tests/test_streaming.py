@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.analytics.standing import monthly_fraud_trend
+from cardsieve.models.supervised import train
+from cardsieve.operators.relational import near_ids
 from cardsieve.plans.optimized import optimize
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -185,12 +187,45 @@ def test_the_scorer_scores_once_and_has_learned_exactly_the_verdicts_in_force(fe
         lambda transactions, updates, _: scorer.start(transactions, updates),
         **{name: awkward[name] for name in ("card_transactions", "label_updates")},
     )
-    assert [id_ for id_, _, _ in scores] == sorted(row.id for row in payments)
-    by_version = [{score for _, score, version in scores if version == number} for number in range(3)]
+    assert [id_ for id_, *_ in scores] == sorted(row.id for row in payments)
+    by_version = [{score for _, score, version, _ in scores if version == number} for number in range(3)]
     assert len(by_version[0]) == 1 and all(len(found) > 1 and 0 < min(found) < 1 for found in by_version[1:])
+    assert {row[2:] for row in scores} == {(0, False), (1, True), (2, True)}
 
     labels = sorted((row["transaction_id"], bool(row["is_fraud"])) for row in awkward["fraud_labels"])
     in_force = dict(labels) | final_verdicts(awkward["label_updates"])
     verdicts = [in_force[row.id] for row in payments if in_force.get(row.id) is not None]
     learned = scorer.tallies.read().agg(F.sum("labelled_txns"), F.sum("fraud_txns")).first()
     assert learned == (len(verdicts), sum(verdicts))
+
+
+def test_the_scorer_starts_from_a_stored_model(feed, awkward, tables):
+    scorer = AdaptiveScorer(feed.result, tables.labels.limit(0), train(tables, "2020-01-01"))
+
+    def start_job(transactions, updates, _) -> StreamingQuery:
+        return scorer.start(transactions, updates)
+
+    for half in (0, 1):
+        scores = feed.deliver(start_job, card_transactions=awkward["card_transactions"][half::2], label_updates=[])
+    assert {row[2:] for row in scores} == {(0, True), (1, True)}
+    assert len({score for _, score, version, _ in scores if version == 0}) > 1
+
+
+def test_a_batch_of_labels_touches_only_its_own_ids_however_long_the_history(feed):
+    queries = []
+
+    def start_job(*arguments) -> StreamingQuery:
+        queries.append(watch_monthly_rate(*arguments))
+        return queries[-1]
+
+    feed.deliver(start_job, card_transactions=[{"id": id_} for id_ in range(20_000)], fraud_labels=[])
+    labels = [{"transaction_id": id_, "is_fraud": id_ == 0} for id_ in range(0, 20_000, 200)]
+    assert feed.deliver(start_job, card_transactions=[], fraud_labels=labels) == [(None, 100, 1, 1.0, False)]
+    progress = queries[-1].lastProgress
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (200, 100)
+
+
+def test_one_old_id_does_not_bring_in_all_that_lie_between(spark):
+    wanted = spark.range(999_000, 10**6, 10).union(spark.range(5, 6))
+    assert near_ids(spark.range(10**6), wanted).count() == 992
+    assert near_ids(spark.range(10), wanted.limit(0)).count() == 0
