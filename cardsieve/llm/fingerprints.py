@@ -7,7 +7,6 @@ Consistent Sampling, Weighted Minhash and L1 Sketching" (ICDM 2010).
 """
 
 from collections.abc import Sequence
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,38 +14,38 @@ from pyspark.sql import functions as F
 DEFAULT_SAMPLES = 64
 
 _DIGITS_PER_SAMPLE = 4
-_NAME_BITS = 4 * _DIGITS_PER_SAMPLE
 
-# Ranks stay below 64, so scaled by this they fit above a sample's name in a signed 64-bit number.
-_RANK_SCALE = 2.0 ** (63 - 6 - _NAME_BITS)
+# Samples per aggregated row. More would make the generated code too long for the JIT compiler.
+_LANE_SAMPLES = 32
 
-# Samples per aggregated row. Many would make the generated code too long for the JIT compiler.
-_LANE_SAMPLES = 8
+# A text's lowest rank times its weight is a standard exponential, so it exceeds this once in ten million samples.
+# Different samples get the same four digits a hundred times as often.
+_HOPELESS_RANK = 16
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = DEFAULT_SAMPLES) -> DataFrame:
     """The `keys` and the `fingerprint`, four hex digits per sample, of every whole `text`.
 
     Null texts and those without words share one fingerprint. Rows that repeat both keys and text give one
-    row; null keys are kept. Other columns are ignored. Only the samples are shuffled, never words.
+    row; null keys are kept. Other columns are ignored. Only the samples are shuffled, never words,
+    and nothing at all if `docs` are already partitioned by some of the keys.
     """
     if samples <= 0 or samples % _LANE_SAMPLES:
         raise ValueError(f"The number of samples must be a positive multiple of {_LANE_SAMPLES}")
     text = F.coalesce("text", F.lit(""))
     words = F.split(F.lower(F.btrim(text, F.lit(" \t\n\v\f\r"))), r"\s+")
-    bags = docs.select(
-        F.struct(*keys).alias("keys"),
-        F.xxhash64(text).alias("content"),
-        F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("words"),
-    )
-    terms = bags.withColumn("ends", _run_ends("words")).select("keys", "content", F.inline(_runs("words", "ends")))
+    # Keys go by their positions here, so that their names cannot clash with those below.
+    positions = [f"key_{place}" for place in range(len(keys))]
+    bags = docs.select(*keys, F.xxhash64(text), F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+    document = [*positions, "content"]
+    runs = bags.toDF(*document, "words").withColumn("ends", _run_ends("words"))
+    terms = runs.select(*document, F.inline(_runs("words", "ends")))
     lanes = terms.withColumn("lane", F.explode(F.lit(list(range(samples // _LANE_SAMPLES)))))
     seeded = lanes.withColumn("seed", F.xxhash64("term", "lane"))
-    winners = [F.min(_sample(F.col("seed"), F.col("weight"), number)) for number in range(_LANE_SAMPLES)]
-    names = [F.lpad(F.hex(winner % (1 << _NAME_BITS)), _DIGITS_PER_SAMPLE, "0") for winner in winners]
-    parts = seeded.groupBy("keys", "content", "lane").agg(F.concat(*names).alias("part"))
+    names = [_name(F.min(_rank(*map(F.col, ("seed", "weight", "share")), number))) for number in range(_LANE_SAMPLES)]
+    parts = seeded.groupBy(*document, "lane").agg(F.concat(*names).alias("part"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("lane", "part")))["part"], "")
-    return parts.groupBy("keys", "content").agg(F.lower(whole).alias("fingerprint")).select("keys.*", "fingerprint")
+    return parts.groupBy(*document).agg(F.lower(whole)).drop("content").toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -68,26 +67,31 @@ def _run_ends(words: str) -> Column:
 
 def _runs(words: str, ends: str) -> Column:
     def run(end: Column, number: Column) -> Column:
-        length = end - F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.struct(F.get(words, end - 1).alias("term"), length.cast("double").alias("weight"))
+        weight = (end - F.coalesce(F.get(ends, number - 1), F.lit(0))).cast("double")
+        share = weight / F.size(words)
+        return F.struct(F.get(words, end - 1).alias("term"), weight.alias("weight"), share.alias("share"))
 
     return F.transform(ends, run)
 
 
-def _sample(seed: Column, weight: Column, number: int) -> Column:
-    """A term's rank for one sample in the high bits, and a hash of the term and its level in the low ones.
+def _rank(seed: Column, weight: Column, share: Column, number: int) -> Column:
+    """A term's rank for one sample, which the lowest rank wins. `share` is the term's part of its text's weight.
 
     With r and c from Gamma(2, 1) and b uniform, the level is t = floor(ln(weight) / r + b) and the rank is
-    c * exp(-r * (t - b + 1)). Here r = -ln(u * v) and b = -ln(v) / r for uniform u and v, which is the same
-    distribution. The level is then 0 exactly if weight * u < 1, and that usual case needs just one logarithm.
+    c * exp(-r * (t - b + 1)). Here r = -ln(u * v), b = -ln(v) / r and c = -ln(x * y) for uniform u, v, x and y.
+    If weight * u < 1, the level is 0 and the rank c * u; otherwise it is above c * u * v / weight. As c is at
+    least 1 - x * y, most terms are ruled out without any logarithm.
     """
-    first, second = (F.xxhash64(seed.bitwiseXOR(2 * number + half)) for half in (0, 1))
-    u, v = _uniform_pair(first)
-    gamma = -F.log(mul(*_uniform_pair(second)))
-    level = F.when(weight * u < 1, 0).otherwise(F.floor(F.log(v / weight) / F.log(u * v)))
-    rank = gamma * u * F.when(level == 0, 1.0).when(level == 1, u * v).otherwise(F.pow(u * v, level))
-    name = F.xxhash64(first.bitwiseXOR(level)).bitwiseAND((1 << _NAME_BITS) - 1)
-    return F.shiftleft(F.floor(rank * _RANK_SCALE), _NAME_BITS).bitwiseOR(name)
+    (u, v), (x, y) = (_uniform_pair(F.xxhash64(seed.bitwiseXOR(2 * number + half))) for half in (0, 1))
+    r, c = -F.log(u * v), -F.log(x * y)
+    is_level_zero, level = weight * u < 1, F.floor(F.log(weight / v) / r)
+    has_hope = (1 - x * y) * u * F.when(is_level_zero, weight).otherwise(v) < _HOPELESS_RANK * share
+    return F.when(has_hope, c * u * F.when(is_level_zero, 1.0).otherwise(F.exp(-r * level)))
+
+
+def _name(rank: Column) -> Column:
+    """A rank depends on nothing but its term and level, so its hash names the two."""
+    return F.lpad(F.hex(F.pmod(F.xxhash64(rank), 16**_DIGITS_PER_SAMPLE)), _DIGITS_PER_SAMPLE, "0")
 
 
 def _uniform_pair(bits: Column) -> list[Column]:
