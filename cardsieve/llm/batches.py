@@ -15,6 +15,11 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 
+def clean_text(text: Column | str) -> Column:
+    """A text as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def runs(keys: np.ndarray) -> Iterator[slice]:
     """The stretches of equal neighbours in `keys`."""
     edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
@@ -34,7 +39,7 @@ def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, retur
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in _bounded_runs(texts)])
 
-    return F.arrow_udf(apply, returns)(text)
+    return F.arrow_udf(apply, returns)(clean_text(text))
 
 
 def _bounded_runs(texts: pa.Array) -> Iterator[slice]:

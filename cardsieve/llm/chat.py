@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardsieve.llm.batches import SLICE_BYTES, text_slices
+from cardsieve.llm.batches import SLICE_BYTES, clean_text, text_slices
 from cardsieve.llm.templates import ChatTemplate
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -61,7 +61,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, stretch_turns
         F.col("conv_id").cast("long"),
         F.floor(F.greatest("turn", F.lit(0)) / stretch_turns).alias("stretch"),
         "turn",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+        *[clean_text(name).alias(name) for name in ("role", "text")],
     )
     # Each stretch is led by a row that tells where in its conversation it lies.
     conversation = Window.partitionBy("conv_id")

@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.batches import clean_text
 from cardsieve.operators.relational import union_all
 from cardsieve.scratch import staged
 
@@ -27,4 +28,4 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> Abs
     )
     # The limits above bound the broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return staged(texts.select(F.coalesce("text", F.lit("")).alias("text"), "label").distinct(), "examples")
+    return staged(texts.select(clean_text("text").alias("text"), "label").distinct(), "examples")

@@ -63,17 +63,22 @@ def _halve(nodes: DataFrame, seed: int) -> DataFrame:
     def draw_from(urn: Column, items: Column) -> Column:
         """Each source's share is hypergeometric, given those of the sources before it."""
         node_seed = F.xxhash64(F.lit(seed), "shard", "width", F.size(urn["drawn"]))
-        drawn = F.array(hypergeometric(urn["pool"], items["count"], urn["wanted"], node_seed))
+        # Passing the draw through an array of one lets it be used twice but made once.
+        draw = F.array(hypergeometric(urn["pool"], items["count"], urn["wanted"], node_seed))
         pool = urn["pool"] - items["count"]
-        return F.transform(drawn, lambda count: _urn(pool, urn["wanted"] - count, F.array_append(urn["drawn"], count)))[0]
+        return F.transform(draw, lambda got: _urn(pool, urn["wanted"] - got, F.array_append(urn["drawn"], got)))[0]
 
     full_urn = _urn(total, left_total, F.array().cast("array<long>"))
     drawn = nodes.withColumn("drawn", F.aggregate("items", full_urn, draw_from)["drawn"])
     left = F.zip_with("items", "drawn", lambda items, count: _items(items["first"], count))
     right = F.zip_with("items", "drawn", lambda items, count: _items(items["first"] + count, items["count"] - count))
-    children = [(F.col("shard"), left_width, left), (F.col("shard") + left_width, F.col("width") - left_width, right)]
-    rows = [F.struct(shard.alias("shard"), width.alias("width"), items.alias("items")) for shard, width, items in children]
-    return drawn.select(F.inline(F.array(*rows))).where("width > 0")
+    shard, width = F.col("shard"), F.col("width")
+    children = F.array(_node(shard, left_width, left), _node(shard + left_width, width - left_width, right))
+    return drawn.select(F.inline(children)).where("width > 0")
+
+
+def _node(shard: Column, width: Column, items: Column) -> Column:
+    return F.struct(shard.alias("shard"), width.alias("width"), items.alias("items"))
 
 
 def _items(first: Column, count: Column) -> Column:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import map_texts, text_slices
+from cardsieve.llm.batches import clean_text, map_texts, text_slices
 from cardsieve.llm.words import Ragged, code_points, split_words
 from cardsieve.operators.relational import having
 from cardsieve.scratch import staged
@@ -88,7 +88,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn the languages in `lang` from `text`. Rows with a null in either are ignored; repeats count again."""
-    known = having(docs.select("lang", "text"), "lang", "text")
+    known = having(docs, "lang", "text").select("lang", clean_text("text").alias("text"))
     census = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(census) > MAX_LANGUAGES:
         raise ValueError(f"The column lang names more than {MAX_LANGUAGES} languages")

@@ -23,5 +23,5 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, centre: np.ndarray) -
         slope = features.T @ (chances - labels) + _RIDGE * (coefficients - centre)
         curvature = (features.T * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(centre))
         step = np.linalg.solve(curvature, slope)
-        coefficients = min((coefficients - step / 4**halving for halving in range(4)), key=loss)
+        coefficients = min((coefficients - step / 4**retreat for retreat in range(4)), key=loss)
     return coefficients, loss(coefficients)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import map_texts, runs, text_slices
+from cardsieve.llm.batches import clean_text, map_texts, runs, text_slices
 from cardsieve.llm.probminhash import Shingles
 from cardsieve.llm.sieve import sift
 from cardsieve.operators.graphs import connected_components
@@ -90,7 +90,7 @@ def _linked_documents(docs: DataFrame, settings: DedupSettings) -> DataFrame:
 
     wanted = members.select("doc_id").distinct()
     candidates = sift(texts, wanted, "doc_id")[0].join(wanted, "doc_id", "left_semi").distinct()
-    with staged(candidates.select("doc_id", "text", sketch), "candidates") as contents:
+    with staged(candidates.select("doc_id", clean_text("text").alias("text"), sketch), "candidates") as contents:
         classes = _classes(copies.union(_links(_block_seats(members), contents, settings)))
         remaining = materialize(_remaining_seats(members, classes, settings), "seats")
         if remaining.isEmpty():
@@ -135,15 +135,13 @@ def _remaining_seats(members: DataFrame, classes: DataFrame, settings: DedupSett
     )
     divided = attach(crowded, grids.where("rows > 0"), "bucket")
 
-    def seats(count: str, row_and_column, asks: bool) -> Column:
-        def seat(number: Column) -> Column:
-            tile = F.xxhash64("bucket", *row_and_column(number)).alias("tile")
-            return F.struct(tile, F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
+    def seat(row: Column, column: Column, asks: bool) -> Column:
+        tile = F.xxhash64("bucket", row, column).alias("tile")
+        return F.struct(tile, F.lit(asks).alias("asks"), F.lit(not asks).alias("answers"))
 
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), seat)
-
-    answering = seats("rows", lambda row: (row, _lot("blocks")), asks=False)
-    asking = seats("blocks", lambda column: (_lot("rows"), column), asks=True)
+    rows, columns = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "blocks"))
+    answering = F.transform(rows, lambda row: seat(row, _lot("blocks"), asks=False))
+    asking = F.transform(columns, lambda column: seat(_lot("rows"), column, asks=True))
     taken = F.when(F.col("class_id") == F.col("largest"), answering).otherwise(F.concat(answering, asking))
     return divided.select("doc_id", "class_id", F.inline(taken))
 

@@ -13,7 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.llm.batches import runs
@@ -109,7 +109,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
 
 
-def _part_of_cell():
+def _part_of_cell() -> Column:
     return F.pmod(F.xxhash64("vec_id"), "parts")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.llm.batches import text_slices
+from cardsieve.llm.batches import clean_text, text_slices
 from cardsieve.llm.tokens import Encoder
 from cardsieve.llm.words import Ragged
 
@@ -75,7 +75,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | Path, settings: Packi
     or one with a null id. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     return texts.mapInArrow(partial(_cut, definition, settings), _PIECES)
 
 

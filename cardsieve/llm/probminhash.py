@@ -28,7 +28,9 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, shingle_words: int) -> "Shingles":
-        """Shingle the lower-cased words of up to 65,536 texts. A text with too few words is one shingle."""
+        """Shingle the lower-cased words of a slice of texts. A text with too few words is one shingle."""
+        if len(texts) > 1 << (64 - _KEY_BITS):
+            raise ValueError(f"{len(texts)} texts are too many to shingle at once")
         vocabulary, words = split_words(texts)
         hashed = words.holding(code_points(pc.utf8_lower(vocabulary)).hashes()[words.values])
         is_whole = words.places() + 1 >= words.spread(np.minimum(words.lengths(), shingle_words))

@@ -181,7 +181,8 @@ def _near_misses(stems: list[str], batches: Iterator[pa.RecordBatch]) -> Iterato
                 stop, end = start, len(stem) - (start == 0)
                 while stop < end and stem[start : stop + 1] in vocabulary:
                     stop += 1
-                found += [stem[start:stop]] * (stop - start >= _SHORTEST_MATCH)
+                if stop - start >= _SHORTEST_MATCH:
+                    found.append(stem[start:stop])
         yield pa.record_batch({"fragment": pa.array(found, pa.string())})
 
 

@@ -66,7 +66,7 @@ class TemplateTree:
 
     def templates(self) -> DataFrame:
         """All templates with their counts, for review."""
-        return union_all(level.select("host", "template", "labelled", "bad", "purity") for level in self.levels).distinct()
+        return union_all(level.select(self.levels[0].columns) for level in self.levels).distinct()
 
 
 def host_of(url: Column | str) -> Column:
@@ -115,8 +115,8 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[Rule] = ())
     A rule that fits decides; otherwise the tree does. A host without labels has no template and is allowed.
     A null or malformed URL has an empty host and path. Repeated rows are judged alike.
     """
-    located = pages.select(F.struct(pages["*"]).alias("page"), host_of("url").alias("host"), path_of("url").alias("path"))
-    located = located.select("*", _segments(F.col("path"), tree.settings))
+    parts = host_of("url").alias("host"), path_of("url").alias("path"), _segments(path_of("url"), tree.settings)
+    located = pages.select(F.struct(pages["*"]).alias("page"), *parts)
     hosts, *levels = tree.levels
     reached = attach(located.select("host", "segments").distinct(), hosts.drop("labelled", "bad"), "host")
     for depth, edges in enumerate(levels, start=1):
@@ -125,12 +125,12 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[Rule] = ())
         reached = reached.select("host", "segments", template.alias("template"), purity.alias("purity"))
 
     judged = attach(located, reached, ["host", "segments"], "left")
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     learned = F.when(F.col("purity") >= tree.settings.min_purity, "block").otherwise("allow")
-    added = {"host": "host", "path": "path", "rule": "rule.name", "verdict": F.coalesce("rule.verdict", learned)}
+    judged = judged.withColumns({"rule": F.col("match.name"), "verdict": F.coalesce("match.verdict", learned)})
     page = F.col("page")
-    for name, value in (added | {"template": "template", "purity": "purity"}).items():
-        page = page.withField(name, F.col(value) if isinstance(value, str) else value)
+    for name in ("host", "path", "rule", "verdict", "template", "purity"):
+        page = page.withField(name, F.col(name))
     return judged.select(page.alias("page")).select("page.*")
 
 

@@ -89,7 +89,8 @@ def test_ordinary_backslashes_and_brackets_are_left_alone():
 
 
 def test_a_long_conversation_is_rendered_in_stretches_that_add_up(spark):
-    template = ChatTemplate("[" + looped("{{ loop.index }}{% generation %}{{ message.content }}{% endgeneration %}") + "]", [])
+    turn = "{{ loop.index }}{% generation %}{{ message.content }}{% endgeneration %}"
+    template = ChatTemplate(f"[{looped(turn)}]", [])
     numbers = [None, -3, *range(0, 60, 3), *[70] * 25]
     rows = [(1, number, "user", f"<{place:02}>") for place, number in enumerate(numbers)]
     parts = format_conversations(turns(spark, rows[::-1]), template, stretch_turns=10).orderBy("first_turn").collect()

@@ -72,7 +72,8 @@ def test_the_plan_does_not_depend_on_the_partitioning(docs, mix):
 
 def test_a_source_without_a_weight_gets_nothing(spark):
     docs = documents(spark, [*[(id_, text, None, "odd") for id_, text in enumerate(ODD_TEXTS)], (99, "a b", None, "x")])
-    report = plan_mix(docs, small_frame(spark, [("odd", 1.0), ("absent", 9.0)], "source string, weight double")).report()
+    weights = small_frame(spark, [("odd", 1.0), ("absent", 9.0)], "source string, weight double")
+    report = plan_mix(docs, weights).report()
     sizes = [len((text or "").encode().split()) for text in ODD_TEXTS]
     *odd, unweighted = rows_of(report.select("doc_id", "size", "copies"))
     assert [size for _, size, _ in odd] == sizes and unweighted == (99, 2, 0)

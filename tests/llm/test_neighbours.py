@@ -62,7 +62,8 @@ def test_recall_across_many_shards_with_a_third_of_the_rows_equal(spark):
     expected = brute_force(vectors, np.arange(0, 3000, 25), 5)
     assert len(found) == len(expected) and len(expected & {(query, row) for query, _, row, _ in found}) >= 0.95 * 600
     assert [row for query, _, row, _ in found if query == 75] == [0, 3, 6, 9, 12]
-    assert [score for *_, score in found] == pytest.approx([unit(vectors)[q] @ unit(vectors)[r] for q, _, r, _ in found])
+    directions = unit(vectors)
+    assert [score for *_, score in found] == pytest.approx([directions[q] @ directions[r] for q, _, r, _ in found])
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

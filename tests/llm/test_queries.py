@@ -1,13 +1,18 @@
 """The jobs and the pipeline on the sample tables, judged by what they have not seen."""
 
+import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cardsieve.llm import queries
+from cardsieve.llm.__main__ import main
+from cardsieve.llm.crosscheck import SOURCE_TARGETS_SQL
 from cardsieve.scratch import materialize
 from tests.compare import area_under_roc
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, with_clashes
@@ -47,6 +52,30 @@ def test_nine_in_ten_true_neighbours_are_found(spark, sample_dir):
     assert len(found) == nearest.size and np.mean([row.vec_id in nearest[row.query_id // 50] for row in found]) >= 0.9
 
 
+def test_the_mix_has_the_targets_that_sql_gives(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.register("documents", table(sample_dir, "documents"))
+        expected = database.sql(SOURCE_TARGETS_SQL).df().set_index("source").sort_index()
+    sources = queries.source_mix(spark, sample_dir).toPandas().groupby("source")
+    assert np.allclose(sources[["source_size", "target"]].max(), expected)
+    assert ((sources.taken.sum() - expected.target).abs() <= sources["size"].max() / 2).all()
+
+
+def test_pieces_carry_the_checksums_of_their_ids(spark, sample_dir):
+    tokenizer, docs = Tokenizer.from_file(str(queries.tokenizer_file())), table(sample_dir, "documents")
+    encodings = tokenizer.encode_batch(list(docs.text), add_special_tokens=False)
+    ids = {doc_id: np.array([*found.ids, 1], "<u4") for doc_id, found in zip(docs.doc_id, encodings, strict=True)}
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+
+
+def test_the_command_line_stores_a_jobs_result(spark, sample_dir, tmp_path):
+    main(["duplicate_classes", sample_dir, str(tmp_path / "classes.parquet")])
+    rows = table(str(tmp_path), "classes").merge(table(sample_dir, "documents"))
+    assert len(rows) == 1000 and (rows.groupby("text").class_id.nunique() == 1).all()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     docs, labels = queries.read_table(spark, sample_dir, "documents"), table(sample_dir, "labels")
     *kept, pieces = good, known, distinct, mixed, _ = stage_results(spark, docs, sample_dir)
@@ -62,7 +91,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
 def test_odd_rows_and_extra_columns_pass_through_the_pipeline(spark, sample_dir):
     writer = Writer()
     rows = [(-1 - id_, text, None, None) for id_, text in enumerate(ODD_TEXTS)]
-    clean = [(-20 - id_, writer.text(50), "north", "web") for id_ in range(6)] + [(None, writer.text(50), "north", None)]
+    clean = [(-20 - id_, writer.text(50), "north", "web") for id_ in range(6)]
+    clean.append((None, writer.text(50), "north", None))
     docs = with_clashes(documents(spark, rows + clean + clean[:2]))
     *kept, pieces = stage_results(spark, docs, sample_dir)
     assert all(list(result.columns) == docs.columns and set(result.shard) == {"mine"} for result in kept)

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -53,3 +54,9 @@ def test_slices_are_bounded_and_lose_no_row():
     slices = [batch["text"].to_pylist() for batch in batches.text_slices([pa.record_batch({"text": values})])]
     assert [text for part in slices for text in part] == values
     assert all(sum(len(text or "") for text in part[1:]) <= batches.SLICE_BYTES and len(part) < 5000 for part in slices)
+
+
+def test_bytes_that_are_no_utf8_do_not_fail_a_task(spark):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT string(X'41FF42') AS text")
+    assert broken.select(batches.map_texts(pc.utf8_lower, "text", "string")).first()[0] == "a\ufffdb"
