@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import JOBS
-from cardsieve.plans.load import SOURCES, Source, load_sources, table_census
+from cardsieve.plans.load import SOURCES, Source, column_census, load_sources, table_census
 from cardsieve.plans.refresh import DEFAULT_RETRY_DELAY, Refresh
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, enforce_rate
 from cardsieve.session import build_session

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them on a second engine (DuckDB).
 
 Each lies in the `sql` folder beside its query's code and expects the tables as views under their
-own names. They are written for clarity, not for speed.
+own names. They are written for clarity, not for speed, and are not installed with the package.
 """
 
 from pathlib import Path

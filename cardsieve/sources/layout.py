@@ -66,7 +66,8 @@ class Layout:
         """Prepare rows for writing, so that a quiet period gets few files and a busy one many writers."""
         dated = rows.withColumn(self.partition_column, self.period_of(self.time_column))
         if self.cluster_by:
-            return clustered(dated, self.partition_column, *self.cluster_by, self.time_column, may_merge=not self.pieces)
+            order = (self.partition_column, *self.cluster_by, self.time_column)
+            return clustered(dated, *order, may_merge=not self.pieces)
         spread = dated.withColumn("_piece", self._piece()).hint("rebalance", self.partition_column, "_piece")
         return spread.drop("_piece").sortWithinPartitions(self.partition_column)
 

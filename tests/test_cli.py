@@ -17,7 +17,7 @@ def test_a_delivery_is_refreshed_validated_and_queried(spark, awkward, tmp_path,
     assert main(["validate", warehouse_dir]) == 1
     assert "must lie from 0.1% to 0.2%" in caplog.text
     assert main(["compact", warehouse_dir, "transactions_optimized"]) == 0
-    assert main(["census", warehouse_dir]) == 0
+    assert main(["census", warehouse_dir]) == main(["census", warehouse_dir, "--columns"]) == 0
     assert "null_values" in capsys.readouterr().out
     assert main(["sql", warehouse_dir, "SELECT count(*) FROM transactions_optimized"]) == 0
     assert str(len(awkward["card_transactions"])) in capsys.readouterr().out
