@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardsieve.analytics.standing import with_category
 from cardsieve.functions.rates import count_total, wide
-from cardsieve.operators.labels import labelled, pair_totals, pairs, rate_by, verdict_counts
+from cardsieve.operators.labels import pair_totals, pairs, rate_by, text_with_verdict, verdict_counts
 from cardsieve.scratch import materialize
 from cardsieve.sources.tables import Tables
 
-RISK_ATTRIBUTES = ("mcc", "use_chip", "merchant_state", "hour_of_day", "card_type")
+_OWN_ATTRIBUTES = ("mcc", "use_chip", "merchant_state", "hour_of_day")
+RISK_ATTRIBUTES = (*_OWN_ATTRIBUTES, "card_type")
 
 
 def rate_cube(transactions: DataFrame, labels: DataFrame, codes: DataFrame) -> DataFrame:
@@ -61,9 +62,9 @@ def risky_combinations(
 
     An attribute that shows null is not part of the combination.
     """
-    hourly = transactions.withColumn("hour_of_day", F.hour("date"))
+    uses = transactions.withColumn("hour_of_day", F.hour("date")).select("id", "card_id", *_OWN_ATTRIBUTES)
     card_types = cards.select(F.col("id").alias("card_id"), "card_type")
-    described = labelled(hourly, labels).join(card_types, "card_id", "left")
+    described = text_with_verdict(uses, labels, keep_unlabelled=False).join(card_types, "card_id", "left")
     cells = materialize(described.groupBy(*RISK_ATTRIBUTES).agg(*verdict_counts()), "attribute-cells")
     totals = [count_total(name).alias(name) for name in ("labelled_txns", "fraud_txns")]
     all_labelled, all_fraud = cells.agg(*totals).first()

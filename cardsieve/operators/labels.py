@@ -3,15 +3,16 @@
 *Pairs* are the rows of a plain inner join: repeats on either side multiply. *Verdicts* count each
 transaction once and call it fraud if any of its labels does.
 
-Neither is computed by a join. Both tables are stacked and grouped by id, which takes one shuffle
-and shrinks a flood of copies to a row per task before it. Pairs are then counted, never listed.
+Labels are always counted per id first, so pairs are multiplied out and never listed. Pairs and rows
+with text then join those counts by hash. Verdicts on narrow rows need no join: both tables are stacked
+and grouped by id, which drops repeats in the same shuffle. Neither way sorts anything.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.rates import count_total, rate_pct
-from cardsieve.operators.relational import once
+from cardsieve.operators.relational import attach, once
 from cardsieve.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def count_per_id(stacked: DataFrame) -> DataFrame:
     """One row per id of a `stack`, with the transaction's columns and four counts.
 
     They are `txn_rows`, `label_rows`, and the labels that say true (`fraud_rows`) and false
-    (`legit_rows`). Columns that the caller does not use are never read.
+    (`legit_rows`). Columns that the caller does not use are never read; using one with text costs two sorts.
     """
     # Rows with the same id are copies, so a column's greatest value is its only one.
     details = [F.max(name).alias(name) for name in stacked.columns if name not in ("id", "is_fraud", "is_label")]
@@ -44,18 +45,14 @@ def rows_per_id(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def pairs(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
-    """One row per labelled transaction, with the number of pairs that it stands for.
+    """Each labelled transaction row, repeats included, with the number of pairs that it stands for.
 
     `total_txns` counts all its pairs, `fraud_txns` and `legit_txns` those labelled true and false.
-    With `keep_unlabelled`, the other transactions stay too, with no pairs.
+    With `keep_unlabelled`, the other rows stay too, with no pairs.
     """
-    copies = F.col("txn_rows")
-    return _transactions_in(rows_per_id(transactions, labels), keep_unlabelled).select(
-        *transactions.columns,
-        (copies * F.col("label_rows")).alias("total_txns"),
-        (copies * F.col("fraud_rows")).alias("fraud_txns"),
-        (copies * F.col("legit_rows")).alias("legit_txns"),
-    )
+    counts = {"total_txns": F.lit(True), "fraud_txns": F.col("is_fraud"), "legit_txns": ~F.col("is_fraud")}
+    totals = [F.count_if(holds).alias(name) for name, holds in counts.items()]
+    return _join_labels(transactions, labels, totals, keep_unlabelled).fillna(0, list(counts))
 
 
 def pair_totals() -> list[Column]:
@@ -75,6 +72,11 @@ def with_verdict(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bo
     return _transactions_in(rows_per_id(transactions, labels), keep_unlabelled).select(*transactions.columns, verdict)
 
 
+def text_with_verdict(transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = True) -> DataFrame:
+    """`with_verdict` for rows that carry text. Select the needed columns first: all are compared to drop repeats."""
+    return once(_join_labels(transactions, labels, [(F.count_if("is_fraud") > 0).alias("is_fraud")], keep_unlabelled))
+
+
 def selection_with_verdict(selection: DataFrame, labels: DataFrame) -> DataFrame:
     """`with_verdict` for a small part of the transactions. While it fits a broadcast, no other label is shuffled."""
     stored = materialize(once(selection), "selection")
@@ -111,6 +113,12 @@ def _fraud_ids(labels: DataFrame) -> DataFrame:
     return materialize(called_fraud.distinct(), "fraud-ids")
 
 
+def _join_labels(transactions: DataFrame, labels: DataFrame, totals: list[Column], keep_unlabelled: bool) -> DataFrame:
+    """Add aggregates of each id's labels. A task hashes one short row per id, and a flooded id can be split."""
+    per_id = labels.groupBy(F.col("transaction_id").alias("id")).agg(*totals)
+    return attach(transactions, per_id.hint("shuffle_hash"), "id", "left" if keep_unlabelled else "inner")
+
+
 def _transactions_in(per_id: DataFrame, keep_unlabelled: bool) -> DataFrame:
     known = per_id.where(F.col("txn_rows") > 0)
     return known if keep_unlabelled else known.where(F.col("label_rows") > 0)

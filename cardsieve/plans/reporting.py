@@ -9,9 +9,10 @@ from cardsieve.analytics import standing
 from cardsieve.analytics.amounts import amount_stats
 from cardsieve.functions.money import money_as_double
 from cardsieve.functions.rates import count_total
-from cardsieve.operators.labels import with_verdict
+from cardsieve.operators.labels import text_with_verdict
 from cardsieve.operators.relational import having, once, sums, union_all
 from cardsieve.plans.optimized import optimized_transactions
+from cardsieve.schemas import TRANSACTION_COLUMNS
 from cardsieve.scratch import staged
 from cardsieve.session import concurrently
 from cardsieve.sources.layout import Layout
@@ -87,11 +88,11 @@ def store_mart(tables: Tables, target: StoredTable, grain: str = "month") -> Sto
     Cards and customers grow with the data, so no broadcast is forced: Spark broadcasts them while
     they are small, and beyond that shuffles and splits hot keys.
     """
-    transactions = tables.transactions
+    transactions = tables.transactions.select("mcc", *[name for name in MART_COLUMNS if name in TRANSACTION_COLUMNS])
     cards = tables.cards.select(F.col("id").alias("card_id"), "card_brand", "card_type")
     users = tables.users.select(F.col("id").alias("client_id"), "birth_year", "yearly_income")
     wide = (
-        standing.with_category(with_verdict(transactions, tables.labels), tables.codes)
+        standing.with_category(text_with_verdict(transactions, tables.labels), tables.codes)
         .join(cards, "card_id", "left")
         .join(users, "client_id", "left")
     )

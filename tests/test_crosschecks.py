@@ -1,8 +1,10 @@
 """Every job with an exact result agrees with an independent SQL statement run on DuckDB."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardsieve.crosscheck import crosscheck_statements
 from cardsieve.jobs import JOBS
@@ -26,6 +28,15 @@ JOBS_ON_SEQUENCES = [
     "refund_matching",
 ]
 
+JOBS_THAT_LABEL_TEXT = [
+    "build_labelled_mart",
+    "fraud_rate_by_error",
+    "fraud_rate_by_state",
+    "fraud_rate_cube",
+    "fraud_report_pack",
+    "risky_attribute_combinations",
+]
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
@@ -42,6 +53,19 @@ def test_result_is_the_same_with_sliced_keys_and_shuffled_joins(spark, awkward_d
         assert_equals_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", JOBS_THAT_LABEL_TEXT)
+def test_labels_are_matched_without_sorting_by_id(spark, awkward_dir, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer: DataFrameWriter, *arguments: object) -> None:
+        plans.append(plan_of(writer._df, "simple"))
+        write(writer, *arguments)
+
+    with patch.object(DataFrameWriter, "parquet", note_plan):
+        plans.append(plan_of(JOBS[name](spark, awkward_dir), "simple"))
+    assert "ShuffledHashJoin [id#" in "".join(plans) and not re.search(r"Sort\w*\W+(key=\[)?id#", "".join(plans))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"scan_cost_comparison"}))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -1,5 +1,6 @@
 """The standing reports on hand-written rows, and the reports that estimate against exact counts."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, datetime
@@ -12,6 +13,7 @@ from cardsieve.analytics.amounts import amount_stats
 from cardsieve.analytics.customers import approx_active_cards
 from cardsieve.analytics.merchants import approx_merchant_amount_limits
 from cardsieve.analytics.trends import attribute_rate_change
+from cardsieve.session import scoped_settings
 from cardsieve.sources.tables import Tables
 from tests.compare import plan_of, rows_of
 from tests.frames import labels_of, table_of, transactions_of
@@ -72,11 +74,23 @@ def test_amount_statistics_skip_unreadable_amounts_but_count_their_pairs(spark):
     assert rows_of(amount_stats(pairs)) == [(None, 1, None, None, None), (True, 3, -0.02, -0.02, -0.01)]
 
 
-def test_a_report_reads_only_its_columns_and_shuffles_the_large_tables_once(spark, sample_dir):
+def test_a_report_reads_only_its_columns_and_shuffles_the_transactions_once(spark, sample_dir):
     plan = plan_of(standing.fraud_rate_by_state(spark, sample_dir))
     assert "ReadSchema: struct<id:bigint,merchant_state:string>" in plan
-    assert "PushedFilters: [IsNotNull(merchant_state)]" in plan
-    assert plan.count("hashpartitioning(id#") == 1 and "Broadcast" not in plan
+    assert "PushedFilters: [IsNotNull(merchant_state), IsNotNull(id)]" in plan
+    shuffled_by_id = re.findall(r"Input .*: (.*)\nArguments: hashpartitioning\(id#", plan)
+    assert ["merchant_state" in columns for columns in shuffled_by_id] == [True, False]
+    assert "Broadcast" not in plan and "Sort" not in plan
+
+
+def test_the_join_of_a_flooded_id_is_split_among_tasks(spark):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS id", "xxhash64(id) AS mcc")
+    labels = spark.range(300_000).selectExpr("id AS transaction_id", "false AS is_fraud")
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    with scoped_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in sizes}):
+        pairs = standing.report_pairs(rows.selectExpr("*", "NULL::timestamp_ntz AS date"), labels)
+        total = pairs.selectExpr("sum(total_txns)", "max(mcc)")
+        assert total.collect()[0][0] == 300_000 and "skew=true" in plan_of(total)
 
 
 def test_effects_add_up_to_the_change_of_the_overall_rate(spark):
