@@ -61,7 +61,11 @@ class Scorecard:
             weights[trait] = {level: round(weight - mean, _WEIGHT_PLACES) for level, weight in levels.items()}
             intercept += mean
         model = cls(round(intercept, _WEIGHT_PLACES), weights)
-        return replace(model, categories=materialize(_category_weights(model.score(tallies)), "category-weights"))
+        model = replace(model, categories=materialize(_category_weights(model.score(tallies)), "category-weights"))
+        # Small risky categories are held back more than large safe ones, so the total is set right again.
+        predicted = model.score(tallies).agg(F.sum(F.col("labelled_txns") * F.col("fraud_score"))).first()[0]
+        shortfall = base_log_odds - math.log(predicted / (labelled - predicted))
+        return replace(model, intercept=round(model.intercept + shortfall, _WEIGHT_PLACES))
 
     @classmethod
     def load(cls, table: StoredTable) -> Self:
