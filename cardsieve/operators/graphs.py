@@ -14,14 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
     the one that hashes lowest among itself and its neighbours. The graph shrinks by a constant
-    factor per step, so even a long chain takes a logarithmic number of ever cheaper steps.
+    factor per step, so even a long chain takes a logarithmic number of ever cheaper steps. Every other
+    step uses the nodes' own order, which collapses a star around its least node at once.
     """
     reverse = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     edges = _proper_edges(edges.select("node", "neighbour").union(reverse))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         step = len(merges)
-        lowest = F.min(F.least(_shuffled("node", step), _shuffled("neighbour", step)))
+        lowest = F.min(F.least(_place("node", step), _place("neighbour", step)))
         merge = materialize(edges.groupBy("node").agg(lowest["id"].alias("component")), "graph-merges")
         edges = _proper_edges(_relabel(_relabel(edges, "node", merge), "neighbour", merge))
         merges.append(merge)
@@ -34,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _shuffled(node: str, step: int) -> Column:
-    """A node's place in an order that is pseudo-random, different in each step and repeatable."""
-    return F.struct(F.xxhash64(F.lit(step), node).alias("place"), F.col(node).alias("id"))
+def _place(node: str, step: int) -> Column:
+    """A node's place in a step's order: its own in even steps, and a new, repeatable random one in odd steps."""
+    place = F.xxhash64(F.lit(step), node) if step % 2 else F.lit(0)
+    return F.struct(place.alias("place"), F.col(node).alias("id"))
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
