@@ -66,7 +66,7 @@ def fit_quality_model(
         for number in range(settings.passes):
             draw = F.xxhash64(F.lit(number), "text", "label")
             dealt = examples.repartitionById(shards, F.pmod(draw, shards).cast("int")).sortWithinPartitions(draw)
-            changes = dealt.mapInArrow(partial(_learn_shard, state, settings), "slot long, pull double, squares double")
+            changes = dealt.mapInArrow(partial(_learn_shard, state, settings), "slot int, pull float, squares float")
             total = changes.groupBy("slot").agg(*sums("pull", "squares")).toArrow()
             state[:, total["slot"].to_numpy()] += np.stack([total["pull"], total["squares"]]) / shards
     return QualityModel(ftrl_weights(state, settings), settings)
@@ -104,8 +104,8 @@ def _learn_shard(
             present, counts = np.unique(slots[row], return_counts=True)
             present = np.append(present, settings.slots)
             state[:, present] = ftrl_step(state[:, present], np.append(counts * values[row], 1), label, settings)
-    changed = np.flatnonzero((state != start).any(axis=0))
-    yield pa.record_batch([changed, *(state - start)[:, changed]], ["slot", "pull", "squares"])
+    changed = np.flatnonzero((state != start).any(axis=0)).astype(np.int32)
+    yield pa.record_batch([changed, *(state - start)[:, changed].astype(np.float32)], ["slot", "pull", "squares"])
 
 
 def _features(texts: pa.Array, settings: QualitySettings) -> tuple[Ragged, np.ndarray]:
