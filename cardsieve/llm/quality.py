@@ -60,7 +60,7 @@ def fit_quality_model(
 
     Without any example every text scores 0.5.
     """
-    state = np.zeros((2, settings.slots + 1))
+    state = np.zeros((2, settings.slots + 1), np.float32)
     with labelled_examples(docs, labels, settings.examples_per_label) as examples:
         shards = max(1, math.ceil(examples.count() / settings.examples_per_shard))
         for number in range(settings.passes):
@@ -69,7 +69,7 @@ def fit_quality_model(
             changes = dealt.mapInArrow(partial(_learn_shard, state, settings), "slot int, pull float, squares float")
             total = changes.groupBy("slot").agg(*sums("pull", "squares")).toArrow()
             state[:, total["slot"].to_numpy()] += np.stack([total["pull"], total["squares"]]) / shards
-    return QualityModel(ftrl_weights(state, settings), settings)
+    return QualityModel(ftrl_weights(state.astype(float), settings), settings)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -97,7 +97,7 @@ def _learn_shard(
     start: np.ndarray, settings: QualitySettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One pass over a shard's examples, giving what it changed in the state."""
-    state = start.copy()
+    state = start.astype(float)
     for batch in text_slices(batches):
         slots, values = _features(batch["text"], settings)
         for row, label in enumerate(batch["label"].to_pylist()):
