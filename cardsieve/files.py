@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,17 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str | None:
+        """The first line that is not blank, of a file that may be compressed; None if there is none."""
+        streams = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+        stream = streams.createInputStream(self._system.getConf(), self._path)
+        try:
+            characters = getattr(self.spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            lines = getattr(self.spark._jvm, "java.io.BufferedReader")(characters)
+            return next(filter(str.strip, iter(lines.readLine, None)), None)
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create a small file; an existing one is never overwritten."""
         stream = self._system.create(self._path, False)
@@ -69,7 +81,11 @@ class Location:
         try:
             yield own_folder.uri
         finally:
-            self._system.delete(own_folder._path, True)
+            own_folder.remove()
+
+    def remove(self) -> None:
+        """Remove a folder. Callers pass only those that they made themselves in this run."""
+        self._system.delete(self._path, True)
 
     def _new_subfolder(self, prefix: str) -> "Location":
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -77,6 +93,11 @@ class Location:
         return folder
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark's readers find at `path`, empty ones included, sorted."""
+    return sorted(map(unquote, spark.read.text(path).inputFiles()))
+
+
 class RecordLog:
     """JSON records in a folder, numbered from 1. Each appears whole or not at all, and the last one counts."""
 
@@ -91,7 +112,10 @@ class RecordLog:
         while absent - present > 1:
             middle = (present + absent) // 2
             present, absent = (middle, absent) if self._file(middle).exists() else (present, middle)
-        return json.loads(self._file(present).read_text()) if present else None
+        return self.numbered(present) if present else None
+
+    def numbered(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
 
     def add(self, record: dict, after: dict | None) -> None:
         """Add the record that follows `after`; raises `FileExistsError` if another writer was quicker."""

@@ -86,6 +86,6 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of frames that have the same columns, or with `fill` null in those that they lack."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill), frames)

@@ -14,7 +14,7 @@ from cardsieve.operators.relational import sums, union_all
 from cardsieve.schemas import SCHEMAS
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.csv_files import read_by_header
-from cardsieve.sources.json_documents import JSON_READERS
+from cardsieve.sources.json_documents import JSON_READERS, unusable_files
 from cardsieve.sources.layout import clustered
 from cardsieve.sources.tables import Tables
 
@@ -28,7 +28,8 @@ class Source:
     It is CSV, with columns matched by name, unless it holds labels or codes and its name ends in `.json`.
     `name` and `stage` stand for it in the reports of a refresh. Columns that are not declared, or with
     `detect` all, get their types from the text. `multiline` allows line breaks inside quoted fields.
-    The table's files hold disjoint ranges of `cluster_by`.
+    The table's files hold disjoint ranges of `cluster_by`. An unusable JSON file fails the load, or with
+    `skip_unusable` gives no rows and is named in the table `<table>_unusable_files`.
     """
 
     file_name: str
@@ -38,6 +39,11 @@ class Source:
     detect: bool = False
     multiline: bool = False
     cluster_by: tuple[str, ...] = ()
+    skip_unusable: bool = False
+
+    @property
+    def is_json(self) -> bool:
+        return self.file_name.endswith(".json") and self.table in JSON_READERS
 
     def location(self, spark: SparkSession, raw_dir: str) -> Location:
         return Location(spark, f"{raw_dir}/{self.file_name}")
@@ -45,8 +51,8 @@ class Source:
     def read(self, spark: SparkSession, raw_dir: str) -> DataFrame:
         """All rows of the source, with money as numbers."""
         path = self.location(spark, raw_dir).uri
-        if self.file_name.endswith(".json") and self.table in JSON_READERS:
-            return JSON_READERS[self.table](spark, path)
+        if self.is_json:
+            return JSON_READERS[self.table](spark, path, strict=not self.skip_unusable)
         declared = StructType() if self.detect else SCHEMAS.get(self.table, StructType())
         return with_money(read_by_header(spark, path, declared, self.multiline))
 
@@ -75,11 +81,22 @@ def require_sources(spark: SparkSession, raw_dir: str, sources: Sequence[Source]
 
 
 def load_source(spark: SparkSession, raw_dir: str, warehouse_dir: str, source: Source) -> int:
-    """Replace a table with all rows of its source, and return the rows stored."""
-    rows = source.read(spark, raw_dir)
+    """Replace a table with all rows of its source, and return the rows stored.
+
+    Undeclared columns are logged with their stored types, and kept in the table's tag `added_columns`.
+    """
+    tables, rows = Tables(spark, warehouse_dir), source.read(spark, raw_dir)
+    added = {name: kind for name, kind in rows.dtypes if name not in SCHEMAS.get(source.table, StructType()).names}
     arranged = clustered(rows, *source.cluster_by) if source.cluster_by else rows
-    row_count = Tables(spark, warehouse_dir).stored(source.table).replace(arranged).read().count()
+    row_count = tables.stored(source.table).replace(arranged, added_columns=added).read().count()
     log.info("%s now holds %d rows", source.table, row_count)
+    for name, kind in added.items():
+        log.warning("%s has the undeclared column %s, stored as %s", source.table, name, kind)
+    if source.is_json and source.skip_unusable:
+        names = unusable_files(spark, source.location(spark, raw_dir).uri, source.table)
+        report = tables.stored(f"{source.table}_unusable_files").replace(names)
+        if skipped := report.read().count():
+            log.warning("%d files of %s are unusable; %s names them", skipped, source.file_name, report.path)
     return row_count
 
 

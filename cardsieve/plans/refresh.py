@@ -9,8 +9,10 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.files import RecordLog
+from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.plans.load import SOURCES, Source, load_source, require_sources
 from cardsieve.plans.optimized import optimize
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, report_rate
@@ -29,7 +31,7 @@ DEFAULT_RETRY_DELAY = timedelta(minutes=2)
 
 @dataclass
 class Refresh:
-    """Refreshes `warehouse_dir` from the CSV delivery in `raw_dir`.
+    """Refreshes `warehouse_dir` from the delivery of CSV and JSON files in `raw_dir`.
 
     Finished stages are recorded in the warehouse. A run that finds an unfinished refresh of the
     same files and settings continues it; any other run starts from the beginning.
@@ -94,6 +96,13 @@ class Refresh:
         row = (*counts.values(), *[stages[VALIDATE_STAGE][name] for name in verdict])
         return small_frame(self.spark, [row], ", ".join(columns))
 
+    def category_report(self) -> DataFrame:
+        """The fraud rate of every merchant category after a finished refresh, and whether the refresh `passed`."""
+        per_code = rate_by(pairs(self.tables.transactions, self.tables.labels), F.col("mcc").alias("mcc_code"))
+        described = per_code.join(self.tables.codes, "mcc_code", "left")
+        passed = self._journal.latest()["stages"][VALIDATE_STAGE]["passed"]
+        return rate_by(described, F.col("description").alias("merchant_category")).withColumn("passed", F.lit(passed))
+
     def _begin_run(self) -> None:
         files = {repr(source): source.location(self.spark, self.raw_dir).fingerprint() for source in self.sources}
         request = {"raw_dir": self.raw_dir, "grain": self.grain, "files": files}

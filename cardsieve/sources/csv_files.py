@@ -1,6 +1,9 @@
 """Reading CSV sources whose every record is expected to be sound, with or without a schema."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cardsieve.files import Location, data_files
 from cardsieve.functions.rates import count_total
 from cardsieve.functions.text import matches
 from cardsieve.functions.times import DATE_FORM, TIME_FORM, parse_time
@@ -35,7 +39,9 @@ _ANY_TYPE = sum(_BITS.values())
 _PREVIEW_ROWS = 1000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None, multiline: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | None, multiline: bool = False
+) -> DataFrame:
     """Read an RFC 4180 file, or a folder of them, each with a header. Without a schema all is text.
 
     Empty fields are null and nothing is trimmed. A header that does not match or a record that does
@@ -85,20 +91,40 @@ def detect_csv_types(spark: SparkSession, paths: Mapping[str, str], multiline: C
 
 
 def read_by_header(spark: SparkSession, path: str, declared: StructType, multiline: bool = False) -> DataFrame:
-    """Read the `declared` columns, wherever the header has them, followed by all others.
+    """Read the `declared` columns, wherever each file's header has them, followed by all others.
 
-    The others get the most specific type that loses nothing, which takes one more pass over the source.
+    A file that lacks a declared column raises `ValueError`. The others are null where a file lacks them. They
+    get the most specific type that loses nothing, which takes one more pass over the files that have them.
     """
-    texts = read_csv(spark, path, None, multiline)
-    header = texts.columns or declared.names
     fields = {field.name.lower(): field for field in declared}
-    if missing := fields.keys() - {name.lower() for name in header}:
-        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    if others := [name for name in header if name.lower() not in fields]:
-        for name, _, kind, _ in detect_types(texts.select(*map(_quoted, others)), lossless=True).collect():
+    layouts, extras = [], []
+    for files in _files_by_header(spark, path):
+        texts = read_csv(spark, files, None, multiline)
+        header = texts.columns or declared.names
+        if missing := fields.keys() - {name.lower() for name in header}:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(sorted(missing))}")
+        layouts.append((files, header))
+        if others := [name for name in header if name.lower() not in fields]:
+            extras.append(texts.select(*map(_quoted, others)))
+    if extras:
+        for name, _, kind, _ in detect_types(union_all(extras, fill=True), lossless=True).collect():
             fields[name.lower()] = StructField(name, DETECTABLE_TYPES.get(kind, StringType()))
-    rows = read_csv(spark, path, StructType([fields[name.lower()] for name in header]), multiline)
-    return rows.select(*map(_quoted, declared.names + others))
+    parts = [
+        read_csv(spark, files, StructType([fields[name.lower()] for name in header]), multiline)
+        for files, header in layouts
+    ]
+    return union_all(parts, fill=True).select([_quoted(field.name) for field in fields.values()])
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Path patterns for the files of each layout. Only the first line of a file is read."""
+    files, layouts = data_files(spark, path), defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        headers = pool.map(lambda file: Location(spark, file).first_line(), files)
+    for file, header in zip(files, headers, strict=True):
+        if header is not None:
+            layouts[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    return [layouts[header] for header in sorted(layouts)] if len(layouts) > 1 else [[path]]
 
 
 def _quoted(name: str) -> str:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.files import data_files
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.operators.relational import having, newest
 from cardsieve.scratch import staged
+from cardsieve.session import small_frame
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 
@@ -34,15 +36,26 @@ def _parse_whole(documents: DataFrame, body: Column, kind: str, guard_form: str)
     return parsed, F.when(is_whole, document)
 
 
+def _parse_labels(documents: DataFrame) -> tuple[DataFrame, Column]:
+    parsed, document = _parse_whole(documents, F.col("body"), "struct<target: map<string, string>>", _LABEL_GUARD)
+    return parsed, document["target"]
+
+
+def _parse_codes(documents: DataFrame) -> tuple[DataFrame, Column]:
+    """Spark reads the number 5 and the string "5" alike, so strings are marked before parsing."""
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1"')
+    return _parse_whole(documents, marked, "map<string, string>", _CODE_GUARD)
+
+
 def label_members(documents: DataFrame) -> DataFrame:
     """One row per member of each document's `target` object, and at least one row per document.
 
     Columns: doc_id; is_usable; body, null unless the document is unusable; transaction_id, null if
     the name is no id; is_fraud, null unless the value is "Yes" or "No". Repeated names each give a row.
     """
-    parsed, document = _parse_whole(documents, F.col("body"), "struct<target: map<string, string>>", _LABEL_GUARD)
+    parsed, target = _parse_labels(documents)
     is_usable = F.col("target").isNotNull()
-    targets = parsed.withColumn("target", document["target"]).withColumns(
+    targets = parsed.withColumn("target", target).withColumns(
         {"is_usable": is_usable, "body": F.when(~is_usable, F.col("body"))}
     )
     name, verdict = F.col("key"), F.trim("value")
@@ -65,11 +78,9 @@ def load_label_documents(documents: DataFrame, labels: StoredTable, unusable: St
 def code_members(documents: DataFrame, strict: bool = False) -> DataFrame:
     """The members that give a code a text: mcc_code, description, source_doc_id and position.
 
-    Spark reads the number 5 and the string "5" alike, so strings are marked before parsing. An invalid
-    document is ignored, or with `strict` fails the read.
+    An invalid document is ignored, or with `strict` fails the read.
     """
-    marked = F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    parsed, document = _parse_whole(documents, marked, "map<string, string>", _CODE_GUARD)
+    parsed, document = _parse_codes(documents)
     return (
         parsed.select("doc_id", F.posexplode(F.coalesce(document, _refusal()) if strict else document))
         .where(matches(F.col("key"), _STRING_MARK + IDENTIFIER) & F.col("value").startswith(_STRING_MARK))
@@ -91,20 +102,33 @@ def merge_codes(codes: DataFrame, documents: DataFrame) -> DataFrame:
     return newest(versions, ["mcc_code"], ["source_doc_id", "position"]).drop("position")
 
 
-def read_label_files(spark: SparkSession, path: str) -> DataFrame:
-    """The label table from a JSON document, or a folder of them. An unusable one fails the read."""
+def read_label_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The label table from a JSON document, or a folder of them. With `strict`, an unusable one fails the read."""
     members = label_members(_read_documents(spark, path))
-    transaction_id = F.when(F.col("is_usable"), F.col("transaction_id")).otherwise(_refusal())
+    transaction_id = F.when(F.col("is_usable"), F.col("transaction_id")).otherwise(_refusal() if strict else None)
     return having(members.select(transaction_id.alias("transaction_id"), "is_fraud"), "transaction_id")
 
 
-def read_code_files(spark: SparkSession, path: str) -> DataFrame:
-    """The category table from a JSON document, or a folder of them in which later names win."""
-    members = code_members(_read_documents(spark, path), strict=True)
-    return newest(members, ["mcc_code"], ["source_doc_id", "position"]).select("mcc_code", "description")
+def read_code_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The category table from a JSON document, or a folder of them. Later names win, and `10` is later than `9`."""
+    members = code_members(_read_documents(spark, path), strict)
+    revision = F.regexp_extract("source_doc_id", r"/(-?[0-9]+)\.[^/]*$", 1).try_cast("long")
+    winners = newest(members.withColumn("revision", revision), ["mcc_code"], ["revision", "source_doc_id", "position"])
+    return winners.select("mcc_code", "description")
 
 
 JSON_READERS = {"fraud_labels": read_label_files, "mcc_codes": read_code_files}
+_PARSERS = {"fraud_labels": _parse_labels, "mcc_codes": _parse_codes}
+
+
+def unusable_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The `file_name` of each file at `path` that is no valid document for `table`, empty ones included."""
+    parsed, content = _PARSERS[table](_read_documents(spark, path))
+    encoded_name = F.replace(F.substring_index("doc_id", "/", -1), F.lit("+"), F.lit("%2B"))
+    # As a filter, the test would be pushed below the parsing and repeat it for each of its terms.
+    usable = parsed.select(F.when(content.isNotNull(), F.url_decode(encoded_name)).otherwise("").alias("file_name"))
+    listed = small_frame(spark, [[file.rpartition("/")[2]] for file in data_files(spark, path)], "file_name string")
+    return listed.exceptAll(usable)
 
 
 def _read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """From a CSV delivery to a validated warehouse: loads, the gate, retries and restarts."""
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import timedelta
@@ -154,6 +155,32 @@ def test_a_broken_json_file_fails_the_load(spark, tmp_path, source):
         load_sources(spark, str(tmp_path), str(tmp_path), [replace(source, file_name="cut.json")])
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    parts, table = tmp_path / "mcc_codes.csv", Tables(spark, str(tmp_path)).stored("mcc_codes")
+    parts.mkdir()
+    (parts / "a [1].csv").write_text("mcc_code,description,tier,area\n1,one,5,12\n")
+    (parts / "b.csv.gz").write_bytes(gzip.compress(b"area,description,MCC_CODE\n007,two,2\n"))
+    (parts / "empty.csv").touch()
+    load_sources(spark, str(tmp_path), str(tmp_path), [SOURCES[3]])
+    (parts / "c.csv").write_text("mcc_code\n3\n")
+    with pytest.raises(ValueError, match="c.csv lacks the columns description"):
+        load_sources(spark, str(tmp_path), str(tmp_path), [SOURCES[3]])
+    assert table.tag("added_columns") == {"area": "string", "tier": "bigint"}
+    assert rows_of(table.read()) == [(1, "one", "12", 5), (2, "two", "007", None)]
+
+
+def test_unusable_json_files_can_be_named_and_skipped(spark, tmp_path):
+    # The cut-off, empty and misshapen bodies are made up for the test.
+    bodies = {"9": '{"1": "old"}', "10": '{\n"1": "new"\n}', "11": '{"1": "cut', "12": "", "a b+": "{}", "c d": "[]"}
+    (tmp_path / "codes.json").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "codes.json" / f"{name}.json").write_text(body)
+    load_sources(spark, str(tmp_path), str(tmp_path), [replace(SOURCES[3], file_name="codes.json", skip_unusable=True)])
+    tables = Tables(spark, str(tmp_path))
+    assert rows_of(tables.codes) == [(1, "new")]
+    assert rows_of(tables.raw("mcc_codes_unusable_files")) == [("11.json",), ("12.json",), ("c d.json",)]
+
+
 def test_label_files_hold_disjoint_ranges_of_ids(spark, tmp_path):
     lines = [f"{number * 7919 % 10_000},false" for number in range(10_000)]
     (tmp_path / "fraud_labels.csv").write_text("\n".join(["transaction_id,is_fraud", *lines]))
