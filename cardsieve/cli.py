@@ -10,6 +10,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import JOBS
+from cardsieve.plans.compaction import DEFAULT_TARGET_BYTES, compact_table
+from cardsieve.plans.erasure import erase_clients, folders_to_purge
+from cardsieve.plans.incremental import Deliveries, update_warehouse
 from cardsieve.plans.load import SOURCES, Source, column_census, load_sources, table_census
 from cardsieve.plans.refresh import DEFAULT_RETRY_DELAY, Refresh
 from cardsieve.plans.validation import EXPECTED_BAND, Band, FraudRateError, enforce_rate
@@ -59,6 +62,20 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.summary()
 
 
+def update(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge corrections, late verdicts and resent transactions into a warehouse, then summarise and validate it."""
+    deliveries = Deliveries.of(Tables(spark, options.delivery_dir))
+    return update_warehouse(Tables(spark, options.warehouse_dir), deliveries, options.band).orderBy("month")
+
+
+def erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Erase the clients whose cards all expired before a date, and list the old folders that must still be removed."""
+    counts = erase_clients(spark, options.warehouse_dir, options.cutoff)
+    for folder in folders_to_purge(spark, options.warehouse_dir):
+        print(folder)
+    return counts
+
+
 def load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the raw tables with a CSV delivery, and report the rows loaded."""
     return load_sources(spark, options.raw_dir, options.warehouse_dir, _sources(options), options.skip_missing)
@@ -100,7 +117,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files that appends have left in a table, and list the folders no longer in use."""
     table = Tables(spark, options.warehouse_dir).stored(options.table)
-    log.info("Compacted %d partitions", len(table.compact()))
+    counts = compact_table(table, options.target_mb * 2**20)
+    log.info("Compacted %d partitions", counts.where("files_after < files_before").count())
     for folder in table.unused_folders():
         print(folder)
 
@@ -129,15 +147,18 @@ def _parser() -> ArgumentParser:
     add(census, "warehouse_dir").add_argument("--columns", action="store_true", help="list each column with its type")
     add(salvage, "path", "warehouse_dir")
     add(sql, "data_dir", "statement")
-    add(compact, "warehouse_dir", "table")
+    add(erase, "warehouse_dir").add_argument("cutoff", type=date.fromisoformat, help="such as 2021-01-01")
+    updating, compacting = add(update, "delivery_dir", "warehouse_dir"), add(compact, "warehouse_dir", "table")
+    compacting.add_argument("--target-mb", type=int, default=DEFAULT_TARGET_BYTES // 2**20, help="the size of a file")
 
     for subparser in (refreshing, loading):
         subparser.add_argument("--detect", action="store_true", help="detect the types instead of declaring them")
+        subparser.add_argument("--skip-unusable", action="store_true", help="report broken JSON files and go on")
         for source in SOURCES:
             subparser.add_argument(_flag(f"{source.name}_file"), metavar="NAME", default=source.file_name)
     for subparser in (refreshing, loading, detecting):
         subparser.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
-    for subparser in (refreshing, validating):
+    for subparser in (refreshing, updating, validating):
         subparser.add_argument("--band", metavar="LOW:HIGH", type=Band.parse, default=EXPECTED_BAND, help="in percent")
     refreshing.add_argument("--grain", choices=GRAINS, default="month", help="the period of one partition")
     refreshing.add_argument("--retry-seconds", type=float, default=DEFAULT_RETRY_DELAY.total_seconds())
@@ -171,5 +192,5 @@ def _flag(name: str) -> str:
 
 
 def _sources(options: Namespace) -> list[Source]:
-    reading = {"detect": options.detect, "multiline": options.multiline}
+    reading = {"detect": options.detect, "multiline": options.multiline, "skip_unusable": options.skip_unusable}
     return [replace(source, file_name=getattr(options, f"{source.name}_file"), **reading) for source in SOURCES]

@@ -88,9 +88,14 @@ def clustered(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFra
     A value that is too frequent for one writer is shared among several. There is a range per shuffle
     partition, and with `may_merge` adaptive execution joins those that compress to little.
     """
-    fixed_count = [] if may_merge else [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
-    ranges = rows.withColumn("_scatter", _scatter()).repartitionByRange(*fixed_count, *columns, "_scatter")
-    return ranges.drop("_scatter").sortWithinPartitions(*columns)
+    count = None if may_merge else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_ranges(rows, columns, count).sortWithinPartitions(*columns)
+
+
+def in_ranges(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
+    """Deal rows into `count` ranges of `columns`, or as many as Spark sees fit, splitting frequent values."""
+    scattered = rows.withColumn("_scatter", _scatter())
+    return scattered.repartitionByRange(*([count] if count else []), *columns, "_scatter").drop("_scatter")
 
 
 def _scatter() -> Column:

@@ -11,10 +11,10 @@ A table takes one writer at a time. Replaced folders stay in place for queries t
 """
 
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,21 @@ from cardsieve.sources.layout import Layout, Period
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# How the folder of a write begins. Only appended ones are ever compacted.
+# How the folder of a write begins. Streams merge only appended ones as they go.
 _APPENDED, _SETTLED = "write=appended", "write=settled"
 
+# Per table, the folders that this run has written. No others are ever removed.
+_own_folders: defaultdict[str, set[str]] = defaultdict(set)
+
+
+class FolderSize(NamedTuple):
+    """The number of data files and their `size` in bytes, for what one write put into one partition."""
+
+    name: str
+    period: Period
+    files: int
+    size: int
+
 
 class StoredTable:
     """A table at `path`. Every change accepts `tags`: progress markers committed with the rows."""
@@ -45,6 +57,11 @@ class StoredTable:
     def layout(self) -> Layout | None:
         return _layout_of(self._current())
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current()["number"]
+
     def tag(self, name: str, default: Any = None) -> Any:
         commit = self._commits.latest()
         return commit["tags"].get(name, default) if commit else default
@@ -63,11 +80,32 @@ class StoredTable:
         """The partitions that the latest change wrote to."""
         return set(map(_period, self._current()["written"]))
 
+    def periods_changed_since(self, version: int) -> set[Period]:
+        """The partitions that have gained or lost files since an earlier `version`."""
+        return set(map(_period, set(self._commits.numbered(version)["folders"]) ^ set(self._current()["folders"])))
+
     def files(self) -> DataFrame:
         """One row per data file, with its `path`, its `length` in bytes and its partition column."""
         reader = self.spark.read.format("binaryFile").option("basePath", self.path)
         return reader.load(self._paths(self._current()["folders"])).drop("content", "write")
 
+    def folder_sizes(self) -> list[FolderSize]:
+        """The size of each folder that the current commit names."""
+        if not self._current()["folders"]:
+            return []
+        folder = F.regexp_extract("path", r".*/(write=.*)/[^/]*$", 1)
+        sizes = self.files().groupBy(folder).agg(F.count("*"), F.sum("length"))
+        return [FolderSize(name, _period(name), files, size) for name, files, size in sorted(sizes.collect())]
+
+    def free_own_folders(self) -> None:
+        """Remove the folders that this run wrote and the table no longer uses. Earlier reads of them will fail."""
+        for name in _own_folders[self.path] - set(self._current()["folders"]):
+            Location(self.spark, f"{self.path}/{name}").remove()
+            _own_folders[self.path].remove(name)
+            write = name.partition("/")[0]
+            if not any(other.startswith(write) for other in _own_folders[self.path]):
+                Location(self.spark, f"{self.path}/{write}").remove()
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, for a retention job to remove between runs."""
         in_use = set(self._current()["folders"])
@@ -133,6 +171,15 @@ class StoredTable:
             self._change(self._read(commit, sorted(merged)), None, _SETTLED, lambda folder: folder in merged, {})
         return scattered
 
+    def rewrite(self, folders: list[str], arrange: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Store the rows of `folders` anew as `arrange` deals them to writers, and return the new folders."""
+        earlier = self._current()
+        rows, layout = self._read(earlier, folders), _layout_of(earlier)
+        written = self._write(arrange(rows), layout, _SETTLED)
+        kept = sorted(set(earlier["folders"]) - set(folders))
+        self._commits.add(earlier | {"folders": kept + written, "written": written}, after=earlier)
+        return written
+
     def _change(
         self, rows: DataFrame, like: DataFrame | None, kind: str, is_dropped: Callable[[str], bool], tags: dict
     ) -> None:
@@ -165,10 +212,13 @@ class StoredTable:
         path, writer = f"{self.path}/{folder}", rows.write.option("compression", "zstd")
         if layout is None:
             writer.parquet(path)
-            return [folder]
-        writer.partitionBy(layout.partition_column).parquet(path)
-        names = Location(self.spark, path).names()
-        return [f"{folder}/{name}" for name in names if name.startswith(layout.partition_column)]
+            written = [folder]
+        else:
+            writer.partitionBy(layout.partition_column).parquet(path)
+            names = Location(self.spark, path).names()
+            written = [f"{folder}/{name}" for name in names if name.startswith(layout.partition_column)]
+        _own_folders[self.path].update(written)
+        return written
 
     def _commit(
         self,
