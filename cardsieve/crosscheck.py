@@ -1,9 +1,11 @@
 """Plain SQL statements of what the queries return, for checking them on a second engine (DuckDB).
 
 Each lies in the `sql` folder beside its query's code and expects the tables as views under their
-own names. They are written for clarity, not for speed, and are not installed with the package.
+own names; `${name}` stands for the result of another. They are written for clarity, not for speed,
+and are not installed with the package.
 """
 
+import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,7 +14,11 @@ _PACKAGE = Path(__file__).parent
 def crosscheck_statements(root: Path = _PACKAGE) -> dict[str, str]:
     """The statements in the subpackages of `root` by query name, each complete with the shared views."""
     shared = (_PACKAGE / "sql" / "shared_views.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(root.glob("*/sql/*.sql"))
-    }
+    return {path.stem: f"{shared}SELECT * FROM {_subquery(path)}" for path in sorted(root.glob("*/sql/*.sql"))}
+
+
+def _subquery(path: Path) -> str:
+    def named(reference: re.Match) -> str:
+        return _subquery(next(_PACKAGE.glob(f"*/sql/{reference[1]}.sql")))
+
+    return "(\n" + re.sub(r"\$\{(\w+)\}", named, path.read_text(encoding="utf-8")) + ")"

@@ -18,6 +18,7 @@ from cardsieve.operators.sequences import annotate
 from cardsieve.sources.tables import Tables
 
 _IN_TIME = ["date", "id"]
+_RUN_SPAN = timedelta(minutes=30)
 
 
 def repeated_charges(transactions: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -69,9 +70,7 @@ def place_changes(transactions: DataFrame, within: timedelta = timedelta(hours=1
     )
 
 
-def successes_after_failures(
-    transactions: DataFrame, labels: DataFrame, within: timedelta = timedelta(minutes=30), min_attempts: int = 2
-) -> DataFrame:
+def failure_runs(transactions: DataFrame, within: timedelta = _RUN_SPAN, min_attempts: int = 2) -> DataFrame:
     """Successful transactions that end a run of recent failures on their card."""
     failed = is_filled(F.col("errors")).alias("failed")
     linked = annotate(
@@ -81,13 +80,19 @@ def successes_after_failures(
         like=transactions,
         success=min_after(F.when(~F.col("failed"), F.struct(*_IN_TIME))),
     )
-    runs = (
+    return (
         linked.where(F.col("failed") & _at_most_apart("date", "success.date", within))
         .groupBy(F.col("success.id").alias("id"), "card_id")
         .agg(F.count("*").alias("failed_attempts"), F.min("date").alias("first_failed_at"))
         .where(F.col("failed_attempts") >= min_attempts)
     )
-    return flag_fraud(runs, labels)
+
+
+def successes_after_failures(
+    transactions: DataFrame, labels: DataFrame, within: timedelta = _RUN_SPAN, min_attempts: int = 2
+) -> DataFrame:
+    """The `failure_runs`, each with whether the payment that went through is fraud."""
+    return flag_fraud(failure_runs(transactions, within, min_attempts), labels)
 
 
 def reactivations(transactions: DataFrame, labels: DataFrame, idle: timedelta = timedelta(days=180)) -> DataFrame:

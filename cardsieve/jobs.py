@@ -1,9 +1,9 @@
 """The batch jobs by name. Each takes (spark, data_dir) and optional settings, and returns a DataFrame."""
 
-from cardsieve.analytics import amounts, breakdowns, customers, merchants, standing, trends
-from cardsieve.detection import card_rules, history, incidents, networks
+from cardsieve.analytics import amounts, breakdowns, customers, merchants, significance, standing, trends
+from cardsieve.detection import card_rules, history, incidents, networks, review
 from cardsieve.models import forecast, supervised, unsupervised
-from cardsieve.plans import corrections, optimized, reporting, validation, verdicts
+from cardsieve.plans import corrections, incremental, optimized, reporting, validation, verdicts
 from cardsieve.quality import accounts, copies, keys, timeliness, values
 from cardsieve.sources import csv_lines, json_documents
 
@@ -39,6 +39,7 @@ JOBS = {
         verdicts.label_history,
         verdicts.restated_monthly_trend,
         verdicts.fraud_trend_as_of,
+        incremental.warehouse_incremental_refresh,
         # Gates and audits
         validation.validate_fraud_rate,
         validation.publish_validated_years,
@@ -61,6 +62,7 @@ JOBS = {
         breakdowns.fraud_rate_by_error,
         breakdowns.fraud_rate_by_demographics,
         breakdowns.risky_attribute_combinations,
+        significance.fraud_rate_significance,
         trends.daily_fraud_spikes,
         trends.transaction_mix_drift,
         trends.fraud_rate_change_attribution,
@@ -79,6 +81,7 @@ JOBS = {
         history.card_velocity,
         history.card_amount_outliers,
         history.merchant_prior_fraud_rate,
+        review.fraud_review_queue,
         incidents.fraud_episodes,
         incidents.common_points_of_purchase,
         networks.fraud_rings,

@@ -13,6 +13,8 @@ from tests.compare import assert_equals_sql, plan_of
 
 STATEMENTS = crosscheck_statements()
 
+JOBS_WITH_FIXED_ROWS = {"fraud_rate_significance", "scan_cost_comparison"}
+
 JOBS_ON_SEQUENCES = [
     "card_amount_outliers",
     "card_velocity",
@@ -21,6 +23,7 @@ JOBS_ON_SEQUENCES = [
     "failed_attempt_runs",
     "fraud_episodes",
     "fraud_loss_concentration",
+    "fraud_review_queue",
     "label_history",
     "late_arrival_report",
     "merchant_prior_fraud_rate",
@@ -66,6 +69,6 @@ def test_labels_are_matched_without_sorting_by_id(spark, awkward_dir, name):
     assert "ShuffledHashJoin [id#" in "".join(plans) and not re.search(r"Sort\w*\W+(key=\[)?id#", "".join(plans))
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - {"scan_cost_comparison"}))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - JOBS_WITH_FIXED_ROWS))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
