@@ -14,12 +14,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these. They make joins on hot keys split early and reliably.
+# No result depends on these. They make joins on hot keys split early and reliably, list ten years of monthly
+# partitions without a job of one task each, and keep the generated code of a whole refresh compiled.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
