@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.cli import main
 from cardsieve.plans import incremental
 from cardsieve.plans.compaction import compact_table
 from cardsieve.plans.erasure import ERASED_TABLES, erase_clients, folders_to_purge
@@ -19,6 +20,8 @@ from cardsieve.sources import stored_table
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
+from cardsieve.streaming.jobs import STREAMS
+from tests.awkward_tables import write_parquet
 from tests.compare import rows_of
 from tests.frames import commit_fails, labels_of, table_of, transactions_of
 
@@ -116,6 +119,22 @@ def test_compaction_merges_small_files_once_and_all_at_once(spark, tmp_path):
     assert column_of(*table.read({"2019-05-01"}).inputFiles(), "mcc") == [-3, -2, -1]
 
 
+def test_a_stream_goes_on_after_compaction(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path / "warehouse"))
+    for delivery in (1, 2, 3):
+        rows = [{"id": id_, "date": MAY} for id_ in range(delivery)]
+        write_parquet(tmp_path / f"inbox/card_transactions/{delivery}", "card_transactions", rows)
+        STREAMS["transactions"](str(tmp_path / "inbox"), tables).awaitTermination()
+        compact_table(tables.stored(OPTIMIZED_TRANSACTIONS), free=True)
+    assert sorted(column_of(*tables.transactions.inputFiles(), "id")) == [0, 1, 2]
+
+
+def test_the_command_line_erases_and_updates(spark, warehouse, empty_dir):
+    assert main(["erase", warehouse.folder, str(CUTOFF)]) == 0
+    assert main(["update", empty_dir, warehouse.folder]) == 1
+    assert rows_of(warehouse.raw(SUMMARY_TABLE).select("txns", "passed")) == [(1, False)] * 2
+
+
 def test_a_large_partition_is_cut_to_the_target_size_and_then_left_alone(spark, tmp_path):
     one = transactions_of(spark, {"id": 0, "date": MAY})
     table = StoredTable(spark, str(tmp_path)).create_if_missing(one.schema, fact_layout())
