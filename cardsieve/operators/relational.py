@@ -1,6 +1,6 @@
 """General filters, joins and reductions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,34 @@ from cardsieve.scratch import materialize
 _MAX_ID_RANGES = 64
 _MIN_ID_GAP = 20_000
 
+# So many whole numbers take about 64 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+class Keys:
+    """A stored column of ids by which to pick or drop rows. Null matches nothing.
+
+    Their number decides whether they are broadcast. Spark would go by the size of their files, in which
+    millions of ids take a few megabytes.
+    """
+
+    def __init__(self, ids: DataFrame):
+        self.fits_broadcast = ids.count() <= MAX_BROADCAST_KEYS
+        self._ids = ids.toDF("_key").hint("broadcast" if self.fits_broadcast else "merge")
+
+    def pick(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(self._ids, F.col(column) == F.col("_key"), "left_semi")
+
+    def drop(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(self._ids, F.col(column) == F.col("_key"), "left_anti")
+
+
+def without(rows: DataFrame, unwanted: Mapping[str, Keys]) -> DataFrame:
+    """The rows in which no column holds one of its `unwanted` keys."""
+    for column, keys in unwanted.items():
+        rows = keys.drop(rows, column)
+    return rows
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, these filters reach the Parquet scan."""

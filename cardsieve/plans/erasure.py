@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators.relational import having, union_all
+from cardsieve.operators.relational import Keys, union_all, without
 from cardsieve.plans.load import SOURCES
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.scratch import materialize, scratch_scope
-from cardsieve.session import concurrently, small_frame
+from cardsieve.session import small_frame
 from cardsieve.sources.layout import clustered
 from cardsieve.sources.tables import Tables
 
@@ -24,6 +24,7 @@ ERASED_TABLES = {
     OPTIMIZED_TRANSACTIONS: ("transaction", "id"),
     "fraud_labels": ("transaction", "transaction_id"),
 }
+_TRANSACTION_TABLES = ("card_transactions", OPTIMIZED_TRANSACTIONS)
 _PENDING_TABLE = "pending_erasures"
 _CLUSTERING = {source.table: source.cluster_by for source in SOURCES}
 
@@ -47,9 +48,11 @@ def erase_clients(spark: SparkSession, warehouse_dir: str, cutoff: date) -> Data
     tables = Tables(spark, warehouse_dir)
     pending = tables.stored(_PENDING_TABLE)
     with scratch_scope(spark):
-        found = _ids_to_erase(tables, cutoff)
-        ids = pending.replace((found.union(pending.read()) if pending.exists() else found).distinct()).read()
-    counts = concurrently(spark, lambda name: _erase(tables, name, ids), ERASED_TABLES)
+        unfinished = pending.read() if pending.exists() else small_frame(spark, [], "kind string, erased_id long")
+        ids = pending.replace(_ids_to_erase(tables, cutoff, unfinished).distinct()).read()
+        keys = {kind: Keys(_of_kind(ids, kind)) for kind in ("client", "card", "transaction")}
+        # One table at a time, so that their broadcasts do not add up.
+        counts = [_erase(tables, name, keys) for name in ERASED_TABLES]
     pending.replace(ids.limit(0)).free_own_folders()
     if left := folders_to_purge(spark, warehouse_dir):
         log.warning("%d replaced folders of earlier runs may still hold erased rows and must be removed", len(left))
@@ -62,31 +65,47 @@ def folders_to_purge(spark: SparkSession, warehouse_dir: str) -> list[str]:
     return [folder for table in stored if table.exists() for folder in table.unused_folders()]
 
 
-def _ids_to_erase(tables: Tables, cutoff: date) -> DataFrame:
-    """The `kind` and `erased_id` of the former clients and of all that depends on them, with repeats."""
+def _of_kind(ids: DataFrame, kind: str) -> DataFrame:
+    return ids.where(F.col("kind") == kind).select("erased_id")
 
-    def owned(rows: DataFrame, column: str, owners: DataFrame) -> DataFrame:
-        return having(rows, column).join(owners.toDF(column), column, "left_semi").select("id")
 
-    clients = materialize(former_clients(tables.users, tables.cards, cutoff), "former-clients")
-    cards = materialize(owned(tables.cards, "client_id", clients), "former-cards")
-    copies = (tables.raw(name) for name in ("card_transactions", OPTIMIZED_TRANSACTIONS))
-    uses = union_all(rows.select("id", "client_id", "card_id") for rows in copies)
-    transactions = owned(uses, "client_id", clients).union(owned(uses, "card_id", cards))
-    kinds = {"client": clients, "card": cards, "transaction": transactions}
+def _ids_to_erase(tables: Tables, cutoff: date, unfinished: DataFrame) -> DataFrame:
+    """The `kind` and `erased_id` of the former clients, of the `unfinished` and of all that depends on them."""
+
+    def stored(found: DataFrame, kind: str) -> DataFrame:
+        return materialize(found.select("id").union(_of_kind(unfinished, kind)), f"former-{kind}s")
+
+    clients = stored(former_clients(tables.users, tables.cards, cutoff), "client")
+    owners = Keys(clients)
+    cards = stored(owners.pick(tables.cards, "client_id"), "card")
+    uses = union_all(tables.raw(name).select("id", "client_id", "card_id") for name in _TRANSACTION_TABLES)
+    owned = owners.pick(uses, "client_id").union(Keys(cards).pick(uses, "card_id")).select("id")
+    kinds = {"client": clients, "card": cards, "transaction": owned.union(_of_kind(unfinished, "transaction"))}
     return union_all(ids.select(F.lit(kind), "id").toDF("kind", "erased_id") for kind, ids in kinds.items())
 
 
-def _erase(tables: Tables, name: str, pending: DataFrame) -> tuple[str, int, int, int]:
+def _unwanted_transactions(rows: DataFrame, pending: dict[str, Keys]) -> dict[str, Keys]:
+    """The owners, who are far fewer than their transactions, and the pending ids that no owner accounts for.
+
+    Only ids are shuffled to find the latter, such as a transaction whose owner differs between the tables.
+    """
+    owners = {"client_id": pending["client"], "card_id": pending["card"]}
+    strays = pending["transaction"].pick(without(rows, owners).select("id"), "id")
+    return owners | {"id": Keys(materialize(strays, "stray-ids"))}
+
+
+def _erase(tables: Tables, name: str, pending: dict[str, Keys]) -> tuple[str, int, int, int]:
     """Rewrite the partitions of one table that hold pending ids, keeping its layout and tags."""
     table, (kind, key) = tables.stored(name), ERASED_TABLES[name]
-    ids, is_erased = pending.where(F.col("kind") == kind), F.col(key) == F.col("erased_id")
     rows, layout = table.read(), table.layout
-    before, doomed = rows.count(), rows.join(ids, is_erased, "left_semi")
+    unwanted = _unwanted_transactions(rows, pending) if name in _TRANSACTION_TABLES else {key: pending[kind]}
+    before, doomed = rows.count(), union_all(keys.pick(rows, column) for column, keys in unwanted.items())
     if not doomed.isEmpty():
         touched = layout.periods(doomed) if layout else {None}
-        kept = table.read(touched).join(ids, is_erased, "left_anti")
-        table.replace_periods(clustered(kept, *_CLUSTERING[name]) if _CLUSTERING.get(name) else kept, touched)
+        if _CLUSTERING.get(name):
+            table.replace_periods(clustered(without(table.read(touched), unwanted), *_CLUSTERING[name]), touched)
+        else:
+            table.delete(unwanted, touched)
     table.free_own_folders()
     after = table.read().count()
     return name, before, before - after, after

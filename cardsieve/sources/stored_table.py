@@ -12,7 +12,7 @@ A table takes one writer at a time. Replaced folders stay in place for queries t
 
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict
 from typing import Any, NamedTuple, Self
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.files import Location, RecordLog
+from cardsieve.operators.relational import Keys, without
+from cardsieve.session import scoped_settings
 from cardsieve.sources.layout import Layout, Period
 
 # The folder name that Spark gives to a null partition value.
@@ -29,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How the folder of a write begins. Streams merge only appended ones as they go.
 _APPENDED, _SETTLED = "write=appended", "write=settled"
 
+# When rows are deleted, smaller files than this are merged rather than copied.
+_MIN_COPIED_BYTES = 512 * 2**10
+
 # Per table, the folders that this run has written. No others are ever removed.
 _own_folders: defaultdict[str, set[str]] = defaultdict(set)
 
@@ -159,6 +164,33 @@ class StoredTable:
         rows = unchanged.select(changes.columns).union(changes if keep is None else changes.where(keep))
         self.replace_periods(rows if layout else rows.hint("rebalance"), touched)
 
+    def delete(
+        self, unwanted: Mapping[str, Keys], periods: Collection[Period], added: DataFrame | None = None, **tags: Any
+    ) -> None:
+        """Rewrite the given partitions `without` the unwanted rows and with those `added`, in one commit.
+
+        While the keys fit a broadcast, each large file is copied by a task of its own, so its rows stay
+        clustered without a shuffle. As after an append, the other rows get files with ranges of their own.
+        """
+        earlier = self._current()
+        schema, layout, stored = StructType.fromJson(earlier["schema"]), _layout_of(earlier), self.read(periods)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            left = without(rows, unwanted)
+            return left if added is None else left.unionByName(_conformed(added, schema))
+
+        if layout is None or not all(keys.fits_broadcast for keys in unwanted.values()):
+            self.replace_periods(changed(stored), periods, **tags)
+            return
+        is_large = F.col("_metadata.file_size") >= _MIN_COPIED_BYTES
+        rows = without(stored.where(is_large), unwanted).unionByName(layout.arrange(changed(stored.where(~is_large))))
+        ordered = rows.sortWithinPartitions(layout.partition_column, *layout.cluster_by, layout.time_column)
+        whole_task = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with scoped_settings(self.spark, {"spark.sql.files.openCostInBytes": whole_task}):
+            written = self._write(ordered, layout, _SETTLED)
+        kept = [name for name in earlier["folders"] if _period(name) not in periods]
+        self._commit(earlier, schema, layout, kept, written, earlier["tags"] | tags)
+
     def compact(self, max_appends: int = 1) -> set[Period]:
         """Merge the appended files of the partitions that have had more than `max_appends`, and return those.
 
@@ -185,8 +217,7 @@ class StoredTable:
     ) -> None:
         earlier = self._current()
         schema, layout = StructType.fromJson(earlier["schema"]), _layout_of(earlier)
-        filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
-        conformed = filled.select([F.col(field.name).cast(field.dataType) for field in schema])
+        conformed = _conformed(rows, schema)
         if layout:
             conformed = (layout if like is None else layout.sized_for(like)).arrange(conformed)
         written = self._write(conformed, layout, kind)
@@ -239,6 +270,11 @@ class StoredTable:
         self._commits.add(record, after=earlier)
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - set(rows.columns)})
+    return filled.select([F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def _layout_of(commit: dict) -> Layout | None:
     return Layout(**commit["layout"]) if commit["layout"] else None
 

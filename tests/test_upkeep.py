@@ -22,7 +22,7 @@ from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 from cardsieve.streaming.jobs import STREAMS
 from tests.awkward_tables import write_parquet
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.frames import commit_fails, labels_of, table_of, transactions_of
 
 JANUARY, MARCH, MAY = (datetime(2019, month, 9) for month in (1, 3, 5))
@@ -94,6 +94,24 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_row_in_any_file(spark, ware
     assert {row.rows_erased for row in erase_clients(spark, warehouse.folder, CUTOFF).collect()} == {0}
 
 
+@pytest.mark.parametrize("most_keys", [0, 1])
+def test_an_erasure_broadcasts_no_long_list_of_ids(spark, warehouse, monkeypatch, most_keys):
+    monkeypatch.setattr("cardsieve.operators.relational.MAX_BROADCAST_KEYS", most_keys)
+    with patch.object(StoredTable, "_write", autospec=True, side_effect=StoredTable._write) as write:
+        erase_clients(spark, warehouse.folder, CUTOFF)
+    plans = {Path(call.args[0].path).name: plan_of(call.args[1]) for call in write.call_args_list}
+    assert "Broadcast" not in plans["fraud_labels"]
+    assert ("SortMergeJoin" in plans["card_transactions"]) == (most_keys == 0)
+    assert ids_in_files(warehouse) == [{2, 3, 4}, {11, 12, 13, 14}, {3, 4}, {3, 4}, {3, 77}]
+
+
+def test_a_transaction_is_erased_from_both_tables_if_only_one_names_its_owner(spark, warehouse):
+    warehouse.stored("card_transactions").append(transactions_of(spark, {"id": 8, "client_id": 1}))
+    warehouse.stored(OPTIMIZED_TRANSACTIONS).append(transactions_of(spark, {"id": 8, "date": MAY, "client_id": 2}))
+    erase_clients(spark, warehouse.folder, CUTOFF)
+    assert ids_in_files(warehouse)[2:4] == [{3, 4}, {3, 4}]
+
+
 def test_files_of_earlier_runs_are_listed_and_never_removed(spark, warehouse):
     earlier = set(Path(warehouse.folder).rglob("*.parquet"))
     with patch.dict(stored_table._own_folders, clear=True):
