@@ -6,12 +6,17 @@ number, then get a credibility weight for the fraud that the other traits leave
 a join with those weights and a column expression, and the weights double as the reasons for a score.
 """
 
+import logging
 import math
+from collections import Counter
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +27,16 @@ from cardsieve.scratch import materialize
 from cardsieve.session import small_frame
 from cardsieve.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 # Strength of the pull of every weight towards 0; worth about this many cases of fraud.
 _PRIOR_PRECISION = 2.0
 # Sums across tasks differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_PLACES = 6
 # A model that has seen nothing assumes one fraud in this many transactions.
 _PRIOR_ODDS = 666
+# The combinations of levels that are worth a task of their own in every iteration.
+_CELLS_PER_TASK = 100_000
 _INTERCEPT, _CATEGORY = "intercept", "category"
 
 
@@ -137,14 +146,11 @@ def _regress(tallies: DataFrame, features: list[tuple[Trait, str]], fraud: int)
         (F.col("fraud_txns") / F.col("labelled_txns")).alias("label"),
         "labelled_txns",
     )
-    # Spark scales the penalty by the sum of the rows' variances, which is about the fraud count.
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="labelled_txns", regParam=_PRIOR_PRECISION / fraud, tol=1e-3
-    )
+    most_cells = math.prod(Counter(trait for trait, _ in features).values())
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "features")
-    examples = encoder.transform(cells).drop("levels").persist()
+    examples = encoder.transform(cells).drop("levels").repartition(math.ceil(most_cells / _CELLS_PER_TASK)).persist()
     try:
-        model = regression.fit(examples)
+        model = _fit_by_newton(examples, fraud) or _fit_by_line_search(examples)
     finally:
         examples.unpersist()
 
@@ -152,3 +158,28 @@ def _regress(tallies: DataFrame, features: list[tuple[Trait, str]], fraud: int)
     for (trait, level), weight in zip(features, model.coefficients.toArray().tolist(), strict=True):
         weights.setdefault(trait.name, {})[level] = weight
     return model.intercept, weights
+
+
+def _fit_by_newton(cells: DataFrame, fraud: int) -> GeneralizedLinearRegressionModel | None:
+    """A fit in a few full steps, or None if they overshoot, as they do when large cells have next to no fraud."""
+    # Spark scales the penalty by the sum of the rows' variances, which is about the fraud count.
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="labelled_txns", regParam=_PRIOR_PRECISION / fraud, tol=1e-3
+    )
+    try:
+        model = regression.fit(cells)
+    except (Py4JJavaError, IllegalArgumentException):
+        log.info("Newton's method broke down; the model is fitted by line search", exc_info=True)
+        return None
+    return model if model.summary.numIterations < regression.getMaxIter() else None
+
+
+def _fit_by_line_search(cells: DataFrame) -> LogisticRegressionModel:
+    """The same regression by L-BFGS. It takes more steps, but each of them lowers the loss."""
+    outcomes = cells.withColumn("outcome", F.explode(F.array(F.lit(0.0), F.lit(1.0))))
+    share = F.when(F.col("outcome") == 1, F.col("label")).otherwise(1 - F.col("label"))
+    penalty = _PRIOR_PRECISION / cells.agg(F.sum("labelled_txns")).first()[0]
+    regression = LogisticRegression(
+        labelCol="outcome", weightCol="txns", regParam=penalty, standardization=False, tol=1e-9, maxIter=300
+    )
+    return regression.fit(outcomes.withColumn("txns", share * F.col("labelled_txns")))

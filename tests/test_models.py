@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.models import forecast, supervised, unsupervised
 from cardsieve.models.scorecard import Scorecard
 from cardsieve.operators.labels import with_verdict
+from cardsieve.session import small_frame
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_tables
 from tests.compare import area_under_roc, rows_of
@@ -79,6 +80,17 @@ def test_estimated_fraud_adds_up_to_the_known_fraud(spark, sample_dir):
     assert 0.5 < unknown.fraud_probability.mean() / known.fraud_probability.mean() < 2
 
 
+def test_the_fit_holds_when_large_groups_have_no_fraud(spark):
+    # Two payment methods at two times of day, with fraud in the two rare combinations and in one common one.
+    cells = [(5, 1, 20_000_000, 0), (6, 1, 200_000, 20_000), (9, 1, 200_000, 20_000), (10, 1, 10_000_000, 100)]
+    tallies = small_frame(spark, cells, "traits long, mcc long, labelled_txns long, fraud_txns long")
+    scored = Scorecard.fit(tallies).score(tallies).collect()
+    for level in ({5, 6}, {9, 10}, {5, 9}, {6, 10}):
+        rows = [row for row in scored if row.traits in level]
+        predicted = sum(row.labelled_txns * row.fraud_score for row in rows)
+        assert predicted == pytest.approx(sum(row.fraud_txns for row in rows), rel=0.01)
+
+
 def test_a_label_has_no_say_in_its_own_probability(spark, planted, planted_dir, tmp_path):
     folders = (planted_dir, write_tables(tmp_path, flipped(planted, {1})))
     first, second = (rows_of(supervised.estimate_unlabelled_fraud(spark, folder).where("id = 1")) for folder in folders)
