@@ -6,7 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_PATHS_PER_CALL = 10_000
 
 
 class Location:
@@ -21,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute, percent-encoded URI, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -95,7 +101,14 @@ class Location:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark's readers find at `path`, empty ones included, sorted."""
-    return sorted(map(unquote, spark.read.text(path).inputFiles()))
+    return sorted(files_of(spark.read.text(path)))
+
+
+def files_of(rows: DataFrame) -> Iterator[str]:
+    """The files that `rows` are read from. `inputFiles()` would make calls to the JVM for each of them."""
+    paths = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    for start in range(0, paths.length(), _PATHS_PER_CALL):
+        yield from map(unquote, paths.slice(start, start + _PATHS_PER_CALL).mkString("\n").split("\n"))
 
 
 class RecordLog:

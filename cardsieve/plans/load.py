@@ -14,7 +14,7 @@ from cardsieve.operators.relational import sums, union_all
 from cardsieve.schemas import SCHEMAS
 from cardsieve.session import concurrently, small_frame
 from cardsieve.sources.csv_files import read_by_header
-from cardsieve.sources.json_documents import JSON_READERS, unusable_files
+from cardsieve.sources.json_documents import JSON_READERS, read_once
 from cardsieve.sources.layout import clustered
 from cardsieve.sources.tables import Tables
 
@@ -85,18 +85,26 @@ def load_source(spark: SparkSession, raw_dir: str, warehouse_dir: str, source: S
 
     Undeclared columns are logged with their stored types, and kept in the table's tag `added_columns`.
     """
-    tables, rows = Tables(spark, warehouse_dir), source.read(spark, raw_dir)
+    tables = Tables(spark, warehouse_dir)
+    if not source.is_json:
+        return _store(tables, source, source.read(spark, raw_dir))
+    path = source.location(spark, raw_dir).uri
+    with read_once(spark, path, source.table, strict=not source.skip_unusable) as (rows, unusable):
+        row_count = _store(tables, source, rows)
+        if source.skip_unusable:
+            report = tables.stored(f"{source.table}_unusable_files").replace(unusable)
+            if skipped := report.read().count():
+                log.warning("%d files of %s are unusable; %s names them", skipped, source.file_name, report.path)
+    return row_count
+
+
+def _store(tables: Tables, source: Source, rows: DataFrame) -> int:
     added = {name: kind for name, kind in rows.dtypes if name not in SCHEMAS.get(source.table, StructType()).names}
     arranged = clustered(rows, *source.cluster_by) if source.cluster_by else rows
     row_count = tables.stored(source.table).replace(arranged, added_columns=added).read().count()
     log.info("%s now holds %d rows", source.table, row_count)
     for name, kind in added.items():
         log.warning("%s has the undeclared column %s, stored as %s", source.table, name, kind)
-    if source.is_json and source.skip_unusable:
-        names = unusable_files(spark, source.location(spark, raw_dir).uri, source.table)
-        report = tables.stored(f"{source.table}_unusable_files").replace(names)
-        if skipped := report.read().count():
-            log.warning("%d files of %s are unusable; %s names them", skipped, source.file_name, report.path)
     return row_count
 
 

@@ -1,9 +1,12 @@
 """Flattening JSON documents that map ids to values: fraud verdicts and merchant categories."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.files import data_files
+from cardsieve.files import files_of
 from cardsieve.functions.text import IDENTIFIER, matches
 from cardsieve.operators.relational import having, newest
 from cardsieve.scratch import staged
@@ -18,6 +21,7 @@ _STRICT_JSON = {
 }
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "@"
+_FILES_PER_TASK = 2_000
 _LABEL_GUARD, _CODE_GUARD = '{"target":{"%s":""}}', '{"%s":""}'
 
 
@@ -104,31 +108,51 @@ def merge_codes(codes: DataFrame, documents: DataFrame) -> DataFrame:
 
 def read_label_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The label table from a JSON document, or a folder of them. With `strict`, an unusable one fails the read."""
-    members = label_members(_read_documents(spark, path))
-    transaction_id = F.when(F.col("is_usable"), F.col("transaction_id")).otherwise(_refusal() if strict else None)
-    return having(members.select(transaction_id.alias("transaction_id"), "is_fraud"), "transaction_id")
+    return _label_table(label_members(_read_documents(spark, path)), strict)
 
 
 def read_code_files(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The category table from a JSON document, or a folder of them. Later names win, and `10` is later than `9`."""
-    members = code_members(_read_documents(spark, path), strict)
-    revision = F.regexp_extract("source_doc_id", r"/(-?[0-9]+)\.[^/]*$", 1).try_cast("long")
-    winners = newest(members.withColumn("revision", revision), ["mcc_code"], ["revision", "source_doc_id", "position"])
-    return winners.select("mcc_code", "description")
+    return _code_table(_read_documents(spark, path), strict)
 
 
 JSON_READERS = {"fraud_labels": read_label_files, "mcc_codes": read_code_files}
-_PARSERS = {"fraud_labels": _parse_labels, "mcc_codes": _parse_codes}
 
 
-def unusable_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The `file_name` of each file at `path` that is no valid document for `table`, empty ones included."""
-    parsed, content = _PARSERS[table](_read_documents(spark, path))
-    encoded_name = F.replace(F.substring_index("doc_id", "/", -1), F.lit("+"), F.lit("%2B"))
-    # As a filter, the test would be pushed below the parsing and repeat it for each of its terms.
-    usable = parsed.select(F.when(content.isNotNull(), F.url_decode(encoded_name)).otherwise("").alias("file_name"))
-    listed = small_frame(spark, [[file.rpartition("/")[2]] for file in data_files(spark, path)], "file_name string")
-    return listed.exceptAll(usable)
+@contextmanager
+def read_once(spark: SparkSession, path: str, table: str, strict: bool) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For a `with` block, the rows of `table` and the `file_name` of each unusable file, empty ones included.
+
+    With many small documents, listing and opening them is most of the work. Both happen once here,
+    however often the results are read.
+    """
+    files = _read_documents(spark, path)
+    names = [[file.rpartition("/")[2]] for file in files_of(files)]
+    listed = small_frame(spark, names, "file_name string")
+    documents = files.coalesce(max(spark.sparkContext.defaultParallelism, len(names) // _FILES_PER_TASK))
+    name = F.url_decode(F.replace(F.substring_index("doc_id", "/", -1), F.lit("+"), F.lit("%2B")))
+    if table == "fraud_labels":
+        with staged(label_members(documents).drop("body"), "label-members") as members:
+            usable = members.where("is_usable").select("doc_id").distinct().select(name)
+            yield _label_table(members, strict), listed.exceptAll(usable)
+    else:
+        with staged(documents, "code-documents") as stored:
+            parsed, content = _parse_codes(stored)
+            # As a filter, the test would be pushed below the parsing and repeat it for each of its terms.
+            usable = parsed.select(F.when(content.isNotNull(), name).otherwise(""))
+            yield _code_table(stored, strict), listed.exceptAll(usable)
+
+
+def _label_table(members: DataFrame, strict: bool) -> DataFrame:
+    transaction_id = F.when(F.col("is_usable"), F.col("transaction_id")).otherwise(_refusal() if strict else None)
+    return having(members.select(transaction_id.alias("transaction_id"), "is_fraud"), "transaction_id")
+
+
+def _code_table(documents: DataFrame, strict: bool) -> DataFrame:
+    members = code_members(documents, strict)
+    revision = F.regexp_extract("source_doc_id", r"/(-?[0-9]+)\.[^/]*$", 1).try_cast("long")
+    winners = newest(members.withColumn("revision", revision), ["mcc_code"], ["revision", "source_doc_id", "position"])
+    return winners.select("mcc_code", "description")
 
 
 def _read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from cardsieve.plans.refresh import Refresh
 from cardsieve.plans.validation import Band, FraudRateError, enforce_rate, judge_rate
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.session import scoped_settings
+from cardsieve.sources.json_documents import read_once
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_csv_delivery
 from tests.compare import file_ranges, rows_of
@@ -181,6 +182,18 @@ def test_unusable_json_files_can_be_named_and_skipped(spark, tmp_path):
     assert rows_of(tables.raw("mcc_codes_unusable_files")) == [("11.json",), ("12.json",), ("c d.json",)]
 
 
+def test_label_documents_are_opened_only_once(spark, tmp_path):
+    # The cut-off and empty bodies are made up for the test.
+    bodies = {"a b+": '{"target":\n{"1": "Yes", "2": "No"}}', "2": '{"target": {}}', "3": '{"target": {"3', "4": ""}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.json").write_text(body)
+    with read_once(spark, str(tmp_path), "fraud_labels", strict=False) as (labels, unusable):
+        for name in bodies:
+            (tmp_path / f"{name}.json").write_text("deliberately corrupted for the test")
+        assert rows_of(labels) == [(1, True), (2, False)]
+        assert rows_of(unusable) == [("3.json",), ("4.json",)]
+
+
 def test_label_files_hold_disjoint_ranges_of_ids(spark, tmp_path):
     lines = [f"{number * 7919 % 10_000},false" for number in range(10_000)]
     (tmp_path / "fraud_labels.csv").write_text("\n".join(["transaction_id,is_fraud", *lines]))
