@@ -8,6 +8,7 @@ plans, in which copies are folded before the shuffle and hot keys are split. Whe
 ids from all over the history, no part of a ledger could be skipped; those jobs keep keyed state on disk.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 # A partition is compacted once this many batches have appended files to it.
 MAX_APPENDS = 32
 
+ROWS_PER_PARTITION = 1_000_000
+
+# A task folds the rows that it reads by id, and Spark's usual split holds some twenty million labels.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -41,6 +47,15 @@ def read_deliveries(
     return with_money(reader.parquet(f"{inbox_dir}/{table}"))
 
 
+def partitions_for(spark: SparkSession, expected_rows: int) -> int:
+    """The shuffle partitions to set when a stream that will take in `expected_rows` in all is first started.
+
+    Its checkpoint keeps that number, and partitions of state are never split or merged. Too few make every
+    task grow with the data; Spark's default of 200 would swamp a small machine.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_rows / ROWS_PER_PARTITION))
+
+
 def start(
     stream: DataFrame,
     table: StoredTable,
@@ -62,7 +77,9 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with scoped_settings(table.spark, _STATE_ON_DISK):
+    # Each open store has buffers outside the heap. A query that only catches up need not keep them.
+    closing = {} if every else {f"{_STATE_STORE}.unloadOnCommit": "true"}
+    with scoped_settings(table.spark, _STATE_ON_DISK | _SMALL_SPLITS | closing):
         return writer.option("checkpointLocation", f"{table.path}/{checkpoint}").start()
 
 
