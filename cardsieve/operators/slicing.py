@@ -91,3 +91,9 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         return None
     constant_cuts = F.from_json(F.lit(cuts_json), probes.schema["probes"].dataType, _EXACT_JSON)
     return Slicing(key.isin(hot_keys), is_flooded, position, constant_cuts, len(cut_keys))
+
+
+def fold_floods(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies among the rows of keys that are too large for one task. No other row is shuffled."""
+    slicing = plan_slices(rows, [key], [])
+    return rows if slicing is None else rows.where(~slicing.is_hot).union(rows.where(slicing.is_hot).distinct())

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import money_as_double
-from cardsieve.operators.relational import matching, newest, once
+from cardsieve.operators.relational import Keys, matching, newest, once
+from cardsieve.operators.slicing import fold_floods
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.scratch import staged
 from cardsieve.sources.layout import fact_layout
@@ -32,9 +33,9 @@ def reconcile(transactions: DataFrame, updates: DataFrame) -> DataFrame:
 
 def prepare_for_upserts(transactions: DataFrame, target: StoredTable, grain: str = "month") -> StoredTable:
     """Replace `target` with one row per transaction, in the optimized layout and with `last_batch_no`."""
-    rows = once(transactions).withColumn("last_batch_no", F.lit(None).cast("int"))
+    rows = fold_floods(transactions, "id").withColumn("last_batch_no", F.lit(None).cast("int"))
     layout = fact_layout(grain).sized_for(transactions)
-    return target.replace(rows.select(*VERSIONED_COLUMNS), layout, applied_batches=[])
+    return target.replace(rows.select(*VERSIONED_COLUMNS), layout, distinct=True, applied_batches=[])
 
 
 def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:
@@ -50,10 +51,10 @@ def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:
         batches = moves.withColumn("period", period).groupBy("last_batch_no").agg(F.collect_set(F.struct("period")))
         pending = {batch_no: {row.period for row in periods} for batch_no, periods in sorted(batches.collect())}
         for batch_no, touched in pending.items():
-            incoming = moves.where(F.col("last_batch_no") == batch_no).select(*VERSIONED_COLUMNS)
-            kept = table.read(touched).select(*VERSIONED_COLUMNS).join(incoming.select("id"), "id", "left_anti")
+            incoming = moves.where(F.col("last_batch_no") == batch_no)
+            replaced = Keys(incoming.where("replaces").select("id"))
             applied.append(batch_no)
-            table.replace_periods(kept.unionByName(incoming), touched, applied_batches=applied)
+            table.delete({"id": replaced}, touched, incoming.select(*VERSIONED_COLUMNS), applied_batches=applied)
             log.info("Batch %d rewrote %d partitions of %s", batch_no, len(touched), table.path)
     return list(pending)
 
@@ -62,16 +63,18 @@ def _moves(table: StoredTable, updates: DataFrame) -> DataFrame:
     """Each batch's winning versions that outrank the stored ones, with the `earlier_date` that they replace.
 
     An update does not say where its earlier version lies. One scan of the table finds that out for all batches.
+    `replaces` is false for the first version of an id.
     """
     stored = matching(table.read(), updates, "id").select("id", F.struct("date", "last_batch_no").alias("stored"))
     versions = newest(updates, ["id", "batch_no"], ["update_id"]).withColumnRenamed("batch_no", "last_batch_no")
     own = F.struct("date", "last_batch_no")
     # An id has at most one row per batch here.
-    replaced = F.coalesce(F.lag(own).over(Window.partitionBy("id").orderBy("last_batch_no")), "stored", own)
+    replaced = F.coalesce(F.lag(own).over(Window.partitionBy("id").orderBy("last_batch_no")), "stored")
     return (
         versions.join(stored, "id", "left")
         .where(F.coalesce(F.col("last_batch_no") > F.col("stored.last_batch_no"), F.lit(True)))
-        .select(*VERSIONED_COLUMNS, replaced["date"].alias("earlier_date"))
+        .withColumns({"replaces": replaced.isNotNull(), "earlier_date": F.coalesce(replaced, own)["date"]})
+        .select(*VERSIONED_COLUMNS, "replaces", "earlier_date")
         .sortWithinPartitions("last_batch_no")
     )
 

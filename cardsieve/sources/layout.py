@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import Moment, month_of, wall_clock
@@ -62,12 +62,13 @@ class Layout:
         piece = max(int(_PIECE_SHARE * sum(sizes.values())), _MIN_PIECE_ROWS)
         return replace(self, pieces=[(period, size // piece) for period, size in sizes.items() if size >= 2 * piece])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for writing, so that a quiet period gets few files and a busy one many writers."""
+    def arrange(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """Prepare all rows, or the `distinct` ones, so that a quiet period gets few files and a busy one many."""
         dated = rows.withColumn(self.partition_column, self.period_of(self.time_column))
         if self.cluster_by:
             order = (self.partition_column, *self.cluster_by, self.time_column)
-            return clustered(dated, *order, may_merge=not self.pieces)
+            return (clustered_once if distinct else clustered)(dated, *order, may_merge=not self.pieces)
+        dated = dated.distinct() if distinct else dated
         spread = dated.withColumn("_piece", self._piece()).hint("rebalance", self.partition_column, "_piece")
         return spread.drop("_piece").sortWithinPartitions(self.partition_column)
 
@@ -88,8 +89,19 @@ def clustered(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFra
     A value that is too frequent for one writer is shared among several. There is a range per shuffle
     partition, and with `may_merge` adaptive execution joins those that compress to little.
     """
-    count = None if may_merge else int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_ranges(rows, columns, count).sortWithinPartitions(*columns)
+    return in_ranges(rows, columns, *_range_count(rows, may_merge)).sortWithinPartitions(*columns)
+
+
+def clustered_once(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFrame:
+    """The distinct rows, `clustered` in the same shuffle. A row's copies meet in one task, so fold floods first."""
+    others = [name for name in rows.columns if name not in columns]
+    dealt = rows.repartitionByRange(*_range_count(rows, may_merge), *columns, *others[:1])
+    is_first = F.row_number().over(Window.partitionBy(*columns, *others).orderBy(columns[0])) == 1
+    return dealt.withColumn("_is_first", is_first).where("_is_first").drop("_is_first").sortWithinPartitions(*columns)
+
+
+def _range_count(rows: DataFrame, may_merge: bool) -> list[int]:
+    return [] if may_merge else [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))]
 
 
 def in_ranges(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:

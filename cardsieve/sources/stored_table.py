@@ -127,10 +127,13 @@ class StoredTable:
             self._commit(None, (layout.arrange(empty) if layout else empty).schema, layout, [], [], {})
         return self
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None, **tags: Any) -> Self:
-        """Create the table or replace it in full, schema, layout and tags included."""
+    def replace(self, rows: DataFrame, layout: Layout | None = None, distinct: bool = False, **tags: Any) -> Self:
+        """Create the table or replace it in full, schema, layout and tags included. `distinct` drops copies."""
         earlier = self._commits.latest()
-        arranged = layout.arrange(rows) if layout else rows
+        if layout:
+            arranged = layout.arrange(rows, distinct)
+        else:
+            arranged = rows.distinct() if distinct else rows
         self._commit(earlier, arranged.schema, layout, [], self._write(arranged, layout, _SETTLED), tags)
         return self
 

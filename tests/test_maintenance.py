@@ -1,15 +1,18 @@
 """Corrections, late verdicts and publication: what they rewrite, and that they can be stopped and repeated."""
 
 from datetime import datetime
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardsieve.plans.corrections import apply_batches, prepare_for_upserts
 from cardsieve.plans.validation import Band, publish_years
 from cardsieve.plans.verdicts import current_labels, merge_label_updates, merge_verdicts, restated_monthly_trend
+from cardsieve.session import scoped_settings
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.frames import commit_fails, labels_of, table_of, transactions_of
 
 
@@ -68,6 +71,33 @@ def test_batches_may_come_out_of_order_or_twice(facts, updates):
     assert versions_in(facts) == UPDATED
 
 
+def test_copies_are_dropped_in_the_shuffle_that_clusters_the_table(spark, output):
+    loaded = transactions_of(spark, version(1, 1), version(2, 1), version(1, 1), {"id": 3}, {"id": 3})
+    with patch.object(StoredTable, "_write", autospec=True, side_effect=StoredTable._write) as write:
+        facts = prepare_for_upserts(loaded, output.stored("facts"))
+    assert plan_of(write.call_args.args[1], "simple").count("Exchange") == 1
+    assert versions_in(facts) == [(1, 1, None), (2, 1, None), (3, None, None)]
+
+
+def test_a_flood_of_copies_leaves_one_row(spark, output, tiny_slices):
+    loaded = transactions_of(spark, *[version(1, 1)] * 500, version(2, 2), version(2, 2))
+    assert versions_in(prepare_for_upserts(loaded, output.stored("facts"))) == [(1, 1, None), (2, 2, None)]
+
+
+@pytest.mark.parametrize(("most_keys", "file_rows"), [(1, [1, 79_999]), (0, [80_000])])
+def test_a_large_file_is_copied_while_the_ids_fit_a_broadcast(spark, output, monkeypatch, most_keys, file_rows):
+    monkeypatch.setattr("cardsieve.operators.relational.MAX_BROADCAST_KEYS", most_keys)
+    columns = "id", "xxhash64(id) AS mcc", "make_timestamp_ntz(2019, 1, 1, 0, 0, 0) AS date"
+    rows = spark.range(80_000).selectExpr(*columns).unionByName(transactions_of(spark), allowMissingColumns=True)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        facts = prepare_for_upserts(rows, output.stored("facts"))
+        apply_batches(facts, table_of(spark, "transaction_updates", [version(7, 1, mcc=0, batch_no=1, update_id=1)]))
+    paths = [file.removeprefix("file://") for file in facts.read().inputFiles()]
+    files = [pq.ParquetFile(path).read()["mcc"].to_pylist() for path in paths]
+    assert sorted(map(len, files)) == file_rows and all(codes == sorted(codes) for codes in files)
+    assert rows_of(facts.read().where("id = 7").select("mcc", "last_batch_no")) == [(0, 1)]
+
+
 def test_verdicts_may_arrive_in_any_order_and_survive_a_stop(spark, awkward_dir, output):
     tables = Tables(spark, awkward_dir)
     labels, decisions = output.stored("labels").replace(current_labels(tables.labels)), output.stored("decisions")
