@@ -84,6 +84,14 @@ def test_an_update_survives_a_stop_and_recounts_only_what_changed(spark, warehou
         assert months() == {(3, 2, 0, 2, 0), (5, 2, 1, 1, 1), (None, 1, 0, 0, 0)}
 
 
+def test_the_recount_joins_labels_without_grouping_by_id(spark, warehouse):
+    with patch.object(StoredTable, "_write", autospec=True, side_effect=StoredTable._write) as write:
+        summary = update_warehouse(warehouse, deliveries(spark), Band(0, 100))
+    (totals,) = [call.args[1] for call in write.call_args_list if call.args[0].path.endswith("partition_totals")]
+    assert "keys=[id#" not in plan_of(totals, "simple")
+    assert rows_of(summary.select("txns", "labelled_txns", "fraud_txns")) == [(1, 0, 0), (1, 1, 1), (2, 2, 0)]
+
+
 def test_a_stopped_erasure_is_finished_and_leaves_no_row_in_any_file(spark, warehouse):
     with commit_fails(warehouse.stored("fraud_labels")), pytest.raises(OSError):
         erase_clients(spark, warehouse.folder, CUTOFF)
