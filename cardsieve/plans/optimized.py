@@ -110,7 +110,7 @@ def scan_cost_comparison(
     """How much data the same one-year query reads on the raw and on the optimized layout."""
     transactions = Tables(spark, data_dir).typed("card_transactions")
     output = Tables.for_output(spark, output_dir)
-    layouts = {"raw": None, "optimized": fact_layout()}
+    layouts = {"raw": None, "optimized": fact_layout().sized_for(transactions)}
 
     def cost(name: str) -> DataFrame:
         table = output.stored(f"{name}_layout").replace(transactions, layouts[name])

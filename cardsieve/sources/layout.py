@@ -23,6 +23,8 @@ Period = str | None
 # A large period is written in pieces of about this share of all rows, but no smaller than this many.
 _PIECE_SHARE = 1 / 64
 _MIN_PIECE_ROWS = 50_000
+# A period with fewer rows gains nothing from a second file.
+_QUIET_PERIOD_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,14 @@ class Layout:
     """One folder per calendar period of `time_column`, whose files hold disjoint, sorted ranges of `cluster_by`.
 
     `pieces` names the periods that are too large for one writer, and how many should share each of them.
+    `is_quiet` says that every period of the rows at hand is best kept in one file. Tables do not store it.
     """
 
     grain: str = "month"
     time_column: str = "date"
     cluster_by: Sequence[str] = ()
     pieces: Sequence[tuple[Period, int]] = ()
+    is_quiet: bool = False
 
     def __post_init__(self) -> None:
         if self.grain not in GRAINS:
@@ -60,13 +64,16 @@ class Layout:
         """
         sizes = self._sizes(rows)
         piece = max(int(_PIECE_SHARE * sum(sizes.values())), _MIN_PIECE_ROWS)
-        return replace(self, pieces=[(period, size // piece) for period, size in sizes.items() if size >= 2 * piece])
+        pieces = [(period, size // piece) for period, size in sizes.items() if size >= 2 * piece]
+        return replace(self, pieces=pieces, is_quiet=all(size < _QUIET_PERIOD_ROWS for size in sizes.values()))
 
     def arrange(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
         """Prepare all rows, or the `distinct` ones, so that a quiet period gets few files and a busy one many."""
         dated = rows.withColumn(self.partition_column, self.period_of(self.time_column))
         if self.cluster_by:
             order = (self.partition_column, *self.cluster_by, self.time_column)
+            if self.is_quiet and not distinct:
+                return dated.repartition(self.partition_column).sortWithinPartitions(*order)
             return (clustered_once if distinct else clustered)(dated, *order, may_merge=not self.pieces)
         dated = dated.distinct() if distinct else dated
         spread = dated.withColumn("_piece", self._piece()).hint("rebalance", self.partition_column, "_piece")
@@ -105,9 +112,14 @@ def _range_count(rows: DataFrame, may_merge: bool) -> list[int]:
 
 
 def in_ranges(rows: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
-    """Deal rows into `count` ranges of `columns`, or as many as Spark sees fit, splitting frequent values."""
-    scattered = rows.withColumn("_scatter", _scatter())
-    return scattered.repartitionByRange(*([count] if count else []), *columns, "_scatter").drop("_scatter")
+    """Deal rows into `count` ranges of `columns`, or as many as Spark sees fit, splitting frequent values.
+
+    Ties are broken by a hash of the row and of the task that reads it. The hash would not compress, so it is
+    no column: only the task's number is shuffled along.
+    """
+    scatter = F.xxhash64(*["`" + name.replace("`", "``") + "`" for name in rows.columns], "_task")
+    numbered = rows.withColumn("_task", F.spark_partition_id())
+    return numbered.repartitionByRange(*([count] if count else []), *columns, scatter).drop("_task")
 
 
 def _scatter() -> Column:

@@ -265,7 +265,7 @@ class StoredTable:
     ) -> None:
         record = {
             "schema": schema.toNullable().jsonValue(),
-            "layout": asdict(layout) if layout else None,
+            "layout": {name: value for name, value in asdict(layout).items() if name != "is_quiet"} if layout else None,
             "folders": kept + written,
             "written": written,
             "tags": tags,

@@ -13,7 +13,7 @@ from cardsieve.plans.optimized import in_category_and_state, optimize, period_tr
 from cardsieve.quality.copies import compare_copy
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS
 from cardsieve.session import scoped_settings
-from cardsieve.sources.layout import dated_between
+from cardsieve.sources.layout import clustered, dated_between
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
 from tests.awkward_tables import write_tables
@@ -62,6 +62,11 @@ def test_statistics_rule_out_most_files_of_a_large_month(spark, tmp_path):
     assert len(ranges) == 8 and sum(low <= 40 <= high for low, high in ranges) <= 2
 
 
+def test_the_hash_that_breaks_ties_is_not_shuffled_along(spark):
+    steps = plan_of(clustered(spark.range(9).selectExpr("id", "id AS `a.b`"), "id"), "simple").splitlines()
+    assert ["rangepartitioning" in step for step in steps if "xxhash64" in step] == [True]
+
+
 def test_a_lookup_hands_both_cluster_columns_to_the_scan(warehouse):
     plan = plan_of(in_category_and_state(warehouse.transactions, warehouse.codes, "Fuel Counters", "ZK"))
     assert "EqualTo(merchant_state,ZK)" in plan and "In(mcc, [1,2])" in plan
