@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsieve.functions.money import money_total
 from cardsieve.functions.text import is_filled
 from cardsieve.functions.times import month_of
-from cardsieve.operators.relational import having, matching, once, sums
+from cardsieve.operators.relational import Keys, having, matching, once, sums
 from cardsieve.scratch import materialize
 from cardsieve.sources.layout import Layout
 from cardsieve.sources.stored_table import StoredTable
@@ -77,8 +77,12 @@ def _shifted(time: str, shifts: list[timedelta]) -> Column:
 def watch_card_limits(
     transactions: DataFrame, cards: DataFrame, alerts: StoredTable, every: str | None = None, grain: str = "month"
 ) -> StreamingQuery:
-    """Alert on the months in which a card's spending, net of refunds, exceeds its credit limit."""
-    keys = ["card_id", "month"]
+    """Alert on the months in which a card's spending, net of refunds, exceeds its credit limit.
+
+    A batch has nearly as many pairs of card and month as rows, so the history is picked by card alone, and
+    only the months that have an alert or need one are merged into the alerts.
+    """
+    keys, is_exceeded = ["card_id", "month"], F.col("net_amount") > F.col("credit_limit")
     limits = cards.select(F.col("id").alias("card_id"), "credit_limit").where(F.col("credit_limit") > 0)
     uses = having(transactions, "card_id", "date").select("id", "card_id", month_of("date").alias("month"), "amount")
     ledger = StoredTable(alerts.spark, f"{alerts.path}/ledger").create_if_missing(uses.schema, Layout(grain, "month"))
@@ -89,9 +93,11 @@ def watch_card_limits(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         arrived = record(ledger, batch, batch_id, like=batch)
-        history = matching(ledger.read(ledger.last_written_periods()), arrived, *keys)
-        changes = materialize(spending(history), "recounted-months")
-        alerts.upsert(changes, keys, keep=F.col("net_amount") > F.col("credit_limit"))
+        active = Keys(materialize(arrived.select("card_id").distinct(), "active-cards"))
+        totals = spending(active.pick(ledger.read(ledger.last_written_periods()), "card_id"))
+        raised = alerts.read(alerts.layout.periods(arrived)).select(*keys, F.lit(True).alias("is_raised"))
+        changes = totals.join(raised.hint("shuffle_hash"), keys, "left").where(is_exceeded | F.col("is_raised"))
+        alerts.upsert(materialize(changes.drop("is_raised"), "recounted-months"), keys, keep=is_exceeded)
 
     alerts.create_if_missing(spending(uses).schema, Layout("year", "month"))
     return start(uses, alerts, recount, every)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -167,6 +168,20 @@ def test_a_later_refund_lifts_a_limit_alert(spark, feed):
         assert len(alerts) == alert_count
 
 
+def test_months_within_the_limit_are_not_merged_into_the_alerts(spark, feed):
+    cards = table_of(spark, "cards", [{"id": 1, "credit_limit": "$10"}])
+    rows = [{"id": id_, "card_id": 1, "date": datetime(2019, id_, 5), "amount": f"${id_}"} for id_ in range(1, 12)]
+    merged, upsert = [], feed.result.upsert
+
+    def count_and_upsert(changes, *arguments, **options) -> None:
+        merged.append(changes.count())
+        upsert(changes, *arguments, **options)
+
+    with patch.object(feed.result, "upsert", count_and_upsert):
+        alerts = feed.deliver(lambda stream, table: watch_card_limits(stream, cards, table), card_transactions=rows)
+    assert (merged, [row[1].month for row in alerts]) == ([1], [11])
+
+
 def test_confirmed_fraud_follows_reversals_and_withdrawals(feed, awkward, tables, payments):
     updates = awkward["label_updates"]
     verdicts, accused = final_verdicts(updates), {row["transaction_id"] for row in updates if row["is_fraud"]}
