@@ -1,5 +1,6 @@
 """Merging a key's time intervals into stretches of activity."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from cardsieve.operators.relational import sums
 from cardsieve.operators.sequences import Sequences, over_sequences
 
 
-def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
+def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta, like: DataFrame | None = None) -> DataFrame:
     """Merge a key's intervals (`id`, `started_at`, `ended_at`) that overlap or lie at most `max_gap` apart.
 
     A merged interval has the smallest `id` of its parts and the sums of all their other columns.
     An event is an interval that ends when it starts, and a result can be merged again with further
-    intervals. Pass stored rows: they are read more than once.
+    intervals. Pass stored rows, or stored rows `like` them in which to look for hot keys.
     """
     summed = [name for name in intervals.columns if name not in (key, "id", "started_at", "ended_at")]
     opens = F.coalesce(F.col("started_at") - F.col("reached") > F.lit(max_gap), F.lit(True))
@@ -24,9 +25,10 @@ def merge_intervals(intervals: DataFrame, key: str, max_gap: timedelta) -> DataF
     def merge(rows: DataFrame, timeline: Sequences) -> DataFrame:
         reached = timeline.annotate(rows, reached=max_before(F.col("ended_at")))
         return (
-            timeline.annotate(reached, last_opening=max_before(opening))
+            replace(timeline, has_copies=False)
+            .annotate(reached, last_opening=max_before(opening))
             .groupBy(key, F.coalesce(opening, "last_opening").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), F.min("id").alias("id"), *sums(*summed))
         )
 
-    return over_sequences(intervals, [key], ["started_at", "id"], merge)
+    return over_sequences(intervals, [key], ["started_at", "id"], merge, like)

@@ -9,7 +9,7 @@ are copies. All but one are dropped in the window's own sort, which saves a sepa
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,14 +22,18 @@ from cardsieve.scratch import materialize
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `keys` and sorted by `order`, ascending, where no key is too large for a task."""
+    """Rows grouped by `keys` and sorted by `order`, ascending, where no key is too large for a task.
+
+    Switch `has_copies` off for rows from which an earlier step has dropped them.
+    """
 
     keys: list[str]
     order: list[str]
+    has_copies: bool = field(default=True, kw_only=True)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Drop copies and add one column per measure, under a name that is not yet in use."""
-        return _scan(rows, self.keys, self.order, measures).drop("_is_first", "_is_last")
+        return _scan(rows, self.keys, self.order, measures, self.has_copies).drop("_is_first", "_is_last")
 
     def annotate_per(self, subkey: str, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Like `annotate`, but separately for each value of `subkey`. Later steps reuse its shuffle."""
@@ -91,7 +95,7 @@ class SlicedSequences(Sequences):
         """Scan each slice. The row at its edge then knows what the whole slice passes on to the others."""
         partition = [*self.keys, "_slice"]
         is_edge = F.col("_is_first") | F.col("_is_last")
-        scanned = _scan(self.slicing.spread(rows), partition, self.order, measures)
+        scanned = _scan(self.slicing.spread(rows), partition, self.order, measures, self.has_copies)
         sliced = materialize(scanned.where(wanted | is_edge), "sliced-sequences")
 
         def passed_on(name: str, measure: Measure) -> Column:
@@ -142,7 +146,9 @@ def annotate(
     return over_sequences(rows, keys, order, lambda part, sequences: sequences.annotate(part, **measures), like)
 
 
-def _scan(rows: DataFrame, partition: list[str], order: list[str], measures: dict[str, Measure]) -> DataFrame:
+def _scan(
+    rows: DataFrame, partition: list[str], order: list[str], measures: dict[str, Measure], has_copies: bool
+) -> DataFrame:
     """Within each partition, drop copies and add the measures, `_is_first` and `_is_last`."""
     descending = all(measure.descending for measure in measures.values())
     shared_sort = _window(partition, order, descending)
@@ -153,6 +159,8 @@ def _scan(rows: DataFrame, partition: list[str], order: list[str], measures: dic
     }
     columns["_is_first"] = before(F.lit(False), default=True).over(shared_sort)
     columns["_is_last"] = after(F.lit(False), default=True).over(shared_sort)
+    if not has_copies:
+        return rows.withColumns(columns)
     is_new = F.coalesce(F.lag(order[-1]).over(shared_sort) != F.col(order[-1]), F.lit(True))
     return rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new").withColumns(columns)
 

@@ -39,8 +39,10 @@ def track_sessions(
             stored = sessions.read(touched).select(events.columns)
             cards = materialize(events.select("card_id").distinct(), "active-cards")
             active, idle = (stored.join(cards, "card_id", how) for how in ("left_semi", "left_anti"))
-            merged = merge_intervals(materialize(active.unionByName(events), "open-sessions"), "card_id", max_gap)
-            sessions.replace_periods(idle.unionByName(merged), touched, batch_id=batch_id)
+            merged = merge_intervals(active.unionByName(events), "card_id", max_gap, like=stored.unionByName(events))
+            # Clustering samples its rows first, which would run the whole merge twice.
+            rows = idle.unionByName(materialize(merged, "merged-sessions"))
+            sessions.replace_periods(rows, touched, batch_id=batch_id)
 
     sessions.create_if_missing(_as_sessions(uses).schema, Layout(grain, "ended_at", ("card_id",)))
     return start(uses, sessions, merge, every)

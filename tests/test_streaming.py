@@ -28,7 +28,7 @@ from cardsieve.streaming.runner import read_deliveries
 from cardsieve.streaming.scoring import AdaptiveScorer
 from cardsieve.streaming.sessions import track_sessions
 from tests.awkward_tables import write_parquet
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.frames import commit_fails, table_of, transactions_of
 
 
@@ -134,6 +134,13 @@ def test_a_late_row_joins_sessions_that_lie_in_different_partitions(feed):
     assert feed.deliver(track_sessions, card_transactions=rows[2:]) == [(0, 1, times[0], times[1], 3, 0)]
 
 
+def test_sessions_are_not_merged_again_to_sample_them_for_clustering(feed):
+    rows = [{"id": id_, "card_id": 1, "date": datetime(2019, 1, 1, 0, id_)} for id_ in (1, 2)]
+    with patch.object(feed.result, "_write", wraps=feed.result._write) as write:
+        assert feed.deliver(track_sessions, card_transactions=rows) == [(1, 1, rows[0]["date"], rows[1]["date"], 2, 0)]
+    assert "Window" not in plan_of(write.call_args.args[0])
+
+
 def test_error_bursts_are_those_of_all_sliding_hours(feed, awkward, payments):
     windows = defaultdict(list)
     for row in payments:
