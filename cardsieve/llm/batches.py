@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -14,6 +14,18 @@ SLICE_BYTES = 2 << 20
 # What a row counts besides its text. It keeps a slice of tiny texts to a few thousand rows.
 _ROW_BYTES = 512
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, have the session send Python about two slices at a time, unless its user has chosen a size.
+
+    By default a batch holds up to 64 MB. The JVM keeps it twice outside its heap and the worker once more,
+    for every running task. Results are lazy, so the setting has to outlast the call that defines them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
 
 def clean_text(text: Column | str) -> Column:
     """A text as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""

@@ -2,12 +2,13 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All stages but the last return the columns that they were given, extra ones included, and
-an empty table stays empty.
+an empty table stays empty. Stages that send texts to Python first bound the session's Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.llm.batches import limit_batches
 from cardsieve.llm.language import fit_language_model, keep_languages
 from cardsieve.llm.mixing import cyclic_weights, plan_mix
 from cardsieve.llm.near_duplicates import drop_near_duplicates
@@ -19,16 +20,19 @@ from cardsieve.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the quality labels rejects. Null text is empty; without labels all rows stay."""
+    limit_batches(spark)
     return drop_low_quality(docs, fit_quality_model(docs, read_labels(spark, sf_dir, "quality")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the languages that `lang` names, such as null texts and those without letters."""
+    limit_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of exact and near copies. Rows with a null id all stay."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids with their places in the sequences. Each repeat of a row is packed on its own."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(), PACKING).withColumn("ids_crc32", F.crc32("ids"))
 
 
