@@ -36,6 +36,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """File count, size and modification time: text that changes when the contents are redelivered."""
         summary = self._system.getContentSummary(self._path)

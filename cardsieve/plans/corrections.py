@@ -10,6 +10,7 @@ from cardsieve.operators.relational import Keys, matching, newest, once
 from cardsieve.operators.slicing import fold_floods
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.scratch import staged
+from cardsieve.session import bounded_tasks
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -35,7 +36,8 @@ def prepare_for_upserts(transactions: DataFrame, target: StoredTable, grain: str
     """Replace `target` with one row per transaction, in the optimized layout and with `last_batch_no`."""
     rows = fold_floods(transactions, "id").withColumn("last_batch_no", F.lit(None).cast("int"))
     layout = fact_layout(grain).sized_for(transactions)
-    return target.replace(rows.select(*VERSIONED_COLUMNS), layout, distinct=True, applied_batches=[])
+    with bounded_tasks(transactions.sparkSession, transactions.count()):
+        return target.replace(rows.select(*VERSIONED_COLUMNS), layout, distinct=True, applied_batches=[])
 
 
 def apply_batches(table: StoredTable, updates: DataFrame) -> list[int]:

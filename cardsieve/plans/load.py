@@ -12,7 +12,7 @@ from cardsieve.files import Location
 from cardsieve.functions.money import with_money
 from cardsieve.operators.relational import sums, union_all
 from cardsieve.schemas import SCHEMAS
-from cardsieve.session import concurrently, small_frame
+from cardsieve.session import concurrently, small_frame, tasks_for
 from cardsieve.sources.csv_files import read_by_header
 from cardsieve.sources.json_documents import JSON_READERS, read_once
 from cardsieve.sources.layout import clustered
@@ -20,6 +20,9 @@ from cardsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# About the bytes of a delivered label. To count a source's rows before sorting them would take another pass.
+_NARROW_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Source:
@@ -85,12 +88,11 @@ def load_source(spark: SparkSession, raw_dir: str, warehouse_dir: str, source: S
 
     Undeclared columns are logged with their stored types, and kept in the table's tag `added_columns`.
     """
-    tables = Tables(spark, warehouse_dir)
+    tables, delivered = Tables(spark, warehouse_dir), source.location(spark, raw_dir)
     if not source.is_json:
-        return _store(tables, source, source.read(spark, raw_dir))
-    path = source.location(spark, raw_dir).uri
-    with read_once(spark, path, source.table, strict=not source.skip_unusable) as (rows, unusable):
-        row_count = _store(tables, source, rows)
+        return _store(tables, source, source.read(spark, raw_dir), delivered)
+    with read_once(spark, delivered.uri, source.table, strict=not source.skip_unusable) as (rows, unusable):
+        row_count = _store(tables, source, rows, delivered)
         if source.skip_unusable:
             report = tables.stored(f"{source.table}_unusable_files").replace(unusable)
             if skipped := report.read().count():
@@ -98,10 +100,12 @@ def load_source(spark: SparkSession, raw_dir: str, warehouse_dir: str, source: S
     return row_count
 
 
-def _store(tables: Tables, source: Source, rows: DataFrame) -> int:
+def _store(tables: Tables, source: Source, rows: DataFrame, delivered: Location) -> int:
     added = {name: kind for name, kind in rows.dtypes if name not in SCHEMAS.get(source.table, StructType()).names}
-    arranged = clustered(rows, *source.cluster_by) if source.cluster_by else rows
-    row_count = tables.stored(source.table).replace(arranged, added_columns=added).read().count()
+    if source.cluster_by:
+        ranges = tasks_for(tables.spark, delivered.size() // _NARROW_ROW_BYTES)
+        rows = clustered(rows, *source.cluster_by, count=ranges)
+    row_count = tables.stored(source.table).replace(rows, added_columns=added).read().count()
     log.info("%s now holds %d rows", source.table, row_count)
     for name, kind in added.items():
         log.warning("%s has the undeclared column %s, stored as %s", source.table, name, kind)

@@ -12,7 +12,7 @@ from cardsieve.operators.labels import pair_totals, pairs, selection_with_verdic
 from cardsieve.operators.relational import in_id_range, union_all
 from cardsieve.schemas import OPTIMIZED_TRANSACTIONS, TRANSACTION_COLUMNS
 from cardsieve.scratch import folder_until_exit
-from cardsieve.session import concurrently
+from cardsieve.session import bounded_tasks, concurrently
 from cardsieve.sources.layout import dated_between, fact_layout, partitions_between
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -27,7 +27,9 @@ def optimize(transactions: DataFrame, target: StoredTable, grain: str = "month")
     """
     typed = with_money(transactions.select(*TRANSACTION_COLUMNS))
     typed = typed.withColumn("date", F.col("date").cast("timestamp_ntz"))
-    return target.replace(typed, fact_layout(grain).sized_for(typed))
+    layout = fact_layout(grain).sized_for(typed)
+    with bounded_tasks(typed.sparkSession, typed.count()):
+        return target.replace(typed, layout)
 
 
 def optimized_transactions(tables: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from cardsieve.analytics.standing import overall_rate
 from cardsieve.functions.times import year_start
 from cardsieve.operators.labels import pairs, rate_by
 from cardsieve.schemas import TRANSACTION_COLUMNS
-from cardsieve.session import concurrently, small_frame
+from cardsieve.session import bounded_tasks, concurrently, small_frame
 from cardsieve.sources.layout import fact_layout
 from cardsieve.sources.stored_table import StoredTable
 from cardsieve.sources.tables import Tables
@@ -79,7 +79,8 @@ def judge_rate(transactions: DataFrame, labels: DataFrame, band: Band = EXPECTED
 
 def report_rate(transactions: DataFrame, labels: DataFrame, band: Band = EXPECTED_BAND) -> Row:
     """Compute `judge_rate`, log the counts and the rate, and return the row."""
-    result = judge_rate(transactions, labels, band).first()
+    with bounded_tasks(labels.sparkSession, max(transactions.count(), labels.count())):
+        result = judge_rate(transactions, labels, band).first()
     log.info("%d of %d labelled rows are fraud: %s%%", result.fraud_txns, result.total_txns, result.fraud_rate_pct)
     return result
 

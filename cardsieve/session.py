@@ -1,5 +1,6 @@
 """Creating a Spark session, and small conveniences for working with one."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# A task sorts so many transactions in about 250 MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the default settings; without `master`, spark-submit chooses it."""
@@ -48,6 +52,30 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """The tasks among which so many rows are sorted or hashed without spilling; None if Spark's own will do."""
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks if tasks > usual else None
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Inside a `with` block, deal the session's scans and shuffles to the `tasks_for` so many rows.
+
+    Spark goes by compressed bytes and a fixed number of partitions, which lets the tasks of a large table
+    outgrow their memory and write every row to disk once more. Use it in one thread at a time.
+    """
+    tasks = tasks_for(spark, row_count)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with scoped_settings(spark, settings if tasks else {}):
+        yield
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item side by side, so that small jobs do not queue behind large ones.
 

@@ -90,13 +90,14 @@ class Layout:
         return F.coalesce(*choices, F.lit(0))
 
 
-def clustered(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str, may_merge: bool = True, count: int | None = None) -> DataFrame:
     """Give each writer its own sorted range of `columns`, so that Parquet's statistics rule out whole files.
 
-    A value that is too frequent for one writer is shared among several. There is a range per shuffle
-    partition, and with `may_merge` adaptive execution joins those that compress to little.
+    A value that is too frequent for one writer is shared among several. There are `count` ranges, or else
+    one per shuffle partition, of which with `may_merge` adaptive execution joins those that compress to little.
     """
-    return in_ranges(rows, columns, *_range_count(rows, may_merge)).sortWithinPartitions(*columns)
+    ranges = [count] if count else _range_count(rows, may_merge)
+    return in_ranges(rows, columns, *ranges).sortWithinPartitions(*columns)
 
 
 def clustered_once(rows: DataFrame, *columns: str, may_merge: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.files import Location, RecordLog
 from cardsieve.operators.relational import Keys, without
-from cardsieve.session import scoped_settings
+from cardsieve.session import ROWS_PER_TASK, scoped_settings
 from cardsieve.sources.layout import Layout, Period
 
 # The folder name that Spark gives to a null partition value.
@@ -243,7 +243,9 @@ class StoredTable:
     def _write(self, rows: DataFrame, layout: Layout | None, kind: str) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
         folder = f"{kind}-{uuid.uuid4().hex}"
-        path, writer = f"{self.path}/{folder}", rows.write.option("compression", "zstd")
+        # A scan cannot split a row group, so none may hold more than a task should.
+        options = {"compression": "zstd", "parquet.block.row.count.limit": ROWS_PER_TASK}
+        path, writer = f"{self.path}/{folder}", rows.write.options(**options)
         if layout is None:
             writer.parquet(path)
             written = [folder]
